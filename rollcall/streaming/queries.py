@@ -1,0 +1,48 @@
+"""Streams that read a snapshot's bronze files until they have caught up, and return what they stored."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rollcall.schemas import BRONZE_REGISTRATIONS, BRONZE_SOURCE_COUNTS
+from rollcall.snapshot import Snapshot
+from rollcall.storage.scratch import new_folder
+from rollcall.streaming.intake import Router
+from rollcall.streaming.players import LiveReconciliation
+from rollcall.streaming.runner import drain, file_stream
+from rollcall.streaming.signups import HourlyCounts, SignupBursts
+
+
+def _bronze_stream(data: Snapshot) -> DataFrame:
+    return file_stream(data.location("raw_registrations"), BRONZE_REGISTRATIONS)
+
+
+def stream_validate_and_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each landing day went to the valid table, and how many to quarantine and why."""
+    router = Router(_bronze_stream(Snapshot(spark, data_dir)), new_folder(spark, "routed"))
+    drain(router.start())
+    return router.tally()
+
+
+def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sign-ups per platform over a moving hour."""
+    counts = HourlyCounts(_bronze_stream(Snapshot(spark, data_dir)), new_folder(spark, "hourly"))
+    drain(counts.start())
+    return counts.read()
+
+
+def stream_signup_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of ten or more look-alike sign-ups."""
+    data = Snapshot(spark, data_dir)
+    bursts = SignupBursts(_bronze_stream(data), new_folder(spark, "bursts"), data.country_codes)
+    drain(bursts.start())
+    return bursts.read()
+
+
+def stream_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source against warehouse for every reported day, from two streams."""
+    data = Snapshot(spark, data_dir)
+    reports = file_stream(data.location("source_daily_counts"), BRONZE_SOURCE_COUNTS)
+    reconciliation = LiveReconciliation(_bronze_stream(data), reports, new_folder(spark, "reconciliation"))
+    drain(reconciliation.start())
+    return reconciliation.table.read()
