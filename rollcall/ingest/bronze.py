@@ -42,6 +42,13 @@ def loaded_by(bronze: DataFrame, moment: datetime) -> DataFrame:
     return bronze.where(F.col("_ingested_at") <= F.lit(utc(moment)))
 
 
+def landed_stream(landing: Location, schema: StructType, loaded_at: datetime | None = None) -> DataFrame:
+    """A landing folder as a stream of bronze rows, loaded at the given time or else at that of their batch."""
+    ingested_at = F.current_timestamp() if loaded_at is None else F.lit(utc(loaded_at))
+    rows = file_stream(landing, with_ingest_date(schema))
+    return rows.withColumns({"_ingested_at": ingested_at, "_source_file": landed_file()})
+
+
 def load_new_files(landing: Location, table: Table, loaded_at: datetime) -> None:
     """Append the landed files that ``table`` does not hold yet, then stop.
 
@@ -51,10 +58,7 @@ def load_new_files(landing: Location, table: Table, loaded_at: datetime) -> None
     sizes = {day: size for day in landing.names(DAY_PREFIX) if (size := (landing / day).size())}
     if not sizes:
         return
-    schema = with_ingest_date(_discover_columns(landing, table, sizes))
-    rows = file_stream(landing, schema).withColumns(
-        {"_ingested_at": F.lit(utc(loaded_at)), "_source_file": landed_file()}
-    )
+    rows = landed_stream(landing, _discover_columns(landing, table, sizes), loaded_at)
 
     def append_once(batch: DataFrame, batch_id: int) -> None:
         if batch_id > table.last_note("batch_id", -1):

@@ -4,27 +4,68 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rollcall.plans.dimensions import DIMENSION_KEYS
+from rollcall.plans.dashboard import build_aggregate, build_status
+from rollcall.plans.dimensions import DIMENSION_KEYS, build_dim_date, lookup_dimensions
+from rollcall.plans.fact import build_fact, spell_out
+from rollcall.session import run_together
+from rollcall.settings import DEFAULTS, Settings
+from rollcall.sources.lookups import Lookups
 from rollcall.storage.journal import Journal
 from rollcall.storage.location import Location
 from rollcall.storage.table import Table
 
 GOLD_TABLES = (*DIMENSION_KEYS, "fact", "aggregate", "status")
-_BY_DATE = ("fact", "aggregate")
+_DATE_COLUMNS = {"fact": "registration_date", "aggregate": "registration_date"}
 
 
 class Gold:
     """The eight gold tables. Builds write new versions at will; readers see only those of a release."""
 
     def __init__(self, folder: Location):
-        self.tables = {
-            name: Table(folder / name, "registration_date" if name in _BY_DATE else None) for name in GOLD_TABLES
-        }
+        self.spark = folder.spark
+        self.tables = {name: Table(folder / name, _DATE_COLUMNS.get(name)) for name in GOLD_TABLES}
         self._releases = Journal(folder / "_releases")
 
+    def rebuild(
+        self,
+        silver: DataFrame,
+        lookups: Lookups,
+        salt: str,
+        run_at: datetime,
+        settings: Settings = DEFAULTS,
+        dates: set[date] | None = None,
+    ) -> None:
+        """Write a new, unpublished version of every table.
+
+        With ``dates``, only those are recomputed in the fact and the aggregate, and the rest stay as stored.
+        That equals a full rebuild if no other date of silver, and no lookup, setting or salt, has changed.
+        """
+        dimensions = {**lookup_dimensions(lookups), "dim_date": build_dim_date(self.spark, run_at, settings)}
+        fact, *stored = run_together(
+            self.spark,
+            lambda: self._replace("fact", build_fact(silver, lookups, salt), dates),
+            *(partial(self.tables[name].replace, rows) for name, rows in dimensions.items()),
+        )
+        aggregate = build_aggregate(spell_out(fact, dict(zip(dimensions, stored))), settings)
+        run_together(
+            self.spark,
+            partial(self._replace, "aggregate", aggregate, dates),
+            partial(self.tables["status"].replace, build_status(fact, silver, run_at)),
+        )
+
+    def _replace(self, name: str, rows: DataFrame, dates: set[date] | None) -> DataFrame:
+        table = self.tables[name]
+        if dates is None:
+            return table.replace(rows)
+        table.replace_dates(rows.where(F.col(table.date_column).isin(dates)), dates)
+        return table.read()
+
     def versions(self) -> dict[str, int]:
         """The newest version of each table, published or not."""
         return {name: table.version for name, table in self.tables.items()}
@@ -48,3 +89,13 @@ class Release:
 
     def read(self, name: str) -> DataFrame:
         return self.gold.tables[name].read(version=self.versions[name])
+
+    def details(self) -> DataFrame:
+        """The fact with its dimensions spelled out, which most reports start from."""
+        return spell_out(self.read("fact"), {name: self.read(name) for name in DIMENSION_KEYS})
+
+    def create_views(self) -> None:
+        """Make the tables available to ``spark.sql`` under their names, along with ``details``."""
+        for name in GOLD_TABLES:
+            self.read(name).createOrReplaceTempView(name)
+        self.details().createOrReplaceTempView("details")

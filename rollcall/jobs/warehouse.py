@@ -6,15 +6,17 @@
     bronze/    registrations, source_counts
     silver/    registrations, quarantine, lookups
     gold/      five dimensions, fact, aggregate, status; the only layer without raw ids
+    live/      the tables and checkpoints of the streams, if any are run
     _runs/     the report of every build
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from datetime import datetime
+from dataclasses import dataclass, field, replace
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -22,16 +24,13 @@ from pyspark.sql import DataFrame
 from rollcall import schemas
 from rollcall.clock import utc
 from rollcall.functions.keys import require_salt
-from rollcall.ingest.bronze import bronze_table, load_new_files
+from rollcall.ingest.bronze import bronze_table, load_new_files, loaded_since
 from rollcall.ingest.extract import Extract
 from rollcall.jobs.gold import Gold
-from rollcall.plans.dashboard import build_aggregate, build_status
-from rollcall.plans.dimensions import build_dim_date, lookup_dimensions
-from rollcall.plans.fact import build_fact
 from rollcall.plans.quarantine import build_quarantine
 from rollcall.plans.silver import build_silver, merge_silver, silver_table
 from rollcall.quality.freshness import ERROR, PASS, WARN, grade_freshness
-from rollcall.quality.suite import CheckResult, run_checks, warehouse_checks
+from rollcall.quality.suite import CheckResult, run_suite
 from rollcall.session import prepare, run_together
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sources.accounts import AccountSource
@@ -86,6 +85,7 @@ class Warehouse:
         self.salt = require_salt(salt)
         self.settings = settings
         self.landing = root / "landing"
+        self.live = root / "live"
         self.lookup_folder = root / "silver/lookups"
         self.bronze_registrations = bronze_table(root / "bronze/registrations")
         self.bronze_source_counts = bronze_table(root / "bronze/source_counts")
@@ -93,6 +93,7 @@ class Warehouse:
         self.quarantine = Table(root / "silver/quarantine")
         self.gold = Gold(root / "gold")
         self.runs = Journal(root / "_runs")
+        self._gold_inputs = Journal(root / "silver/_gold_inputs")
 
     def extract_from(self, source: AccountSource) -> Extract:
         """The extract that feeds this warehouse."""
@@ -114,51 +115,36 @@ class Warehouse:
         )
 
     def build_if_fresh(self, bronze: Bronze, lookups: Lookups, run_at: datetime, full: bool = False) -> BuildReport:
-        """Grade bronze's freshness, and ``build`` unless a table is stale."""
-        grades = grade_freshness(vars(bronze), [run_at], self.settings).select("table_name", "status")
+        """Grade bronze's freshness, ``build`` unless a table is stale, and record the outcome."""
+        # Any older load would be graded as none is, so only the last days of bronze are read.
+        horizon = run_at - timedelta(hours=self.settings.stale_error_hours)
+        recent = {name: loaded_since(rows, horizon) for name, rows in vars(bronze).items()}
+        grades = grade_freshness(recent, [run_at], self.settings).select("table_name", "status")
         report = BuildReport(utc(run_at), freshness=dict(grades.collect()))
-        if report.is_stale:
-            return self._recorded(report)
-        return self.build(bronze, lookups, run_at, full, report.freshness)
-
-    def build(
-        self,
-        bronze: Bronze,
-        lookups: Lookups,
-        run_at: datetime,
-        full: bool = False,
-        freshness: Mapping[str, str] | None = None,
-    ) -> BuildReport:
+        if not report.is_stale:
+            report = replace(self.build(bronze, lookups, run_at, full), freshness=report.freshness)
+        self._record(report)
+        return report
+
+    def build(self, bronze: Bronze, lookups: Lookups, run_at: datetime, full: bool = False) -> BuildReport:
         """Merge silver, or rebuild it if ``full``; rebuild quarantine and gold; check them as written.
 
         Readers see none of it until ``publish``.
         """
-        dimensions = {**lookup_dimensions(lookups), "dim_date": build_dim_date(self.spark, run_at, self.settings)}
-        gold = self.gold.tables
-        silver, quarantine, *stored = run_together(
+        silver, quarantine = run_together(
             self.spark,
             partial(self._update_silver, bronze.registrations, lookups, run_at, full),
-            lambda: self.quarantine.replace(build_quarantine(bronze.registrations, run_at, self.settings)),
-            *(partial(gold[name].replace, rows) for name, rows in dimensions.items()),
-        )
-        dimensions = dict(zip(dimensions, stored))
-        fact = gold["fact"].replace(build_fact(silver, lookups, self.salt))
-        aggregate, _ = run_together(
-            self.spark,
-            lambda: gold["aggregate"].replace(build_aggregate(fact, dimensions, self.settings)),
-            lambda: gold["status"].replace(build_status(fact, silver, run_at)),
+            partial(self.quarantine.replace, build_quarantine(bronze.registrations, run_at, self.settings)),
         )
+        self._update_gold(lookups, run_at)
         tables = {
             **lookups.by_name(),
-            **dimensions,
+            **{name: table.read() for name, table in self.gold.tables.items()},
             "source_counts": bronze.source_counts,
             "silver": silver,
             "quarantine": quarantine,
-            "fact": fact,
-            "aggregate": aggregate,
         }
-        checks = run_checks(warehouse_checks(tables, run_at, self.settings))
-        return self._recorded(BuildReport(utc(run_at), freshness or {}, checks, self.gold.versions()))
+        return BuildReport(utc(run_at), checks=run_suite(tables, run_at, self.settings), versions=self.gold.versions())
 
     def publish(self, report: BuildReport) -> bool:
         """Release a build's gold tables if it is verified. Otherwise readers keep the last verified ones."""
@@ -166,13 +152,41 @@ class Warehouse:
             self.gold.release(report.versions)
         return report.is_verified
 
+    def purge(self) -> list[str]:
+        """Remove the superseded data that this object wrote, and list that of earlier runs for deletion.
+
+        The published version of a gold table counts as in use.
+        """
+        release = self.gold.published()
+        restricted = (self.bronze_registrations, self.bronze_source_counts, self.silver, self.quarantine)
+        left = [path for table in restricted for path in table.purge()]
+        for name, table in self.gold.tables.items():
+            left += table.purge(keep_versions=[release.versions[name]] if release else [])
+        return left
+
     def _update_silver(self, bronze: DataFrame, lookups: Lookups, run_at: datetime, full: bool) -> DataFrame:
         if full:
             return self.silver.replace(build_silver(bronze, lookups.country_codes, run_at, self.settings))
         merge_silver(self.silver, bronze, lookups.country_codes, run_at, self.settings)
         return self.silver.read()
 
-    def _recorded(self, report: BuildReport) -> BuildReport:
+    def _update_gold(self, lookups: Lookups, run_at: datetime) -> None:
+        rebuild = partial(self.gold.rebuild, self.silver.read(), lookups, self.salt, run_at, self.settings)
+        if not self.settings.incremental_gold:
+            rebuild()
+            return
+        rules = hashlib.sha256(f"{lookups.checksum()} {self.settings.min_cell_size} {self.salt}".encode()).hexdigest()
+        rebuild(dates=self._dates_behind(rules))
+        self._gold_inputs.append({"rules": rules, "silver": self.silver.version, "gold": self.gold.versions()})
+
+    def _dates_behind(self, rules: str) -> set[date] | None:
+        """The dates on which gold lags silver; None, meaning all, unless it is known to follow the same rules."""
+        last = self._gold_inputs.latest()
+        if last and last["rules"] == rules and last["gold"] == self.gold.versions():
+            return self.silver.dates_written_since(last["silver"])
+        return None
+
+    def _record(self, report: BuildReport) -> None:
         levels = {PASS: logging.DEBUG, WARN: logging.WARNING, ERROR: logging.ERROR}
         for table, status in report.freshness.items():
             log.log(levels[status], "freshness of bronze %s: %s", table, status)
@@ -186,4 +200,3 @@ class Warehouse:
                 "findings": [check._asdict() for check in report.errors + report.warnings],
             }
         )
-        return report

@@ -1,7 +1,7 @@
 """Predicting a player's age band and consent from their other attributes.
 
-All inputs are categories. Training players are therefore collapsed into one weighted row per combination
-before the logistic regression sees them, and scoring is a projection without a shuffle.
+All inputs are categories from the lookups. Training players are therefore collapsed into one weighted row
+per combination before a model sees them, and scoring is a projection without a shuffle.
 """
 
 from __future__ import annotations
@@ -9,8 +9,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from rollcall.plans.dimensions import UNKNOWN_AGE_BAND
 from rollcall.storage.scratch import staged
 
-COMMON_INPUTS = ("country_code", "region", "platform_code", "campaign_id", "channel")
-# The L2 penalty in players. A category needs several times this many before its own effect counts fully.
-PRIOR_STRENGTH = 10.0
+# Each model predicts one of these from the others. Regions and single campaigns would add nothing to
+# countries and channels but noise.
+ATTRIBUTES = ("country_code", "platform_code", "channel", "age_band_label", "consent_analytics")
 MIN_PROBABILITY = 1e-6
 
 
@@ -30,37 +30,38 @@ def _categories(inputs: Sequence[str]) -> Column:
     return F.array(*(F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in inputs))
 
 
-def with_probabilities(rows: DataFrame, is_training: Column, target: str, inputs: Sequence[str]) -> DataFrame:
+def _with_probabilities(details: DataFrame, is_training: Column, target: str, learner: Estimator) -> DataFrame:
     """Learn ``target`` from the training rows, and add to every row a map of each label's ``probabilities``.
 
     Labels are the target's values as text. Categories not seen in training have no effect. Without any
     training row the map is empty.
     """
-    rows = rows.withColumn("categories", _categories(inputs))
-    examples = rows.where(is_training).groupBy("categories", F.col(target).cast("string").alias("target")).count()
-    with staged(rows.sparkSession, examples) as examples:
-        labels, vocabulary, weight = (
-            examples.select("target", "count", F.explode("categories").alias("category"))
-            .agg(F.sort_array(F.collect_set("target")), F.sort_array(F.collect_set("category")), F.sum("count"))
+    rows = details.withColumn("categories", _categories([name for name in ATTRIBUTES if name != target]))
+    counted = rows.where(is_training).groupBy("categories", F.col(target).cast("string").alias("target")).count()
+    with staged(rows.sparkSession, counted) as examples:
+        labels, vocabulary = (
+            examples.select("target", F.explode("categories").alias("category"))
+            .agg(F.sort_array(F.collect_set("target")), F.sort_array(F.collect_set("category")))
             .first()
         )
         names = F.lit(labels).cast("array<string>")
         if len(labels) < 2:
-            return rows.withColumn("probabilities", F.map_from_arrays(names, F.array_repeat(F.lit(1.0), len(labels))))
+            certain = F.array_repeat(F.lit(1.0), len(labels))
+            return details.withColumn("probabilities", F.map_from_arrays(names, certain))
         encoder = CountVectorizerModel.from_vocabulary(vocabulary, "categories", "features")
-        regression = LogisticRegression(
-            weightCol="count", regParam=PRIOR_STRENGTH * len(inputs) / weight, standardization=False, tol=1e-5
-        )
         labelled = examples.withColumn("label", F.array_position(names, F.col("target")) - 1)
-        model = PipelineModel([encoder, regression.fit(encoder.transform(labelled))])
+        model = PipelineModel([encoder, learner.fit(encoder.transform(labelled))])
     probabilities = F.map_from_arrays(names, vector_to_array(F.col("probability")))
-    return model.transform(rows).select(*rows.columns, probabilities.alias("probabilities"))
+    return model.transform(rows).select(*details.columns, probabilities.alias("probabilities"))
 
 
 def predict_age_bands(details: DataFrame, train_before: date) -> DataFrame:
-    """The likeliest band of everyone not trained on: the players of unknown age and, as a test, all later ones."""
+    """The likeliest band of everyone not trained on: the players of unknown age and, as a test, all later ones.
+
+    Only the ranking of bands matters here, for which naive Bayes and its single pass are enough.
+    """
     is_training = (F.col("registration_date") < train_before) & (F.col("age_band_label") != UNKNOWN_AGE_BAND)
-    scored = with_probabilities(details, is_training, "age_band_label", [*COMMON_INPUTS, "consent_analytics"])
+    scored = _with_probabilities(details, is_training, "age_band_label", NaiveBayes(weightCol="count"))
     ranked = F.transform(F.map_entries("probabilities"), lambda entry: F.struct(entry.value, entry.key.alias("band")))
     return scored.where(~is_training).select(
         "player_key", "age_band_label", F.array_max(ranked)["band"].alias("predicted_band")
@@ -68,9 +69,13 @@ def predict_age_bands(details: DataFrame, train_before: date) -> DataFrame:
 
 
 def predict_consent(details: DataFrame, train_before: date) -> DataFrame:
-    """Every player's ``probability`` of consenting. Its inverse weights consent-only counts back up."""
+    """Every player's ``probability`` of consenting. Its inverse weights consent-only counts back up.
+
+    Weights need calibrated probabilities, which logistic regression gives even for correlated inputs.
+    """
     is_training = (F.col("registration_date") < train_before) & F.col("consent_analytics").isNotNull()
-    scored = with_probabilities(details, is_training, "consent_analytics", [*COMMON_INPUTS, "age_band_label"])
+    regression = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4)
+    scored = _with_probabilities(details, is_training, "consent_analytics", regression)
     yes, no = (F.try_element_at("probabilities", F.lit(answer)) for answer in ("true", "false"))
     chance = F.coalesce(yes, 1 - no, F.lit(0.5))
     return scored.select(

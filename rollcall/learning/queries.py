@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.learning.classifiers import predict_age_bands, predict_consent
+from rollcall.learning.classifiers import ATTRIBUTES, predict_age_bands, predict_consent
 from rollcall.learning.forecast import forecast_by_platform
 from rollcall.learning.segments import segment_countries
 from rollcall.snapshot import DAY, LAST_COMPLETE_DAY, OPENING_DAY, WEEK, Snapshot
@@ -14,6 +14,11 @@ FORECAST_HORIZON = 2 * WEEK
 FIRST_TEST_DAY = LAST_COMPLETE_DAY + DAY - 4 * WEEK
 
 
+def _players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The models' inputs, derived from bronze once for both training and scoring."""
+    return materialize(Snapshot(spark, data_dir).details.select("player_key", "registration_date", *ATTRIBUTES))
+
+
 def forecast_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last two weeks of sign-ups per platform, as forecast from the time before and as they were."""
     silver = Snapshot(spark, data_dir).silver
@@ -22,12 +27,12 @@ def forecast_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """A predicted band for the players without one, and for all players of the last four weeks."""
-    return predict_age_bands(materialize(Snapshot(spark, data_dir).details), FIRST_TEST_DAY)
+    return predict_age_bands(_players(spark, data_dir), FIRST_TEST_DAY)
 
 
 def consent_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's chance of consenting to analytics, learned without the last four weeks."""
-    return predict_consent(materialize(Snapshot(spark, data_dir).details), FIRST_TEST_DAY)
+    return predict_consent(_players(spark, data_dir), FIRST_TEST_DAY)
 
 
 def country_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,4 +44,5 @@ def segment_countries(silver: DataFrame, segments: int = 4, settings: Settings =
 
     known = silver.where((F.col("country_code") != UNKNOWN_COUNTRY) & (F.col("platform_code") != UNKNOWN_PLATFORM))
     profiles = platform_shares(known, settings).withColumnRenamed("registrations", "players")
-    return profiles.groupBy().applyInPandas(cluster, "country_code string, players bigint, segment int, distance double")
+    schema = "country_code string, players bigint, segment int, distance double"
+    return profiles.groupBy().applyInPandas(cluster, schema)

@@ -54,11 +54,7 @@ def erase_deleted(warehouse: Warehouse, accounts: DataFrame) -> Erasure:
         .groupBy("table_name", "row_date")
         .agg(was.alias("rows_before"), (was - remains).alias("rows_erased"), remains.alias("rows_after"))
     )
-    release = warehouse.gold.published()
-    superseded = fact.purge(keep_versions=[release.versions["fact"]] if release else [])
-    for table in (warehouse.silver, warehouse.quarantine, bronze):
-        superseded += table.purge()
-    return Erasure(ledger, superseded)
+    return Erasure(ledger, warehouse.purge())
 
 
 def _row_dates(warehouse: Warehouse) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Working with silver's incremental merges: their effects, their replay and what follows for gold."""
+"""Working with silver's incremental merges: what they changed, how they drift, and replaying them."""
 
 from __future__ import annotations
 
@@ -11,14 +11,9 @@ from pyspark.sql import functions as F
 from rollcall.clock import utc
 from rollcall.functions.compare import differing_fields
 from rollcall.ingest.bronze import loaded_by
-from rollcall.jobs.warehouse import Warehouse
 from rollcall.operators.frames import literal_rows
-from rollcall.plans.dashboard import build_aggregate
-from rollcall.plans.dimensions import lookup_dimensions
-from rollcall.plans.fact import build_fact
 from rollcall.plans.silver import ATTRIBUTES, merge_silver
 from rollcall.settings import DEFAULTS, Settings
-from rollcall.sources.lookups import Lookups
 from rollcall.storage.changes import dates_in
 from rollcall.storage.table import Table
 
@@ -60,17 +55,6 @@ def dates_changed_by_last_merge(silver: Table) -> set[date]:
     return dates_in(changes.where(F.col("change_type") != "unchanged").select(both_dates.alias("day")), "day")
 
 
-def refresh_gold_dates(warehouse: Warehouse, lookups: Lookups, dates: set[date]) -> None:
-    """Recompute some dates of the fact and the aggregate from silver; the rest stay as stored.
-
-    This equals a full rebuild as long as lookups, settings and salt are those of the stored dates.
-    """
-    fact, aggregate = warehouse.gold.tables["fact"], warehouse.gold.tables["aggregate"]
-    fact.replace_dates(build_fact(warehouse.silver.read(dates), lookups, warehouse.salt), dates)
-    cells = build_aggregate(fact.read(dates), lookup_dimensions(lookups), warehouse.settings)
-    aggregate.replace_dates(cells, dates)
-
-
 def drift_from_full_build(incremental: DataFrame, full: DataFrame) -> DataFrame:
     """The players that only one of two silver tables has, or on whose ``values`` the two disagree."""
     compared = _packed(incremental, "merged").join(_packed(full, "rebuilt"), "player_id", "full")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,7 +73,7 @@ def gold_refresh_changed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     for run_at in (LAST_BUILD - WEEK, LAST_BUILD):
         merge_silver(warehouse.silver, loaded_by(data.bronze, run_at), data.country_codes, run_at)
         changed = merges.dates_changed_by_last_merge(warehouse.silver)
-        merges.refresh_gold_dates(warehouse, data.lookups, changed)
+        warehouse.gold.rebuild(warehouse.silver.read(), data.lookups, EXAMPLE_SALT, run_at, dates=changed)
     aggregate = warehouse.gold.tables["aggregate"].read()
     return aggregate.withColumn("refreshed", F.col("registration_date").isin(changed))
 
@@ -97,11 +99,12 @@ def erase_deleted_players(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def age_band_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many players change band when history is restated with a band for ages 65 and over."""
+    """How many players change band when gold is restated, unpublished, with a band for ages 65 and over."""
     data = Snapshot(spark, data_dir)
     silver = materialize(data.silver.drop(*LINEAGE_COLUMNS))
     new_bands = restatement.add_top_band(data.lookups.age_bands, "65+", 65, 120)
-    restatement.restate(Gold(new_folder(spark, "restated")), silver, data.lookups, new_bands, EXAMPLE_SALT)
+    restated = Gold(new_folder(spark, "restated"))
+    restated.rebuild(silver, replace(data.lookups, age_bands=new_bands), EXAMPLE_SALT, LAST_BUILD)
     return restatement.band_movements(silver, data.lookups.age_bands, new_bands)
 
 

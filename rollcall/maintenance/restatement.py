@@ -1,19 +1,12 @@
-"""Trying out new age bands on all of history before they replace the published ones."""
+"""Trying out new age bands on all of history. To restate gold under them, rebuild it in a folder of its own."""
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import year_month
-from rollcall.jobs.gold import Gold
-from rollcall.plans.dashboard import build_aggregate
-from rollcall.plans.dimensions import lookup_dimensions
-from rollcall.plans.fact import build_fact, with_age_band
-from rollcall.settings import DEFAULTS, Settings
-from rollcall.sources.lookups import Lookups
+from rollcall.plans.fact import with_age_band
 
 
 def add_top_band(age_bands: DataFrame, label: str, min_age: int, max_age: int) -> DataFrame:
@@ -30,22 +23,6 @@ def add_top_band(age_bands: DataFrame, label: str, min_age: int, max_age: int) -
     return others.withColumn("max_age", cut_off).unionByName(top)
 
 
-def restate(
-    target: Gold,
-    silver: DataFrame,
-    lookups: Lookups,
-    new_bands: DataFrame,
-    salt: str,
-    settings: Settings = DEFAULTS,
-) -> None:
-    """Write the age dimension, fact and aggregate under new bands to ``target``, without publishing them."""
-    lookups = replace(lookups, age_bands=new_bands)
-    dimensions = lookup_dimensions(lookups)
-    dimensions["dim_age_band"] = target.tables["dim_age_band"].replace(dimensions["dim_age_band"])
-    fact = target.tables["fact"].replace(build_fact(silver, lookups, salt))
-    target.tables["aggregate"].replace(build_aggregate(fact, dimensions, settings))
-
-
 def band_movements(silver: DataFrame, old_bands: DataFrame, new_bands: DataFrame) -> DataFrame:
     """The players of each month by their old and new band, those who stay included."""
     banded = with_age_band(with_age_band(silver, old_bands, "old_band"), new_bands, "new_band")

@@ -1,10 +1,10 @@
-"""Generic data checks. Each returns the violations, so no rows means that the check passes."""
+"""Generic data checks. They look for violations, so finding nothing means that a check passes."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.frames import one_row_each
@@ -15,11 +15,6 @@ def _records(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.groupBy(*columns).agg(F.count("*").alias("records"))
 
 
-def null_rows(rows: DataFrame, column: str) -> DataFrame:
-    """The rows in which a column is null."""
-    return rows.where(F.col(column).isNull())
-
-
 def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each column, the number of all rows and of those in which it is null, from one scan."""
     counted = rows.agg(
@@ -34,18 +29,19 @@ def repeated_combinations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _records(rows, *columns).where(F.col("records") > 1)
 
 
-def repeated_values(rows: DataFrame, column: str) -> DataFrame:
-    """The non-null values that several rows hold, with their ``records``."""
-    return repeated_combinations(rows.where(F.col(column).isNotNull()), [column])
+def repeated_values(rows: DataFrame, column: str, within: Sequence[str] = ()) -> DataFrame:
+    """The non-null values that several rows hold, with their ``records``; apart for each group ``within``."""
+    return repeated_combinations(rows.where(F.col(column).isNotNull()), [*within, column])
 
 
-def orphan_values(child: DataFrame, column: str, parent: DataFrame) -> DataFrame:
-    """The non-null values that the parent's column of the same name lacks, with their ``records``.
+def is_orphan(column: str, parent: DataFrame) -> Column:
+    """Whether a row has a value that the parent's column of the same name lacks. A null is no orphan.
 
-    Values are counted before the join, so a frequent one cannot skew it.
+    As a condition and not a join, several of these share one scan, and a repeated parent doubles no row.
     """
-    counted = _records(child.where(F.col(column).isNotNull()), column)
-    return counted.join(broadcast_if_small(parent.select(column)), column, "left_anti")
+    value, keys = F.col(column), broadcast_if_small(parent.select(column).dropna())
+    # A plain NOT IN would be planned as a nested loop, for the sake of nulls that cannot occur here.
+    return F.when(value.isin(keys), False).otherwise(value.isNotNull())
 
 
 def unaccepted_values(rows: DataFrame, column: str, accepted: Iterable[str]) -> DataFrame:

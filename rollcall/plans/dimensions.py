@@ -31,6 +31,13 @@ DIMENSION_KEYS = {
     "dim_age_band": "age_band_key",
     "dim_acquisition_channel": "channel_key",
 }
+# The column of each lookup dimension from which its key is hashed.
+NATURAL_KEYS = {
+    "dim_country": "country_code",
+    "dim_platform": "platform_code",
+    "dim_age_band": "age_band_label",
+    "dim_acquisition_channel": "campaign_id",
+}
 
 Dimensions = Mapping[str, DataFrame]
 

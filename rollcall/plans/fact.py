@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,10 +12,12 @@ from rollcall.functions.keys import date_key, pseudonym, surrogate_key
 from rollcall.operators.joins import broadcast_if_small
 from rollcall.plans.dimensions import (
     DIMENSION_KEYS,
+    NATURAL_KEYS,
     ORGANIC_CAMPAIGN,
     UNKNOWN_AGE_BAND,
     UNKNOWN_CAMPAIGN,
     Dimensions,
+    lookup_dimensions,
 )
 from rollcall.sources.lookups import Lookups
 
@@ -46,26 +50,47 @@ def with_campaign_member(silver: DataFrame, campaigns: DataFrame) -> DataFrame:
     return matched.withColumn("campaign_member", F.coalesce("_listed", catch_all)).drop("_listed")
 
 
+def _with_members(silver: DataFrame, lookups: Lookups, salt: str) -> DataFrame:
+    """Each player's pseudonym and their member of each dimension, still by its natural key."""
+    return with_campaign_member(with_age_band(silver, lookups.age_bands), lookups.campaigns).select(
+        pseudonym("player_id", salt).alias("player_key"),
+        "registration_date",
+        "platform_code",
+        "country_code",
+        "age_band_label",
+        F.col("campaign_member").alias("campaign_id"),
+        "consent_analytics",
+    )
+
+
 def build_fact(silver: DataFrame, lookups: Lookups, salt: str) -> DataFrame:
     """One row per silver row, without a shuffle. Consent is carried along and filters nothing."""
-    players = with_campaign_member(with_age_band(silver, lookups.age_bands), lookups.campaigns)
-    return players.select(
-        pseudonym("player_id", salt).alias("player_key"),
+    return _with_members(silver, lookups, salt).select(
+        "player_key",
         date_key("registration_date").alias("date_key"),
         surrogate_key("platform_code").alias("platform_key"),
         surrogate_key("country_code").alias("country_key"),
         surrogate_key("age_band_label").alias("age_band_key"),
-        surrogate_key("campaign_member").alias("channel_key"),
+        surrogate_key("campaign_id").alias("channel_key"),
         "registration_date",
         "consent_analytics",
     )
 
 
 def spell_out(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """The fact with the attributes of its four lookup dimensions. A row that lacks a member drops out."""
-    for name in ("dim_country", "dim_platform", "dim_age_band", "dim_acquisition_channel"):
-        fact = fact.join(broadcast_if_small(dimensions[name]), DIMENSION_KEYS[name])
-    return fact.select(
+    """The fact's *details*: its rows with the attributes of four dimensions. One that lacks a member drops out."""
+    return _join_dimensions(fact, dimensions, DIMENSION_KEYS)
+
+
+def details_from_silver(silver: DataFrame, lookups: Lookups, salt: str) -> DataFrame:
+    """The same rows as ``spell_out`` of the fact, for when none is stored. It spares hashing four keys per row."""
+    return _join_dimensions(_with_members(silver, lookups, salt), lookup_dimensions(lookups), NATURAL_KEYS)
+
+
+def _join_dimensions(players: DataFrame, dimensions: Dimensions, keys: Mapping[str, str]) -> DataFrame:
+    for name in NATURAL_KEYS:
+        players = players.join(broadcast_if_small(dimensions[name]), keys[name])
+    return players.select(
         "player_key",
         "registration_date",
         "country_code",

@@ -67,8 +67,7 @@ def fact_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agg_daily_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard table: new players per day, country, platform, age band and channel."""
-    data = Snapshot(spark, data_dir)
-    return _store("aggregate", build_aggregate(data.fact, data.dimensions))
+    return _store("aggregate", build_aggregate(Snapshot(spark, data_dir).details))
 
 
 def report_status(spark: SparkSession, data_dir: str) -> DataFrame:

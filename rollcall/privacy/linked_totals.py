@@ -121,7 +121,8 @@ class _Joined:
 
     def group(self, period: str) -> str:
         while (leader := self._leader.get(period, period)) != period:
-            self._leader[period] = period = self._leader.get(leader, leader)
+            self._leader[period] = self._leader.get(leader, leader)
+            period = leader
         return period
 
 
@@ -162,7 +163,9 @@ def _cheapest_crossings(counts: DataFrame, sides: Sequence[tuple]) -> list[Row]:
     routes = F.array(
         F.struct(F.col("month").alias("meet_in"), own_price.alias("price"), F.array("period").alias("via")),
         F.struct(
-            F.lit(None).alias("meet_in"), (own_price + month_price).alias("price"), F.array("period", "month").alias("via")
+            F.lit(None).alias("meet_in"),
+            (own_price + month_price).alias("price"),
+            F.array("period", "month").alias("via"),
         ),
     )
     best_ends = (F.min(F.when(F.col("side") == side, F.struct("price", "via"))).alias(side) for side in "ab")

@@ -21,8 +21,7 @@ def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consented_daily_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dashboard table under the stricter policy of counting only players who consented."""
-    data = Snapshot(spark, data_dir)
-    aggregate = build_aggregate(data.fact.where("consent_analytics"), data.dimensions)
+    aggregate = build_aggregate(Snapshot(spark, data_dir).details.where("consent_analytics"))
     return Table(new_folder(spark, "consented_aggregate")).replace(aggregate)
 
 

@@ -49,7 +49,8 @@ ANONYMITY_PROFILE = f"""
 
 def _pooled() -> str:
     shown = "region, country_code, platform_family, platform_code, age_band_label, channel"
-    levels = {"level_0": f"SELECT registration_date, 0 AS level, {shown}, count(*) AS players FROM ({DETAILS}) GROUP BY ALL"}
+    finest = f"SELECT registration_date, 0 AS level, {shown}, count(*) AS players FROM ({DETAILS}) GROUP BY ALL"
+    levels = {"level_0": finest}
     given_up = ("channel", "platform_code", "country_code", "age_band_label", "platform_family", "region")
     for level, attribute in enumerate(given_up, start=1):
         levels[f"level_{level}"] = f"""

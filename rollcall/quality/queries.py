@@ -11,7 +11,7 @@ from rollcall.operators.frames import stack
 from rollcall.plans.dimensions import build_dim_date
 from rollcall.plans.quarantine import build_quarantine, newly_quarantined
 from rollcall.quality import coverage, deliveries, freshness, reconciliation, sketches
-from rollcall.quality.suite import FOREIGN_KEYS, ForeignKey, list_orphans
+from rollcall.quality.suite import RELATIONSHIPS, Check, list_orphans
 from rollcall.schemas import ACCOUNTS
 from rollcall.settings import DEFAULTS
 from rollcall.snapshot import FIRST_EXTRACTED, LAST_BUILD, LAST_EXTRACT, Snapshot
@@ -74,7 +74,7 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
         "silver": data.silver,
         "fact": data.fact,
     }
-    return list_orphans(tables, [*FOREIGN_KEYS, ForeignKey("silver", "campaign_id", "campaigns")])
+    return list_orphans(tables, [*RELATIONSHIPS, Check("silver", "relationships", "campaign_id", parent="campaigns")])
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,7 @@ def _gold(silver: str, today: str) -> dict[str, str]:
     }
 
 
-_REFERENCES = (
+_FOREIGN_KEYS = (
     ("silver", "platform_code", "platforms"),
     ("silver", "country_code", "country_codes"),
     ("fact", "date_key", "dim_date"),
@@ -86,22 +86,27 @@ _REFERENCES = (
 )
 
 
+def _repeats(table: str, key: str) -> str:
+    return f"SELECT {key} FROM {table} GROUP BY {key} HAVING count({key}) > 1"
+
+
 def _orphans(table: str, column: str, parent: str) -> str:
     return f"FROM {table} ANTI JOIN {parent} USING ({column}) WHERE {column} IS NOT NULL"
 
 
 def check_results_on(today: str, bronze: str, source_counts: str, silver: str) -> str:
-    keys = [(parent, column) for _, column, parent in _REFERENCES]
-    keys += [("age_bands", "age_band_label"), ("campaigns", "campaign_id"), ("silver", "player_id"), ("fact", "player_key")]
+    keys = [(parent, column) for _, column, parent in _FOREIGN_KEYS]
+    keys += [("age_bands", "age_band_label"), ("campaigns", "campaign_id")]
+    keys += [("silver", "player_id"), ("fact", "player_key")]
     required = keys + [("silver", column) for column in ("registered_at", "registration_date", "country_code")]
     repeated_cells = f"""
         SELECT 1 FROM ({plans.aggregate_of("FROM fact")})
         GROUP BY registration_date, country_name, platform_name, age_band_label, channel HAVING count(*) > 1
     """
     checks = [
-        *((table, "unique", key, f"SELECT 1 FROM {table} GROUP BY {key} HAVING count({key}) > 1") for table, key in keys),
+        *((table, "unique", key, _repeats(table, key)) for table, key in keys),
         *((table, "not_null", column, f"FROM {table} WHERE {column} IS NULL") for table, column in required),
-        *((table, "relationships", column, _orphans(table, column, parent)) for table, column, parent in _REFERENCES),
+        *((table, "relationships", column, _orphans(table, column, parent)) for table, column, parent in _FOREIGN_KEYS),
         ("silver", "accepted_values", "country_source", unaccepted_sources_in("FROM silver")),
         ("aggregate", "unique_combination", "*", repeated_cells),
         ("fact", "reconciliation", "*", drifting_days_on(today, source_counts, "FROM fact")),
@@ -175,7 +180,7 @@ ORPHANS = statement(
         SELECT '{table}' AS table_name, '{column}' AS column_name, {column}::TEXT AS orphan_value, count(*) AS records
         {_orphans(table, column, parent)} GROUP BY {column}
         """
-        for table, column, parent in (*_REFERENCES, ("silver", "campaign_id", "campaigns"))
+        for table, column, parent in (*_FOREIGN_KEYS, ("silver", "campaign_id", "campaigns"))
     ),
     **_gold(plans.SILVER, "2024-04-10"),
 )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
 
@@ -11,23 +10,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators import assertions
-from rollcall.operators.frames import union_all
+from rollcall.operators.frames import one_row_each, stack
 from rollcall.plans.dimensions import DIMENSION_KEYS
 from rollcall.plans.quarantine import newly_quarantined
 from rollcall.quality.freshness import ERROR, PASS, WARN
 from rollcall.quality.reconciliation import drifting_days
 from rollcall.schemas import LOOKUPS
+from rollcall.session import run_together
 from rollcall.settings import DEFAULTS, Settings
 
 Tables = Mapping[str, DataFrame]
 
 
-class ForeignKey(NamedTuple):
-    """A column whose values the parent table's column of the same name should hold."""
+class Check(NamedTuple):
+    """One check of a column, or of a whole table. For a relationship, ``parent`` has a column of the same name."""
 
     table: str
-    column: str
-    parent: str
+    name: str
+    column: str = "*"
+    parent: str | None = None
+    severity: str = ERROR
+
+    @property
+    def label(self) -> str:
+        return f"{self.table} {self.name} {self.column}"
 
 
 PRIMARY_KEYS = {
@@ -36,27 +42,25 @@ PRIMARY_KEYS = {
     "fact": "player_key",
     **DIMENSION_KEYS,
 }
-REQUIRED_IN_SILVER = ("registered_at", "registration_date", "country_code")
-FOREIGN_KEYS = (
-    ForeignKey("silver", "platform_code", "platforms"),
-    ForeignKey("silver", "country_code", "country_codes"),
-    *(ForeignKey("fact", key, dimension) for dimension, key in DIMENSION_KEYS.items()),
-)
 # What a dashboard reader takes to identify a row of the aggregate.
 VISIBLE_GRAIN = ("registration_date", "country_name", "platform_name", "age_band_label", "channel")
-WHOLE_TABLE = "*"
-
 
-@dataclass(frozen=True)
-class Check:
-    """A named query for violations. Each row is one violation, or as many as its ``weight`` column says."""
+UNIQUE = tuple(Check(table, "unique", key) for table, key in PRIMARY_KEYS.items())
+NOT_NULL = (
+    *(Check(table, "not_null", key) for table, key in PRIMARY_KEYS.items()),
+    *(Check("silver", "not_null", column) for column in ("registered_at", "registration_date", "country_code")),
+)
+RELATIONSHIPS = (
+    Check("silver", "relationships", "platform_code", parent="platforms"),
+    Check("silver", "relationships", "country_code", parent="country_codes"),
+    *(Check("fact", "relationships", key, parent=dimension) for dimension, key in DIMENSION_KEYS.items()),
+)
+COUNTRY_SOURCES = Check("silver", "accepted_values", "country_source")
+DISTINCT_CELLS = Check("aggregate", "unique_combination")
+RECONCILIATION = Check("fact", "reconciliation")
+NEW_IN_QUARANTINE = Check("quarantine", "recent_records", severity=WARN)
 
-    table: str
-    name: str
-    column: str
-    violations: DataFrame
-    weight: str | None = None
-    severity: str = ERROR
+SUITE = (*UNIQUE, *NOT_NULL, *RELATIONSHIPS, COUNTRY_SOURCES, DISTINCT_CELLS, RECONCILIATION, NEW_IN_QUARANTINE)
 
 
 class CheckResult(NamedTuple):
@@ -75,53 +79,55 @@ class CheckResult(NamedTuple):
 RESULT_SCHEMA = "table_name string, check_name string, column_name string, violations bigint, status string"
 
 
-def warehouse_checks(tables: Tables, run_at: datetime, settings: Settings = DEFAULTS) -> Iterator[Check]:
-    """The suite, over the lookups, ``source_counts``, ``silver``, ``quarantine`` and the gold tables."""
-    silver = tables["silver"]
-    for table, key in PRIMARY_KEYS.items():
-        yield Check(table, "unique", key, assertions.repeated_values(tables[table], key))
-        yield Check(table, "not_null", key, assertions.null_rows(tables[table], key))
-    for column in REQUIRED_IN_SILVER:
-        yield Check("silver", "not_null", column, assertions.null_rows(silver, column))
-    for table, column, parent in FOREIGN_KEYS:
-        orphans = assertions.orphan_values(tables[table], column, tables[parent])
-        yield Check(table, "relationships", column, orphans, weight="records")
-
-    unaccepted = assertions.unaccepted_values(silver, "country_source", settings.country_sources)
-    yield Check("silver", "accepted_values", "country_source", unaccepted)
-    ambiguous = assertions.repeated_combinations(tables["aggregate"], VISIBLE_GRAIN)
-    yield Check("aggregate", "unique_combination", WHOLE_TABLE, ambiguous)
-    drifting = drifting_days(tables["source_counts"], tables["fact"], run_at, settings)
-    yield Check("fact", "reconciliation", WHOLE_TABLE, drifting)
-    rejected = newly_quarantined(tables["quarantine"], run_at, settings)
-    yield Check("quarantine", "recent_records", WHOLE_TABLE, rejected, severity=WARN)
-
-
-def run_checks(checks: Iterable[Check]) -> list[CheckResult]:
-    """Count the violations of all checks in one query, which returns a single number per check."""
-    checks = list(checks)
-    found = union_all(
-        check.violations.select(
-            F.lit(position).alias("check"), (F.col(check.weight) if check.weight else F.lit(1)).alias("weight")
-        )
-        for position, check in enumerate(checks)
-    )
-    counts = dict(found.groupBy("check").sum("weight").collect())
+def run_suite(tables: Tables, run_at: datetime, settings: Settings = DEFAULTS) -> list[CheckResult]:
+    """Run every check on the lookups, ``source_counts``, ``silver``, ``quarantine`` and the gold tables.
+
+    Only a number per check leaves the cluster.
+    """
+    tallies = (found.groupBy("label").count().collect for found in _violations(tables, run_at, settings))
+    counts = dict(row for rows in run_together(tables["silver"].sparkSession, *tallies) for row in rows)
     results = []
-    for position, check in enumerate(checks):
-        count = counts.get(position, 0)
+    for check in SUITE:
+        count = counts.get(check.label, 0)
         results.append(CheckResult(check.table, check.name, check.column, count, check.severity if count else PASS))
     return results
 
 
-def list_orphans(tables: Tables, foreign_keys: Iterable[ForeignKey]) -> DataFrame:
-    """Every value of the given foreign keys that has no parent row, as text, with its ``records``."""
-    return union_all(
-        assertions.orphan_values(tables[table], column, tables[parent]).select(
-            F.lit(table).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            F.col(column).cast("string").alias("orphan_value"),
-            "records",
-        )
-        for table, column, parent in foreign_keys
-    )
+def _violations(tables: Tables, run_at: datetime, settings: Settings) -> Iterator[DataFrame]:
+    """A few queries that together give one row per violation, with its check's ``label``."""
+    keys = {check.label: tables[check.table].select(F.col(check.column).cast("string")).toDF("key") for check in UNIQUE}
+    yield assertions.repeated_values(stack(keys, "label"), "key", within=["label"])
+    yield offending_rows(tables, (*NOT_NULL, *RELATIONSHIPS))
+    whole_tables = {
+        COUNTRY_SOURCES: assertions.unaccepted_values(tables["silver"], "country_source", settings.country_sources),
+        DISTINCT_CELLS: assertions.repeated_combinations(tables["aggregate"], VISIBLE_GRAIN),
+        RECONCILIATION: drifting_days(tables["source_counts"], tables["fact"], run_at, settings),
+        NEW_IN_QUARANTINE: newly_quarantined(tables["quarantine"], run_at, settings),
+    }
+    yield stack({check.label: found.select() for check, found in whole_tables.items()}, "label")
+
+
+def offending_rows(tables: Tables, checks: Iterable[Check]) -> DataFrame:
+    """One row per row that fails a not-null or relationship check, from a single scan of each table.
+
+    It gives the ``table_name``, the check's ``label`` and ``column_name``, and the ``value`` as text.
+    """
+    verdicts: dict[str, dict] = {}
+    for check in checks:
+        value = F.col(check.column)
+        fails = assertions.is_orphan(check.column, tables[check.parent]) if check.parent else value.isNull()
+        finding = F.struct(F.lit(check.column).alias("column_name"), value.cast("string").alias("value"))
+        verdicts.setdefault(check.table, {})[check.label] = F.when(fails, finding)
+
+    def failures(table: str) -> DataFrame:
+        judged = tables[table].select(*(verdict.alias(label) for label, verdict in verdicts[table].items()))
+        listed = one_row_each({label: F.col(label) for label in verdicts[table]}, "label", "finding")
+        return judged.dropna("all").select(listed).dropna().select("label", "finding.*")
+
+    return stack({table: failures(table) for table in verdicts}, "table_name")
+
+
+def list_orphans(tables: Tables, relationships: Iterable[Check]) -> DataFrame:
+    """Every value that fails one of the given relationship checks, as text, with its number of ``records``."""
+    orphans = offending_rows(tables, relationships).withColumnRenamed("value", "orphan_value")
+    return orphans.groupBy("table_name", "column_name", "orphan_value").agg(F.count("*").alias("records"))

@@ -24,7 +24,8 @@ PLATFORM_TREND = statement(
 
 WEEKLY_GROWTH = statement(
     """
-    SELECT *, (registrations - lag(registrations) OVER timeline) / nullif(lag(registrations) OVER timeline, 0) AS growth,
+    SELECT *,
+           (registrations - lag(registrations) OVER timeline) / nullif(lag(registrations) OVER timeline, 0) AS growth,
            registrations / nullif(sum(registrations) OVER (PARTITION BY week_start, region), 0) AS region_share
     FROM series WINDOW timeline AS (PARTITION BY region, channel ORDER BY week_start)
     """,
@@ -59,7 +60,8 @@ WEEKLY_RHYTHM = statement(
     FROM (SELECT region, count(*) AS total FROM players GROUP BY region) r
     CROSS JOIN range(1, 8) AS weekdays(day_of_week) CROSS JOIN range(24) AS hours(hour_utc)
     LEFT JOIN players p
-      ON p.region IS NOT DISTINCT FROM r.region AND isodow(registered_at) = day_of_week AND hour(registered_at) = hour_utc
+      ON p.region IS NOT DISTINCT FROM r.region
+     AND isodow(registered_at) = day_of_week AND hour(registered_at) = hour_utc
     GROUP BY ALL
     """,
     players=f"SELECT region, registered_at FROM ({SILVER}) LEFT JOIN country_codes USING (country_code)",

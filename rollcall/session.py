@@ -20,6 +20,8 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # Recording the Python call site of every expression makes building a plan several times slower.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # One build generates more classes than the default cache of 100 holds, and would recompile them.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         **(conf or {}),
     }
     builder = SparkSession.builder.appName("rollcall").config(map=options)

@@ -38,6 +38,7 @@ class Settings:
     reconcile_tolerance: Decimal = Decimal("0.005")
     stale_warn_hours: int = 26
     stale_error_hours: int = 48
+    incremental_gold: bool = False
 
     @property
     def platform_by_spelling(self) -> dict[str, str]:

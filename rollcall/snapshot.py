@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from rollcall import schemas
 from rollcall.clock import day_of, utc
 from rollcall.plans.dimensions import lookup_dimensions
-from rollcall.plans.fact import build_fact, spell_out
+from rollcall.plans.fact import build_fact, details_from_silver
 from rollcall.plans.silver import build_silver
 from rollcall.session import prepare
 from rollcall.settings import DEFAULTS
@@ -90,4 +90,4 @@ class Snapshot:
 
     @cached_property
     def details(self) -> DataFrame:
-        return spell_out(self.fact, self.dimensions)
+        return details_from_silver(self.silver, self.lookups, EXAMPLE_SALT)

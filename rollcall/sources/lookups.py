@@ -41,6 +41,11 @@ class Lookups:
     def by_name(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in LOOKUPS}
 
+    def checksum(self) -> int:
+        """A number that changes with any edit, but not with the order of rows."""
+        texts = {name: rows.select(F.to_json(F.struct("*")).alias("row")) for name, rows in self.by_name().items()}
+        return stack(texts, "lookup").agg(F.bit_xor(F.xxhash64("lookup", "row"))).first()[0] or 0
+
 
 def read_lookup_files(folder: Location) -> Lookups:
     """Read ``<lookup>.csv`` for each lookup. A wrong header or a value of the wrong type is an error."""
@@ -73,8 +78,11 @@ def require_sound_keys(lookups: Lookups) -> None:
 def store_lookups(lookups: Lookups, folder: Location) -> Lookups:
     """Test the keys, then replace the stored lookups and return them. A bad edit replaces nothing."""
     require_sound_keys(lookups)
-    writes = (partial(Table(folder / name).replace, rows) for name, rows in lookups.by_name().items())
-    return Lookups(*run_together(folder.spark, *writes))
+    edits = [(Table(folder / name), rows) for name, rows in lookups.by_name().items()]
+    written = run_together(folder.spark, *(partial(table.write, rows) for table, rows in edits))
+    for (table, rows), folders in zip(edits, written):
+        table.commit(folders, rows.schema, {})
+    return stored_lookups(folder)
 
 
 def stored_lookups(folder: Location) -> Lookups:

@@ -46,8 +46,9 @@ def upsert_into(table: Table, rows: DataFrame, key: str, **notes: Any) -> None:
         dates = {row[day] for row in per_date if row.arriving or row.leaving}
         replaced = sum(row.leaving for row in per_date)
         inserted = sum(row.arriving for row in per_date) - replaced
-        counts = {"inserted": inserted, "replaced": replaced, "total_rows": sum(row.stored for row in per_date) + inserted}
-        table.replace_dates(upsert(table.read(dates), batch, key), dates, **counts, **notes)
+        size = sum(row.stored for row in per_date) + inserted
+        merged = upsert(table.read().where(F.col(day).isin(dates)), batch, key)
+        table.replace_dates(merged, dates, inserted=inserted, replaced=replaced, total_rows=size, **notes)
 
 
 def delete_from(table: Table, keys: DataFrame, key: str) -> None:

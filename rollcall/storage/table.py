@@ -42,6 +42,7 @@ class Table:
         self.date_column = date_column
         self._versions = Journal(location / "_versions")
         self._own_folders: set[str] = set()
+        self._last_scan: tuple[list[str], StructType, DataFrame] | None = None
 
     @property
     def version(self) -> int:
@@ -131,11 +132,18 @@ class Table:
         return folders
 
     def scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        """Read some of the table's folders in one scan, which filters on the date column can prune."""
+        """Read some of the table's folders in one scan, which filters on the date column can prune.
+
+        Written folders never change, so a repeated scan reuses the last listing of their files.
+        """
         if not folders:
             return literal_rows(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.location.path)
-        return reader.parquet(*((self.location / folder).path for folder in folders)).select(*schema.names)
+        last = self._last_scan
+        if last is None or last[:2] != (folders, schema):
+            reader = self.spark.read.schema(schema).option("basePath", self.location.path)
+            rows = reader.parquet(*((self.location / folder).path for folder in folders)).select(*schema.names)
+            last = self._last_scan = (folders, schema, rows)
+        return last[2]
 
     def commit(self, folders: list[str], schema: StructType, notes: dict) -> int:
         """Make exactly these folders the table, and return the new version."""

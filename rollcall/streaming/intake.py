@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import BooleanType, StringType, StructType
 
 from rollcall.functions.cleaning import is_valid
 from rollcall.ingest.bronze import LOAD_DATE, with_load_date
@@ -15,7 +15,7 @@ from rollcall.schemas import ACCOUNTS
 from rollcall.storage.location import Location
 from rollcall.streaming.runner import FolderSink, file_stream
 
-_ENVELOPE = StructType().add("account", ACCOUNTS).add("unparsed", StringType())
+_ENVELOPE = StructType().add("account", ACCOUNTS).add("complete", BooleanType()).add("unparsed", StringType())
 
 
 def message_stream(folder: Location) -> DataFrame:
@@ -32,9 +32,9 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """
     text = F.col("value").cast("string")
     # On its own, the parser would stop after the first object and silently drop whatever follows it.
-    enveloped = F.concat(F.lit('{"account":'), text, F.lit("}"))
+    enveloped = F.concat(F.lit('{"account":'), text, F.lit(',"complete":true}'))
     parsed = F.from_json(enveloped, _ENVELOPE, {"columnNameOfCorruptRecord": "unparsed"})
-    malformed = F.col("parsed.unparsed").isNotNull() | F.col("parsed.account").isNull()
+    malformed = F.expr("parsed.unparsed IS NOT NULL OR parsed.account IS NULL OR parsed.complete IS NULL")
     return messages.withColumn("parsed", parsed).select(
         *(F.when(~malformed, F.col("parsed.account")[name]).alias(name) for name in ACCOUNTS.names),
         malformed.alias("is_malformed"),
@@ -52,10 +52,13 @@ class MessageIntake:
     def __init__(self, messages: DataFrame, folder: Location):
         now = F.current_timestamp()
         rows = decode_messages(messages).withColumns({"ingest_date": F.to_date(now), "_ingested_at": now})
-        self.bronze = FolderSink(with_load_date(rows), folder, partition_by=[LOAD_DATE])
+        self._bronze = FolderSink(with_load_date(rows), folder, partition_by=[LOAD_DATE])
 
     def start(self, every: str | None = None) -> list[StreamingQuery]:
-        return [self.bronze.start(every)]
+        return [self._bronze.start(every)]
+
+    def read(self) -> DataFrame:
+        return self._bronze.read()
 
 
 class Router:
@@ -71,7 +74,7 @@ class Router:
     def start(self, every: str | None = None) -> list[StreamingQuery]:
         return [self.valid.start(every), self.quarantine.start(every)]
 
-    def tally(self) -> DataFrame:
+    def read(self) -> DataFrame:
         """The ``records`` stored so far by landing day and ``route``, which is ``valid`` or the reason."""
         valid = self.valid.read().select("ingest_date", F.lit("valid").alias("route"))
         rejected = self.quarantine.read().select("ingest_date", F.col("quarantine_reason").alias("route"))

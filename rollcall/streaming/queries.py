@@ -21,7 +21,7 @@ def stream_validate_and_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each landing day went to the valid table, and how many to quarantine and why."""
     router = Router(_bronze_stream(Snapshot(spark, data_dir)), new_folder(spark, "routed"))
     drain(router.start())
-    return router.tally()
+    return router.read()
 
 
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,4 +45,4 @@ def stream_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = file_stream(data.location("source_daily_counts"), BRONZE_SOURCE_COUNTS)
     reconciliation = LiveReconciliation(_bronze_stream(data), reports, new_folder(spark, "reconciliation"))
     drain(reconciliation.start())
-    return reconciliation.table.read()
+    return reconciliation.read()

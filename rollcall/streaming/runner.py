@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -15,6 +16,16 @@ from rollcall.storage.location import Location
 _ANY_AGE = "36500d"
 
 
+class StreamingJob(Protocol):
+    """One or more streaming queries that together keep a result stored."""
+
+    def start(self, every: str | None = None) -> list[StreamingQuery]:
+        """Start or resume. With an interval such as ``"5 minutes"`` it runs on; without, it ends when caught up."""
+
+    def read(self) -> DataFrame:
+        """The result as stored so far."""
+
+
 def file_stream(
     source: Location, schema: StructType | str, file_format: str = "parquet", max_files: int | None = None
 ) -> DataFrame:
@@ -40,10 +51,7 @@ def for_each_batch(
     checkpoint: Location,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Hand each batch to ``apply``, which must cope with getting the last one again after a stop.
-
-    With an interval such as ``"5 minutes"`` the query keeps running; without, it ends when it has caught up.
-    """
+    """Hand each batch to ``apply``, which must cope with getting the last one again after a stop."""
     return _writer(stream, checkpoint, every).foreachBatch(apply).start()
 
 

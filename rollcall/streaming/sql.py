@@ -7,7 +7,8 @@ from rollcall.sources.sql import BRONZE, SOURCE_COUNTS, statement
 _EVENTS = cleaned(f"FROM ({BRONZE}) WHERE {IS_VALID} AND is_internal IS NOT TRUE")
 
 ROWS_BY_ROUTE = f"""
-    SELECT ingest_date, if({IS_VALID}, 'valid', if(player_id IS NULL, 'missing_player_id', 'missing_created_at')) AS route,
+    SELECT ingest_date,
+           if({IS_VALID}, 'valid', if(player_id IS NULL, 'missing_player_id', 'missing_created_at')) AS route,
            count(*) AS records
     FROM raw_registrations GROUP BY ALL
 """
@@ -32,7 +33,8 @@ SIGNUP_BURSTS = statement(
     GROUP BY ALL HAVING registrations >= 10
     """,
     signups=f"""
-        SELECT *, if(registered_at <= lag(registered_at) OVER timeline + INTERVAL 5 MINUTE, NULL, registered_at) AS opened_at
+        SELECT *, if(registered_at <= lag(registered_at) OVER timeline + INTERVAL 5 MINUTE, NULL, registered_at)
+                  AS opened_at
         FROM (SELECT DISTINCT player_id, registered_at, {_PROFILE} FROM ({_EVENTS}) WHERE campaign_id IS NOT NULL)
         WINDOW timeline AS (PARTITION BY {_PROFILE} ORDER BY registered_at)
     """,

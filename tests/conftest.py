@@ -5,6 +5,7 @@ those to compare on: its subfolders, ``empty``, or ``awkward-<seed>`` for one th
 """
 
 import os
+from functools import cache
 from pathlib import Path
 
 import pytest
@@ -35,20 +36,39 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def open_snapshot(spark, data_root, tmp_path_factory):
+    @cache
+    def by_name(name: str) -> SnapshotCheck:
+        kind, _, seed = name.partition("-")
+        if kind not in ("awkward", "empty"):
+            return SnapshotCheck(spark, data_root / name)
+        folder = tmp_path_factory.mktemp(name)
+        awkward.write_snapshot(folder, awkward.tables(int(seed)) if seed else {})
+        return SnapshotCheck(spark, folder)
+
+    return by_name
+
+
 @pytest.fixture(scope="session", params=os.environ.get("TEST_SNAPSHOTS", "sf0.001,awkward-1").split(","))
-def snapshot(request, spark, data_root, tmp_path_factory) -> SnapshotCheck:
-    kind, _, seed = request.param.partition("-")
-    if kind not in ("awkward", "empty"):
-        return SnapshotCheck(spark, data_root / request.param)
-    folder = tmp_path_factory.mktemp(request.param)
-    awkward.write_snapshot(folder, awkward.tables(int(seed)) if seed else {})
-    return SnapshotCheck(spark, folder)
+def snapshot(request, open_snapshot) -> SnapshotCheck:
+    return open_snapshot(request.param)
+
+
+@pytest.fixture(scope="session")
+def large_snapshot(open_snapshot) -> SnapshotCheck:
+    """Enough players to measure the error of estimates and models."""
+    return open_snapshot("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_snapshot(open_snapshot) -> SnapshotCheck:
+    return open_snapshot("awkward-1")
 
 
 @pytest.fixture(scope="session")
-def large_snapshot(spark, data_root) -> SnapshotCheck:
-    """Enough players to judge estimates and models by."""
-    return SnapshotCheck(spark, data_root / "sf0.01")
+def empty_snapshot(open_snapshot) -> SnapshotCheck:
+    return open_snapshot("empty")
 
 
 @pytest.fixture

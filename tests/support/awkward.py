@@ -58,11 +58,17 @@ LOOKUPS = {
 
 # For each column, the values of most rows and those of the odd ones.
 _VALUES = {
-    "platform": (["steam", "iPhone", "android"], [None, "", " PC ", "pc\t", "\xa0ios", "XSS", "pd", "x", "io😀", "unknown"]),
+    "platform": (
+        ["steam", "iPhone", "android"],
+        [None, "", " PC ", "pc\t", "\xa0ios", "XSS", "pd", "x", "io😀", "unknown"],
+    ),
     "country_code": (["AA", "ab"], [None, "", "aaa", " na ", "öv", "XX", "AA\t", "nowhere"]),
     "country_source": (["billing"], [None, "IP_GEO", " billing", ""]),
     "birth_year": ([2010, 1995], [None, 1899, 1900, 1920, 1959, 1960, 1975, 2005, 2024, 2025, -1, 2**31 - 1]),
-    "campaign_id": ([None, "spring"], ["", "  ", " spring ", "Spring", "SPRING", "été", "😀", "__organic__", "__unknown__"]),
+    "campaign_id": (
+        [None, "spring"],
+        ["", "  ", " spring ", "Spring", "SPRING", "été", "😀", "__organic__", "__unknown__"],
+    ),
     "app_version": (["1.9.2"], [None, "", "1.10.0", "01.10.00", "2.0.0\n", "1.2", "1.1.9999999999", "٣.0.0", 'a"\\ ']),
     "is_internal": ([False], [None, True]),
     "consent_analytics": ([True, False], [None]),
@@ -73,7 +79,9 @@ _CUT_OFFS = """
     2024-04-10T05:10 2025-04-11T00:00
 """.split()
 _BUSY_FROM = ("2024-02-29 23:20", "2024-03-31 23:30", "2024-04-05 12:00")
-_LOADS = ("2024-02-29 23:00", "2024-03-11 00:00", "2024-03-31 06:00", "2024-04-03 06:00", "2024-04-09 00:00", "2024-04-10 06:00")
+_LOADS = """
+    2024-02-29T23:00 2024-03-11T00:00 2024-03-31T06:00 2024-04-03T06:00 2024-04-09T00:00 2024-04-10T06:00
+""".split()
 
 
 def tables(seed: int) -> dict[str, list[tuple]]:
@@ -84,7 +92,9 @@ def tables(seed: int) -> dict[str, list[tuple]]:
         return utc(chance.choice(moments)) + chance.choice([-1, 0, 0, 1]) * TICK
 
     def player_id():
-        return chance.choice([None, "", "shared", "shared", "P1", " p1"] if chance.random() < 0.15 else [f"p{chance.randrange(3000)}"])
+        if chance.random() < 0.15:
+            return chance.choice([None, "", "shared", "shared", "P1", " p1"])
+        return f"p{chance.randrange(3000)}"
 
     def created_at():
         if chance.random() < 0.15:
