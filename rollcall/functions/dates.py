@@ -31,6 +31,11 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
 
+def floor_divide(micros: Column, unit: int) -> Column:
+    """Microseconds in whole units, exactly and toward the past."""
+    return F.call_function("div", micros - F.pmod(micros, F.lit(unit)), F.lit(unit))
+
+
 def hours_between(start: Column | str, end: Column | str) -> Column:
     """The time from ``start`` to ``end`` in hours, with its fraction."""
     return micros_between(start, end) / MICROS_PER_HOUR

@@ -62,7 +62,7 @@ def load_new_files(landing: Location, table: Table, loaded_at: datetime) -> None
 
     def append_once(batch: DataFrame, batch_id: int) -> None:
         if batch_id > table.last_note("batch_id", -1):
-            table.append(with_load_date(batch), regroup=False, batch_id=batch_id, landed_bytes=sizes)
+            table.append(with_load_date(batch), grouped=True, batch_id=batch_id, landed_bytes=sizes)
 
     drain([for_each_batch(rows, append_once, table.location / "_checkpoint")])
 

@@ -41,7 +41,7 @@ class Gold:
         settings: Settings = DEFAULTS,
         dates: set[date] | None = None,
     ) -> None:
-        """Write a new, unpublished version of every table.
+        """Write a new, unpublished version of every table, from silver as it is stored by date.
 
         With ``dates``, only those are recomputed in the fact and the aggregate, and the rest stay as stored.
         That equals a full rebuild if no other date of silver, and no lookup, setting or salt, has changed.
@@ -49,7 +49,7 @@ class Gold:
         dimensions = {**lookup_dimensions(lookups), "dim_date": build_dim_date(self.spark, run_at, settings)}
         fact, *stored = run_together(
             self.spark,
-            lambda: self._replace("fact", build_fact(silver, lookups, salt), dates),
+            lambda: self._replace("fact", build_fact(silver, lookups, salt), dates, grouped=True),
             *(partial(self.tables[name].replace, rows) for name, rows in dimensions.items()),
         )
         aggregate = build_aggregate(spell_out(fact, dict(zip(dimensions, stored))), settings)
@@ -59,11 +59,11 @@ class Gold:
             partial(self.tables["status"].replace, build_status(fact, silver, run_at)),
         )
 
-    def _replace(self, name: str, rows: DataFrame, dates: set[date] | None) -> DataFrame:
+    def _replace(self, name: str, rows: DataFrame, dates: set[date] | None, grouped: bool = False) -> DataFrame:
         table = self.tables[name]
         if dates is None:
-            return table.replace(rows)
-        table.replace_dates(rows.where(F.col(table.date_column).isin(dates)), dates)
+            return table.replace(rows, grouped)
+        table.replace_dates(rows.where(F.col(table.date_column).isin(dates)), dates, grouped)
         return table.read()
 
     def versions(self) -> dict[str, int]:

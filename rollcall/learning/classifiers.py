@@ -1,7 +1,7 @@
 """Predicting a player's age band and consent from their other attributes.
 
-All inputs are categories from the lookups. Training players are therefore collapsed into one weighted row
-per combination before a model sees them, and scoring is a projection without a shuffle.
+All inputs are categories from the lookups, so there are only so many *profiles*. Models are fitted to one
+weighted row per profile and label, each profile is scored once, and players look their result up.
 """
 
 from __future__ import annotations
@@ -16,56 +16,26 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.operators.joins import broadcast_if_small
 from rollcall.plans.dimensions import UNKNOWN_AGE_BAND
-from rollcall.storage.scratch import staged
+from rollcall.storage.scratch import materialize, staged
 
-# Each model predicts one of these from the others. Regions and single campaigns would add nothing to
+# Each model predicts one of these from the others. Regions and single campaigns would add little to
 # countries and channels but noise.
 ATTRIBUTES = ("country_code", "platform_code", "channel", "age_band_label", "consent_analytics")
 MIN_PROBABILITY = 1e-6
 
 
-def _categories(inputs: Sequence[str]) -> Column:
-    """A row's inputs as an array of ``name=value``. A null is a category too, spelled as the bare name."""
-    return F.array(*(F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in inputs))
-
-
-def _with_probabilities(details: DataFrame, is_training: Column, target: str, learner: Estimator) -> DataFrame:
-    """Learn ``target`` from the training rows, and add to every row a map of each label's ``probabilities``.
-
-    Labels are the target's values as text. Categories not seen in training have no effect. Without any
-    training row the map is empty.
-    """
-    rows = details.withColumn("categories", _categories([name for name in ATTRIBUTES if name != target]))
-    counted = rows.where(is_training).groupBy("categories", F.col(target).cast("string").alias("target")).count()
-    with staged(rows.sparkSession, counted) as examples:
-        labels, vocabulary = (
-            examples.select("target", F.explode("categories").alias("category"))
-            .agg(F.sort_array(F.collect_set("target")), F.sort_array(F.collect_set("category")))
-            .first()
-        )
-        names = F.lit(labels).cast("array<string>")
-        if len(labels) < 2:
-            certain = F.array_repeat(F.lit(1.0), len(labels))
-            return details.withColumn("probabilities", F.map_from_arrays(names, certain))
-        encoder = CountVectorizerModel.from_vocabulary(vocabulary, "categories", "features")
-        labelled = examples.withColumn("label", F.array_position(names, F.col("target")) - 1)
-        model = PipelineModel([encoder, learner.fit(encoder.transform(labelled))])
-    probabilities = F.map_from_arrays(names, vector_to_array(F.col("probability")))
-    return model.transform(rows).select(*details.columns, probabilities.alias("probabilities"))
-
-
 def predict_age_bands(details: DataFrame, train_before: date) -> DataFrame:
     """The likeliest band of everyone not trained on: the players of unknown age and, as a test, all later ones.
 
     Only the ranking of bands matters here, for which naive Bayes and its single pass are enough.
     """
     is_training = (F.col("registration_date") < train_before) & (F.col("age_band_label") != UNKNOWN_AGE_BAND)
-    scored = _with_probabilities(details, is_training, "age_band_label", NaiveBayes(weightCol="count"))
-    ranked = F.transform(F.map_entries("probabilities"), lambda entry: F.struct(entry.value, entry.key.alias("band")))
-    return scored.where(~is_training).select(
-        "player_key", "age_band_label", F.array_max(ranked)["band"].alias("predicted_band")
-    )
+    ranked = F.transform(F.map_entries("chances"), lambda entry: F.struct(entry.value, entry.key.alias("band")))
+    likeliest = F.array_max(ranked)["band"].alias("predicted_band")
+    scored = _predict(details, is_training, "age_band_label", NaiveBayes(weightCol="weight"), likeliest)
+    return scored.where(~is_training).select("player_key", "age_band_label", "predicted_band")
 
 
 def predict_consent(details: DataFrame, train_before: date) -> DataFrame:
@@ -74,13 +44,46 @@ def predict_consent(details: DataFrame, train_before: date) -> DataFrame:
     Weights need calibrated probabilities, which logistic regression gives even for correlated inputs.
     """
     is_training = (F.col("registration_date") < train_before) & F.col("consent_analytics").isNotNull()
-    regression = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4)
-    scored = _with_probabilities(details, is_training, "consent_analytics", regression)
-    yes, no = (F.try_element_at("probabilities", F.lit(answer)) for answer in ("true", "false"))
+    yes, no = (F.try_element_at("chances", F.lit(answer)) for answer in ("true", "false"))
     chance = F.coalesce(yes, 1 - no, F.lit(0.5))
-    return scored.select(
-        "player_key",
-        "consent_analytics",
-        is_training.alias("is_training"),
-        F.least(F.greatest(chance, F.lit(MIN_PROBABILITY)), F.lit(1 - MIN_PROBABILITY)).alias("probability"),
+    probability = F.least(F.greatest(chance, F.lit(MIN_PROBABILITY)), F.lit(1 - MIN_PROBABILITY)).alias("probability")
+    regression = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4)
+    scored = _predict(details, is_training, "consent_analytics", regression, probability)
+    return scored.select("player_key", "consent_analytics", is_training.alias("is_training"), "probability")
+
+
+def _profile(inputs: Sequence[str]) -> Column:
+    """A row's inputs as an array of ``name=value``. A null is a category too, spelled as the bare name."""
+    return F.array(*(F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in inputs))
+
+
+def _predict(details: DataFrame, is_training: Column, target: str, learner: Estimator, outcome: Column) -> DataFrame:
+    """Learn ``target`` from the training rows, and give every row the ``outcome`` of its profile's ``chances``."""
+    players = details.withColumn("profile", _profile([name for name in ATTRIBUTES if name != target]))
+    counted = players.groupBy("profile", F.col(target).cast("string").alias("target")).agg(
+        F.count_if(is_training).alias("weight")
+    )
+    with staged(details.sparkSession, counted) as counts:
+        outcomes = materialize(_score_profiles(counts, learner).select("profile", outcome))
+    return players.join(broadcast_if_small(outcomes), "profile")
+
+
+def _score_profiles(counts: DataFrame, learner: Estimator) -> DataFrame:
+    """Each profile with a map of the ``chances`` of every label, as text, that occurs in training.
+
+    Categories that do not occur there have no effect.
+    """
+    examples, profiles = counts.where(F.col("weight") > 0), counts.select("profile").distinct()
+    labels, vocabulary = (
+        examples.select("target", F.explode("profile").alias("category"))
+        .agg(F.sort_array(F.collect_set("target")), F.sort_array(F.collect_set("category")))
+        .first()
     )
+    names = F.lit(labels).cast("array<string>")
+    if len(labels) < 2:
+        return profiles.withColumn("chances", F.map_from_arrays(names, F.array_repeat(F.lit(1.0), len(labels))))
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "profile", "features")
+    labelled = examples.withColumn("label", F.array_position(names, F.col("target")) - 1)
+    model = PipelineModel([encoder, learner.fit(encoder.transform(labelled))])
+    chances = F.map_from_arrays(names, vector_to_array(F.col("probability")))
+    return model.transform(profiles).select("profile", chances.alias("chances"))

@@ -91,7 +91,7 @@ def erase_deleted_players(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def store_silver_and_fact() -> None:
         silver = warehouse.silver.replace(data.silver)
-        warehouse.gold.tables["fact"].replace(build_fact(silver, data.lookups, EXAMPLE_SALT))
+        warehouse.gold.tables["fact"].replace(build_fact(silver, data.lookups, EXAMPLE_SALT), grouped=True)
 
     bronze = with_load_date(data.bronze)
     run_together(spark, store_silver_and_fact, lambda: warehouse.bronze_registrations.replace(bronze))
@@ -101,7 +101,7 @@ def erase_deleted_players(spark: SparkSession, data_dir: str) -> DataFrame:
 def age_band_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many players change band when gold is restated, unpublished, with a band for ages 65 and over."""
     data = Snapshot(spark, data_dir)
-    silver = materialize(data.silver.drop(*LINEAGE_COLUMNS))
+    silver = silver_table(new_folder(spark, "silver")).replace(data.silver)
     new_bands = restatement.add_top_band(data.lookups.age_bands, "65+", 65, 120)
     restated = Gold(new_folder(spark, "restated"))
     restated.rebuild(silver, replace(data.lookups, age_bands=new_bands), EXAMPLE_SALT, LAST_BUILD)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,18 +12,19 @@ from rollcall.storage.location import Location
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
 
-def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Ask for a broadcast join only if the files behind a lookup are known to be small.
+def is_small(rows: DataFrame) -> bool:
+    """Whether rows come from files that together are small enough to broadcast."""
+    files = rows.inputFiles()
+    sizes = (Location(rows.sparkSession, file, is_uri=True).size() for file in files)
+    return bool(files) and all(total <= MAX_BROADCAST_BYTES for total in accumulate(sizes))
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Ask for a broadcast join only if a lookup is known to be small.
 
     Otherwise the choice is left to Spark, which shuffles both sides and splits skewed partitions.
     """
-    files = lookup.inputFiles()
-    size = 0
-    for file in files:
-        size += Location(lookup.sparkSession, file, is_uri=True).size()
-        if size > max_bytes:
-            return lookup
-    return F.broadcast(lookup) if files else lookup
+    return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
 def upsert(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:

@@ -8,6 +8,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollcall.functions.dates import floor_divide
+
 
 def merge_sessions(spans: DataFrame, key: Sequence[str], gap: timedelta, size: str) -> DataFrame:
     """Merge each key's spans ``first_at`` to ``last_at`` that lie at most ``gap`` apart, summing ``size``.
@@ -17,8 +19,7 @@ def merge_sessions(spans: DataFrame, key: Sequence[str], gap: timedelta, size: s
     the shuffle. A key's window thus holds at most one row per slot, however many events the key has.
     """
     totals = [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum(size).alias(size)]
-    start = F.unix_micros("first_at")
-    slot = start - F.pmod(start, F.lit(gap // timedelta(microseconds=1)))
+    slot = floor_divide(F.unix_micros("first_at"), gap // timedelta(microseconds=1))
     timeline = Window.partitionBy(*key).orderBy("first_at")
     reached = F.max("last_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     return (

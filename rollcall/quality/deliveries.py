@@ -49,8 +49,7 @@ def conflicting_copies(bronze: DataFrame) -> DataFrame:
     """The players whose valid bronze copies disagree as delivered, and the columns in which they do."""
     columns = ACCOUNTS.names[1:]
     variants = bronze.where(is_valid()).groupBy("player_id", *columns).count()
-    # Inside a struct a null sorts first instead of being skipped, so it differs from every value.
-    varies = {name: F.min(F.struct(name)) != F.max(F.struct(name)) for name in columns}
+    varies = {name: (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1) for name in columns}
     players = variants.groupBy("player_id").agg(
         F.sum("count").alias("copies"),
         F.count("*").alias("variants"),

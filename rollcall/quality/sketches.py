@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.cleaning import is_internal, is_valid, platform_code
-from rollcall.functions.dates import MICROS_PER_SECOND, micros_between, year_month
+from rollcall.functions.dates import MICROS_PER_SECOND, floor_divide, micros_between, year_month
 from rollcall.operators.frames import one_row_each
 from rollcall.settings import DEFAULTS, Settings
 
@@ -43,11 +43,11 @@ def estimate_players(sketches: DataFrame) -> DataFrame:
 
 def estimate_ingest_lag(bronze: DataFrame) -> DataFrame:
     """Per landing day: quantiles and the exact maximum of the whole seconds from creation to load."""
-    lag = F.floor(micros_between("created_at", "_ingested_at").cast("decimal(19,0)") / MICROS_PER_SECOND)
+    lag = floor_divide(micros_between("created_at", "_ingested_at"), MICROS_PER_SECOND)
     quantiles = F.percentile_approx("lag", [percent / 100 for percent in LAG_PERCENTILES], QUANTILE_ACCURACY)
     return (
         bronze.where(F.col("created_at").isNotNull())
-        .select("ingest_date", lag.cast("bigint").alias("lag"))
+        .select("ingest_date", lag.alias("lag"))
         .groupBy("ingest_date")
         .agg(
             F.count("*").alias("records"),

@@ -81,7 +81,7 @@ def store_lookups(lookups: Lookups, folder: Location) -> Lookups:
     edits = [(Table(folder / name), rows) for name, rows in lookups.by_name().items()]
     written = run_together(folder.spark, *(partial(table.write, rows) for table, rows in edits))
     for (table, rows), folders in zip(edits, written):
-        table.commit(folders, rows.schema, {})
+        table.commit(folders, rows.schema)
     return stored_lookups(folder)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.frames import union_all
-from rollcall.operators.joins import upsert
+from rollcall.operators.joins import is_small
 from rollcall.storage.scratch import staged
 from rollcall.storage.table import Table
 
@@ -25,6 +25,20 @@ def dates_in(rows: DataFrame, column: str) -> set[date]:
     return {row[0] for row in rows.select(column).distinct().collect()}
 
 
+def _without(table: Table, stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows that match no row of ``keys``, grouped by date. If the keys are few, none is shuffled."""
+    if is_small(keys):
+        return stored.join(F.broadcast(keys), keys.columns, "left_anti")
+    return table.group_by_date(stored.join(keys, keys.columns, "left_anti"))
+
+
+def upsert_within(table: Table, dates: set[date], batch: DataFrame, key: str, **notes: Any) -> None:
+    """Upsert a stored batch, given all dates that its keys leave or enter."""
+    kept = _without(table, table.read(dates), batch.select(key))
+    merged = kept.unionByName(table.group_by_date(batch))
+    table.replace_dates(merged, dates, grouped=True, **notes)
+
+
 def upsert_into(table: Table, rows: DataFrame, key: str, **notes: Any) -> None:
     """Replace the stored rows that share a key with ``rows``, wherever they lie, and insert the others.
 
@@ -33,7 +47,7 @@ def upsert_into(table: Table, rows: DataFrame, key: str, **notes: Any) -> None:
     if not table.exists():
         folders = table.write(rows)
         size = table.scan(folders, rows.schema).count()
-        table.commit(folders, rows.schema, {"inserted": size, "replaced": 0, "total_rows": size, **notes})
+        table.commit(folders, rows.schema, inserted=size, replaced=0, total_rows=size, **notes)
         return
     day = table.date_column
     with staged(table.spark, rows) as batch:
@@ -47,8 +61,7 @@ def upsert_into(table: Table, rows: DataFrame, key: str, **notes: Any) -> None:
         replaced = sum(row.leaving for row in per_date)
         inserted = sum(row.arriving for row in per_date) - replaced
         size = sum(row.stored for row in per_date) + inserted
-        merged = upsert(table.read().where(F.col(day).isin(dates)), batch, key)
-        table.replace_dates(merged, dates, inserted=inserted, replaced=replaced, total_rows=size, **notes)
+        upsert_within(table, dates, batch, key, inserted=inserted, replaced=replaced, total_rows=size, **notes)
 
 
 def delete_from(table: Table, keys: DataFrame, key: str) -> None:
@@ -65,24 +78,24 @@ def delete_from(table: Table, keys: DataFrame, key: str) -> None:
     with staged(table.spark, held.join(keys.select(key), key, "left_semi")) as doomed:
 
         def survivors(stored: DataFrame) -> DataFrame:
-            return stored.select("*", in_file).join(doomed, [key, "_file"], "left_anti").select(*stored.columns)
+            return _without(table, stored.select("*", in_file), doomed.select(key, "_file")).select(*stored.columns)
 
         if table.date_column is None:
             table.replace(survivors(table.read()))
         elif dates := dates_in(doomed, table.date_column):
-            table.replace_dates(survivors(table.read(dates)), dates)
+            table.replace_dates(survivors(table.read(dates)), dates, grouped=True)
 
 
-def catch_up(derived: Table, source: Table, derive: Callable[[DataFrame], DataFrame]) -> None:
+def catch_up(derived: Table, source: Table, derive: Callable[[DataFrame], DataFrame], row_by_row: bool = False) -> None:
     """Recompute the dates of ``derived`` that ``source`` has rewritten since the last catch-up.
 
-    ``derive`` must compute each date from that date's rows alone. Progress is saved with the rows, so
-    after a stop between the two tables' writes the next call makes up for it.
+    ``derive`` must compute each date from that date's rows alone; if it works ``row_by_row``, nothing is
+    shuffled. Progress is saved with the rows, so the next call makes up for a stop between the two tables.
     """
     covered, current = derived.last_note("source_version", 0), source.version
     if covered < current:
         dates = source.dates_written_since(covered)
-        derived.replace_dates(derive(source.read(dates)), dates, source_version=current)
+        derived.replace_dates(derive(source.read(dates)), dates, grouped=row_by_row, source_version=current)
 
 
 def compact(table: Table, max_writes_per_date: int) -> None:

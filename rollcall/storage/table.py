@@ -33,7 +33,8 @@ class Table:
     """A stored table with one writer, laid out by the non-null ``date_column`` if one is given.
 
     Every write may carry ``notes``: JSON values that are saved in the same step as the rows, so that a job
-    can record its progress without a moment in which the two disagree.
+    can record its progress without a moment in which the two disagree. Rows that are already ``grouped`` by
+    date, such as those read from another table and changed one by one, are written without a shuffle.
     """
 
     def __init__(self, location: Location, date_column: str | None = None):
@@ -94,39 +95,38 @@ class Table:
         """The most recent note of this name."""
         return next((notes[name] for notes in self.notes() if name in notes), default)
 
-    def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
+    def replace(self, rows: DataFrame, grouped: bool = False, **notes: Any) -> DataFrame:
         """Replace all rows, and return them as stored."""
-        return self.read(version=self.commit(self.write(rows), rows.schema, notes))
+        return self.read(version=self.commit(self.write(rows, grouped), rows.schema, **notes))
 
-    def replace_dates(self, rows: DataFrame, dates: Iterable[date], **notes: Any) -> None:
+    def replace_dates(self, rows: DataFrame, dates: Iterable[date], grouped: bool = False, **notes: Any) -> None:
         """Replace the given dates, of which those without new rows are removed. Other dates stay as stored."""
         dates, schema = set(dates), widen(self.schema(), rows.schema)
-        written = self.write(rows) if dates else []
+        written = self.write(rows, grouped) if dates else []
         if stray := set(map(_date_of, written)) - dates:
             raise ValueError(f"rows lie outside the dates being replaced, first on {min(stray)}")
         kept = [folder for folder in self._entry()["folders"] if _date_of(folder) not in dates]
-        self.commit(kept + written, schema, notes)
+        self.commit(kept + written, schema, **notes)
 
-    def append(self, rows: DataFrame, regroup: bool = True, **notes: Any) -> None:
+    def append(self, rows: DataFrame, grouped: bool = False, **notes: Any) -> None:
         """Add rows. New columns join the table, and earlier rows read them as null."""
         schema = widen(self.schema(), rows.schema)
-        written = self.write(rows, regroup)
-        self.commit(self._entry()["folders"] + written, schema, notes)
+        written = self.write(rows, grouped)
+        self.commit(self._entry()["folders"] + written, schema, **notes)
 
-    def write(self, rows: DataFrame, regroup: bool = True) -> list[str]:
-        """Write rows to new folders, which readers don't see until they are committed.
+    def group_by_date(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that not every task writes a file for every date. Spark splits a very large date."""
+        return rows.hint("rebalance", self.date_column) if self.date_column else rows
 
-        Regrouping by date avoids a file per task and date, and Spark splits a date that is too large for
-        one task. Turn it off to spare the shuffle where all rows share a date.
-        """
+    def write(self, rows: DataFrame, grouped: bool = False) -> list[str]:
+        """Write rows to new folders, which readers don't see until they are committed."""
         name = f"_write=w{uuid4().hex}"
         target = self.location / name
         if self.date_column is None:
             rows.write.parquet(target.path)
             folders = [name]
         else:
-            rows = rows.hint("rebalance", self.date_column) if regroup else rows
-            rows.write.partitionBy(self.date_column).parquet(target.path)
+            (rows if grouped else self.group_by_date(rows)).write.partitionBy(self.date_column).parquet(target.path)
             folders = [f"{name}/{day}" for day in target.names(f"{self.date_column}=")]
         self._own_folders.update(folders)
         return folders
@@ -145,7 +145,7 @@ class Table:
             last = self._last_scan = (folders, schema, rows)
         return last[2]
 
-    def commit(self, folders: list[str], schema: StructType, notes: dict) -> int:
+    def commit(self, folders: list[str], schema: StructType, **notes: Any) -> int:
         """Make exactly these folders the table, and return the new version."""
         return self._versions.append({"schema": schema.jsonValue(), "folders": folders, "notes": notes})
 

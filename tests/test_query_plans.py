@@ -48,10 +48,11 @@ def test_the_lookback_skips_earlier_load_dates(spark, folder, plan_of):
     assert re.search(r"PartitionFilters: .*_load_date#\d+ >= 2024-01-28", plan)
 
 
-def test_only_a_lookup_of_known_small_size_is_marked_for_broadcast(data, lookups, plan_of):
+def test_only_a_lookup_of_known_small_size_is_marked_for_broadcast(data, lookups, plan_of, monkeypatch):
     assert "broadcast" in plan_of(broadcast_if_small(data.country_codes), "extended")
-    assert "broadcast" not in plan_of(broadcast_if_small(data.country_codes, max_bytes=100), "extended")
     assert "broadcast" not in plan_of(broadcast_if_small(lookups.country_codes), "extended")
+    monkeypatch.setattr("rollcall.operators.joins.MAX_BROADCAST_BYTES", 100)
+    assert "broadcast" not in plan_of(broadcast_if_small(data.country_codes), "extended")
 
 
 def test_players_are_never_shuffled_to_meet_a_lookup(data, plan_of):

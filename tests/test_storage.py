@@ -28,6 +28,15 @@ def table(folder, rows):
     return table
 
 
+@pytest.fixture(params=["keys broadcast", "keys shuffled"])
+def either_join(request, spark, monkeypatch):
+    if request.param == "keys shuffled":
+        monkeypatch.setattr("rollcall.operators.joins.MAX_BROADCAST_BYTES", 0)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_a_journal_finds_its_last_entry_after_reopening(folder):
     assert Journal(folder).latest() is None
     for number in range(1, 12):
@@ -42,7 +51,7 @@ def test_saved_state_is_never_overwritten(folder):
     assert (folder / "state").read_text() == "first"
 
 
-def test_an_upsert_moves_keys_and_leaves_other_dates_untouched(table, rows):
+def test_an_upsert_moves_keys_and_leaves_other_dates_untouched(table, rows, either_join):
     untouched = table.read([MON]).inputFiles()
     upsert_into(table, rows(("b", WED, 2), ("c", WED, 2)), "key")
 
@@ -72,7 +81,7 @@ def test_rows_outside_the_replaced_dates_are_refused(table, rows):
     assert table.version == 1
 
 
-def test_a_delete_takes_every_copy_of_a_key_and_no_row_without_one(table, rows):
+def test_a_delete_takes_every_copy_of_a_key_and_no_row_without_one(table, rows, either_join):
     table.append(rows(("a", MON, 1), ("a", WED, 2), (None, WED, 3), (None, WED, 3)))
     delete_from(table, rows(("a", MON, 0), (None, MON, 0)), "key")
     assert tuples(table.read()) == [(None, WED, 3), (None, WED, 3), ("b", TUE, 1)]
