@@ -121,7 +121,7 @@ def _erase(args: Namespace) -> None:
     warehouse = _warehouse(args)
     lifetime = (args.settings.first_watermark, args.at)
     accounts = read_accounts(warehouse.spark, source_from_environment(os.environ), lifetime)
-    _deliver(erase_deleted(warehouse, accounts).ledger, args)
+    _deliver(erase_deleted(warehouse, accounts), args)
 
 
 def _intake(args: Namespace) -> None:
@@ -137,7 +137,7 @@ def _stream(args: Namespace) -> None:
 
 def _superseded(args: Namespace) -> None:
     """List the data folders that are no longer in use, for the retention job to delete."""
-    for path in _warehouse(args).purge():
+    for path in _warehouse(args).superseded():
         print(path)
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -55,10 +56,11 @@ def load_new_files(landing: Location, table: Table, loaded_at: datetime) -> None
     The stream's checkpoint remembers the files of each batch, and the table notes the last batch it took.
     A batch that is repeated after a stop is therefore either appended whole or skipped.
     """
-    sizes = {day: size for day in landing.names(DAY_PREFIX) if (size := (landing / day).size())}
-    if not sizes:
+    sizes = {day: (landing / day).size() for day in landing.names(DAY_PREFIX)}
+    columns = _discover_columns(landing, table, sizes)
+    if not columns.fields:
         return
-    rows = landed_stream(landing, _discover_columns(landing, table, sizes), loaded_at)
+    rows = landed_stream(landing, columns, loaded_at)
 
     def append_once(batch: DataFrame, batch_id: int) -> None:
         if batch_id > table.last_note("batch_id", -1):
@@ -73,6 +75,15 @@ def _discover_columns(landing: Location, table: Table, sizes: dict[str, int]) ->
     columns = table.schema()
     inspected = table.last_note("landed_bytes", {})
     if grown := [(landing / day).path for day, size in sizes.items() if size != inspected.get(day)]:
-        reader = landing.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
-        columns = widen(columns, reader.parquet(*grown).schema)
+        columns = widen(columns, _merged_schema(landing.spark, grown))
     return StructType([column for column in columns if column.name not in added_by_load])
+
+
+def _merged_schema(spark: SparkSession, folders: list[str]) -> StructType:
+    """All columns of the files in these folders; none if they hold only the remains of a stopped write."""
+    try:
+        return spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(*folders).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return StructType()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,7 +18,7 @@ from rollcall.settings import DEFAULTS, Settings
 from rollcall.sources.lookups import Lookups
 from rollcall.storage.journal import Journal
 from rollcall.storage.location import Location
-from rollcall.storage.table import Table
+from rollcall.storage.table import Day, Table
 
 GOLD_TABLES = (*DIMENSION_KEYS, "fact", "aggregate", "status")
 _DATE_COLUMNS = {"fact": "registration_date", "aggregate": "registration_date"}
@@ -39,7 +39,7 @@ class Gold:
         salt: str,
         run_at: datetime,
         settings: Settings = DEFAULTS,
-        dates: set[date] | None = None,
+        dates: set[Day] | None = None,
     ) -> None:
         """Write a new, unpublished version of every table, from silver as it is stored by date.
 
@@ -59,7 +59,7 @@ class Gold:
             partial(self.tables["status"].replace, build_status(fact, silver, run_at)),
         )
 
-    def _replace(self, name: str, rows: DataFrame, dates: set[date] | None, grouped: bool = False) -> DataFrame:
+    def _replace(self, name: str, rows: DataFrame, dates: set[Day] | None, grouped: bool = False) -> DataFrame:
         table = self.tables[name]
         if dates is None:
             return table.replace(rows, grouped)

@@ -14,9 +14,9 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -37,7 +37,7 @@ from rollcall.sources.accounts import AccountSource
 from rollcall.sources.lookups import Lookups
 from rollcall.storage.journal import Journal
 from rollcall.storage.location import Location
-from rollcall.storage.table import Table
+from rollcall.storage.table import Day, Table, tables_under
 
 log = logging.getLogger(__name__)
 
@@ -152,17 +152,23 @@ class Warehouse:
             self.gold.release(report.versions)
         return report.is_verified
 
-    def purge(self) -> list[str]:
-        """Remove the superseded data that this object wrote, and list that of earlier runs for deletion.
+    def purge(self) -> None:
+        """Remove the superseded data that this very object wrote."""
+        for table, released in self._tables():
+            table.purge(released)
 
-        The published version of a gold table counts as in use.
-        """
+    def superseded(self) -> list[str]:
+        """The paths of all data folders that are neither current nor published, for a retention job to delete."""
+        return [path for table, released in self._tables() for path in table.superseded(released)]
+
+    def _tables(self) -> Iterator[tuple[Table, list[int]]]:
+        """Every table, with its published version if it has one."""
         release = self.gold.published()
-        restricted = (self.bronze_registrations, self.bronze_source_counts, self.silver, self.quarantine)
-        left = [path for table in restricted for path in table.purge()]
         for name, table in self.gold.tables.items():
-            left += table.purge(keep_versions=[release.versions[name]] if release else [])
-        return left
+            yield table, [release.versions[name]] if release else []
+        daily = (self.bronze_registrations, self.bronze_source_counts, self.silver, self.quarantine)
+        for table in (*daily, *tables_under(self.lookup_folder), *tables_under(self.live)):
+            yield table, []
 
     def _update_silver(self, bronze: DataFrame, lookups: Lookups, run_at: datetime, full: bool) -> DataFrame:
         if full:
@@ -179,7 +185,7 @@ class Warehouse:
         rebuild(dates=self._dates_behind(rules))
         self._gold_inputs.append({"rules": rules, "silver": self.silver.version, "gold": self.gold.versions()})
 
-    def _dates_behind(self, rules: str) -> set[date] | None:
+    def _dates_behind(self, rules: str) -> set[Day] | None:
         """The dates on which gold lags silver; None, meaning all, unless it is known to follow the same rules."""
         last = self._gold_inputs.latest()
         if last and last["rules"] == rules and last["gold"] == self.gold.versions():

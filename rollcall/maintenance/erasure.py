@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,26 +13,20 @@ from rollcall.storage.changes import delete_from
 from rollcall.storage.scratch import materialize, staged
 
 
-@dataclass(frozen=True)
-class Erasure:
-    """The ``ledger`` of rows before and after, by table and date, and the folders that still await deletion."""
-
-    ledger: DataFrame
-    superseded: list[str]
-
-
 def deleted_ids(bronze: DataFrame, accounts: DataFrame) -> DataFrame:
     """The ids that bronze holds and the source no longer does."""
     delivered, existing = (rows.select("player_id").dropna().distinct() for rows in (bronze, accounts))
     return delivered.join(existing, "player_id", "left_anti")
 
 
-def erase_deleted(warehouse: Warehouse, accounts: DataFrame) -> Erasure:
+def erase_deleted(warehouse: Warehouse, accounts: DataFrame) -> DataFrame:
     """Delete every row of a deleted id from the fact, silver, quarantine and bronze.
 
-    Bronze goes last: the ids are found there, so a rerun after a stop finds them again. Readers keep the
-    released fact until the next build is published. Landing files are never changed; give them a short
-    retention.
+    Returns the ledger of stored rows before and after, by table and date. Bronze goes last: the ids are
+    found there, so a rerun after a stop finds them again.
+
+    Readers keep the released fact until the next build is published. Landing files and the superseded files
+    of earlier runs still hold the rows until the retention job removes them.
     """
     fact, bronze = warehouse.gold.tables["fact"], warehouse.bronze_registrations
     before = _row_dates(warehouse)
@@ -54,7 +46,8 @@ def erase_deleted(warehouse: Warehouse, accounts: DataFrame) -> Erasure:
         .groupBy("table_name", "row_date")
         .agg(was.alias("rows_before"), (was - remains).alias("rows_erased"), remains.alias("rows_after"))
     )
-    return Erasure(ledger, warehouse.purge())
+    warehouse.purge()
+    return ledger
 
 
 def _row_dates(warehouse: Warehouse) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from rollcall.operators.frames import literal_rows
 from rollcall.plans.silver import ATTRIBUTES, merge_silver
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.storage.changes import dates_in
-from rollcall.storage.table import Table
+from rollcall.storage.table import Day, Table
 
 
 def _packed(silver: DataFrame, name: str) -> DataFrame:
@@ -43,7 +43,7 @@ def classify_changes(stored: DataFrame, written: DataFrame) -> DataFrame:
     )
 
 
-def dates_changed_by_last_merge(silver: Table) -> set[date]:
+def dates_changed_by_last_merge(silver: Table) -> set[Day]:
     """The dates that gained, lost or changed a player in the last merge, as against merely being rewritten."""
     before = silver.version - 1
     rewritten = silver.dates_written_since(before)

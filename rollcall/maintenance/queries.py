@@ -95,7 +95,7 @@ def erase_deleted_players(spark: SparkSession, data_dir: str) -> DataFrame:
 
     bronze = with_load_date(data.bronze)
     run_together(spark, store_silver_and_fact, lambda: warehouse.bronze_registrations.replace(bronze))
-    return erase_deleted(warehouse, data.accounts).ledger
+    return erase_deleted(warehouse, data.accounts)
 
 
 def age_band_restatement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,8 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invalid bronze rows of the last 30 days, each with its reason."""
-    return _store("quarantine", build_quarantine(Snapshot(spark, data_dir).bronze, LAST_BUILD))
+    bronze = Snapshot(spark, data_dir).bronze_with_further_columns
+    return _store("quarantine", build_quarantine(bronze, LAST_BUILD))
 
 
 def dim_country(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def consented_daily_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dashboard table under the stricter policy of counting only players who consented."""
     aggregate = build_aggregate(Snapshot(spark, data_dir).details.where("consent_analytics"))
-    return Table(new_folder(spark, "consented_aggregate")).replace(aggregate)
+    return Table(new_folder(spark, "gold") / "consented_aggregate").replace(aggregate)
 
 
 def suppression_loss(spark: SparkSession, data_dir: str) -> DataFrame:

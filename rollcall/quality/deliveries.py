@@ -20,6 +20,9 @@ from rollcall.settings import DEFAULTS, Settings
 from rollcall.sources.accounts import created_within
 from rollcall.storage.scratch import materialize
 
+# Space, tab and no-break space.
+_PADDING = " \t\xa0"
+
 
 def account_for_rows(bronze: DataFrame) -> DataFrame:
     """For each landed file, how many of its rows were invalid, repeated, internal or kept in silver."""
@@ -118,3 +121,37 @@ def changes_at_source(
     return compared.select(
         "player_id", "registration_date", change.alias("change_type"), edits.alias("changed_columns")
     ).dropna(subset="change_type")
+
+
+def split_ids(silver: DataFrame) -> DataFrame:
+    """The players whom silver probably holds more than once, under ids that differ only in case or padding.
+
+    Silver compares ids exactly, so a file that went through a spreadsheet can inflate the counts.
+    """
+    plain_id = F.lower(F.btrim("player_id", F.lit(_PADDING))).alias("plain_id")
+    groups = silver.groupBy(plain_id).agg(
+        F.count("*").alias("silver_rows"),
+        F.min("registered_at").alias("first_registered_at"),
+        F.max("registered_at").alias("last_registered_at"),
+    )
+    return groups.where(F.col("silver_rows") > 1)
+
+
+def impossible_times(silver: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The files that brought players registered ``before_calendar`` start or ``after_load``, by cause.
+
+    Such players have no row in the date dimension, which blocks publishing, or make the data look newer
+    than it is.
+    """
+    cause = F.when(F.col("registration_date") < settings.calendar_start, "before_calendar").when(
+        F.col("registered_at") > F.col("_bronze_ingested_at"), "after_load"
+    )
+    return (
+        silver.where(cause.isNotNull())
+        .groupBy("_source_file", cause.alias("cause"))
+        .agg(
+            F.count("*").alias("players"),
+            F.min("registered_at").alias("first_registered_at"),
+            F.max("registered_at").alias("last_registered_at"),
+        )
+    )

@@ -100,6 +100,11 @@ def reconciliation_drift_causes(spark: SparkSession, data_dir: str) -> DataFrame
     return reconciliation.explain_drift(data.accounts, data.silver)
 
 
+def control_total_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the source keeps revising a day's count."""
+    return reconciliation.revisions_by_age(Snapshot(spark, data_dir).source_counts)
+
+
 def bronze_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of the rows of each landed file."""
     return deliveries.account_for_rows(Snapshot(spark, data_dir).bronze)
@@ -128,6 +133,16 @@ def source_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.changes_at_source(data.silver, data.accounts, data.country_codes)
 
 
+def split_player_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The players counted twice because their id came again in another case or with padding."""
+    return deliveries.split_ids(Snapshot(spark, data_dir).silver)
+
+
+def impossible_signup_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed files behind players whose registration time cannot be right."""
+    return deliveries.impossible_times(Snapshot(spark, data_dir).silver)
+
+
 def unmapped_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw platforms, countries and campaigns that end up as unknown."""
     data = Snapshot(spark, data_dir)

@@ -76,6 +76,27 @@ def compare_all_days(source_counts: DataFrame, players: DataFrame, settings: Set
     return side_by_side(source, warehouse_totals(players), "full").withColumn("status", status.otherwise("ok"))
 
 
+def revisions_by_age(source_counts: DataFrame) -> DataFrame:
+    """How often and by how much shards revise a day's count, by the ``days_after`` that day on which they report.
+
+    It shows when a day settles, and so how many days reconciliation should look back. A shard reports a day
+    about once per extract, which bounds the window.
+    """
+    earlier = F.lag("registration_count").over(Window.partitionBy(*REPORT_KEY).orderBy(*REPORT_ORDER))
+    change = F.coalesce(F.col("registration_count") - earlier, F.lit(0))
+    return (
+        _sharded(source_counts)
+        .select(F.datediff("ingest_date", DAY).alias("days_after"), change.alias("change"))
+        .groupBy("days_after")
+        .agg(
+            F.count("*").alias("reports"),
+            F.count_if(F.col("change") != 0).alias("revisions"),
+            F.sum(F.greatest("change", F.lit(0))).alias("accounts_added"),
+            F.sum(F.greatest(-F.col("change"), F.lit(0))).alias("accounts_removed"),
+        )
+    )
+
+
 def explain_drift(accounts: DataFrame, silver: DataFrame) -> DataFrame:
     """Lead from each day's source count to its warehouse count, cause by cause.
 

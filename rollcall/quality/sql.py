@@ -337,3 +337,30 @@ LOSSES_BY_APP_VERSION = f"""
     LEFT JOIN campaigns c ON c.campaign_id = s.campaign_id
     GROUP BY ALL
 """
+
+REVISIONS_BY_AGE = statement(
+    """
+    SELECT days_after, count(*) AS reports, count(*) FILTER (change <> 0) AS revisions,
+           sum(if(change > 0, change, 0))::BIGINT AS accounts_added,
+           sum(if(change < 0, -change, 0))::BIGINT AS accounts_removed
+    FROM reports GROUP BY ALL
+    """,
+    reports="""
+        SELECT (ingest_date - registration_date)::INT AS days_after,
+               registration_count - lag(registration_count) OVER same_day_and_shard AS change
+        FROM source_daily_counts
+        WINDOW same_day_and_shard AS (PARTITION BY registration_date, shard_id ORDER BY _ingested_at, _source_file)
+    """,
+)
+
+SPLIT_IDS = f"""
+    SELECT lower(trim(player_id, ' ' || chr(9) || chr(160))) AS plain_id, count(*) AS silver_rows,
+           min(registered_at) AS first_registered_at, max(registered_at) AS last_registered_at
+    FROM ({plans.SILVER}) GROUP BY ALL HAVING silver_rows > 1
+"""
+
+IMPOSSIBLE_TIMES = f"""
+    SELECT _source_file, if(registered_at < '2024-01-01', 'before_calendar', 'after_load') AS cause,
+           count(*) AS players, min(registered_at) AS first_registered_at, max(registered_at) AS last_registered_at
+    FROM ({plans.SILVER}) WHERE registered_at NOT BETWEEN '2024-01-01' AND _bronze_ingested_at GROUP BY ALL
+"""

@@ -61,7 +61,7 @@ def top_campaigns_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_demographic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored monthly subtotals for the dashboard, whose own sums would miss the hidden cells."""
     cube = demographics.monthly_cube(Snapshot(spark, data_dir).details)
-    return Table(new_folder(spark, "monthly_cube")).replace(cube)
+    return Table(new_folder(spark, "gold") / "monthly_cube").replace(cube)
 
 
 def platform_mix_by_country(spark: SparkSession, data_dir: str) -> DataFrame:

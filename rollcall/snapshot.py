@@ -61,6 +61,13 @@ class Snapshot:
     def bronze(self) -> DataFrame:
         return self._read("raw_registrations", schemas.BRONZE_REGISTRATIONS)
 
+    @cached_property
+    def bronze_with_further_columns(self) -> DataFrame:
+        """Bronze with any columns beyond the declared ones, which takes a look at every file's footer."""
+        found = self.spark.read.option("mergeSchema", True).parquet(self.location("raw_registrations").path)
+        declared = schemas.BRONZE_REGISTRATIONS
+        return self._read("raw_registrations", schemas.widen(declared, found.drop(*declared.names).schema))
+
     @cached_property
     def source_counts(self) -> DataFrame:
         return self._read("source_daily_counts", schemas.BRONZE_SOURCE_COUNTS)

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable
-from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -17,12 +16,12 @@ from pyspark.sql import functions as F
 from rollcall.operators.frames import union_all
 from rollcall.operators.joins import is_small
 from rollcall.storage.scratch import staged
-from rollcall.storage.table import Table
+from rollcall.storage.table import Day, Table
 
 
-def dates_in(rows: DataFrame, column: str) -> set[date]:
+def dates_in(rows: DataFrame, column: str) -> set[Day]:
     """The distinct values of a date column."""
-    return {row[0] for row in rows.select(column).distinct().collect()}
+    return {row[0] for row in rows.select(column).distinct().select(F.col(column).cast("string")).collect()}
 
 
 def _without(table: Table, stored: DataFrame, keys: DataFrame) -> DataFrame:
@@ -32,7 +31,7 @@ def _without(table: Table, stored: DataFrame, keys: DataFrame) -> DataFrame:
     return table.group_by_date(stored.join(keys, keys.columns, "left_anti"))
 
 
-def upsert_within(table: Table, dates: set[date], batch: DataFrame, key: str, **notes: Any) -> None:
+def upsert_within(table: Table, dates: set[Day], batch: DataFrame, key: str, **notes: Any) -> None:
     """Upsert a stored batch, given all dates that its keys leave or enter."""
     kept = _without(table, table.read(dates), batch.select(key))
     merged = kept.unionByName(table.group_by_date(batch))
@@ -55,7 +54,8 @@ def upsert_into(table: Table, rows: DataFrame, key: str, **notes: Any) -> None:
         stored = table.read().select(key, day, F.lit(1).alias("stored"))
         stored = stored.join(batch.select(key, F.lit(1).alias("leaving")), key, "left").drop(key)
         tallies = (F.count(name).alias(name) for name in ("arriving", "leaving", "stored"))
-        per_date = union_all([arriving, stored]).groupBy(day).agg(*tallies).collect()
+        counted = union_all([arriving, stored]).groupBy(day).agg(*tallies)
+        per_date = counted.withColumn(day, F.col(day).cast("string")).collect()
 
         dates = {row[day] for row in per_date if row.arriving or row.leaving}
         replaced = sum(row.leaving for row in per_date)

@@ -3,7 +3,7 @@
 Overwriting a Parquet folder in place destroys it if the job stops. Here every write goes to a new folder,
 and a journal entry then says which folders make up the table::
 
-    silver/_write=w3f9c…/registration_date=2024-04-09/part-….parquet
+    silver/_write=2-3f9c…/registration_date=2024-04-09/part-….parquet
     silver/_versions/0000000002.json
 
 Dates that a change does not touch keep their files.
@@ -12,7 +12,6 @@ Dates that a change does not touch keep their files.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from datetime import date
 from typing import Any
 from uuid import uuid4
 
@@ -24,9 +23,22 @@ from rollcall.schemas import widen
 from rollcall.storage.journal import Journal
 from rollcall.storage.location import Location
 
+# A date as Spark spells it, yyyy-MM-dd. Text also holds the years that a broken clock gives and Python cannot.
+Day = str
 
-def _date_of(folder: str) -> date:
-    return date.fromisoformat(folder.rpartition("=")[2])
+_WRITE = "_write="
+
+
+def _date_of(folder: str) -> Day:
+    return folder.rpartition("=")[2]
+
+
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
+def _version_of(folder: str) -> int:
+    return int(folder.removeprefix(_WRITE).partition("-")[0])
 
 
 class Table:
@@ -50,28 +62,44 @@ class Table:
         """The number of writes so far."""
         return self._versions.last_number()
 
+    def _entry(self, version: int | None = None) -> dict:
+        version = self.version if version is None else version
+        return self._versions.entry(version) if version else {"schema": {"fields": []}, "folders": []}
+
     def exists(self) -> bool:
         return self.version > 0
 
     def has_files(self) -> bool:
         return bool(self._entry()["folders"])
 
-    def _entry(self, version: int | None = None) -> dict:
-        version = self.version if version is None else version
-        return self._versions.entry(version) if version else {"schema": {"fields": []}, "folders": []}
-
     def schema(self) -> StructType:
         """The table's columns; none before the first write."""
         return StructType.fromJson(self._entry()["schema"])
 
-    def read(self, dates: Iterable[date] | None = None, version: int | None = None) -> DataFrame:
+    def dates(self) -> list[Day]:
+        """The stored dates, each once per write that contributes to it."""
+        return sorted(map(_date_of, self._entry()["folders"]))
+
+    def dates_written_since(self, version: int) -> set[Day]:
+        """The dates that were added, rewritten or removed after a version."""
+        return set(map(_date_of, set(self._entry(version)["folders"]) ^ set(self._entry()["folders"])))
+
+    def notes(self) -> Iterator[dict]:
+        """The notes of every write, newest first."""
+        return (entry["notes"] for entry in self._versions.newest_first())
+
+    def last_note(self, name: str, default: Any = None) -> Any:
+        """The most recent note of this name."""
+        return next((notes[name] for notes in self.notes() if name in notes), default)
+
+    def read(self, dates: Iterable[Day] | None = None, version: int | None = None) -> DataFrame:
         """The rows of some or all dates, by default as they are now. Later writes don't affect the result."""
         entry = self._entry(version)
         schema, folders = StructType.fromJson(entry["schema"]), entry["folders"]
         if not schema.fields:
             raise FileNotFoundError(f"no table has been written at {self.location.path}")
         if dates is not None:
-            wanted = set(dates)
+            wanted = set(map(str, dates))
             folders = [folder for folder in folders if _date_of(folder) in wanted]
         return self.scan(folders, schema)
 
@@ -79,29 +107,27 @@ class Table:
         """All rows, or none with the given columns if the table has not been written yet."""
         return self.read() if self.exists() else literal_rows(self.spark, [], schema)
 
-    def dates(self) -> list[date]:
-        """The stored dates in order, each once per write that contributes to it."""
-        return sorted(map(_date_of, self._entry()["folders"]))
-
-    def dates_written_since(self, version: int) -> set[date]:
-        """The dates that were added, rewritten or removed after a version."""
-        return set(map(_date_of, set(self._entry(version)["folders"]) ^ set(self._entry()["folders"])))
-
-    def notes(self) -> Iterator[dict]:
-        """The notes of every write, newest first."""
-        return (entry["notes"] for entry in self._versions.newest_first())
+    def scan(self, folders: list[str], schema: StructType) -> DataFrame:
+        """Read some of the table's folders in one scan, which filters on the date column can prune.
 
-    def last_note(self, name: str, default: Any = None) -> Any:
-        """The most recent note of this name."""
-        return next((notes[name] for notes in self.notes() if name in notes), default)
+        Written folders never change, so a repeated scan reuses the last listing of their files.
+        """
+        if not folders:
+            return literal_rows(self.spark, [], schema)
+        last = self._last_scan
+        if last is None or last[:2] != (folders, schema):
+            reader = self.spark.read.schema(schema).option("basePath", self.location.path)
+            rows = reader.parquet(*((self.location / folder).path for folder in folders)).select(*schema.names)
+            last = self._last_scan = (folders, schema, rows)
+        return last[2]
 
     def replace(self, rows: DataFrame, grouped: bool = False, **notes: Any) -> DataFrame:
         """Replace all rows, and return them as stored."""
         return self.read(version=self.commit(self.write(rows, grouped), rows.schema, **notes))
 
-    def replace_dates(self, rows: DataFrame, dates: Iterable[date], grouped: bool = False, **notes: Any) -> None:
+    def replace_dates(self, rows: DataFrame, dates: Iterable[Day], grouped: bool = False, **notes: Any) -> None:
         """Replace the given dates, of which those without new rows are removed. Other dates stay as stored."""
-        dates, schema = set(dates), widen(self.schema(), rows.schema)
+        dates, schema = set(map(str, dates)), widen(self.schema(), rows.schema)
         written = self.write(rows, grouped) if dates else []
         if stray := set(map(_date_of, written)) - dates:
             raise ValueError(f"rows lie outside the dates being replaced, first on {min(stray)}")
@@ -120,7 +146,7 @@ class Table:
 
     def write(self, rows: DataFrame, grouped: bool = False) -> list[str]:
         """Write rows to new folders, which readers don't see until they are committed."""
-        name = f"_write=w{uuid4().hex}"
+        name = f"{_WRITE}{self.version + 1}-{uuid4().hex}"
         target = self.location / name
         if self.date_column is None:
             rows.write.parquet(target.path)
@@ -131,42 +157,39 @@ class Table:
         self._own_folders.update(folders)
         return folders
 
-    def scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        """Read some of the table's folders in one scan, which filters on the date column can prune.
-
-        Written folders never change, so a repeated scan reuses the last listing of their files.
-        """
-        if not folders:
-            return literal_rows(self.spark, [], schema)
-        last = self._last_scan
-        if last is None or last[:2] != (folders, schema):
-            reader = self.spark.read.schema(schema).option("basePath", self.location.path)
-            rows = reader.parquet(*((self.location / folder).path for folder in folders)).select(*schema.names)
-            last = self._last_scan = (folders, schema, rows)
-        return last[2]
-
     def commit(self, folders: list[str], schema: StructType, **notes: Any) -> int:
         """Make exactly these folders the table, and return the new version."""
         return self._versions.append({"schema": schema.jsonValue(), "folders": folders, "notes": notes})
 
-    def superseded(self, keep_versions: Iterable[int] = ()) -> list[str]:
-        """The folders on disk that neither the current version nor any of ``keep_versions`` uses."""
-        on_disk = self.location.names("_write=")
-        if self.date_column is not None:
-            prefix = f"{self.date_column}="
-            on_disk = [f"{name}/{day}" for name in on_disk for day in (self.location / name).names(prefix)]
-        in_use = {folder for version in (None, *keep_versions) for folder in self._entry(version)["folders"]}
-        return [folder for folder in on_disk if folder not in in_use]
-
-    def purge(self, keep_versions: Iterable[int] = ()) -> list[str]:
-        """Remove the superseded folders that this very object wrote, and return the paths of the others.
-
-        Files of earlier runs are never deleted here; that is left to the storage's retention job.
+    def _in_use(self, keep_versions: Iterable[int]) -> set[str]:
+        return {folder for version in (None, *keep_versions) for folder in self._entry(version)["folders"]}
+
+    def purge(self, keep_versions: Iterable[int] = ()) -> None:
+        """Remove what this very object wrote and neither the current version nor ``keep_versions`` still uses.
+
+        Files of earlier runs are never deleted; ``superseded`` lists them for the storage's retention job.
         """
-        left = []
-        for folder in self.superseded(keep_versions):
-            if folder in self._own_folders:
-                (self.location / folder).delete()
-            else:
-                left.append((self.location / folder).path)
-        return left
+        unused = self._own_folders - self._in_use(keep_versions)
+        self._own_folders -= unused
+        emptied_writes = set(map(_write_of, unused)) - set(map(_write_of, self._own_folders))
+        for folder in unused | emptied_writes:
+            (self.location / folder).delete()
+
+    def superseded(self, keep_versions: Iterable[int] = ()) -> list[str]:
+        """The paths of the data folders that are no longer in use. A write still under way is not among them."""
+        current, in_use = self.version, self._in_use(keep_versions)
+        on_disk = []
+        for name in self.location.names(_WRITE):
+            if _version_of(name) <= current:
+                on_disk += [f"{name}/{day}" for day in (self.location / name).names() if "=" in day] or [name]
+        return [(self.location / folder).path for folder in on_disk if folder not in in_use]
+
+
+def tables_under(folder: Location) -> Iterator[Table]:
+    """Every table in a folder or below it, for reading and housekeeping."""
+    names = [] if folder.is_file() else folder.names()
+    if "_versions" in names:
+        yield Table(folder)
+    for name in names:
+        if name.isidentifier() and not name.startswith("_"):
+            yield from tables_under(folder / name)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from threading import Lock
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,8 @@ from rollcall.storage.location import Location
 
 # By default Spark skips files a week older than the newest, such as those moved in from an archive.
 _ANY_AGE = "36500d"
+# PySpark sets up its calls back into Python on first use, which two threads must not do at once.
+_REGISTERING = Lock()
 
 
 class StreamingJob(Protocol):
@@ -52,7 +55,9 @@ def for_each_batch(
     every: str | None = None,
 ) -> StreamingQuery:
     """Hand each batch to ``apply``, which must cope with getting the last one again after a stop."""
-    return _writer(stream, checkpoint, every).foreachBatch(apply).start()
+    with _REGISTERING:
+        writer = _writer(stream, checkpoint, every).foreachBatch(apply)
+    return writer.start()
 
 
 @dataclass(frozen=True)

@@ -6,22 +6,22 @@ Redeliveries of one sign-up count once. Both views are updated from the new sign
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.functions.cleaning import is_valid, platform_code
+from rollcall.operators.frames import union_all
 from rollcall.operators.sessions import merge_sessions
 from rollcall.plans.silver import standardize, without_internal
 from rollcall.settings import DEFAULTS, Settings
+from rollcall.storage.changes import dates_in
 from rollcall.storage.location import Location
-from rollcall.storage.table import Table
+from rollcall.storage.table import Day, Table
 from rollcall.streaming.runner import for_each_batch
-from rollcall.streaming.state import SeenSignups
-
-_ONE_DAY = timedelta(days=1)
+from rollcall.streaming.state import SeenSignups, tidy
 
 
 class SignupStream(ABC):
@@ -30,22 +30,27 @@ class SignupStream(ABC):
     def __init__(self, bronze: DataFrame, folder: Location, settings: Settings = DEFAULTS):
         self.table = Table(folder / "table", "day")
         self.settings = settings
-        self._bronze, self._checkpoint = bronze, folder / "_checkpoint"
+        self._bronze = bronze
+        self._checkpoint = folder / "_checkpoint"
         self._seen = SeenSignups(folder / "signups")
 
     def absorb(self, batch: DataFrame) -> None:
         self._seen.absorb(self._signups(without_internal(batch.where(is_valid()))))
         self._seen.fold_into(self.table, self._fold)
+        tidy(self._seen.table, self.table)
 
     def start(self, every: str | None = None) -> list[StreamingQuery]:
         return [for_each_batch(self._bronze, lambda batch, _: self.absorb(batch), self._checkpoint, every)]
 
+    def _with_stored(self, rows: DataFrame, days: set[Day]) -> DataFrame:
+        return union_all([rows, self.table.read(days)]) if self.table.exists() else rows
+
     @abstractmethod
     def _signups(self, rows: DataFrame) -> DataFrame:
         """The columns that together identify a sign-up, among them ``created_at``."""
 
     @abstractmethod
-    def _fold(self, signups: DataFrame, dates: set[date]) -> tuple[DataFrame, set[date]]:
+    def _fold(self, signups: DataFrame, dates: set[Day]) -> tuple[DataFrame, set[Day]]:
         """The summary's rows after adding new sign-ups of the given dates, and the days that they replace."""
 
 
@@ -59,22 +64,19 @@ class HourlyCounts(SignupStream):
         platform = platform_code("platform", self.settings.platform_by_spelling)
         return rows.select("player_id", "created_at", platform.alias("platform_code"))
 
-    def _fold(self, signups: DataFrame, dates: set[date]) -> tuple[DataFrame, set[date]]:
-        # A window is stored under the day on which it starts, which may be the day before the sign-up.
-        days = dates | {day - _ONE_DAY for day in dates}
+    def _fold(self, signups: DataFrame, dates: set[Day]) -> tuple[DataFrame, set[Day]]:
         quarters = signups.groupBy(F.window("created_at", "15 minutes").start.alias("at"), "platform_code").count()
-        counts = quarters.select(F.window("at", "1 hour", "15 minutes"), "platform_code", "count").select(
+        counts = quarters.withColumn("window", F.window("at", "1 hour", "15 minutes")).select(
             F.col("window.start").alias("window_start"),
             F.col("window.end").alias("window_end"),
             "platform_code",
+            F.to_date("window.start").alias("day"),
             F.col("count").alias("registrations"),
         )
-        if self.table.exists():
-            counts = counts.unionByName(self.table.read(days).drop("day"))
-        totals = counts.groupBy("window_start", "window_end", "platform_code").agg(
-            F.sum("registrations").alias("registrations")
-        )
-        return totals.withColumn("day", F.to_date("window_start")), days
+        # A window is stored under the day on which it starts, which may be the day before the sign-up.
+        days = dates_in(counts, "day")
+        totals = self._with_stored(counts, days).groupBy("window_start", "window_end", "platform_code", "day")
+        return totals.agg(F.sum("registrations").alias("registrations")), days
 
 
 class SignupBursts(SignupStream):
@@ -95,21 +97,22 @@ class SignupBursts(SignupStream):
         clean = standardize(rows, self._country_codes, self.settings).dropna(subset="campaign_id")
         return clean.select("player_id", F.col("registered_at").alias("created_at"), *self.PROFILE)
 
-    def _fold(self, signups: DataFrame, dates: set[date]) -> tuple[DataFrame, set[date]]:
+    def _fold(self, signups: DataFrame, dates: set[Day]) -> tuple[DataFrame, set[Day]]:
         moment = F.col("created_at")
         spans = signups.select(
             *self.PROFILE, moment.alias("first_at"), moment.alias("last_at"), F.lit(1).alias("registrations")
         )
-        if dates and self.table.exists():
-            dates = dates | self._days_within_reach(dates)
-            spans = spans.unionByName(self.table.read(dates).drop("day"))
-        bursts = merge_sessions(spans, self.PROFILE, self.MAX_PAUSE, "registrations")
-        return bursts.withColumn("day", F.to_date("last_at")), dates
+        days = dates | self._days_within_reach(dates)
+        bursts = merge_sessions(self._with_stored(spans, days), self.PROFILE, self.MAX_PAUSE, "registrations")
+        return bursts.withColumn("day", F.to_date("last_at")), days
 
-    def _days_within_reach(self, dates: set[date]) -> set[date]:
+    def _days_within_reach(self, dates: set[Day]) -> set[Day]:
         """The stored days with a burst that a sign-up of these dates could join. A burst's day is its last."""
-        later = self.table.read().where(F.col("day") >= min(dates) - _ONE_DAY)
-        reaches = later.groupBy("day").agg(
-            F.to_date(F.min("first_at") - self.MAX_PAUSE), F.to_date(F.max("last_at") + self.MAX_PAUSE)
-        )
-        return {day for day, first, last in reaches.collect() if any(first <= new <= last for new in dates)}
+        if not dates or not self.table.exists():
+            return set()
+        arrivals = F.lit(sorted(dates)).cast("array<date>")
+        first, last = F.to_date(F.col("first_at") - self.MAX_PAUSE), F.to_date(F.col("last_at") + self.MAX_PAUSE)
+        not_long_over = self.table.read().where(F.col("day") >= F.date_sub(F.array_min(arrivals), 1))
+        reaches = not_long_over.groupBy("day").agg(F.min(first).alias("first"), F.max(last).alias("last"))
+        in_reach = F.exists(arrivals, lambda arrival: arrival.between(F.col("first"), F.col("last")))
+        return dates_in(reaches.where(in_reach), "day")

@@ -2,6 +2,7 @@
 
 ``TEST_DATA_DIR`` names the folder of generated snapshots. ``TEST_SNAPSHOTS`` may list, separated by commas,
 those to compare on: its subfolders, ``empty``, or ``awkward-<seed>`` for one that the tests make up.
+``TEST_LARGE_SNAPSHOT`` may name another one on which to measure estimates and models.
 """
 
 import os
@@ -58,7 +59,7 @@ def snapshot(request, open_snapshot) -> SnapshotCheck:
 @pytest.fixture(scope="session")
 def large_snapshot(open_snapshot) -> SnapshotCheck:
     """Enough players to measure the error of estimates and models."""
-    return open_snapshot("sf0.01")
+    return open_snapshot(os.environ.get("TEST_LARGE_SNAPSHOT", "sf0.01"))
 
 
 @pytest.fixture(scope="session")

@@ -78,6 +78,13 @@ def source_counts(spark, *rows):
     return _frame(spark, rows, schemas.BRONZE_SOURCE_COUNTS)
 
 
+def broken_clocks(spark):
+    """Bronze rows created at the ends of the calendar, on a day that it skipped, and beyond it."""
+    times = ("0001-01-01 00:00", "1582-10-10 12:00", "9999-12-31 23:59", "56000-01-01 00:00")
+    rows = bronze(spark, *(delivered(time, campaign_id="spring") for time in times))
+    return rows.withColumn("created_at", rows.player_id.cast("timestamp"))
+
+
 class ListedAccounts:
     """An account source that holds the given rows."""
 

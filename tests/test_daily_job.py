@@ -74,7 +74,7 @@ def test_incremental_gold_rewrites_changed_dates_until_a_lookup_changes(spark, f
         before = aggregate.version
         inputs = Bronze(rows.bronze(spark, *deliveries), rows.source_counts(spark))
         assert warehouse.build(inputs, lookups, NOW).is_verified
-        return sorted(day.day for day in aggregate.dates_written_since(before))
+        return sorted(int(day[-2:]) for day in aggregate.dates_written_since(before))
 
     assert rewritten_by_build(lookups) == [5, 30]
     deliveries.append(delivered("new", "2024-01-31"))

@@ -96,6 +96,14 @@ def test_a_batch_counts_as_one_file_and_an_old_file_may_bring_a_new_column(spark
     ]
 
 
+def test_the_remains_of_a_stopped_landing_are_not_loaded(folder):
+    remains = Path(folder.path, "landing/ingest_date=2024-01-31/batch.parquet/_temporary")
+    remains.mkdir(parents=True)
+    (remains / "part-0.parquet").write_text("cut off")
+    load_new_files(folder / "landing", bronze_table(folder / "bronze"), NOW)
+    assert not bronze_table(folder / "bronze").exists()
+
+
 def test_a_changed_column_type_stops_the_load(spark, folder):
     landing, bronze = folder / "landing", bronze_table(folder / "bronze")
     land(accounts(spark, account("a")), landing, NOW)

@@ -34,7 +34,7 @@ def warehouse(spark, folder, lookups):
 
 
 def erased(spark, warehouse) -> dict:
-    return dict(tuples(erase_deleted(warehouse, accounts(spark, account("stays"))).ledger, "table_name", "rows_erased"))
+    return dict(tuples(erase_deleted(warehouse, accounts(spark, account("stays"))), "table_name", "rows_erased"))
 
 
 def test_erasure_leaves_no_file_with_the_id_and_nothing_for_a_second_run(spark, folder, warehouse):
@@ -50,7 +50,7 @@ def test_a_stopped_erasure_is_finished_by_the_next_run(spark, folder, warehouse)
         erased(spark, warehouse)
     reopened = Warehouse(folder, SALT)
     assert erased(spark, reopened) == {"bronze": 2, "silver": 0, "fact": 1}
-    awaiting_deletion = reopened.purge()
+    awaiting_deletion = reopened.superseded()
     assert awaiting_deletion and all(Path(path).exists() for path in awaiting_deletion)
 
 

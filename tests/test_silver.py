@@ -1,4 +1,4 @@
-from datetime import date, timedelta
+from datetime import timedelta
 
 import pytest
 
@@ -7,7 +7,7 @@ from rollcall.plans.quarantine import build_quarantine, newly_quarantined
 from rollcall.plans.silver import build_silver, merge_silver, silver_table
 from rollcall.settings import DEFAULTS
 from tests.support.compare import tuples, values
-from tests.support.rows import NOW, bronze, delivered
+from tests.support.rows import NOW, broken_clocks, bronze, delivered
 
 
 @pytest.mark.parametrize(
@@ -68,7 +68,7 @@ def test_a_merge_looks_back_exactly_three_days_and_overwrites_but_never_deletes(
     merge_silver(silver, bronze(spark, *first, *later), lookups.country_codes, NOW)
 
     assert values(silver.read(), "player_id") == ["in reach", "moves", "newest", "turns internal"]
-    assert silver.dates() == [date(2024, 1, 9), date(2024, 1, 30)]
+    assert silver.dates() == ["2024-01-09", "2024-01-30"]
 
     merged = tuples(silver.read())
     merge_silver(silver, bronze(spark, *first, *later), lookups.country_codes, NOW)
@@ -82,6 +82,14 @@ def test_an_empty_silver_table_is_filled_from_all_of_bronze(spark, folder, looku
     assert values(silver.read(), "player_id") == ["a"]
 
 
+def test_broken_clocks_do_not_stop_a_merge(spark, folder, lookups):
+    silver = silver_table(folder)
+    for _ in range(2):
+        merge_silver(silver, broken_clocks(spark), lookups.country_codes, NOW)
+    assert silver.read().where("registration_date = to_date(registered_at)").count() == 4
+    assert silver.last_note("replaced") == 4
+
+
 def test_quarantine_keeps_thirty_days_and_warns_about_the_last(spark):
     rows = bronze(
         spark,

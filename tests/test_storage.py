@@ -56,7 +56,7 @@ def test_an_upsert_moves_keys_and_leaves_other_dates_untouched(table, rows, eith
     upsert_into(table, rows(("b", WED, 2), ("c", WED, 2)), "key")
 
     assert tuples(table.read()) == [("a", MON, 1), ("b", WED, 2), ("c", WED, 2)]
-    assert table.dates() == [MON, WED]
+    assert table.dates() == [str(MON), str(WED)]
     assert table.read([MON]).inputFiles() == untouched
     assert next(table.notes()) == {"inserted": 1, "replaced": 1, "total_rows": 3}
 
@@ -105,7 +105,8 @@ def test_compaction_merges_only_crowded_dates(table, rows):
     table.append(rows(("c", TUE, 1)))
     before = tuples(table.read())
     compact(table, max_writes_per_date=1)
-    assert (table.dates(), table.dates_written_since(2), tuples(table.read())) == ([MON, TUE], {TUE}, before)
+    assert (table.dates(), table.dates_written_since(2)) == ([str(MON), str(TUE)], {str(TUE)})
+    assert tuples(table.read()) == before
 
 
 def test_purging_removes_only_what_the_same_object_wrote(table, rows):
@@ -113,12 +114,20 @@ def test_purging_removes_only_what_the_same_object_wrote(table, rows):
     for value in (2, 3, 4):
         reopened.replace_dates(rows(("a", MON, value)), [MON])
 
-    (left,) = reopened.purge(keep_versions=[3])
+    reopened.purge(keep_versions=[3])
+    (left,) = reopened.superseded(keep_versions=[3])
     assert Path(left).exists()
     assert len(list(Path(table.location.path).glob("*/day=2024-01-01"))) == 3
     assert [values(reopened.read([MON], version), "value") for version in (1, 3, 4)] == [[1], [3], [4]]
 
 
+def test_an_unfinished_write_is_superseded_only_once_a_later_one_has_finished(table, rows):
+    (unfinished,) = table.write(rows(("c", WED, 1)))
+    assert table.superseded() == []
+    table.append(rows(("c", WED, 1)))
+    assert table.superseded() == [(table.location / unfinished).path]
+
+
 def test_staged_rows_live_in_the_shared_folder_for_the_length_of_the_block(spark, rows):
     with staged(spark, rows(("a", MON, 1))) as copy:
         (file,) = copy.inputFiles()

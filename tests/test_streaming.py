@@ -17,7 +17,7 @@ from rollcall.streaming.players import LiveReconciliation, live_aggregate, live_
 from rollcall.streaming.runner import drain, file_stream
 from rollcall.streaming.signups import HourlyCounts, SignupBursts
 from tests.support.compare import tuples, values
-from tests.support.rows import SALT, account, bronze, delivered
+from tests.support.rows import SALT, account, broken_clocks, bronze, delivered
 from tests.support.stops import stopping_at
 
 JOBS = {
@@ -101,6 +101,26 @@ def test_a_late_sign_up_joins_two_bursts_across_midnight(spark, folder, lookups)
     ]
 
 
+def test_broken_clocks_do_not_stop_a_stream(spark, folder, lookups):
+    rows = broken_clocks(spark)
+    hourly, bursts = HourlyCounts(rows, folder / "hourly"), SignupBursts(rows, folder / "bursts", lookups.country_codes)
+    for batch in (rows, rows.withColumn("player_id", F.lit("another"))):
+        hourly.absorb(batch)
+        bursts.absorb(batch)
+    assert values(hourly.read(), "registrations") == [2] * 16
+    assert values(bursts.read(min_signups=1), "registrations") == [2] * 4
+
+
+def test_a_long_run_compacts_its_state_and_removes_what_it_replaced(spark, folder, monkeypatch):
+    monkeypatch.setattr("rollcall.streaming.state.MAX_APPENDS_PER_DATE", 2)
+    monkeypatch.setattr("rollcall.streaming.state.BATCHES_KEPT", 1)
+    job = HourlyCounts(bronze(spark), folder)
+    for number in range(4):
+        job.absorb(bronze(spark, delivered("0"), delivered(str(number))))
+    assert values(job.read(), "registrations") == [4] * 4
+    assert [len(list(Path(folder.path, table).glob("*/*=2024-01-30"))) for table in ("signups", "table")] == [2, 2]
+
+
 def test_every_message_is_stored_once_and_malformed_ones_keep_their_text(folder):
     intact = account(" é😀\n", "2024-01-30 12:00:00.000001", app_version='"\\')
     # Deliberately corrupted messages, made up for the test.
