@@ -56,6 +56,9 @@ def load_new_files(landing: Location, table: Table, loaded_at: datetime) -> None
     The stream's checkpoint remembers the files of each batch, and the table notes the last batch it took.
     A batch that is repeated after a stop is therefore either appended whole or skipped.
     """
+    checkpoint = table.location / "_checkpoint"
+    if table.last_note("batch_id") is not None and not checkpoint.exists():
+        raise FileNotFoundError(f"without {checkpoint.path} it is unknown which files were loaded; restore it")
     sizes = {day: (landing / day).size() for day in landing.names(DAY_PREFIX)}
     columns = _discover_columns(landing, table, sizes)
     if not columns.fields:
@@ -66,7 +69,7 @@ def load_new_files(landing: Location, table: Table, loaded_at: datetime) -> None
         if batch_id > table.last_note("batch_id", -1):
             table.append(with_load_date(batch), grouped=True, batch_id=batch_id, landed_bytes=sizes)
 
-    drain([for_each_batch(rows, append_once, table.location / "_checkpoint")])
+    drain([for_each_batch(rows, append_once, checkpoint)])
 
 
 def _discover_columns(landing: Location, table: Table, sizes: dict[str, int]) -> StructType:

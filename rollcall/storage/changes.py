@@ -1,13 +1,13 @@
 """Changing the rows of a date-partitioned table by key.
 
-A key can be stored under any date. So each change first scans the key column alone to find the dates
-involved, and then rewrites only those. What comes back from the cluster is one row per date.
+A key can be stored under any date. So each change first scans the key column alone to find the dates that
+lose a row, and rewrites only those; new rows are appended. What comes back from the cluster is a row per date.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Set
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -18,6 +18,9 @@ from rollcall.operators.joins import is_small
 from rollcall.storage.scratch import staged
 from rollcall.storage.table import Day, Table
 
+# A date that appends have spread over more folders than this is rewritten as one.
+MAX_FOLDERS_PER_DATE = 16
+
 
 def dates_in(rows: DataFrame, column: str) -> set[Day]:
     """The distinct values of a date column."""
@@ -31,11 +34,17 @@ def _without(table: Table, stored: DataFrame, keys: DataFrame) -> DataFrame:
     return table.group_by_date(stored.join(keys, keys.columns, "left_anti"))
 
 
-def upsert_within(table: Table, dates: set[Day], batch: DataFrame, key: str, **notes: Any) -> None:
-    """Upsert a stored batch, given all dates that its keys leave or enter."""
-    kept = _without(table, table.read(dates), batch.select(key))
-    merged = kept.unionByName(table.group_by_date(batch))
-    table.replace_dates(merged, dates, grouped=True, **notes)
+def _crowded_dates(table: Table) -> set[Day]:
+    return {day for day, folders in Counter(table.dates()).items() if folders > MAX_FOLDERS_PER_DATE}
+
+
+def apply_upsert(
+    table: Table, batch: DataFrame, key: str, losing: Set[Day], losing_all: Set[Day] = frozenset(), **notes: Any
+) -> None:
+    """Upsert a stored batch, given the dates ``losing`` a row to it. Those ``losing_all`` are not even read."""
+    rewritten = losing | _crowded_dates(table)
+    kept = _without(table, table.read(rewritten - losing_all), batch.select(key))
+    table.append(kept.unionByName(table.group_by_date(batch)), dropping=rewritten, grouped=True, **notes)
 
 
 def upsert_into(table: Table, rows: DataFrame, key: str, **notes: Any) -> None:
@@ -57,11 +66,13 @@ def upsert_into(table: Table, rows: DataFrame, key: str, **notes: Any) -> None:
         counted = union_all([arriving, stored]).groupBy(day).agg(*tallies)
         per_date = counted.withColumn(day, F.col(day).cast("string")).collect()
 
-        dates = {row[day] for row in per_date if row.arriving or row.leaving}
+        losing = {row[day] for row in per_date if row.leaving}
+        losing_all = {row[day] for row in per_date if row.leaving == row.stored}
         replaced = sum(row.leaving for row in per_date)
         inserted = sum(row.arriving for row in per_date) - replaced
         size = sum(row.stored for row in per_date) + inserted
-        upsert_within(table, dates, batch, key, inserted=inserted, replaced=replaced, total_rows=size, **notes)
+        counts = {"inserted": inserted, "replaced": replaced, "total_rows": size}
+        apply_upsert(table, batch, key, losing, losing_all, **counts, **notes)
 
 
 def delete_from(table: Table, keys: DataFrame, key: str) -> None:
@@ -87,19 +98,24 @@ def delete_from(table: Table, keys: DataFrame, key: str) -> None:
 
 
 def catch_up(derived: Table, source: Table, derive: Callable[[DataFrame], DataFrame], row_by_row: bool = False) -> None:
-    """Recompute the dates of ``derived`` that ``source`` has rewritten since the last catch-up.
+    """Bring ``derived`` up to date with what has been written to ``source`` since the last catch-up.
 
-    ``derive`` must compute each date from that date's rows alone; if it works ``row_by_row``, nothing is
-    shuffled. Progress is saved with the rows, so the next call makes up for a stop between the two tables.
+    ``derive`` gets the changed dates, and must compute each from its own rows alone. If it works
+    ``row_by_row``, it gets just the newly written rows, and nothing is shuffled. Progress is saved with the
+    rows, so the next call makes up for a stop between the two tables' writes.
     """
     covered, current = derived.last_note("source_version", 0), source.version
-    if covered < current:
+    if covered == current:
+        return
+    if row_by_row:
+        rows, dropped = derive(source.read_written_since(covered)), source.dates_dropped_since(covered)
+        derived.append(rows, dropping=dropped, grouped=True, source_version=current)
+    else:
         dates = source.dates_written_since(covered)
-        derived.replace_dates(derive(source.read(dates)), dates, grouped=row_by_row, source_version=current)
+        derived.replace_dates(derive(source.read(dates)), dates, source_version=current)
 
 
-def compact(table: Table, max_writes_per_date: int) -> None:
+def compact(table: Table) -> None:
     """Rewrite the dates that appends have spread over too many folders."""
-    crowded = {day for day, writes in Counter(table.dates()).items() if writes > max_writes_per_date}
-    if crowded:
+    if crowded := _crowded_dates(table):
         table.replace_dates(table.read(crowded), crowded)

@@ -66,11 +66,14 @@ class Table:
         version = self.version if version is None else version
         return self._versions.entry(version) if version else {"schema": {"fields": []}, "folders": []}
 
+    def _folders(self, version: int | None = None) -> list[str]:
+        return self._entry(version)["folders"]
+
     def exists(self) -> bool:
         return self.version > 0
 
     def has_files(self) -> bool:
-        return bool(self._entry()["folders"])
+        return bool(self._folders())
 
     def schema(self) -> StructType:
         """The table's columns; none before the first write."""
@@ -78,11 +81,15 @@ class Table:
 
     def dates(self) -> list[Day]:
         """The stored dates, each once per write that contributes to it."""
-        return sorted(map(_date_of, self._entry()["folders"]))
+        return sorted(map(_date_of, self._folders()))
 
     def dates_written_since(self, version: int) -> set[Day]:
         """The dates that were added, rewritten or removed after a version."""
-        return set(map(_date_of, set(self._entry(version)["folders"]) ^ set(self._entry()["folders"])))
+        return set(map(_date_of, set(self._folders(version)) ^ set(self._folders())))
+
+    def dates_dropped_since(self, version: int) -> set[Day]:
+        """The dates whose rows of a version have since been rewritten or removed, and not merely added to."""
+        return set(map(_date_of, set(self._folders(version)) - set(self._folders())))
 
     def notes(self) -> Iterator[dict]:
         """The notes of every write, newest first."""
@@ -103,6 +110,10 @@ class Table:
             folders = [folder for folder in folders if _date_of(folder) in wanted]
         return self.scan(folders, schema)
 
+    def read_written_since(self, version: int) -> DataFrame:
+        """The current rows that were appended or rewritten after a version."""
+        return self.scan(sorted(set(self._folders()) - set(self._folders(version))), self.schema())
+
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """All rows, or none with the given columns if the table has not been written yet."""
         return self.read() if self.exists() else literal_rows(self.spark, [], schema)
@@ -131,14 +142,16 @@ class Table:
         written = self.write(rows, grouped) if dates else []
         if stray := set(map(_date_of, written)) - dates:
             raise ValueError(f"rows lie outside the dates being replaced, first on {min(stray)}")
-        kept = [folder for folder in self._entry()["folders"] if _date_of(folder) not in dates]
-        self.commit(kept + written, schema, **notes)
+        self.commit(self._folders_except(dates) + written, schema, **notes)
 
-    def append(self, rows: DataFrame, grouped: bool = False, **notes: Any) -> None:
-        """Add rows. New columns join the table, and earlier rows read them as null."""
+    def append(self, rows: DataFrame, dropping: Iterable[Day] = (), grouped: bool = False, **notes: Any) -> None:
+        """Add rows of any dates, while ``dropping`` what was stored for some. Earlier rows read new columns as null."""
         schema = widen(self.schema(), rows.schema)
         written = self.write(rows, grouped)
-        self.commit(self._entry()["folders"] + written, schema, **notes)
+        self.commit(self._folders_except(set(dropping)) + written, schema, **notes)
+
+    def _folders_except(self, dates: set[Day]) -> list[str]:
+        return [folder for folder in self._folders() if _date_of(folder) not in dates]
 
     def group_by_date(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that not every task writes a file for every date. Spark splits a very large date."""
@@ -162,7 +175,7 @@ class Table:
         return self._versions.append({"schema": schema.jsonValue(), "folders": folders, "notes": notes})
 
     def _in_use(self, keep_versions: Iterable[int]) -> set[str]:
-        return {folder for version in (None, *keep_versions) for folder in self._entry(version)["folders"]}
+        return {folder for version in (None, *keep_versions) for folder in self._folders(version)}
 
     def purge(self, keep_versions: Iterable[int] = ()) -> None:
         """Remove what this very object wrote and neither the current version nor ``keep_versions`` still uses.

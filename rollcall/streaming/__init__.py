@@ -2,5 +2,5 @@
 
 Rows arrive up to months late and none may be dropped, so no watermark could ever expire any state. These
 jobs therefore keep their state in Parquet tables laid out by date instead of in Spark's state store: it
-needs no executor memory, and a batch rewrites only the dates that it touches.
+needs no executor memory, and most batches only append to it.
 """

@@ -1,6 +1,7 @@
 import os
 from datetime import date, timedelta
 from pathlib import Path
+from shutil import copytree, ignore_patterns
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -104,6 +105,14 @@ def test_the_remains_of_a_stopped_landing_are_not_loaded(folder):
     assert not bronze_table(folder / "bronze").exists()
 
 
+def test_a_table_without_its_checkpoint_refuses_to_load(spark, folder):
+    land(accounts(spark, account("a")), folder / "landing", NOW)
+    load_new_files(folder / "landing", bronze_table(folder / "bronze"), NOW)
+    copytree((folder / "bronze").path, (folder / "restored").path, ignore=ignore_patterns("_checkpoint"))
+    with pytest.raises(FileNotFoundError, match="_checkpoint"):
+        load_new_files(folder / "landing", bronze_table(folder / "restored"), LATER)
+
+
 def test_a_changed_column_type_stops_the_load(spark, folder):
     landing, bronze = folder / "landing", bronze_table(folder / "bronze")
     land(accounts(spark, account("a")), landing, NOW)

@@ -1,3 +1,4 @@
+import random
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -61,6 +62,26 @@ def test_an_upsert_moves_keys_and_leaves_other_dates_untouched(table, rows, eith
     assert next(table.notes()) == {"inserted": 1, "replaced": 1, "total_rows": 3}
 
 
+def test_a_new_key_is_appended_without_rewriting_its_date(table, rows):
+    upsert_into(table, rows(("c", MON, 2)), "key")
+    assert (table.dates_dropped_since(1), values(table.read_written_since(1), "key")) == (set(), ["c"])
+
+
+def test_random_upserts_agree_with_a_dictionary_and_so_does_a_table_that_follows_them(table, rows, folder, monkeypatch):
+    monkeypatch.setattr("rollcall.storage.changes.MAX_FOLDERS_PER_DATE", 2)
+    chance, odd = random.Random(1), Table(folder / "odd", "day")
+    expected = {row[0]: row for row in tuples(table.read())}
+    for value in range(10):
+        batch = {key: (key, chance.choice([MON, TUE, WED]), value) for key in chance.sample("abcdefghijklmnop", 2)}
+        expected |= batch
+        upsert_into(table, rows(*batch.values()), "key")
+        assert tuples(table.read()) == sorted(expected.values())
+        assert max(map(table.dates().count, table.dates())) <= 3
+        if value % 3 != 1:
+            catch_up(odd, table, lambda written: written.where("value % 2 = 1"), row_by_row=True)
+            assert tuples(odd.read()) == sorted(row for row in expected.values() if row[2] % 2)
+
+
 def test_a_stopped_upsert_leaves_the_table_as_it_was(table, rows):
     before = tuples(table.read())
     with stopping_at("_versions"):
@@ -101,10 +122,11 @@ def test_a_derived_table_catches_up_on_several_writes(table, rows, folder):
     assert sums.version == 2
 
 
-def test_compaction_merges_only_crowded_dates(table, rows):
+def test_compaction_merges_only_crowded_dates(table, rows, monkeypatch):
+    monkeypatch.setattr("rollcall.storage.changes.MAX_FOLDERS_PER_DATE", 1)
     table.append(rows(("c", TUE, 1)))
     before = tuples(table.read())
-    compact(table, max_writes_per_date=1)
+    compact(table)
     assert (table.dates(), table.dates_written_since(2)) == ([str(MON), str(TUE)], {str(TUE)})
     assert tuples(table.read()) == before
 

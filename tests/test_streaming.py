@@ -112,7 +112,7 @@ def test_broken_clocks_do_not_stop_a_stream(spark, folder, lookups):
 
 
 def test_a_long_run_compacts_its_state_and_removes_what_it_replaced(spark, folder, monkeypatch):
-    monkeypatch.setattr("rollcall.streaming.state.MAX_APPENDS_PER_DATE", 2)
+    monkeypatch.setattr("rollcall.storage.changes.MAX_FOLDERS_PER_DATE", 2)
     monkeypatch.setattr("rollcall.streaming.state.BATCHES_KEPT", 1)
     job = HourlyCounts(bronze(spark), folder)
     for number in range(4):
