@@ -20,9 +20,7 @@ def is_valid() -> Column:
 
 def defect() -> Column:
     """Why a row is invalid, or null if it is valid. A missing id is named first."""
-    return F.when(F.col("player_id").isNull(), MISSING_PLAYER_ID).when(
-        F.col("created_at").isNull(), MISSING_CREATED_AT
-    )
+    return F.when(F.col("player_id").isNull(), MISSING_PLAYER_ID).when(F.col("created_at").isNull(), MISSING_CREATED_AT)
 
 
 def is_internal() -> Column:

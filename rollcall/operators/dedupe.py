@@ -22,7 +22,5 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return _pick(rows, key, order, F.max)
 
 
-def _pick(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], extreme: Callable[[Column], Column]
-) -> DataFrame:
+def _pick(rows: DataFrame, key: Sequence[str], order: Sequence[str], extreme: Callable[[Column], Column]) -> DataFrame:
     return rows.groupBy(*key).agg(extreme(F.struct(*order)).alias("_row")).select(*key, "_row.*")

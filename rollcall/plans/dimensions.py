@@ -47,9 +47,7 @@ _SATURDAY = 5
 def build_dim_date(spark: SparkSession, run_at: datetime, settings: Settings = DEFAULTS) -> DataFrame:
     """A row for every day from the start of the calendar through its horizon beyond the run."""
     last = day_of(run_at) + timedelta(days=settings.calendar_horizon_days)
-    calendar = spark.range(1, numPartitions=1).select(
-        F.explode(days(settings.calendar_start, last)).alias("date_day")
-    )
+    calendar = spark.range(1, numPartitions=1).select(F.explode(days(settings.calendar_start, last)).alias("date_day"))
     return calendar.select(
         date_key("date_day").alias("date_key"),
         "date_day",

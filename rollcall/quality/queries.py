@@ -15,7 +15,7 @@ from rollcall.quality.suite import RELATIONSHIPS, Check, list_orphans
 from rollcall.schemas import ACCOUNTS
 from rollcall.settings import DEFAULTS
 from rollcall.snapshot import FIRST_EXTRACTED, LAST_BUILD, LAST_EXTRACT, Snapshot
-from rollcall.storage.scratch import new_folder
+from rollcall.storage.scratch import materialize, new_folder
 from rollcall.storage.table import Table
 
 
@@ -70,7 +70,7 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {
         **data.lookups.by_name(),
         **data.dimensions,
-        "dim_date": build_dim_date(spark, LAST_BUILD),
+        "dim_date": materialize(build_dim_date(spark, LAST_BUILD)),
         "silver": data.silver,
         "fact": data.fact,
     }

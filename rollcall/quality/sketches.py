@@ -64,9 +64,7 @@ def estimate_frequent_values(rows: DataFrame, columns: Sequence[str], min_share:
     Cutting halfway between the two bounds therefore keeps both.
     """
     most, tracked = math.ceil(2 / min_share), math.ceil(40 / min_share)
-    tops = (
-        F.call_function("approx_top_k", F.col(name), F.lit(most), F.lit(tracked)).alias(name) for name in columns
-    )
+    tops = (F.call_function("approx_top_k", F.col(name), F.lit(most), F.lit(tracked)).alias(name) for name in columns)
     return (
         rows.agg(F.count("*").alias("total_rows"), *tops)
         .select("total_rows", one_row_each({name: F.col(name) for name in columns}, "column_name", "top"))

@@ -42,9 +42,7 @@ LOOKUPS = {
     "country_codes": _schema(
         country_code=StringType(), alpha3=StringType(), country_name=StringType(), region=StringType()
     ),
-    "platforms": _schema(
-        platform_code=StringType(), platform_name=StringType(), platform_family=StringType()
-    ),
+    "platforms": _schema(platform_code=StringType(), platform_name=StringType(), platform_family=StringType()),
     "age_bands": _schema(
         age_band_label=StringType(),
         min_age=IntegerType(),

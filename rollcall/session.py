@@ -22,6 +22,8 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # One build generates more classes than the default cache of 100 holds, and would recompile them.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # Beyond 2,000 partitions Spark otherwise averages block sizes, and would not see that a date is hot.
+        "spark.shuffle.accurateBlockSkewedFactor": "5",
         **(conf or {}),
     }
     builder = SparkSession.builder.appName("rollcall").config(map=options)

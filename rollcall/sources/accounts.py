@@ -98,8 +98,6 @@ def created_within(since: datetime, until: datetime) -> Column:
     return (F.col("created_at") >= F.lit(utc(since))) & (F.col("created_at") < F.lit(utc(until)))
 
 
-def accounts_created(
-    spark: SparkSession, source: AccountSource, since: datetime, until: datetime
-) -> DataFrame:
+def accounts_created(spark: SparkSession, source: AccountSource, since: datetime, until: datetime) -> DataFrame:
     """The accounts created in a time range. Spark hands the filter on to the source."""
     return read_accounts(spark, source, (since, until)).where(created_within(since, until))

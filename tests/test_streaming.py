@@ -64,6 +64,20 @@ def test_either_side_of_the_reconciliation_may_run_ahead(awkward_snapshot, folde
     awkward_snapshot.assert_matches(lambda *_: job.read(), sql.RECONCILED_DAYS)
 
 
+def test_a_running_stream_takes_files_as_they_come(spark, folder):
+    inbox, rows = folder / "inbox", bronze(spark, delivered("a"), delivered("b"))
+    Path(inbox.path).mkdir()
+    job = HourlyCounts(file_stream(inbox, rows.schema, max_files=1), folder / "job")
+    (query,) = job.start(every="100 milliseconds")
+    try:
+        rows.write.mode("append").parquet(inbox.path)
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert (values(job.read(), "registrations"), job.table.version) == ([2] * 4, 2)
+
+
 def test_routing_a_batch_again_doubles_no_row(awkward_snapshot, folder):
     data = Snapshot(awkward_snapshot.spark, awkward_snapshot.path)
     drain(Router(deliver(data.bronze, folder / "inbox", 1), folder / "job").start())
