@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.ingest.extract import Extract
 from rollcall.schemas import ACCOUNTS, CONTROL_TOTALS
-from rollcall.snapshot import DAY, FIRST_EXTRACTED, LAST_EXTRACT, WEEK, Snapshot
+from rollcall.snapshot import FIRST_EXTRACTED, LAST_EXTRACT, ONE_DAY, ONE_WEEK, Snapshot
 from rollcall.sources.landing import read_landed
 from rollcall.storage.scratch import new_folder
 
@@ -25,7 +25,7 @@ def extract_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three runs from one saved watermark. Accounts of an overlap hour come once per run that took them."""
     extract = _new_extract(spark, data_dir)
-    for run_at in (LAST_EXTRACT - WEEK, LAST_EXTRACT - DAY, LAST_EXTRACT):
+    for run_at in (LAST_EXTRACT - ONE_WEEK, LAST_EXTRACT - ONE_DAY, LAST_EXTRACT):
         extract.run(run_at)
     return read_landed(extract.registrations, ACCOUNTS)
 

@@ -14,7 +14,7 @@ from rollcall.jobs.warehouse import Bronze, Warehouse
 from rollcall.operators.frames import latest_time, literal_rows, stack
 from rollcall.plans.dashboard import AGGREGATE_SCHEMA
 from rollcall.quality.suite import RESULT_SCHEMA
-from rollcall.snapshot import EXAMPLE_SALT, LAST_BUILD, LAST_EXTRACT, WEEK, Snapshot
+from rollcall.snapshot import EXAMPLE_SALT, LAST_BUILD, LAST_EXTRACT, ONE_WEEK, Snapshot
 from rollcall.storage.scratch import new_folder
 
 RETRY_DELAY = timedelta(minutes=10)
@@ -23,7 +23,7 @@ RETRY_DELAY = timedelta(minutes=10)
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard table that readers see after the daily job has run twice, a week apart."""
     data, root = Snapshot(spark, data_dir), new_folder(spark, "warehouse")
-    for run_at in (LAST_EXTRACT - WEEK, LAST_EXTRACT):
+    for run_at in (LAST_EXTRACT - ONE_WEEK, LAST_EXTRACT):
         run_daily(spark, data.source, data.lookups, root=root.path, run_at=run_at, salt=EXAMPLE_SALT)
     release = Warehouse(root, EXAMPLE_SALT).gold.published()
     return release.read("aggregate") if release else literal_rows(spark, [], AGGREGATE_SCHEMA)
@@ -35,7 +35,7 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     Every attempt opens the warehouse anew, so it knows only what the one before it stored.
     """
     data, root = Snapshot(spark, data_dir), new_folder(spark, "warehouse")
-    run_daily(spark, data.source, data.lookups, root=root.path, run_at=LAST_EXTRACT - WEEK, salt=EXAMPLE_SALT)
+    run_daily(spark, data.source, data.lookups, root=root.path, run_at=LAST_EXTRACT - ONE_WEEK, salt=EXAMPLE_SALT)
 
     stops_before_watermark = Warehouse(root, EXAMPLE_SALT)
     stops_before_watermark.extract_from(data.source).land_new(LAST_EXTRACT)
@@ -75,7 +75,7 @@ def publish_last_verified(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     warehouse = Warehouse(new_folder(spark, "warehouse"), EXAMPLE_SALT)
     runs = []
-    for run_at in (LAST_BUILD - WEEK, LAST_BUILD):
+    for run_at in (LAST_BUILD - ONE_WEEK, LAST_BUILD):
         bronze = Bronze(loaded_by(data.bronze, run_at), loaded_by(data.source_counts, run_at))
         report = warehouse.build_if_fresh(bronze, data.lookups, run_at, full=True)
         findings = (None, None) if report.is_stale else (len(report.errors), len(report.warnings))

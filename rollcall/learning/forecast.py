@@ -7,7 +7,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.reports.trends import DAY, daily_series
+from rollcall.reports.trends import daily_series
+from rollcall.schemas import DAY
 
 LEVEL_DAYS = 21
 

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from rollcall.learning.classifiers import ATTRIBUTES, predict_age_bands, predict_consent
 from rollcall.learning.forecast import forecast_by_platform
 from rollcall.learning.segments import segment_countries
-from rollcall.snapshot import DAY, LAST_COMPLETE_DAY, OPENING_DAY, WEEK, Snapshot
+from rollcall.snapshot import LAST_COMPLETE_DAY, ONE_DAY, ONE_WEEK, OPENING_DAY, Snapshot
 from rollcall.storage.scratch import materialize
 
-FORECAST_HORIZON = 2 * WEEK
-FIRST_TEST_DAY = LAST_COMPLETE_DAY + DAY - 4 * WEEK
+FORECAST_HORIZON = 2 * ONE_WEEK
+FIRST_TEST_DAY = LAST_COMPLETE_DAY + ONE_DAY - 4 * ONE_WEEK
 
 
 def _players(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from rollcall.plans.fact import build_fact
 from rollcall.plans.silver import LINEAGE_COLUMNS, build_silver, lookback_start, merge_silver, silver_table
 from rollcall.session import run_together
 from rollcall.settings import DEFAULTS
-from rollcall.snapshot import DAY, EXAMPLE_SALT, LAST_BUILD, WEEK, Snapshot
+from rollcall.snapshot import EXAMPLE_SALT, LAST_BUILD, ONE_DAY, ONE_WEEK, Snapshot
 from rollcall.storage.scratch import materialize, new_folder
 from rollcall.storage.table import Table
 
@@ -30,7 +30,7 @@ SAMPLE_SALT = "sample-salt"
 
 def _last_merge(data: Snapshot) -> tuple[DataFrame, DataFrame]:
     """Silver as built a week before the last build, and the rows that the last build merges into it."""
-    earlier = LAST_BUILD - WEEK
+    earlier = LAST_BUILD - ONE_WEEK
     stored = materialize(build_silver(loaded_by(data.bronze, earlier), data.country_codes, earlier))
     recent = loaded_since(loaded_by(data.bronze, LAST_BUILD), lookback_start(stored))
     return stored, build_silver(recent, data.country_codes, LAST_BUILD)
@@ -51,7 +51,7 @@ def silver_daily_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of restoring silver by replaying the last eight daily merges."""
     data = Snapshot(spark, data_dir)
     silver = silver_table(new_folder(spark, "silver"))
-    merges.replay_merges(silver, data.bronze, data.country_codes, [LAST_BUILD - back * DAY for back in range(8)])
+    merges.replay_merges(silver, data.bronze, data.country_codes, [LAST_BUILD - back * ONE_DAY for back in range(8)])
     return merges.merge_log(silver)
 
 
@@ -70,7 +70,7 @@ def gold_refresh_changed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The aggregate kept up to date over two merges; ``refreshed`` marks the dates that the last changed."""
     data = Snapshot(spark, data_dir)
     warehouse = Warehouse(new_folder(spark, "warehouse"), EXAMPLE_SALT)
-    for run_at in (LAST_BUILD - WEEK, LAST_BUILD):
+    for run_at in (LAST_BUILD - ONE_WEEK, LAST_BUILD):
         merge_silver(warehouse.silver, loaded_by(data.bronze, run_at), data.country_codes, run_at)
         changed = merges.dates_changed_by_last_merge(warehouse.silver)
         warehouse.gold.rebuild(warehouse.silver.read(), data.lookups, EXAMPLE_SALT, run_at, dates=changed)

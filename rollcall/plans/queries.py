@@ -9,7 +9,7 @@ from rollcall.plans import dimensions
 from rollcall.plans.dashboard import build_aggregate, build_status
 from rollcall.plans.quarantine import build_quarantine
 from rollcall.plans.silver import merge_silver, silver_table
-from rollcall.snapshot import LAST_BUILD, WEEK, Snapshot
+from rollcall.snapshot import LAST_BUILD, ONE_WEEK, Snapshot
 from rollcall.storage.scratch import new_folder
 from rollcall.storage.table import Table
 
@@ -27,7 +27,7 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver as created a week before the last build and then merged with what was loaded since."""
     data = Snapshot(spark, data_dir)
     silver = silver_table(new_folder(spark, "silver"))
-    for run_at in (LAST_BUILD - WEEK, LAST_BUILD):
+    for run_at in (LAST_BUILD - ONE_WEEK, LAST_BUILD):
         merge_silver(silver, loaded_by(data.bronze, run_at), data.country_codes, run_at)
     return silver.read()
 

@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DAY = "registration_date"
+from rollcall.schemas import DAY
+
 ATTRIBUTES = ("country_code", "platform_code", "age_band_label", "channel")
 CELL = (DAY, *ATTRIBUTES)
 CELL_SCHEMA = f"{DAY} date, " + ", ".join(f"{name} string" for name in ATTRIBUTES)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.operators.suppression import suppress_small_counts
-from rollcall.privacy.cells import DAY, count_cells
+from rollcall.privacy.cells import count_cells
+from rollcall.schemas import DAY
 
 SHOWN = ("region", "country_code", "platform_family", "platform_code", "age_band_label", "channel")
 # Level n has given up the first n of these.

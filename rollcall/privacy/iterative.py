@@ -12,7 +12,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.privacy.cells import ATTRIBUTES, CELL, CELL_SCHEMA, DAY
+from rollcall.privacy.cells import ATTRIBUTES, CELL, CELL_SCHEMA
+from rollcall.schemas import DAY
 
 _VISIBLE = -1
 

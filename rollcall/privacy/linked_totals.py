@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.dates import year_month
 from rollcall.operators.frames import literal_rows
-from rollcall.privacy.cells import ATTRIBUTES, DAY
+from rollcall.privacy.cells import ATTRIBUTES
+from rollcall.schemas import DAY
 from rollcall.storage.scratch import materialize
 
 OVERALL = "all"

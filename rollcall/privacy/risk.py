@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from rollcall.functions.dates import week_start
 from rollcall.operators.frames import literal_rows, one_row_each
 from rollcall.plans.dimensions import DIMENSION_KEYS
-from rollcall.privacy.cells import ATTRIBUTES, CELL, DAY
+from rollcall.privacy.cells import ATTRIBUTES, CELL
+from rollcall.schemas import DAY
 
 
 def loss_by_threshold(cells: DataFrame, thresholds: Sequence[int]) -> DataFrame:

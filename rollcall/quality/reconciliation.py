@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from rollcall.clock import day_of
 from rollcall.operators.dedupe import last_per_key
 from rollcall.operators.frames import union_all
+from rollcall.schemas import DAY
 from rollcall.settings import DEFAULTS, Settings
 
-DAY = "registration_date"
 REPORT_KEY = (DAY, "shard_id")
 REPORT_ORDER = ("_ingested_at", "_source_file", "registration_count")
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.cleaning import is_internal, is_valid, platform_code
 from rollcall.functions.dates import MICROS_PER_SECOND, floor_divide, micros_between, year_month
-from rollcall.operators.frames import one_row_each
 from rollcall.settings import DEFAULTS, Settings
 
 # 2**14 registers give a standard error of 0.8% in about 8 kB.
@@ -18,6 +17,8 @@ HLL_PRECISION = 14
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2_000
 LAG_PERCENTILES = (50, 95, 99)
+# A sketch of a whole table is merged in two steps, or one task would receive those of all others.
+SKETCH_MERGERS = 512
 
 
 def sketch_players(bronze: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -63,12 +64,19 @@ def estimate_frequent_values(rows: DataFrame, columns: Sequence[str], min_share:
     The sketch errs by at most 3.5 rows in as many as it tracks values, here under a tenth of the share.
     Cutting halfway between the two bounds therefore keeps both.
     """
-    most, tracked = math.ceil(2 / min_share), math.ceil(40 / min_share)
-    tops = (F.call_function("approx_top_k", F.col(name), F.lit(most), F.lit(tracked)).alias(name) for name in columns)
+    most, tracked = F.lit(math.ceil(2 / min_share)), F.lit(math.ceil(40 / min_share))
+    sketches = (F.call_function("approx_top_k_accumulate", F.col(name), tracked).alias(name) for name in columns)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    top = F.call_function("approx_top_k_estimate", merged, most)
+    cut_off = 0.75 * min_share * F.col("total_rows")
     return (
-        rows.agg(F.count("*").alias("total_rows"), *tops)
-        .select("total_rows", one_row_each({name: F.col(name) for name in columns}, "column_name", "top"))
+        rows.withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS)
+        .groupBy("merger")
+        .agg(F.count("*").alias("total_rows"), *sketches)
+        .unpivot("total_rows", list(columns), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(F.sum("total_rows").alias("total_rows"), top.alias("top"))
         .select("total_rows", "column_name", F.inline("top").alias("frequent_value", "records"))
-        .where(F.col("frequent_value").isNotNull() & (F.col("records") >= 0.75 * min_share * F.col("total_rows")))
+        .where(F.col("frequent_value").isNotNull() & (F.col("records") >= cut_off))
         .drop("total_rows")
     )

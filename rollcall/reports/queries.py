@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.plans.dimensions import build_dim_date
 from rollcall.reports import campaigns, demographics, trends, versions
-from rollcall.snapshot import DAY, LAST_BUILD, LAST_COMPLETE_DAY, OPENING_DAY, WEEK, Snapshot
+from rollcall.snapshot import LAST_BUILD, LAST_COMPLETE_DAY, ONE_DAY, ONE_WEEK, OPENING_DAY, Snapshot
 from rollcall.storage.scratch import new_folder
 from rollcall.storage.table import Table
 
 # The game opened on a Monday.
-COMPLETE_WEEKS = (LAST_COMPLETE_DAY + DAY - OPENING_DAY) // WEEK
+COMPLETE_WEEKS = (LAST_COMPLETE_DAY + ONE_DAY - OPENING_DAY) // ONE_WEEK
 
 
 def registration_details(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ from rollcall.functions.compare import share_within
 from rollcall.functions.dates import days, week_start
 from rollcall.operators.frames import fill_gaps
 from rollcall.operators.joins import broadcast_if_small
+from rollcall.schemas import DAY
 
-DAY = "registration_date"
 HOURS_PER_WEEK = 7 * 24
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 MAD_TO_SIGMA = 1.4826

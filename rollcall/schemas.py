@@ -14,6 +14,9 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+# The column by which silver, gold and nearly every report are cut.
+DAY = "registration_date"
+
 
 def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])

@@ -30,8 +30,8 @@ LAST_BUILD = utc("2024-04-10 06:00")
 FIRST_EXTRACTED = DEFAULTS.first_watermark - timedelta(hours=DEFAULTS.overlap_hours)
 OPENING_DAY = DEFAULTS.calendar_start
 LAST_COMPLETE_DAY = day_of(LAST_BUILD, days_back=1)
-DAY = timedelta(days=1)
-WEEK = timedelta(weeks=1)
+ONE_DAY = timedelta(days=1)
+ONE_WEEK = timedelta(weeks=1)
 
 EXAMPLE_SALT = "fixture-salt"
 

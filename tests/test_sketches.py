@@ -6,6 +6,7 @@ import pytest
 
 from rollcall.plans.sql import IS_VALID, PLATFORM_ALIASES
 from rollcall.quality import queries
+from rollcall.quality.sketches import estimate_frequent_values
 from rollcall.sources.sql import BRONZE
 from tests.support.compare import tuples
 
@@ -53,3 +54,10 @@ def test_values_in_one_percent_of_the_rows_are_found_and_rare_ones_are_not(data)
     assert found.keys() >= {value for value, count in exact.items() if count >= 0.01 * total}
     for value, estimate in found.items():
         assert exact[value] >= 0.005 * total >= abs(estimate - exact[value])
+
+
+def test_frequent_values_survive_the_merging_of_many_overflowing_sketches(spark):
+    value = "CASE WHEN id % 100 = 0 THEN '' WHEN id < 2100 THEN 'early' WHEN id % 201 = 0 THEN 'rare' ELSE hex(id) END"
+    rows = spark.range(200_000, numPartitions=16).selectExpr(f"{value} AS text", "string(null) AS unused")
+    found = dict(tuples(estimate_frequent_values(rows, rows.columns), "frequent_value", "records"))
+    assert found == pytest.approx({"": 2000, "early": 2079}, abs=200)
