@@ -102,16 +102,6 @@ def _link_within_series(counts: DataFrame, min_cell_size: int) -> DataFrame:
     return opened.withColumn("hidden", small | complement.otherwise(F.col("is_open"))).drop("small_ends", "spare")
 
 
-def _links(counts: DataFrame) -> list[Row]:
-    """Each linked pair of periods ``a`` and ``b``, with its ``owner`` if only one series links it."""
-    chain = Window.partitionBy("series", F.when(~F.col("is_open"), F.col("month"))).orderBy("period")
-    pairs = counts.where(F.col("hidden") & F.col("is_end")).select(
-        F.lag("period").over(chain).alias("a"), F.col("period").alias("b"), "series"
-    )
-    owner = F.when(F.min("series") == F.max("series"), F.min("series")).alias("owner")
-    return sorted(pairs.dropna().groupBy("a", "b").agg(owner).collect())
-
-
 class _Joined:
     """Which periods a set of links joins, directly or through others."""
 
@@ -127,9 +117,31 @@ class _Joined:
         return period
 
 
+def _links(counts: DataFrame) -> DataFrame:
+    """Each linked pair of periods ``a`` and ``b``, with its ``owner`` if only one series links it."""
+    chain = Window.partitionBy("series", F.when(~F.col("is_open"), F.col("month"))).orderBy("period")
+    pairs = counts.where(F.col("hidden") & F.col("is_end")).select(
+        F.lag("period").over(chain).alias("a"), F.col("period").alias("b"), "series"
+    )
+    owner = F.when(F.min("series") == F.max("series"), F.min("series")).alias("owner")
+    return pairs.dropna().groupBy("a", "b").agg(owner)
+
+
+def _essential(links: DataFrame) -> list[Row]:
+    """One shared link per period, and the links between periods that those don't join. The rest decide nothing."""
+    backbone = links.where(F.col("owner").isNull()).groupBy("b", "owner").agg(F.min("a").alias("a")).collect()
+    joined = _Joined((link.a, link.b) for link in backbone)
+    groups = {period: joined.group(period) for link in backbone for period in (link.a, link.b)}
+    for end in "ab":
+        known = literal_rows(links.sparkSession, groups.items(), f"{end} string, {end}_group string")
+        links = links.join(known, end, "left")
+    crossing = links.where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b", "owner")
+    return backbone + sorted(crossing.collect())
+
+
 def _counterparts(counts: DataFrame) -> set[tuple[str, str]]:
     """The series and periods of the further counts to hide, so that every link has a way back."""
-    links = _links(counts)
+    links = _essential(_links(counts))
     periods = {period for link in links for period in (link.a, link.b)}
     shared = _Joined((link.a, link.b) for link in links if link.owner is None)
     decisive = [link for link in links if shared.group(link.a) != shared.group(link.b)]

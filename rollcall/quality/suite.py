@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rollcall.operators import assertions
@@ -84,8 +84,17 @@ def run_suite(tables: Tables, run_at: datetime, settings: Settings = DEFAULTS) -
 
     Only a number per check leaves the cluster.
     """
-    tallies = (found.groupBy("label").count().collect for found in _violations(tables, run_at, settings))
-    counts = dict(row for rows in run_together(tables["silver"].sparkSession, *tallies) for row in rows)
+
+    def tally(violations: DataFrame) -> list[Row]:
+        return violations.groupBy("label").count().collect()
+
+    tallies = run_together(
+        tables["silver"].sparkSession,
+        lambda: tally(_repeated_keys(tables)),
+        lambda: tally(offending_rows(tables, (*NOT_NULL, *RELATIONSHIPS))),
+        lambda: tally(_other_violations(tables, run_at, settings)),
+    )
+    counts = dict(row for rows in tallies for row in rows)
     results = []
     for check in SUITE:
         count = counts.get(check.label, 0)
@@ -93,18 +102,21 @@ def run_suite(tables: Tables, run_at: datetime, settings: Settings = DEFAULTS) -
     return results
 
 
-def _violations(tables: Tables, run_at: datetime, settings: Settings) -> Iterator[DataFrame]:
-    """A few queries that together give one row per violation, with its check's ``label``."""
+def _repeated_keys(tables: Tables) -> DataFrame:
+    """One row per repeated key, with its check's ``label``. All tables share one shuffle."""
     keys = {check.label: tables[check.table].select(F.col(check.column).cast("string")).toDF("key") for check in UNIQUE}
-    yield assertions.repeated_values(stack(keys, "label"), "key", within=["label"])
-    yield offending_rows(tables, (*NOT_NULL, *RELATIONSHIPS))
-    whole_tables = {
+    return assertions.repeated_values(stack(keys, "label"), "key", within=["label"])
+
+
+def _other_violations(tables: Tables, run_at: datetime, settings: Settings) -> DataFrame:
+    """One row per violation of the checks that need a query of their own, with its check's ``label``."""
+    found = {
         COUNTRY_SOURCES: assertions.unaccepted_values(tables["silver"], "country_source", settings.country_sources),
         DISTINCT_CELLS: assertions.repeated_combinations(tables["aggregate"], VISIBLE_GRAIN),
         RECONCILIATION: drifting_days(tables["source_counts"], tables["fact"], run_at, settings),
         NEW_IN_QUARANTINE: newly_quarantined(tables["quarantine"], run_at, settings),
     }
-    yield stack({check.label: found.select() for check, found in whole_tables.items()}, "label")
+    return stack({check.label: violations.select() for check, violations in found.items()}, "label")
 
 
 def offending_rows(tables: Tables, checks: Iterable[Check]) -> DataFrame:
