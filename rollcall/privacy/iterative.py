@@ -2,13 +2,16 @@
 
 Days don't affect each other. So after one shuffle by day, each day's sweeps run on arrays within a task,
 in place of dozens of Spark jobs. The per-day functions are closures, which Spark ships by value: executors
-need numpy and pandas, but not this package.
+need numpy and pyarrow, but not this package.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,20 @@ from rollcall.schemas import DAY
 _VISIBLE = -1
 
 
+def _per_day(cells: DataFrame, compute: Callable[[np.ndarray, np.ndarray], np.ndarray], column: str) -> DataFrame:
+    """Add a ``column``, given as name and type, that ``compute`` derives from all cells of a day.
+
+    It gets their players, and per attribute a row with the rank of each cell's value, from 0 and nulls first.
+    """
+
+    def extend(day: pa.Table) -> pa.Table:
+        ranks = np.array([pc.rank(day[name], null_placement="at_start", tiebreaker="dense") for name in ATTRIBUTES])
+        computed = compute(day["players"].to_numpy(), ranks.astype(np.int64) - 1)
+        return day.append_column(column.split()[0], pa.array(computed))
+
+    return cells.groupBy(DAY).applyInArrow(extend, f"{CELL_SCHEMA}, players bigint, {column}")
+
+
 def hide_complements(cells: DataFrame, min_cell_size: int) -> DataFrame:
     """Hide small cells, and then further ones until no single subtotal of a day gives a hidden count away.
 
@@ -25,25 +42,23 @@ def hide_complements(cells: DataFrame, min_cell_size: int) -> DataFrame:
     hides its smallest visible one. ``hidden_in_round`` numbers the sweep, with 0 for the small cells.
     """
 
-    def protect_day(day: pd.DataFrame) -> pd.DataFrame:
-        day = day.sort_values(["players", *ATTRIBUTES], na_position="first")
-        directions = [
-            day.groupby([name for name in ATTRIBUTES if name != along], dropna=False).ngroup().to_numpy()
-            for along in ATTRIBUTES
-        ]
-        hidden_in = np.where(day["players"] < min_cell_size, 0, _VISIBLE).astype(np.int32)
+    def protect(players: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        smallest_first = np.lexsort([*ranks[::-1], players])
+        other_ranks = (np.delete(ranks, along, axis=0) for along in range(len(ranks)))
+        directions = [np.ravel_multi_index(others, others.max(axis=1) + 1) for others in other_ranks]
+        hidden_in = np.where(players < min_cell_size, 0, _VISIBLE).astype(np.int32)
         sweep = 0
         while (hidden_in == sweep).any():
             hidden, sweep = hidden_in != _VISIBLE, sweep + 1
             for line in directions:
-                candidates = np.flatnonzero(~hidden & (np.bincount(line, hidden)[line] == 1))
-                _, smallest = np.unique(line[candidates], return_index=True)
-                hidden_in[candidates[smallest]] = sweep
-        return day.assign(hidden_in=hidden_in)
+                is_candidate = ~hidden & (np.bincount(line, hidden)[line] == 1)
+                candidates = smallest_first[is_candidate[smallest_first]]
+                _, first_of_line = np.unique(line[candidates], return_index=True)
+                hidden_in[candidates[first_of_line]] = sweep
+        return hidden_in
 
-    protected = cells.groupBy(DAY).applyInPandas(protect_day, f"{CELL_SCHEMA}, players bigint, hidden_in int")
     visible = F.col("hidden_in") == _VISIBLE
-    return protected.select(
+    return _per_day(cells, protect, "hidden_in int").select(
         *CELL,
         F.when(visible, F.col("players")).alias("registration_count"),
         F.when(~visible, F.col("hidden_in")).alias("hidden_in_round"),
@@ -57,14 +72,12 @@ def estimate_hidden(cells: DataFrame, min_cell_size: int, sweeps: int = 10) -> D
     age band and channel in turn. Only those totals enter the result, not the cell's own count.
     """
 
-    def fit_day(day: pd.DataFrame) -> pd.DataFrame:
-        values = [pd.factorize(day[name], use_na_sentinel=False)[0] for name in ATTRIBUTES]
-        totals = [np.bincount(value, day["players"]) for value in values]
-        estimate = np.ones(len(day))
+    def fit(players: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        totals = [np.bincount(value, players) for value in ranks]
+        estimate = np.ones(len(players))
         for _ in range(sweeps):
-            for value, total in zip(values, totals):
+            for value, total in zip(ranks, totals):
                 estimate *= (total / np.bincount(value, estimate))[value]
-        return day[list(CELL)].assign(estimate=estimate)
+        return estimate
 
-    hidden = cells.where(F.col("players") < min_cell_size)
-    return hidden.groupBy(DAY).applyInPandas(fit_day, f"{CELL_SCHEMA}, estimate double")
+    return _per_day(cells.where(F.col("players") < min_cell_size), fit, "estimate double").drop("players")

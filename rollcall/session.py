@@ -18,7 +18,7 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     options = {
         # Spark's default, INT96, has no statistics, so filters on time could not skip row groups.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-        # Recording the Python call site of every expression makes building a plan several times slower.
+        # Recording the Python call site of every expression slows down the building of plans.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # One build generates more classes than the default cache of 100 holds, and would recompile them.
         "spark.sql.codegen.cache.maxEntries": "2000",
@@ -30,16 +30,22 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     return prepare((builder.master(master) if master else builder).getOrCreate())
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs without a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Pin the session to UTC, in which all dates are cut, and fill in tuning that the user left unset."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     preferred = {
         "spark.sql.redaction.string.regex": _SALTED_HASH,
-        # A small table still has a file per date; one task would write them one after another.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         # List a table's folders with a task per core instead of a task per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
     }
+    if is_single_machine(spark):
+        # Small data still has a file per date, and one task would write them one after another.
+        preferred["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "16k"
     for key, value in preferred.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -53,6 +53,7 @@ LOOKUPS = {
         ("__organic__", "Taken", "Taken"),
         ("unused", "Mail", "NA"),
         ("😀", "Organic", "y"),
+        ("SPRING!", "Social\0 but another", '\0"'),
     ],
 }
 
@@ -67,7 +68,7 @@ _VALUES = {
     "birth_year": ([2010, 1995], [None, 1899, 1900, 1920, 1959, 1960, 1975, 2005, 2024, 2025, -1, 2**31 - 1]),
     "campaign_id": (
         [None, "spring"],
-        ["", "  ", " spring ", "Spring", "SPRING", "été", "😀", "__organic__", "__unknown__"],
+        ["", "  ", " spring ", "Spring", "SPRING", "SPRING!", "été", "😀", "__organic__", "__unknown__"],
     ),
     "app_version": (["1.9.2"], [None, "", "1.10.0", "01.10.00", "2.0.0\n", "1.2", "1.1.9999999999", "٣.0.0", 'a"\\ ']),
     "is_internal": ([False], [None, True]),

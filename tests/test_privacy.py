@@ -52,7 +52,7 @@ def sweep_by_hand(counts):
 
 
 def test_complements_match_brute_force_with_ties_and_nulls(spark):
-    counts = random_counts(1, [(None, "", "B", "a", "😀", "Ａ")] * 2 + [(None, "x", "y")] * 2, small_share=0.01)
+    counts = random_counts(1, [(None, "", "B", "a", "😀", "Ａ")] * 2 + [(None, "x", "x\0y")] * 2, small_share=0.01)
     expected = sweep_by_hand(counts)
     assert max(row[-1] or 0 for row in expected) > 3
     assert_same_rows(tuples(hide_complements(as_frame(spark, counts), MIN_CELL_SIZE)), expected)
