@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Iterable, Mapping
 from datetime import datetime
 from typing import NamedTuple
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rollcall.operators import assertions
 from rollcall.operators.frames import one_row_each, stack
+from rollcall.operators.joins import is_small
 from rollcall.plans.dimensions import DIMENSION_KEYS
 from rollcall.plans.quarantine import newly_quarantined
 from rollcall.quality.freshness import ERROR, PASS, WARN
@@ -18,6 +20,7 @@ from rollcall.quality.reconciliation import drifting_days
 from rollcall.schemas import LOOKUPS
 from rollcall.session import run_together
 from rollcall.settings import DEFAULTS, Settings
+from rollcall.storage.scratch import staged
 
 Tables = Mapping[str, DataFrame]
 
@@ -84,17 +87,13 @@ def run_suite(tables: Tables, run_at: datetime, settings: Settings = DEFAULTS) -
 
     Only a number per check leaves the cluster.
     """
-
-    def tally(violations: DataFrame) -> list[Row]:
-        return violations.groupBy("label").count().collect()
-
     tallies = run_together(
         tables["silver"].sparkSession,
-        lambda: tally(_repeated_keys(tables)),
-        lambda: tally(offending_rows(tables, (*NOT_NULL, *RELATIONSHIPS))),
-        lambda: tally(_other_violations(tables, run_at, settings)),
+        lambda: _tally_repeated_keys(tables),
+        lambda: _tally(offending_rows(tables, (*NOT_NULL, *RELATIONSHIPS))),
+        lambda: _tally(_other_violations(tables, run_at, settings)),
     )
-    counts = dict(row for rows in tallies for row in rows)
+    counts = ChainMap(*tallies)
     results = []
     for check in SUITE:
         count = counts.get(check.label, 0)
@@ -102,10 +101,22 @@ def run_suite(tables: Tables, run_at: datetime, settings: Settings = DEFAULTS) -
     return results
 
 
-def _repeated_keys(tables: Tables) -> DataFrame:
-    """One row per repeated key, with its check's ``label``. All tables share one shuffle."""
+def _tally(violations: DataFrame) -> dict[str, int]:
+    return dict(violations.groupBy("label").count().collect())
+
+
+def _tally_repeated_keys(tables: Tables) -> dict[str, int]:
+    """The number of repeated keys, by the label of each uniqueness check that finds any.
+
+    Keys are long and rarely repeat. So their 8-byte hashes are shuffled first, for all tables at once, and
+    only the keys with a repeated hash are then compared in full, provided that they are few.
+    """
     keys = {check.label: tables[check.table].select(F.col(check.column).cast("string")).toDF("key") for check in UNIQUE}
-    return assertions.repeated_values(stack(keys, "label"), "key", within=["label"])
+    hashed = stack(keys, "label").withColumn("hash", F.xxhash64("label", "key"))
+    with staged(hashed.sparkSession, assertions.repeated_values(hashed, "hash")) as suspects:
+        if is_small(suspects):
+            hashed = hashed.join(F.broadcast(suspects), "hash", "left_semi")
+        return _tally(assertions.repeated_values(hashed, "key", within=["label"]))
 
 
 def _other_violations(tables: Tables, run_at: datetime, settings: Settings) -> DataFrame:
