@@ -116,7 +116,7 @@ class Warehouse:
 
     def build_if_fresh(self, bronze: Bronze, lookups: Lookups, run_at: datetime, full: bool = False) -> BuildReport:
         """Grade bronze's freshness, ``build`` unless a table is stale, and record the outcome."""
-        # Any older load would be graded as none is, so only the last days of bronze are read.
+        # An older load is as stale as no load at all, so only the last days of bronze are read.
         horizon = run_at - timedelta(hours=self.settings.stale_error_hours)
         recent = {name: loaded_since(rows, horizon) for name, rows in vars(bronze).items()}
         grades = grade_freshness(recent, [run_at], self.settings).select("table_name", "status")
