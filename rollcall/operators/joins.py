@@ -12,11 +12,11 @@ from rollcall.storage.location import Location
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
 
-def is_small(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """Whether rows come from files that together are small enough to broadcast."""
     files = rows.inputFiles()
     sizes = (Location(rows.sparkSession, file, is_uri=True).size() for file in files)
-    return bool(files) and all(total <= MAX_BROADCAST_BYTES for total in accumulate(sizes))
+    return bool(files) and all(total <= max_bytes for total in accumulate(sizes))
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
