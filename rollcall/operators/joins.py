@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import accumulate
+from math import inf
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +13,11 @@ from rollcall.storage.location import Location
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
 
-def is_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
-    """Whether rows come from files that together are small enough to broadcast."""
-    files = rows.inputFiles()
+def is_small(rows: DataFrame, max_bytes: float = inf) -> bool:
+    """Whether rows come from files that together are small enough to broadcast, and within ``max_bytes``."""
+    files, limit = rows.inputFiles(), min(max_bytes, MAX_BROADCAST_BYTES)
     sizes = (Location(rows.sparkSession, file, is_uri=True).size() for file in files)
-    return bool(files) and all(total <= max_bytes for total in accumulate(sizes))
+    return bool(files) and all(total <= limit for total in accumulate(sizes))
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:

@@ -42,10 +42,10 @@ def assert_same_rows(actual, expected) -> None:
 class SnapshotCheck:
     """One snapshot, open in both Spark and DuckDB."""
 
-    def __init__(self, spark, path: Path):
+    def __init__(self, spark, path: Path, tables=tuple(SCHEMAS)):
         self.spark, self.path = spark, str(path)
         self._duckdb = duckdb.connect()
-        for table in SCHEMAS:
+        for table in tables:
             self._duckdb.read_parquet(f"{path}/{table}.parquet").create_view(table)
 
     def run(self, query):
