@@ -3,9 +3,9 @@
 A posting is a hash with a document id and any further integers. There is about one per word, too many for a
 row each, so each batch sends one packed row to each bucket of the hash space.
 
-A hash may occur in any share of the documents. Of its postings in a batch, only the one with the smallest id
-goes to the hash's own bucket. The others go, with a copy of that one, to a bucket salted with its id. So every
-posting still meets one of an earlier document if there is any, and no bucket fills with a single hash.
+A hash may occur in any share of the documents. If a batch has it more than once, those postings go to a bucket
+salted with the smallest of their ids. To the hash's own bucket go only the first and last posting of that one
+document. So each document still meets an earlier holder if there is any, and no bucket fills with a single hash.
 """
 
 from __future__ import annotations
@@ -42,14 +42,16 @@ def repeats(keys: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return repeated, np.repeat(np.minimum.reduceat(np.where(is_earliest, repeated, len(keys)), heads), sizes)
 
 
-def _deal(keys: np.ndarray, doc_ids: np.ndarray, buckets: int) -> dict[int, np.ndarray]:
+def deal(buckets: int, keys: np.ndarray, doc_ids: np.ndarray, *further: np.ndarray) -> dict[int, np.ndarray]:
     """The postings that a batch sends to each bucket."""
     repeated, earliest = repeats(keys, doc_ids)
-    salted = mix(keys[repeated] ^ mix(doc_ids[earliest].view(np.uint64)))
-    is_later = repeated != earliest
-    addresses = np.concatenate((keys, salted[~is_later]))
-    addresses[repeated[is_later]] = salted[is_later]
-    postings = np.concatenate((np.arange(len(keys)), repeated[~is_later]))
+    own = repeated[doc_ids[repeated] == doc_ids[earliest]]
+    own = own[np.lexsort([column[own] for column in (*further, keys)])]
+    first_of_key = run_starts(keys[own])
+    delegates = np.union1d(own[first_of_key], own[first_of_key - 1])
+    postings = np.concatenate((np.arange(len(keys)), delegates))
+    addresses = keys[postings]
+    addresses[repeated] = mix(keys[repeated] ^ mix(doc_ids[earliest].view(np.uint64)))
     targets = ((addresses >> 32) % buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(targets, kind="stable")
     heads = run_starts(targets[order])
@@ -80,7 +82,7 @@ def reduce_postings(
     def scatter(batch: pa.RecordBatch) -> pa.RecordBatch:
         keys, text_indexes, *further = extract(utf8_texts(batch["text"]))
         doc_ids = batch["doc_id"].to_numpy()[text_indexes]
-        dealt = _deal(keys, doc_ids, buckets)
+        dealt = deal(buckets, keys, doc_ids, *further)
         packed_keys = [keys[sent].astype(key_type).tobytes() for sent in dealt.values()]
         values = [pack(np.concatenate([column[sent] for column in (doc_ids, *further)])) for sent in dealt.values()]
         columns = [pa.array(dealt, pa.int32()), pa.array(packed_keys, pa.binary()), pa.array(values, pa.binary())]
