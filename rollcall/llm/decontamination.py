@@ -51,7 +51,7 @@ def find_contamination(
     rows = docs.withColumns({"hit_spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")})
     for shard in range(shards):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
-        index = Shared(docs.sparkSession, _WindowIndex(own.toArrow(), window))
+        index = Shared(docs.sparkSession, WindowIndex(own.toArrow(), window))
         rows = _scan(rows, index)
         if shard < shards - 1:
             rows = materialize(rows.drop("kept_text"))
@@ -60,7 +60,7 @@ def find_contamination(
     return rows.withColumn("contaminated", (n_hit > 0) & (100 * n_hit >= min_hit_percent * F.col("n_words")))
 
 
-class _WindowIndex:
+class WindowIndex:
     """The windows of some items: a set of hashes for each length, and the items that hold each phrase."""
 
     def __init__(self, items: pa.Table, window: int):
@@ -87,7 +87,7 @@ class _WindowIndex:
                     yield text, (start, start + size), holders
 
 
-def _scan(rows: DataFrame, index: Shared[_WindowIndex]) -> DataFrame:
+def _scan(rows: DataFrame, index: Shared[WindowIndex]) -> DataFrame:
     """Add the occurrences of one shard's windows to those found so far."""
 
     def scan(texts: pa.Array, earlier_spans: pa.Array, earlier_items: pa.Array) -> pa.Array:

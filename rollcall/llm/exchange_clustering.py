@@ -133,7 +133,7 @@ def _exchange(movable: DataFrame, classes: np.ndarray, bigrams: np.ndarray) -> n
         own, targets = bigrams.copy(), []
         for word, after, before, doubled in _profiles(batch, classes, len(bigrams)):
             _add_word(own, classes[word], -after, -before, -doubled)
-            targets.append(exchange_gains(own, after, before, doubled).argmax())
+            targets.append(FIXED + exchange_gains(own, after, before, doubled)[FIXED:].argmax())
             _add_word(own, targets[-1], after, before, doubled)
         return pa.record_batch([batch["word"], targets], ["word", "target"])
 
