@@ -36,7 +36,8 @@ def _with_kept_text(results: DataFrame) -> DataFrame:
     row = F.col("row").withField("text", F.col("kept_text"))
     if "n_chars" in results.schema["row"].dataType.names:
         row = row.withField("n_chars", F.length("kept_text").cast("long"))
-    return results.select(row.alias("row")).select("row.*")
+    changed = F.col("kept_text") != F.col("text")
+    return results.select(F.inline(F.array(F.when(changed, row).otherwise(F.col("row")))))
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
