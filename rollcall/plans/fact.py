@@ -19,27 +19,21 @@ from rollcall.plans.dimensions import (
     Dimensions,
     lookup_dimensions,
 )
-from rollcall.sources.lookups import Lookups
+from rollcall.sources.lookups import InvalidLookup, Lookups
 
-# No two four-digit years lie further apart, so an open-ended band need not be spelled out beyond this.
-_GREATEST_AGE = 9999
+# The bands become branches of one expression, so a lookup far longer than any kept by hand is refused.
+_MAX_AGE_BANDS = 1000
 
 
 def with_age_band(silver: DataFrame, age_bands: DataFrame, column: str = "age_band_label") -> DataFrame:
-    """Add each player's band: the least label whose bounds hold their age, or else the unknown band.
-
-    Bands are spelled out age by age, which makes the range lookup a hash join that cannot double a row.
-    """
-    youngest, oldest = F.greatest("min_age", F.lit(0)), F.least("max_age", F.lit(_GREATEST_AGE))
-    bounded = age_bands.dropna(subset=["min_age", "max_age"])
-    by_age = (
-        bounded.where((F.col("age_band_label") != UNKNOWN_AGE_BAND) & (youngest <= oldest))
-        .select(F.explode(F.sequence(youngest, oldest)).alias("_age"), "age_band_label")
-        .groupBy("_age")
-        .agg(F.min("age_band_label").alias("_band"))
-    )
-    matched = silver.join(broadcast_if_small(by_age), age_at_registration() == F.col("_age"), "left")
-    return matched.withColumn(column, F.coalesce("_band", F.lit(UNKNOWN_AGE_BAND))).drop("_age", "_band")
+    """Add each player's band: the least label whose bounds hold their age, or else the unknown band."""
+    bounded = age_bands.select("age_band_label", "min_age", "max_age").dropna()
+    bands = bounded.where(F.col("age_band_label") != UNKNOWN_AGE_BAND).take(_MAX_AGE_BANDS + 1)
+    if len(bands) > _MAX_AGE_BANDS:
+        raise InvalidLookup(f"age_bands has more than {_MAX_AGE_BANDS} rows")
+    holding = (F.when(F.col("_age").between(youngest, oldest), label) for label, youngest, oldest in sorted(bands))
+    aged = silver.withColumn("_age", age_at_registration())
+    return aged.withColumn(column, F.coalesce(*holding, F.lit(UNKNOWN_AGE_BAND))).drop("_age")
 
 
 def with_campaign_member(silver: DataFrame, campaigns: DataFrame) -> DataFrame:

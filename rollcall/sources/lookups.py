@@ -27,7 +27,7 @@ CSV_DIALECT = {
 
 
 class InvalidLookup(ValueError):
-    """A lookup has a missing or repeated key."""
+    """A lookup cannot be used, for instance because it has a missing or repeated key."""
 
 
 @dataclass(frozen=True)
@@ -79,6 +79,11 @@ def require_sound_keys(lookups: Lookups) -> None:
 def store_lookups(lookups: Lookups, folder: Location) -> Lookups:
     """Test the keys, then replace the stored lookups and return them. A bad edit replaces nothing."""
     require_sound_keys(lookups)
+    return write_lookups(lookups, folder)
+
+
+def write_lookups(lookups: Lookups, folder: Location) -> Lookups:
+    """Replace the stored lookups untested, for a build that checks them itself."""
     edits = [(Table(folder / name), rows) for name, rows in lookups.by_name().items()]
     written = run_together(folder.spark, *(partial(table.write, rows) for table, rows in edits))
     for (table, rows), folders in zip(edits, written):

@@ -6,9 +6,10 @@ import pytest
 from rollcall.clock import utc
 from rollcall.plans.dashboard import build_aggregate, build_status
 from rollcall.plans.dimensions import build_dim_date, lookup_dimensions
-from rollcall.plans.fact import build_fact, spell_out
+from rollcall.plans.fact import build_fact, spell_out, with_age_band
 from rollcall.plans.silver import build_silver
 from rollcall.snapshot import Snapshot
+from tests.support import rows
 from tests.support.compare import tuples
 from tests.support.rows import NOW, SALT, bronze, delivered
 
@@ -45,6 +46,16 @@ def test_band_bounds_are_inclusive_and_other_ages_are_unknown(spark, lookups):
     assert dict(tuples(details, "player_key", "age_band_label")) == {key_of(y): band for y, band in expected.items()}
 
 
+def test_an_open_ended_band_holds_any_age_and_the_least_label_wins_an_overlap(spark):
+    bands = [("Senior", 65, 2**31 - 1, False, 1), ("Ancient", 8000, 9000, False, 2), ("Unknown", 0, 99_999, False, 9)]
+    lookups = rows.lookups(spark, age_bands=bands)
+    banded = with_age_band(build_silver(rows.broken_clocks(spark), lookups.country_codes, NOW), lookups.age_bands)
+    assert dict(tuples(banded.dropna(subset="birth_year"), "player_id", "age_band_label")) == {
+        "9999-12-31 23:59": "Ancient",
+        "56000-01-01 00:00": "Senior",
+    }
+
+
 def test_every_campaign_has_a_member(spark, lookups):
     expected = {None: "__organic__", " spring ": "spring", "SPRING": "__unknown__", "__organic__": "__unknown__"}
     details = details_of(spark, lookups, *(delivered(str(raw), campaign_id=raw) for raw in expected))
