@@ -1,60 +1,68 @@
 """Suppression that holds against any combination of published daily, monthly and overall totals.
 
-A *series* is one combination of country, platform, age band and channel, or everyone together. Its counts
-are published per day, per month and overall. They add up in two ways: over time within a series, and over
-the series within a period.
-
-A hidden count is safe if it could be one higher with every visible count staying the same. Within its
-series, that player must then be missing from another hidden day, or be added to the hidden overall count:
-the hidden counts *link* two such periods. For those periods' totals to hold, the opposite move must be
-possible in other series. So all is safe if the ends of every link are also joined by links of other series.
-
-1. Each series hides the cheapest counts that turn all its hidden ones into links. Any safe table must do
-   at least this, so it is a lower bound on the players to hide.
-2. Each link whose ends are not yet joined otherwise gets the cheapest counterpart in another series.
-
-Where step 2 adds nothing, which is usual when small cells are common, the result is optimal. Its decisions
-are made on the graph of periods, whose size depends only on the calendar.
-
-This stops exact recovery by adding and subtracting totals. A reader may still narrow a count to a range.
+A *series* is one combination of country, platform, age band and channel. Its counts are published per day, per
+month and overall, and so are those of everyone together. Only counts that occur are listed, so a reader also knows
+that each hidden one is at least 1.
+
+A hidden count is safe if players could be moved so that it changes and nothing visible does. Within a series, a
+player can move between two *ends*, which are days or the overall period, if all counts on the way are hidden. Such
+ends form a *group*. A day can *give* a player only if it has two. The move is invisible once another group, or a
+chain of them, can move a player back, or once everyone's totals are hidden along the same way.
+
+1. Each series hides the cheapest counts that leave every group with two ends, one of which gives. Any safe table
+   must do at least this, so it is a lower bound on the players to hide.
+2. Each move that is not known to have a way back gets the cheapest counterpart in another series or in everyone's
+   totals. So does, in the totals, one move across each total that is itself small.
+
+Where step 2 adds nothing the result is optimal. Otherwise it is a heuristic, as the general problem is NP-hard.
+This stops exact recovery. A reader may still narrow a count to a range.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import year_month
-from rollcall.operators.frames import literal_rows
+from rollcall.operators.joins import broadcast_if_small
 from rollcall.privacy.cells import ATTRIBUTES
 from rollcall.schemas import DAY
 from rollcall.storage.scratch import materialize
 
 OVERALL = "all"
+# The periods between which players can move either way, whichever one group is left out, are a single node.
+# As text it sorts after the overall period, and that after every day.
+_CORE = "core"
+# How far the search for a way back goes from each side. Giving up early hides more, but is never unsafe.
+_SEARCH_STEPS = 2
 
 
 def protect_linked_totals(cells: DataFrame, min_cell_size: int) -> DataFrame:
-    """Every cell and total, with a null count where it is ``hidden_as`` either ``small`` or ``complement``.
+    """Every cell and total, with a null count where it ``is_suppressed``. Nothing tells why a count is.
 
     ``period`` is a day, a month or ``all``. Rows ``for_everyone`` are the totals over all attributes.
     """
     counts = materialize(_link_within_series(_with_totals(cells), min_cell_size))
-    extra = literal_rows(cells.sparkSession, _counterparts(counts), "series string, period string")
+    core = broadcast_if_small(_core(counts).withColumn("node", F.lit(_CORE)))
+    ends = counts.where("is_end").join(core, "period", "left").withColumn("node", F.coalesce("node", "period"))
+    moves = materialize(_moves(ends))
+    offers = _offers(ends, moves.select("series", "giver", "taker").distinct())
+
+    best = F.min(F.struct("price", "helper", "periods")).alias("offer")
+    for_moves = _exposed(moves).join(offers, ["series", "giver", "taker"]).groupBy("group", "end").agg(best)
+    small_totals = counts.where("for_everyone AND hidden").select(F.col("series").alias("helper"), "period")
+    crossings = offers.withColumn("period", F.explode("periods")).join(small_totals, ["helper", "period"])
+    chosen = for_moves.select("offer.*").union(crossings.groupBy("period").agg(best).select("offer.*"))
+    extra = chosen.select(F.col("helper").alias("series"), F.explode("periods").alias("period")).distinct()
+
     marked = counts.join(extra.withColumn("is_counterpart", F.lit(True)), ["series", "period"], "left")
     hidden = F.col("hidden") | F.col("is_counterpart").isNotNull()
-    return marked.select(
-        "period",
-        "for_everyone",
-        *ATTRIBUTES,
-        F.when(~hidden, F.col("players")).alias("registration_count"),
-        F.when(F.col("players") < min_cell_size, "small").when(hidden, "complement").alias("hidden_as"),
-    )
+    shown = F.when(~hidden, F.col("players")).alias("registration_count")
+    return marked.select("period", "for_everyone", *ATTRIBUTES, shown, hidden.alias("is_suppressed"))
 
 
 def _with_totals(cells: DataFrame) -> DataFrame:
-    """The counts to publish. Days and the overall period can be the ``is_end`` of a link; months cannot."""
+    """The counts to publish. Days and the overall period can be the ``is_end`` of a move; months cannot."""
     times = [("month", "day"), ("month",), ()]
     sets = [[*time, *who] for time in times for who in (ATTRIBUTES, ())]
     return (
@@ -66,6 +74,7 @@ def _with_totals(cells: DataFrame) -> DataFrame:
             F.coalesce("month", F.lit(OVERALL)).alias("month"),
             F.coalesce("day", "month", F.lit(OVERALL)).alias("period"),
             (F.col("day").isNotNull() | F.col("month").isNull()).alias("is_end"),
+            (F.col("month").isNull() | (F.col("day").isNotNull() & (F.col("players") > 1))).alias("gives"),
             "for_everyone",
             *ATTRIBUTES,
             "players",
@@ -74,129 +83,128 @@ def _with_totals(cells: DataFrame) -> DataFrame:
 
 
 def _link_within_series(counts: DataFrame, min_cell_size: int) -> DataFrame:
-    """Mark as ``hidden`` the small counts, and the cheapest others that leave none alone in a sum over time.
+    """Mark as ``hidden`` the small counts, and the cheapest others that let each change within its series.
 
-    A month ``is_open`` if its total is hidden, so that links can pass from it to other months.
+    A month ``is_open`` if its total is hidden. The open months of a series make one group, and each other month
+    its own. A month's ``spare`` is its cheapest day that is not small.
     """
     series, month = Window.partitionBy("series"), Window.partitionBy("series", "month")
     small, is_end = F.col("players") < min_cell_size, F.col("is_end")
     months = counts.repartition("series").withColumns(
         {
             "small_ends": F.count_if(is_end & small).over(month),
+            "has_giver": F.max(small & F.col("gives")).over(month),
             "spare": F.min(F.when(is_end & ~small, F.struct("players", "period"))).over(month),
             "month_total": F.max(F.when(~is_end, F.col("players"))).over(month),
         }
     )
+    small_ends, has_giver = F.col("small_ends"), F.col("has_giver")
+    only_ones = ~has_giver & F.col("spare").isNull()
+    must_open = F.coalesce(F.col("month_total") < min_cell_size, small) | only_ones
+    months = months.withColumns(
+        {
+            "open_months": F.count_if(must_open & (F.col("period") == F.col("month"))).over(series),
+            "open_giver": F.max(must_open & has_giver).over(series),
+        }
+    )
 
-    # Opening a month costs its total. It then needs its spare day if no day is hidden, and saves it if one is.
-    must_open = F.coalesce(F.col("month_total") < min_cell_size, small)
-    spare_price = F.coalesce("spare.players", F.lit(0))
-    spare_change = F.when(F.col("small_ends") == 0, spare_price).when(F.col("small_ends") == 1, -spare_price)
-    opening_price = F.coalesce("month_total", F.lit(0)) + spare_change.otherwise(0)
-    cheapest = F.min(F.when(~must_open, F.struct(opening_price, "month"))).over(series)["month"]
-    lone_opening = F.count_if(must_open & (F.col("period") == F.col("month"))).over(series) == 1
-    opened = months.withColumn("is_open", must_open | (lone_opening & (F.col("month") == cheapest)))
-
-    needs_spare = F.col("small_ends") + F.col("is_open").cast("int") == 1
+    # One more open month is always enough, since any that need not open has a day that gives.
+    needs_month = (F.col("open_months") == 1) | ((F.col("open_months") > 1) & ~F.col("open_giver"))
+    spare_if_open = (small_ends == 0) | ~(has_giver | F.col("open_giver"))
+    spare_if_closed = (small_ends == 1) | ((small_ends > 1) & ~has_giver)
+    spare_change = (spare_if_open.cast("int") - spare_if_closed.cast("int")) * F.coalesce("spare.players", F.lit(0))
+    opening = F.struct(F.coalesce("month_total", F.lit(0)) + spare_change, "month")
+    cheapest = F.min(F.when(~must_open, opening)).over(series)["month"]
+    is_open = must_open | (needs_month & F.col("month").eqNullSafe(cheapest))
+    small_month = F.coalesce(F.col("month_total") < min_cell_size, small)
+    opened = months.withColumn("is_open", F.when(F.col("for_everyone"), small_month).otherwise(is_open))
+
+    needs_spare = F.when(F.col("is_open"), spare_if_open).otherwise(spare_if_closed) & ~F.col("for_everyone")
     complement = F.when(is_end, needs_spare & F.col("period").eqNullSafe(F.col("spare.period")))
-    return opened.withColumn("hidden", small | complement.otherwise(F.col("is_open"))).drop("small_ends", "spare")
+    group = F.concat_ws(" ", "series", F.when(~F.col("is_open"), F.col("month")))
+    marks = {"hidden": small | complement.otherwise(F.col("is_open")), "group": group}
+    return opened.withColumns(marks).select(*counts.columns, "month_total", "is_open", *marks)
+
+
+def _core(counts: DataFrame) -> DataFrame:
+    """Starting from the best-connected period, add those that two groups can leave for the core and two can enter."""
+    small_totals = counts.where("for_everyone AND hidden").select("period")
+    ends = counts.where("hidden AND is_end").join(small_totals, "period", "left_anti").select("group", "period", "gives")
+    givers = ends.groupBy("period").agg(F.count_if("gives").alias("groups"))
+    core, size = materialize(givers.agg(F.max(F.struct("groups", "period"))["period"].alias("period"))), 1
+    group, inside = Window.partitionBy("group"), F.col("inside").isNotNull()
+    while True:
+        marked = ends.join(broadcast_if_small(core.withColumn("inside", F.lit(True))), "period", "left")
+        ways = marked.select(
+            "period",
+            (F.col("gives") & F.max(inside).over(group)).alias("leaves"),
+            F.max(inside & F.col("gives")).over(group).alias("enters"),
+        )
+        counted = ways.groupBy("period").agg(F.least(F.count_if("leaves"), F.count_if("enters")).alias("groups"))
+        core = materialize(counted.where(F.col("groups") > 1).select("period").union(core).distinct())
+        if (grown := core.count()) == size:
+            return core
+        size = grown
 
 
-class _Joined:
-    """Which periods a set of links joins, directly or through others."""
+def _moves(ends: DataFrame) -> DataFrame:
+    """The moves between each ``end`` of a group and its best-connected giver. One per end must have a way back."""
+    anchor = F.max(F.when(F.col("gives"), F.col("node"))).over(Window.partitionBy("group"))
+    outer = ends.where("hidden AND NOT for_everyone").withColumn("anchor", anchor).where("node != anchor")
 
-    def __init__(self, pairs: Iterable[tuple[str, str]]):
-        self._leader: dict[str, str] = {}
-        for a, b in pairs:
-            self._leader[self.group(a)] = self.group(b)
+    def move(giver: str, taker: str) -> Column:
+        return F.struct(F.col(giver).alias("giver"), F.col(taker).alias("taker"))
 
-    def group(self, period: str) -> str:
-        while (leader := self._leader.get(period, period)) != period:
-            self._leader[period] = self._leader.get(leader, leader)
-            period = leader
-        return period
+    either_way = F.array_compact(F.array(move("anchor", "node"), F.when(F.col("gives"), move("node", "anchor"))))
+    return outer.select("series", "group", F.col("node").alias("end"), F.inline(either_way)).distinct()
 
 
-def _links(counts: DataFrame) -> DataFrame:
-    """Each linked pair of periods ``a`` and ``b``, with its ``owner`` if only one series links it."""
-    chain = Window.partitionBy("series", F.when(~F.col("is_open"), F.col("month"))).orderBy("period")
-    pairs = counts.where(F.col("hidden") & F.col("is_end")).select(
-        F.lag("period").over(chain).alias("a"), F.col("period").alias("b"), "series"
-    )
-    owner = F.when(F.min("series") == F.max("series"), F.min("series")).alias("owner")
-    return pairs.dropna().groupBy("a", "b").agg(owner)
-
-
-def _essential(links: DataFrame) -> list[Row]:
-    """One shared link per period, and the links between periods that those don't join. The rest decide nothing."""
-    backbone = links.where(F.col("owner").isNull()).groupBy("b", "owner").agg(F.min("a").alias("a")).collect()
-    joined = _Joined((link.a, link.b) for link in backbone)
-    groups = {period: joined.group(period) for link in backbone for period in (link.a, link.b)}
-    for end in "ab":
-        known = literal_rows(links.sparkSession, groups.items(), f"{end} string, {end}_group string")
-        links = links.join(known, end, "left")
-    crossing = links.where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b", "owner")
-    return backbone + sorted(crossing.collect())
-
-
-def _counterparts(counts: DataFrame) -> set[tuple[str, str]]:
-    """The series and periods of the further counts to hide, so that every link has a way back."""
-    links = _essential(_links(counts))
-    periods = {period for link in links for period in (link.a, link.b)}
-    shared = _Joined((link.a, link.b) for link in links if link.owner is None)
-    decisive = [link for link in links if shared.group(link.a) != shared.group(link.b)]
-
-    def groups_without(series: str) -> dict[str, str]:
-        others = _Joined((shared.group(link.a), shared.group(link.b)) for link in decisive if link.owner != series)
-        return {period: others.group(shared.group(period)) for period in periods}
-
-    sides = []
-    for number, link in enumerate(decisive):
-        group = groups_without(link.owner)
-        if group[link.a] != group[link.b]:
-            side = {group[link.a]: "a", group[link.b]: "b"}
-            sides += [(number, link.owner, period, side[group[period]]) for period in periods if group[period] in side]
-
-    hidden = set()
-    for offer in _cheapest_crossings(counts, sides) if sides else ():
-        link = decisive[offer.link]
-        group = groups_without(link.owner)
-        if group[link.a] != group[link.b]:
-            decisive.append(offer)
-            hidden.update((offer.owner, period) for period in offer.periods)
-    return hidden
-
-
-def _cheapest_crossings(counts: DataFrame, sides: Sequence[tuple]) -> list[Row]:
-    """For each exposed link, cheapest first: the best link between its two sides that any other series can make."""
-    wanted = literal_rows(counts.sparkSession, sides, "link int, exposed string, period string, side string")
+def _exposed(moves: DataFrame) -> DataFrame:
+    """The moves of the ends for which a search from both sides finds no way back through other groups."""
+    owner = F.when(F.min("group") == F.max("group"), F.min("group")).alias("owner")
+    arcs, move = moves.groupBy("giver", "taker").agg(owner), ["group", "end", "giver"]
+
+    def reached(start: str, away: str) -> DataFrame:
+        steps = arcs.select(F.col(away).alias("node"), F.col(start).alias("next"), "owner")
+        seen = moves.select(*move, F.col(start).alias("node"))
+        for _ in range(_SEARCH_STEPS):
+            # Nearly every period has a move with these two. Searches meet there but do not fan out again.
+            further = seen.where(~F.col("node").isin(_CORE, OVERALL)).join(steps, "node")
+            seen = seen.union(further.where(~F.col("owner").eqNullSafe(F.col("group"))).select(*move, "next")).distinct()
+        return seen
+
+    returning = reached("taker", "giver").join(reached("giver", "taker"), [*move, "node"], "left_semi")
+    return moves.join(returning, ["group", "end"], "left_anti")
+
+
+def _offers(ends: DataFrame, moves: DataFrame) -> DataFrame:
+    """For each move and each ``helper`` series that could undo it: the ``periods`` to hide, and their ``price``."""
     own_price = F.when(F.col("hidden"), 0).otherwise(F.col("players"))
     month_price = F.when(F.col("is_open"), 0).otherwise(F.coalesce("month_total", F.lit(0)))
     # Two ends meet either inside their month, or above it by way of both months' totals.
     routes = F.array(
-        F.struct(F.col("month").alias("meet_in"), own_price.alias("price"), F.array("period").alias("via")),
-        F.struct(
-            F.lit(None).alias("meet_in"),
-            (own_price + month_price).alias("price"),
-            F.array("period", "month").alias("via"),
-        ),
-    )
-    best_ends = (F.min(F.when(F.col("side") == side, F.struct("price", "via"))).alias(side) for side in "ab")
-    offer = F.struct(
-        (F.col("a.price") + F.col("b.price")).alias("price"),
-        F.col("series").alias("owner"),
-        F.col("a.via")[0].alias("a"),
-        F.col("b.via")[0].alias("b"),
-        F.concat("a.via", "b.via").alias("periods"),
+        F.struct(F.col("month").alias("meet_in"), own_price.alias("price")),
+        F.struct(F.lit("").alias("meet_in"), (own_price + month_price).alias("price")),
     )
-    offers = (
-        counts.join(wanted, "period")
-        .where(F.col("series") != F.col("exposed"))
-        .select("link", "series", "side", F.inline(routes))
-        .groupBy("link", "series", "meet_in")
-        .agg(*best_ends)
-        .dropna(subset=["a", "b"])
-        .groupBy("link")
-        .agg(F.min(offer).alias("offer"))
+    entries = ends.select(F.col("series").alias("helper"), "*", F.inline(routes))
+
+    def cheapest(candidates: DataFrame, node: str) -> DataFrame:
+        grouped = candidates.groupBy("helper", "meet_in", F.col("node").alias(node))
+        return grouped.agg(F.min(F.struct("price", "period", "month")).alias(f"at_{node}"))
+
+    # Another series gives where the move took. Everyone's totals simply follow the move.
+    at_giver, at_taker = cheapest(entries, "giver"), cheapest(entries.where("gives OR for_everyone"), "taker")
+    # Every series has the core and the overall period, so each move first meets the series that have its other node.
+    giver_first = moves.where("giver < taker").join(at_giver, "giver").join(at_taker, ["helper", "meet_in", "taker"])
+    taker_first = moves.where("taker < giver").join(at_taker, "taker").join(at_giver, ["helper", "meet_in", "giver"])
+    days, months = (F.array(f"at_giver.{level}", f"at_taker.{level}") for level in ("period", "month"))
+    return (
+        giver_first.unionByName(taker_first)
+        .where("helper != series")
+        .select(
+            *moves.columns,
+            "helper",
+            (F.col("at_giver.price") + F.col("at_taker.price")).alias("price"),
+            F.when(months[0] == months[1], days).otherwise(F.concat(days, months)).alias("periods"),
+        )
     )
-    return sorted(offers.select("offer.*", "link").collect())

@@ -1,4 +1,4 @@
-"""The iterative protections, against brute force and linear algebra."""
+"""The iterative protections, against brute force, linear algebra and a reader who knows that no count is 0."""
 
 import random
 from collections import Counter, defaultdict
@@ -77,6 +77,7 @@ def true_totals(counts):
 
 def hidden_in(protected, counts):
     """The hidden entries of a result, after checking that it lists all counts and shows no small one."""
+    assert protected.columns[6:] == ["registration_count", "is_suppressed"]
     shown, totals = {row[:6]: row[6] for row in tuples(protected)}, true_totals(counts)
     assert shown.keys() == totals.keys()
     assert all(count is None or count == totals[entry] >= MIN_CELL_SIZE for entry, count in shown.items())
@@ -92,11 +93,88 @@ def recoverable(counts, hidden):
     return bool((np.abs(sums[:, ~mask] @ weights - sums[:, mask]).max(axis=0) < 1e-6).any())
 
 
+def reachable(start, arcs, allowed):
+    found = [start]
+    seen = {start}
+    for node in found:
+        new = (arcs[node] & allowed) - seen
+        seen |= new
+        found += new
+    return seen
+
+
+def pinned_down(counts, hidden):
+    """The hidden counts that have one value in all tables which agree with the published rows and list no 0.
+
+    Each count is a flow from one sum to another. Any other such table differs from the true one by players sent
+    around rings of hidden counts, where a count of 1 can only rise. A count is on a ring exactly if its two sums
+    can reach each other, and it is not the only connection between them.
+    """
+    totals, edges = true_totals(counts), {}
+    forward, backward = defaultdict(set), defaultdict(set)
+    for entry in hidden:
+        period, who = entry[0], entry[1:]
+        month = (who, period[:7])
+        tail, head = (who, "all") if period == "all" else (month, who) if len(period) == 7 else (period, month)
+        tail, head = edges[entry] = (head, tail) if who[0] else (tail, head)
+        for start, end in [(tail, head), (head, tail)][: min(totals[entry], 2)]:
+            forward[start].add(end)
+            backward[end].add(start)
+
+    region, waiting = {}, {node for edge in edges.values() for node in edge}
+    while waiting:
+        start = waiting.pop()
+        own = reachable(start, backward, reachable(start, forward, waiting))
+        region |= dict.fromkeys(own, start)
+        waiting -= own
+
+    paths, on_ring = {}, set()
+    for root in set(region.values()):
+        paths[root], found = [root], [root]
+        for node in found:
+            for other in (forward[node] | backward[node]).difference(paths[node][-2:]):
+                if region[other] == root and other in paths:
+                    on_ring |= set(paths[node]) ^ set(paths[other])
+                elif region[other] == root:
+                    paths[other] = [*paths[node], other]
+                    found.append(other)
+    bridges = {frozenset(path[-2:]) for node, path in paths.items() if node not in on_ring}
+    return {entry for entry, (a, b) in edges.items() if region[a] != region[b] or frozenset((a, b)) in bridges}
+
+
+def test_the_attack_agrees_with_trying_every_table():
+    chance, outcomes = random.Random(1), set()
+    for _ in range(25):
+        cells = [(day, name, "pc", "Adult", "Mail") for day in DAYS[1:4] for name in ("AA", "BB")]
+        counts = {cell: chance.choice([1, 1, 2]) for cell in cells}
+        totals = true_totals(counts)
+        hidden = {entry for entry in totals if chance.random() < 0.75}
+        tables = (true_totals(dict(zip(cells, values))) for values in product((1, 2, 3), repeat=len(cells)))
+        feasible = [table for table in tables if all(table[entry] == totals[entry] for entry in totals.keys() - hidden)]
+        expected = {entry for entry in hidden if len({table[entry] for table in feasible}) == 1}
+        assert pinned_down(counts, hidden) == expected
+        outcomes.add(len(expected))
+    assert len(outcomes) > 3
+
+
+@pytest.mark.parametrize(
+    ("seed", "sizes"), [(1, [1]), (2, [1, 1, 1, 1, 2]), (3, [1, 1, 1, 12]), (4, [1, 2, 30, 30, 30, 30, 30, 30])]
+)
+def test_knowing_that_no_listed_count_is_zero_gives_nothing_away(spark, seed, sizes):
+    chance = random.Random(seed)
+    days = {date(2024, month, day): 0.85 for month in (1, 2) for day in range(1, 14)}
+    days |= {date(1970, 1, 1): 0.3, date(2024, 2, 20): 0.2, date(2038, 1, 1): 0.1, date(2038, 1, 2): 0.1}
+    cells = ((day, name, "pc", "Adult", None) for day in days for name in "ABCDEFGHIJKLM" if chance.random() < days[day])
+    counts = {cell: chance.choice(sizes) for cell in cells}
+    hidden = hidden_in(protect_linked_totals(as_frame(spark, counts), MIN_CELL_SIZE), counts)
+    assert not pinned_down(counts, hidden)
+
+
 @pytest.mark.parametrize(("seed", "small_share"), [(1, 0.03), (2, 0.05), (3, 0.1), (4, 0.3), (5, 0.8)])
 def test_no_combination_of_totals_gives_a_hidden_count(spark, seed, small_share):
     counts = random_counts(seed, [(None, "AA", "BB"), ("pc", "ios"), ("Adult",), (None, "Mail")], small_share)
     hidden = hidden_in(protect_linked_totals(as_frame(spark, counts), MIN_CELL_SIZE), counts)
-    assert hidden and not recoverable(counts, hidden)
+    assert hidden and not recoverable(counts, hidden) and not pinned_down(counts, hidden)
 
 
 @pytest.mark.parametrize(
@@ -122,25 +200,8 @@ def test_no_cheaper_choice_is_safe_in_these_tables(spark, table):
             assert sum(totals[entry] for entry in extra) >= price or recoverable(counts, small.union(extra))
 
 
-def test_no_hidden_count_of_a_snapshot_is_fixed_by_the_totals(snapshot):
-    """Each count stands in exactly two sums, so it is fixed exactly if no ring of hidden counts includes it."""
-    hidden = hidden_in(snapshot.run(queries.optimal_cell_suppression), counts_of(snapshot))
-    neighbours = defaultdict(set)
-    for period, *who in hidden:
-        who = tuple(who)
-        sums = (who, "all") if period == "all" else ((who, period[:7]), who if len(period) == 7 else period)
-        neighbours[sums[0]].add(sums[1])
-        neighbours[sums[1]].add(sums[0])
-
-    paths, on_ring = {}, set()
-    for root in neighbours:
-        waiting = [] if root in paths else [root]
-        paths.setdefault(root, [root])
-        for node in waiting:
-            for other in neighbours[node].difference(paths[node][-2:]):
-                if other in paths:
-                    on_ring |= set(paths[node]) ^ set(paths[other])
-                else:
-                    paths[other] = [*paths[node], other]
-                    waiting.append(other)
-    assert on_ring == {node for node, path in paths.items() if len(path) > 1}
+@pytest.mark.parametrize("name", ["sf0.001", "sf0.01", "awkward-1", "empty"])
+def test_every_hidden_count_of_a_snapshot_could_have_another_value(open_snapshot, name):
+    snapshot = open_snapshot(name)
+    counts = counts_of(snapshot)
+    assert len(pinned_down(counts, hidden_in(snapshot.run(queries.optimal_cell_suppression), counts))) == 0
