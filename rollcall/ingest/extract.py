@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rollcall.clock import midnight, utc
 from rollcall.session import run_together
 from rollcall.settings import DEFAULTS, Settings
-from rollcall.sources.accounts import AccountSource, accounts_created
+from rollcall.sources.accounts import AccountDatabase, AccountSource, accounts_created
 from rollcall.sources.landing import land
 from rollcall.storage.journal import Journal
 from rollcall.storage.location import Location
@@ -23,10 +23,14 @@ def control_totals(spark: SparkSession, source: AccountSource, run_at: datetime,
     """The source's number of external accounts on each of the last complete days.
 
     Rows are counted as the source sees them: repeats and missing ids count, a missing flag does not.
+    A database counts for itself and sends only the totals.
     """
-    recent = accounts_created(spark, source, midnight(run_at, days), midnight(run_at))
+    since, until = midnight(run_at, days), midnight(run_at)
+    if isinstance(source, AccountDatabase):
+        return source.count_external(spark, since, until)
     return (
-        recent.where(~F.col("is_internal"))
+        accounts_created(spark, source, since, until)
+        .where(~F.col("is_internal"))
         .groupBy(F.to_date("created_at").alias("registration_date"))
         .agg(F.count("*").alias("registration_count"))
     )

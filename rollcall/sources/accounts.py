@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.clock import utc
-from rollcall.schemas import ACCOUNTS
+from rollcall.schemas import ACCOUNTS, CONTROL_TOTALS
 
 TimeRange = tuple[datetime, datetime]
 
@@ -50,20 +50,29 @@ class AccountDatabase:
     fetch_rows: int = 10_000
 
     def scan(self, spark: SparkSession, busy: TimeRange) -> DataFrame:
-        first, last = (f"{utc(moment):%Y-%m-%d %H:%M:%S}" for moment in busy)
-        options = {
-            "url": self.url,
-            "dbtable": self.table,
-            "user": self.user,
-            "password": self.password,
-            "partitionColumn": "created_at",
-            "lowerBound": first,
-            "upperBound": last,
-            "numPartitions": self.connections,
-            "fetchsize": self.fetch_rows,
-        }
-        given = {name: value for name, value in options.items() if value is not None}
-        return spark.read.format("jdbc").options(**given).load()
+        first, last = map(_sql_time, busy)
+        slices = {"partitionColumn": "created_at", "lowerBound": first, "upperBound": last}
+        tuning = {"numPartitions": self.connections, "fetchsize": self.fetch_rows}
+        return self._read(spark, dbtable=self.table, **slices, **tuning)
+
+    def count_external(self, spark: SparkSession, since: datetime, until: datetime) -> DataFrame:
+        """The external accounts of each day of a time range, counted by the database in its UTC session."""
+        statement = (
+            "SELECT CAST(created_at AS DATE) AS registration_date, COUNT(*) AS registration_count"
+            f" FROM {self.table} WHERE is_internal = FALSE"
+            f" AND created_at >= TIMESTAMP '{_sql_time(since)}' AND created_at < TIMESTAMP '{_sql_time(until)}'"
+            " GROUP BY CAST(created_at AS DATE)"
+        )
+        return self._read(spark, query=statement).to(CONTROL_TOTALS)
+
+    def _read(self, spark: SparkSession, **options: str | int) -> DataFrame:
+        login = {"url": self.url, "user": self.user, "password": self.password}
+        given = {name: value for name, value in login.items() if value is not None}
+        return spark.read.format("jdbc").options(**given, **options).load()
+
+
+def _sql_time(moment: datetime) -> str:
+    return f"{utc(moment):%Y-%m-%d %H:%M:%S}"
 
 
 def source_from_environment(environment: Mapping[str, str]) -> AccountSource:

@@ -1,11 +1,14 @@
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from unittest.mock import Mock
 
+import duckdb
 import pytest
 
 from rollcall.clock import utc
+from rollcall.ingest.extract import control_totals
 from rollcall.schemas import ACCOUNTS
-from rollcall.sources.accounts import AccountFiles, accounts_created, source_from_environment
+from rollcall.sources.accounts import AccountDatabase, AccountFiles, accounts_created, source_from_environment
 from rollcall.sources.lookups import InvalidLookup, read_lookup_files, store_lookups, stored_lookups
 from tests.support import rows
 from tests.support.compare import tuples, values
@@ -87,6 +90,23 @@ def test_a_database_is_read_in_slices_with_credentials_from_the_environment(spar
     assert "made-up" not in repr(source)
 
 
+def test_a_database_counts_the_control_totals_of_complete_utc_days_itself(spark):
+    # The address is made up for the test, and the reader is a stand-in whose statement DuckDB then runs.
+    session = Mock()
+    run_at = datetime(2024, 1, 30, 22, tzinfo=timezone(timedelta(hours=-5)))
+    control_totals(session, AccountDatabase("jdbc:postgresql://replica.invalid/game"), run_at, days=1)
+    options = session.read.format.return_value.options.call_args.kwargs
+    assert options.keys() == {"url", "query"}
+
+    tick = timedelta(microseconds=1)
+    listed = [rows.account(None, moment) for moment in (SINCE - tick, SINCE, UNTIL - tick, UNTIL, None)]
+    listed += [rows.account("staff", is_internal=True), rows.account("unflagged", is_internal=None)]
+    engine = duckdb.connect()
+    engine.register("accounts", rows.accounts(spark, *listed).toPandas())
+    in_spark = control_totals(spark, rows.ListedAccounts(*listed), run_at, days=1)
+    assert engine.sql(options["query"]).fetchall() == tuples(in_spark) == [(SINCE.date(), 2)]
+
+
 def test_a_source_must_be_configured():
     with pytest.raises(ValueError, match="ROLLCALL_SOURCE"):
         source_from_environment({})
