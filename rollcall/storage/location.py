@@ -73,3 +73,7 @@ class Location:
     def delete(self) -> None:
         """Remove this folder. Callers use it only on folders that they made in the same run."""
         self._file_system.delete(self._hadoop_path, True)
+
+    def delete_on_exit(self) -> None:
+        """As ``delete``, but only when the application ends."""
+        self._file_system.deleteOnExit(self._hadoop_path)

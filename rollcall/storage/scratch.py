@@ -39,8 +39,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and read them back from the shared working space.
 
     Unlike a cache, the copy outlives any executor, and Spark plans later joins with its true size.
+    It may hold raw ids, so it is removed when the application ends.
     """
-    return _write_and_reread(rows, new_folder(rows.sparkSession, "rows"))
+    folder = new_folder(rows.sparkSession, "rows")
+    try:
+        return _write_and_reread(rows, folder)
+    finally:
+        folder.delete_on_exit()
 
 
 @contextmanager
