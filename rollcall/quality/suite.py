@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -82,20 +82,25 @@ class CheckResult(NamedTuple):
 RESULT_SCHEMA = "table_name string, check_name string, column_name string, violations bigint, status string"
 
 
-def run_suite(tables: Tables, run_at: datetime, settings: Settings = DEFAULTS) -> list[CheckResult]:
-    """Run every check on the lookups, ``source_counts``, ``silver``, ``quarantine`` and the gold tables.
+def run_suite(
+    tables: Tables, run_at: datetime, settings: Settings = DEFAULTS, checks: Sequence[Check] = SUITE
+) -> list[CheckResult]:
+    """Run checks, by default all, on the lookups, ``source_counts``, ``silver``, ``quarantine`` and the gold tables.
 
     Only a number per check leaves the cluster.
     """
+    of_keys = [check for check in checks if check in UNIQUE]
+    of_rows = [check for check in checks if check in (*NOT_NULL, *RELATIONSHIPS)]
+    others = [check for check in checks if check not in (*of_keys, *of_rows)]
     tallies = run_together(
-        tables["silver"].sparkSession,
-        lambda: _tally_repeated_keys(tables),
-        lambda: _tally(offending_rows(tables, (*NOT_NULL, *RELATIONSHIPS))),
-        lambda: _tally(_other_violations(tables, run_at, settings)),
+        next(iter(tables.values())).sparkSession,
+        lambda: _tally_repeated_keys(tables, of_keys) if of_keys else {},
+        lambda: _tally(offending_rows(tables, of_rows)) if of_rows else {},
+        lambda: _tally(_other_violations(tables, others, run_at, settings)) if others else {},
     )
     counts = ChainMap(*tallies)
     results = []
-    for check in SUITE:
+    for check in checks:
         count = counts.get(check.label, 0)
         results.append(CheckResult(check.table, check.name, check.column, count, check.severity if count else PASS))
     return results
@@ -105,13 +110,13 @@ def _tally(violations: DataFrame) -> dict[str, int]:
     return dict(violations.groupBy("label").count().collect())
 
 
-def _tally_repeated_keys(tables: Tables) -> dict[str, int]:
+def _tally_repeated_keys(tables: Tables, checks: Iterable[Check]) -> dict[str, int]:
     """The number of repeated keys, by the label of each uniqueness check that finds any.
 
     Keys are long and rarely repeat. So their 8-byte hashes are shuffled first, for all tables at once, and
     only the keys with a repeated hash are then compared in full, provided that they are few.
     """
-    keys = {check.label: tables[check.table].select(F.col(check.column).cast("string")).toDF("key") for check in UNIQUE}
+    keys = {check.label: tables[check.table].select(F.col(check.column).cast("string")).toDF("key") for check in checks}
     hashed = stack(keys, "label").withColumn("hash", F.xxhash64("label", "key"))
     with staged(hashed.sparkSession, assertions.repeated_values(hashed, "hash")) as suspects:
         if is_small(suspects):
@@ -119,15 +124,16 @@ def _tally_repeated_keys(tables: Tables) -> dict[str, int]:
         return _tally(assertions.repeated_values(hashed, "key", within=["label"]))
 
 
-def _other_violations(tables: Tables, run_at: datetime, settings: Settings) -> DataFrame:
-    """One row per violation of the checks that need a query of their own, with its check's ``label``."""
-    found = {
-        COUNTRY_SOURCES: assertions.unaccepted_values(tables["silver"], "country_source", settings.country_sources),
-        DISTINCT_CELLS: assertions.repeated_combinations(tables["aggregate"], VISIBLE_GRAIN),
-        RECONCILIATION: drifting_days(tables["source_counts"], tables["fact"], run_at, settings),
-        NEW_IN_QUARANTINE: newly_quarantined(tables["quarantine"], run_at, settings),
+def _other_violations(tables: Tables, checks: Iterable[Check], run_at: datetime, settings: Settings) -> DataFrame:
+    """One row per violation of checks that need a query of their own, with its check's ``label``."""
+    accepted = settings.country_sources
+    find = {
+        COUNTRY_SOURCES: lambda: assertions.unaccepted_values(tables["silver"], "country_source", accepted),
+        DISTINCT_CELLS: lambda: assertions.repeated_combinations(tables["aggregate"], VISIBLE_GRAIN),
+        RECONCILIATION: lambda: drifting_days(tables["source_counts"], tables["fact"], run_at, settings),
+        NEW_IN_QUARANTINE: lambda: newly_quarantined(tables["quarantine"], run_at, settings),
     }
-    return stack({check.label: violations.select() for check, violations in found.items()}, "label")
+    return stack({check.label: find[check]().select() for check in checks}, "label")
 
 
 def offending_rows(tables: Tables, checks: Iterable[Check]) -> DataFrame:

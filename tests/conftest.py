@@ -1,7 +1,8 @@
 """The Spark session, and the snapshots on which whole queries are compared with SQL.
 
-``TEST_DATA_DIR`` names the folder of generated snapshots. ``TEST_SNAPSHOTS`` may list, separated by commas,
-those to compare on: its subfolders, ``empty``, or ``awkward-<seed>`` for one that the tests make up.
+``TEST_DATA_DIR`` names the folder of generated snapshots; without it, the tests that need one are skipped.
+``TEST_SNAPSHOTS`` may list, separated by commas, those to compare on: its subfolders, ``empty``, or
+``awkward-<seed>`` for one that the tests make up.
 ``TEST_LARGE_SNAPSHOT`` may name another one on which to measure estimates and models.
 """
 
@@ -32,18 +33,24 @@ def spark():
     return session
 
 
+def _data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder of the generated snapshots")
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+    return _data_root()
 
 
 @pytest.fixture(scope="session")
-def open_snapshot(spark, data_root, tmp_path_factory):
+def open_snapshot(spark, tmp_path_factory):
     @cache
     def by_name(name: str) -> SnapshotCheck:
         kind, _, seed = name.partition("-")
         if kind not in ("awkward", "empty"):
-            return SnapshotCheck(spark, data_root / name)
+            return SnapshotCheck(spark, _data_root() / name)
         folder = tmp_path_factory.mktemp(name)
         awkward.write_snapshot(folder, awkward.tables(int(seed)) if seed else {})
         return SnapshotCheck(spark, folder)
@@ -80,3 +87,18 @@ def folder(spark, tmp_path) -> Location:
 @pytest.fixture(scope="session")
 def lookups(spark):
     return rows.lookups(spark)
+
+
+@pytest.fixture
+def no_broadcasts(spark, monkeypatch):
+    """Treat every table as too large to broadcast."""
+    monkeypatch.setattr("rollcall.operators.joins.MAX_BROADCAST_BYTES", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture(params=["keys broadcast", "keys shuffled"])
+def either_join(request):
+    if request.param == "keys shuffled":
+        request.getfixturevalue("no_broadcasts")

@@ -26,7 +26,7 @@ def sound_tables(spark, lookups, tmp_path_factory):
     return {**tables, **lookups.by_name(), "source_counts": inputs.source_counts}
 
 
-def test_every_check_counts_its_planted_faults(spark, sound_tables):
+def test_every_check_counts_its_planted_faults(spark, sound_tables, either_join):
     def with_faults(name, rows):
         """Every row three times, a row of nulls, and two rows of values that nothing lists."""
         nulls = spark.range(1).select(*(F.lit(None).cast(kind).alias(column) for column, kind in rows.dtypes))
