@@ -11,6 +11,7 @@ UNKNOWN_PLATFORM = "unknown"
 UNKNOWN_COUNTRY_SOURCE = "unknown"
 MISSING_PLAYER_ID = "missing_player_id"
 MISSING_CREATED_AT = "missing_created_at"
+MALFORMED_CREATED_AT = "malformed_created_at"
 
 
 def is_valid() -> Column:

@@ -2,22 +2,35 @@
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
+from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
+from itertools import groupby
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollcall.clock import day_of, utc
-from rollcall.schemas import LINEAGE, widen
-from rollcall.sources.landing import DAY_PREFIX, landed_file, with_ingest_date
+from rollcall.ingest.conversion import conform
+from rollcall.operators.frames import literal_rows, union_all
+from rollcall.schemas import LINEAGE
+from rollcall.session import run_together
+from rollcall.settings import DEFAULTS, Settings
+from rollcall.sources.landing import landed_file, landed_on, with_ingest_date
 from rollcall.storage.location import Location
 from rollcall.storage.table import Table
-from rollcall.streaming.runner import drain, file_stream, for_each_batch
+from rollcall.streaming.runner import drain, feed_table, file_stream
 
 LOAD_DATE = "_load_date"
 
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
+# Spark takes every path for a pattern.
+_PATTERN_SIGNS = re.compile(r"[\\*?\[\]{}]")
+
 
 def bronze_table(location: Location) -> Table:
     """A bronze table. It is laid out by load date, because its readers ask for what was loaded lately."""
@@ -43,50 +56,68 @@ def loaded_by(bronze: DataFrame, moment: datetime) -> DataFrame:
     return bronze.where(F.col("_ingested_at") <= F.lit(utc(moment)))
 
 
-def landed_stream(landing: Location, schema: StructType, loaded_at: datetime | None = None) -> DataFrame:
-    """A landing folder as a stream of bronze rows, loaded at the given time or else at that of their batch."""
-    ingested_at = F.current_timestamp() if loaded_at is None else F.lit(utc(loaded_at))
-    rows = file_stream(landing, with_ingest_date(schema))
-    return rows.withColumns({"_ingested_at": ingested_at, "_source_file": landed_file()})
+def landed_stream(landing: Location, schema: StructType, settings: Settings = DEFAULTS) -> DataFrame:
+    """A landing folder whose files have the given types, as a stream of bronze rows loaded with their batch."""
+    rows = file_stream(landing, with_ingest_date(schema), settings=settings)
+    return rows.withColumns({"_ingested_at": F.current_timestamp(), "_source_file": landed_file()})
+
 
+def load_new_files(
+    landing: Location,
+    table: Table,
+    loaded_at: datetime,
+    declared: StructType = StructType(),
+    settings: Settings = DEFAULTS,
+) -> None:
+    """Append the landed files that ``table`` does not hold yet, in batches of bounded size, then stop.
 
-def load_new_files(landing: Location, table: Table, loaded_at: datetime) -> None:
-    """Append the landed files that ``table`` does not hold yet, then stop.
+    The stream carries the names of the files, and each batch is read with the columns of those very files. A new
+    column joins the table with its ``declared`` type, or else with the one it came in. Values of another type
+    are converted or rescued.
 
     The stream's checkpoint remembers the files of each batch, and the table notes the last batch it took.
     A batch that is repeated after a stop is therefore either appended whole or skipped.
     """
-    checkpoint = table.location / "_checkpoint"
-    if table.last_note("batch_id") is not None and not checkpoint.exists():
-        raise FileNotFoundError(f"without {checkpoint.path} it is unknown which files were loaded; restore it")
-    sizes = {day: (landing / day).size() for day in landing.names(DAY_PREFIX)}
-    columns = _discover_columns(landing, table, sizes)
-    if not columns.fields:
+    if not landing.exists():
         return
-    rows = landed_stream(landing, columns, loaded_at)
 
-    def append_once(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > table.last_note("batch_id", -1):
-            table.append(with_load_date(batch), grouped=True, batch_id=batch_id, landed_bytes=sizes)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        types = StructType([*declared, *table.schema()])
+        rows = read_landed_files(table.spark, [row.path for row in batch.collect()], types)
+        loaded = rows.withColumn("_ingested_at", F.lit(utc(loaded_at)))
+        ordered = loaded.select(*(f"`{name}`" for name in loaded.drop(*LINEAGE.names).columns), *LINEAGE.names)
+        table.append(with_load_date(ordered), grouped=True, batch_id=batch_id)
+
+    files = file_stream(landing, _FILE_LISTING, "binaryFile", settings=settings, recursiveFileLookup=True)
+    drain([feed_table(files.select("path"), table, append, table.location / "_checkpoint")])
+
 
-    drain([for_each_batch(rows, append_once, checkpoint)])
+def read_landed_files(spark: SparkSession, files: Sequence[str], types: StructType) -> DataFrame:
+    """The rows of landed files with ``ingest_date`` and ``_source_file``, conformed to the given column types."""
+    parts = [literal_rows(spark, [], LINEAGE).drop("_ingested_at")]
+    for schema, alike in _by_schema(spark, sorted(files)).items():
+        known = {column.name.lower() for column in types}
+        types = StructType([*types, *(column for column in schema if column.name.lower() not in known)])
+        rows = _read_files(spark.read.schema(schema), alike)
+        parts.append(conform(rows.withColumns({"ingest_date": landed_on(), "_source_file": landed_file()}), types))
+    return union_all(parts)
 
 
-def _discover_columns(landing: Location, table: Table, sizes: dict[str, int]) -> StructType:
-    """The columns known from earlier loads, and any new ones in the days whose size has changed since."""
-    added_by_load = {*LINEAGE.names, LOAD_DATE}
-    columns = table.schema()
-    inspected = table.last_note("landed_bytes", {})
-    if grown := [(landing / day).path for day, size in sizes.items() if size != inspected.get(day)]:
-        columns = widen(columns, _merged_schema(landing.spark, grown))
-    return StructType([column for column in columns if column.name not in added_by_load])
+def _read_files(reader: DataFrameReader, files: Sequence[str]) -> DataFrame:
+    return reader.option("recursiveFileLookup", True).parquet(*(_PATTERN_SIGNS.sub(r"\\\g<0>", file) for file in files))
 
 
-def _merged_schema(spark: SparkSession, folders: list[str]) -> StructType:
-    """All columns of the files in these folders; none if they hold only the remains of a stopped write."""
+def _by_schema(spark: SparkSession, files: Sequence[str]) -> dict[StructType, list[str]]:
+    """Group files so that one schema fits each group. Usually all agree, which one look at the footers shows."""
     try:
-        return spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(*folders).schema
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+        return {_read_files(spark.read.option("mergeSchema", True), files).schema: list(files)} if files else {}
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error.java_exception):
             raise
-        return StructType()
+    folders = [list(own) for _, own in groupby(files, key=lambda file: file.rpartition("/")[0])]
+    parts = folders if len(folders) > 1 else [files[: len(files) // 2], files[len(files) // 2 :]]
+    groups = defaultdict(list)
+    for found in run_together(spark, *(partial(_by_schema, spark, part) for part in parts)):
+        for schema, alike in found.items():
+            groups[schema] += alike
+    return groups

@@ -11,7 +11,7 @@ from rollcall.jobs.warehouse import Warehouse
 from rollcall.sources.lookups import stored_lookups
 from rollcall.storage.location import Location
 from rollcall.streaming.intake import MessageIntake, Router, message_stream
-from rollcall.streaming.players import LiveReconciliation, live_aggregate, live_silver
+from rollcall.streaming.players import LiveAggregate, LiveReconciliation, live_silver
 from rollcall.streaming.runner import StreamingJob, file_stream
 from rollcall.streaming.signups import HourlyCounts, SignupBursts
 
@@ -21,25 +21,25 @@ _STORED_MESSAGES = StructType([*schemas.BRONZE_REGISTRATIONS, StructField(LOAD_D
 
 def message_intake(warehouse: Warehouse, inbox: Location) -> MessageIntake:
     """The job that stores the messages arriving in ``inbox`` as the warehouse's live bronze."""
-    return MessageIntake(message_stream(inbox), warehouse.live / "messages")
+    return MessageIntake(message_stream(inbox, warehouse.settings), warehouse.live / "messages")
 
 
 def open_stream(warehouse: Warehouse, name: str, from_messages: bool = False) -> StreamingJob:
     """One of ``STREAMS``, fed by the warehouse's landing folders or by its stored messages."""
+    folder, lookups, settings = warehouse.live / name, stored_lookups(warehouse.lookup_folder), warehouse.settings
     if from_messages:
-        bronze = file_stream(warehouse.live / "messages", _STORED_MESSAGES)
+        bronze = file_stream(warehouse.live / "messages", _STORED_MESSAGES, settings=settings)
     else:
-        bronze = landed_stream(warehouse.landing / Extract.REGISTRATIONS, schemas.ACCOUNTS)
-    folder, lookups, settings = warehouse.live / name, stored_lookups(warehouse.lookup_folder), warehouse.settings
+        bronze = landed_stream(warehouse.landing / Extract.REGISTRATIONS, schemas.ACCOUNTS, settings)
     match name:
         case "routed":
             return Router(bronze, folder)
         case "silver":
             return live_silver(bronze, folder, lookups.country_codes, settings)
         case "aggregate":
-            return live_aggregate(bronze, folder, lookups, warehouse.salt, settings)
+            return LiveAggregate(bronze, folder, lookups, warehouse.salt, settings)
         case "reconciliation":
-            reports = landed_stream(warehouse.landing / Extract.SOURCE_COUNTS, schemas.CONTROL_TOTALS)
+            reports = landed_stream(warehouse.landing / Extract.SOURCE_COUNTS, schemas.CONTROL_TOTALS, settings)
             return LiveReconciliation(bronze, reports, folder, settings)
         case "hourly":
             return HourlyCounts(bronze, folder, settings)

@@ -1,7 +1,8 @@
-"""Lookup joins and upserts."""
+"""Lookup joins, semi-joins and upserts."""
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import accumulate
 from math import inf
 
@@ -12,6 +13,11 @@ from rollcall.storage.location import Location
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
+# A Bloom filter is a table of 64-bit words, in one of which each key sets a few bits.
+_MAX_FILTER_WORDS = 8_000_000
+_KEYS_PER_WORD = 5
+_BITS_PER_KEY = 4
+
 
 def is_small(rows: DataFrame, max_bytes: float = inf) -> bool:
     """Whether rows come from files that together are small enough to broadcast, and within ``max_bytes``."""
@@ -28,6 +34,29 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
+def possibly_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in the stored table ``keys``, and perhaps a few more, without shuffling any.
+
+    Keys that are too many to broadcast are replaced by a Bloom filter of bounded size. Up to forty million keys
+    it lets one other row in a hundred through, and beyond that gradually more.
+    """
+    if is_small(keys):
+        return rows.join(F.broadcast(keys.select(key)), key, "left_semi")
+    hashed, one = F.xxhash64(key), F.lit(1).cast("long")
+    places = (F.shiftright(hashed, 6 * index).bitwiseAND(63).cast("int") for index in range(_BITS_PER_KEY))
+    bits = reduce(lambda mask, bit: mask.bitwiseOR(bit), (F.call_function("shiftleft", one, at) for at in places))
+    words = min(keys.count() // _KEYS_PER_WORD + 1, _MAX_FILTER_WORDS)
+    word = F.pmod(F.shiftright(hashed, 6 * _BITS_PER_KEY), F.lit(words))
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(bloom), [word == F.col("_word"), bits.bitwiseAND(F.col("_bits")) == bits], "left_semi")
+
+
+def among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Exactly the rows whose ``key`` is in the stored table ``keys``. Little more than those is ever shuffled."""
+    candidates = possibly_among(rows, keys, key)
+    return candidates if is_small(keys) else candidates.join(keys.select(key), key, "left_semi")
+
+
 def upsert(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The stored rows, with those that share a key with the batch replaced and the batch's others added."""
     return stored.join(batch.select(key), key, "left_anti").unionByName(batch).select(*stored.columns)

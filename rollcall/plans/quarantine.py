@@ -4,18 +4,27 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.clock import midnight
-from rollcall.functions.cleaning import defect, is_valid
+from rollcall.functions.cleaning import MALFORMED_CREATED_AT, MISSING_CREATED_AT, defect, is_valid
 from rollcall.ingest.bronze import loaded_since
+from rollcall.schemas import rescued
 from rollcall.settings import DEFAULTS, Settings
 
 
+def quarantine_reason(bronze: DataFrame) -> Column:
+    """Why a row of this table is invalid, or null. A time that the load had to rescue is malformed, not missing."""
+    if rescued("created_at") not in bronze.columns:
+        return defect()
+    is_malformed = (defect() == MISSING_CREATED_AT) & F.col(rescued("created_at")).isNotNull()
+    return F.when(is_malformed, MALFORMED_CREATED_AT).otherwise(defect())
+
+
 def invalid_rows(bronze: DataFrame) -> DataFrame:
     """The rows without an id or a creation time: the ``quarantine_reason``, then all their columns."""
-    return bronze.where(~is_valid()).select(defect().alias("quarantine_reason"), "*")
+    return bronze.where(~is_valid()).select(quarantine_reason(bronze).alias("quarantine_reason"), "*")
 
 
 def build_quarantine(bronze: DataFrame, run_at: datetime, settings: Settings = DEFAULTS) -> DataFrame:

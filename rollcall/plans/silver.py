@@ -16,8 +16,9 @@ from rollcall.operators.frames import latest_time
 from rollcall.operators.joins import broadcast_if_small
 from rollcall.schemas import ACCOUNTS
 from rollcall.settings import DEFAULTS, Settings
-from rollcall.storage.changes import upsert_into
+from rollcall.storage.changes import upsert_into, upsert_stored
 from rollcall.storage.location import Location
+from rollcall.storage.scratch import staged
 from rollcall.storage.table import Table
 
 UNKNOWN_COUNTRY = "XX"
@@ -114,9 +115,9 @@ def build_silver(
     return standardize(kept_copies(bronze), country_codes, settings, [loaded_at])
 
 
-def lookback_start(silver: DataFrame | None, settings: Settings = DEFAULTS) -> datetime | None:
+def lookback_start(silver: DataFrame, settings: Settings = DEFAULTS) -> datetime | None:
     """The load time from which the next merge reads bronze; None, meaning all of it, without any silver."""
-    newest = None if silver is None else latest_time(silver, "_bronze_ingested_at")
+    newest = latest_time(silver, "_bronze_ingested_at")
     return None if newest is None else newest - timedelta(days=settings.lookback_days)
 
 
@@ -128,13 +129,25 @@ def merge_silver(
     Copies are compared within the lookback only, and the winner overwrites the stored player. So a copy
     that comes long after the first replaces it, unlike in a full build. Nobody is ever deleted.
     """
-    start = lookback_start(table.read() if table.exists() else None, settings)
+    newest = _newest_load(table)
+    start = newest and newest - timedelta(days=settings.lookback_days)
     recent = loaded_since(bronze, start)
-    upsert_into(
-        table,
-        build_silver(recent, country_codes, run_at, settings),
-        "player_id",
-        run_at=utc(run_at).isoformat(),
-        lookback_from=start and start.isoformat(),
-        batch_rows=recent.count(),
-    )
+    rows = build_silver(recent, country_codes, run_at, settings)
+    notes = {"run_at": utc(run_at).isoformat(), "lookback_from": start and start.isoformat()}
+    # A count of its own, as one taken on the way would be too high if a lost executor's tasks ran again.
+    notes["batch_rows"] = recent.count()
+    if newest is None:
+        upsert_into(table, rows, "player_id", **notes)
+        return
+    with staged(table.spark, rows) as batch:
+        newest_in_batch = latest_time(batch, "_bronze_ingested_at")
+        if newest_in_batch and newest_in_batch >= newest:
+            notes["newest_load"] = newest_in_batch.isoformat()
+        upsert_stored(table, batch, "player_id", **notes)
+
+
+def _newest_load(table: Table) -> datetime | None:
+    """The greatest load time in stored silver. The table is scanned only if its last write did not note it."""
+    if noted := table.current_note("newest_load"):
+        return utc(noted)
+    return latest_time(table.read(), "_bronze_ingested_at") if table.has_files() else None

@@ -57,6 +57,11 @@ LOOKUPS = {
 }
 
 
+def rescued(column: str) -> str:
+    """The bronze column that keeps, as text, the landed values that did not fit a column's type."""
+    return f"rescued_{column}"
+
+
 def widen(known: StructType, found: StructType) -> StructType:
     """Add the new columns of ``found`` to ``known``. A known column may not change its type."""
     columns = {column.name.lower(): column for column in known}

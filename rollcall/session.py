@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 # Matches the salted hash in a printed plan, so that the salt shows up neither there nor in this setting.
 _SALTED_HASH = r"(?s)sha2\((cast\()?concat\(.*?\), 256\)"
+_MAX_STEPS_AT_ONCE = 16
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
@@ -42,6 +44,9 @@ def prepare(spark: SparkSession) -> SparkSession:
         "spark.sql.redaction.string.regex": _SALTED_HASH,
         # List a table's folders with a task per core instead of a task per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        # The streams remember every player, which does not fit the heap. Each batch saves only its changes.
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     if is_single_machine(spark):
         # Small data still has a file per date, and one task would write them one after another.
@@ -57,6 +62,6 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     Results come back in order. An error is raised only after every step has ended.
     """
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+    with ThreadPoolExecutor(max_workers=_MAX_STEPS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

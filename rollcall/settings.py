@@ -39,6 +39,10 @@ class Settings:
     stale_warn_hours: int = 26
     stale_error_hours: int = 48
     incremental_gold: bool = False
+    # A load or a stream takes at most this much of new files at a time, which is all that a stop makes it repeat.
+    max_batch_bytes: int = 256 * 1024**3
+    # How long the replaced files of a live table stay, and so how long a reader of one may take.
+    live_retention_minutes: int = 6 * 60
 
     @property
     def platform_by_spelling(self) -> dict[str, str]:

@@ -44,6 +44,12 @@ def landed_file() -> Column:
     return F.replace(F.col("_metadata.file_path"), part, F.lit(".parquet"))
 
 
+def landed_on() -> Column:
+    """While reading landed files: the date in the name of the row's folder."""
+    below = F.substring_index("_metadata.file_path", f"/{DAY_PREFIX}", -1)
+    return F.substring_index(below, "/", 1).try_cast("date")
+
+
 def read_landed(folder: Location, schema: StructType) -> DataFrame:
     """All landed rows with ``ingest_date`` and ``run_at``, which is null for files landed by hand."""
     schema = with_ingest_date(schema)

@@ -1,24 +1,26 @@
 """Changing the rows of a date-partitioned table by key.
 
 A key can be stored under any date. So each change first scans the key column alone to find the dates that
-lose a row, and rewrites only those; new rows are appended. What comes back from the cluster is a row per date.
+lose a row, and rewrites only those; new rows are appended. What comes back from the cluster is a row per
+date that changes.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Set
+from collections.abc import Set
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.operators import joins
 from rollcall.operators.frames import union_all
-from rollcall.operators.joins import is_small
 from rollcall.storage.scratch import staged
 from rollcall.storage.table import Day, Table
 
-# A date that appends have spread over more folders than this is rewritten as one.
+# A date that appends have spread over more folders than this is rewritten as one, once a write passes it by.
 MAX_FOLDERS_PER_DATE = 16
 
 
@@ -27,56 +29,60 @@ def dates_in(rows: DataFrame, column: str) -> set[Day]:
     return {row[0] for row in rows.select(column).distinct().select(F.col(column).cast("string")).collect()}
 
 
-def _without(table: Table, stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """The stored rows that match no row of ``keys``, grouped by date. If the keys are few, none is shuffled."""
-    if is_small(keys):
-        return stored.join(F.broadcast(keys), keys.columns, "left_anti")
-    return table.group_by_date(stored.join(keys, keys.columns, "left_anti"))
-
-
-def _crowded_dates(table: Table) -> set[Day]:
-    return {day for day, folders in Counter(table.dates()).items() if folders > MAX_FOLDERS_PER_DATE}
-
-
-def apply_upsert(
-    table: Table, batch: DataFrame, key: str, losing: Set[Day], losing_all: Set[Day] = frozenset(), **notes: Any
-) -> None:
-    """Upsert a stored batch, given the dates ``losing`` a row to it. Those ``losing_all`` are not even read."""
-    rewritten = losing | _crowded_dates(table)
-    kept = _without(table, table.read(rewritten - losing_all), batch.select(key))
-    table.append(kept.unionByName(table.group_by_date(batch)), dropping=rewritten, grouped=True, **notes)
-
-
 def upsert_into(table: Table, rows: DataFrame, key: str, **notes: Any) -> None:
     """Replace the stored rows that share a key with ``rows``, wherever they lie, and insert the others.
 
     ``rows`` holds each key once. The write is noted with ``inserted``, ``replaced`` and ``total_rows``.
     """
-    if not table.exists():
+    if table.exists():
+        with staged(table.spark, rows) as batch:
+            upsert_stored(table, batch, key, **notes)
+    else:
         folders = table.write(rows)
         size = table.scan(folders, rows.schema).count()
         table.commit(folders, rows.schema, inserted=size, replaced=0, total_rows=size, **notes)
-        return
-    day = table.date_column
-    with staged(table.spark, rows) as batch:
-        arriving = batch.select(day, F.lit(1).alias("arriving"))
-        stored = table.read().select(key, day, F.lit(1).alias("stored"))
-        stored = stored.join(batch.select(key, F.lit(1).alias("leaving")), key, "left").drop(key)
-        tallies = (F.count(name).alias(name) for name in ("arriving", "leaving", "stored"))
-        counted = union_all([arriving, stored]).groupBy(day).agg(*tallies)
-        per_date = counted.withColumn(day, F.col(day).cast("string")).collect()
-
-        losing = {row[day] for row in per_date if row.leaving}
-        losing_all = {row[day] for row in per_date if row.leaving == row.stored}
-        replaced = sum(row.leaving for row in per_date)
-        inserted = sum(row.arriving for row in per_date) - replaced
-        size = sum(row.stored for row in per_date) + inserted
-        counts = {"inserted": inserted, "replaced": replaced, "total_rows": size}
-        apply_upsert(table, batch, key, losing, losing_all, **counts, **notes)
+
+
+def upsert_stored(table: Table, batch: DataFrame, key: str, **notes: Any) -> None:
+    """As ``upsert_into``, for an existing table and a batch that is already stored."""
+    with staged(table.spark, joins.among(table.read().select(key, table.date_column), batch, key)) as matched:
+        swap_rows(table, matched, batch, key, **notes)
+
+
+def swap_rows(table: Table, leaving: DataFrame, arriving: DataFrame, key: str, **notes: Any) -> None:
+    """Remove the stored rows whose key and date ``leaving`` lists, and add the ``arriving`` ones, in one step.
+
+    Late copies take a few rows from many old dates. Those dates pass a broadcast of their keys and are not
+    shuffled. Only dates that lose more keys than fit the broadcast are, unless they lose all and are not read.
+    """
+    day = F.col(table.date_column).cast("string").alias("day")
+    changes = union_all([arriving.select(day), leaving.select(day, F.octet_length(key).alias("key_bytes"))])
+    tallies = (F.count("*").alias("changed"), F.count("key_bytes").alias("lost"), F.sum("key_bytes").alias("key_bytes"))
+    per_date = changes.groupBy("day").agg(*tallies).collect()
+
+    losing = sorted((row for row in per_date if row.lost), key=lambda row: row.key_bytes)
+    n_light = sum(total <= joins.MAX_BROADCAST_BYTES for total in accumulate(row.key_bytes for row in losing))
+    light = {row.day for row in losing[:n_light]} | (_crowded_dates(table) - {row.day for row in per_date})
+    heavy = {row.day: row.lost for row in losing[n_light:]}
+
+    def keys_on(dates: Set[Day]) -> DataFrame:
+        return leaving.where(F.col(table.date_column).cast("string").isin(dates)).select(key)
+
+    parts = [table.group_by_date(arriving)]
+    if light:
+        parts.append(table.read(light).join(F.broadcast(keys_on(light)), key, "left_anti"))
+    if heavy:
+        partly = {date for date, size in table.read(heavy).groupBy(day).count().collect() if size > heavy[date]}
+        parts.append(table.group_by_date(table.read(partly).join(keys_on(partly), key, "left_anti")))
+
+    replaced = sum(row.lost for row in per_date)
+    inserted = sum(row.changed for row in per_date) - 2 * replaced
+    counts = {"inserted": inserted, "replaced": replaced, "total_rows": _row_count(table) + inserted}
+    table.append(union_all(parts), dropping=light | heavy.keys(), grouped=True, **counts, **notes)
 
 
 def delete_from(table: Table, keys: DataFrame, key: str) -> None:
-    """Delete every row whose ``key`` is among ``keys``. Rows with a null key stay.
+    """Delete every row whose ``key`` is among the stored ``keys``. Rows with a null key stay.
 
     Rows are matched by key and file. That spreads a key with very many rows, and the null key, over as
     many tasks as it has files. A table that is not laid out by date is rewritten whole.
@@ -85,11 +91,13 @@ def delete_from(table: Table, keys: DataFrame, key: str) -> None:
         return
     layout = [table.date_column] if table.date_column else []
     in_file = F.xxhash64("_metadata.file_path").alias("_file")
-    held = table.read().select(key, in_file, *layout).distinct()
+    held = joins.possibly_among(table.read().select(key, in_file, *layout), keys, key).distinct()
     with staged(table.spark, held.join(keys.select(key), key, "left_semi")) as doomed:
 
         def survivors(stored: DataFrame) -> DataFrame:
-            return _without(table, stored.select("*", in_file), doomed.select(key, "_file")).select(*stored.columns)
+            pairs = joins.broadcast_if_small(doomed.select(key, "_file"))
+            kept = stored.select("*", in_file).join(pairs, [key, "_file"], "left_anti").select(*stored.columns)
+            return kept if joins.is_small(doomed) else table.group_by_date(kept)
 
         if table.date_column is None:
             table.replace(survivors(table.read()))
@@ -97,25 +105,9 @@ def delete_from(table: Table, keys: DataFrame, key: str) -> None:
             table.replace_dates(survivors(table.read(dates)), dates, grouped=True)
 
 
-def catch_up(derived: Table, source: Table, derive: Callable[[DataFrame], DataFrame], row_by_row: bool = False) -> None:
-    """Bring ``derived`` up to date with what has been written to ``source`` since the last catch-up.
-
-    ``derive`` gets the changed dates, and must compute each from its own rows alone. If it works
-    ``row_by_row``, it gets just the newly written rows, and nothing is shuffled. Progress is saved with the
-    rows, so the next call makes up for a stop between the two tables' writes.
-    """
-    covered, current = derived.last_note("source_version", 0), source.version
-    if covered == current:
-        return
-    if row_by_row:
-        rows, dropped = derive(source.read_written_since(covered)), source.dates_dropped_since(covered)
-        derived.append(rows, dropping=dropped, grouped=True, source_version=current)
-    else:
-        dates = source.dates_written_since(covered)
-        derived.replace_dates(derive(source.read(dates)), dates, source_version=current)
+def _crowded_dates(table: Table) -> set[Day]:
+    return {day for day, folders in Counter(table.dates()).items() if folders > MAX_FOLDERS_PER_DATE}
 
 
-def compact(table: Table) -> None:
-    """Rewrite the dates that appends have spread over too many folders."""
-    if crowded := _crowded_dates(table):
-        table.replace_dates(table.read(crowded), crowded)
+def _row_count(table: Table) -> int:
+    return table.current_note("total_rows") or (table.read().count() if table.has_files() else 0)

@@ -87,10 +87,6 @@ class Table:
         """The dates that were added, rewritten or removed after a version."""
         return set(map(_date_of, set(self._folders(version)) ^ set(self._folders())))
 
-    def dates_dropped_since(self, version: int) -> set[Day]:
-        """The dates whose rows of a version have since been rewritten or removed, and not merely added to."""
-        return set(map(_date_of, set(self._folders(version)) - set(self._folders())))
-
     def notes(self) -> Iterator[dict]:
         """The notes of every write, newest first."""
         return (entry["notes"] for entry in self._versions.newest_first())
@@ -99,6 +95,10 @@ class Table:
         """The most recent note of this name."""
         return next((notes[name] for notes in self.notes() if name in notes), default)
 
+    def current_note(self, name: str) -> Any:
+        """The note of this name if the last write made one, which therefore describes the rows as they are."""
+        return next(self.notes(), {}).get(name)
+
     def read(self, dates: Iterable[Day] | None = None, version: int | None = None) -> DataFrame:
         """The rows of some or all dates, by default as they are now. Later writes don't affect the result."""
         entry = self._entry(version)
@@ -110,10 +110,6 @@ class Table:
             folders = [folder for folder in folders if _date_of(folder) in wanted]
         return self.scan(folders, schema)
 
-    def read_written_since(self, version: int) -> DataFrame:
-        """The current rows that were appended or rewritten after a version."""
-        return self.scan(sorted(set(self._folders()) - set(self._folders(version))), self.schema())
-
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """All rows, or none with the given columns if the table has not been written yet."""
         return self.read() if self.exists() else literal_rows(self.spark, [], schema)

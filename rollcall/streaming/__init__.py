@@ -1,6 +1,5 @@
 """Near-real-time versions of the warehouse's tables, on Structured Streaming.
 
-Rows arrive up to months late and none may be dropped, so no watermark could ever expire any state. These
-jobs therefore keep their state in Parquet tables laid out by date instead of in Spark's state store: it
-needs no executor memory, and most batches only append to it.
+Rows arrive up to months late and none may be dropped, so the streams have no watermark. What they remember lies
+in Spark's RocksDB state store, on disk, and each batch hands on only what it changed.
 """

@@ -12,15 +12,16 @@ from rollcall.ingest.bronze import LOAD_DATE, with_load_date
 from rollcall.operators.frames import union_all
 from rollcall.plans.quarantine import invalid_rows
 from rollcall.schemas import ACCOUNTS
+from rollcall.settings import DEFAULTS, Settings
 from rollcall.storage.location import Location
 from rollcall.streaming.runner import FolderSink, file_stream
 
 _ENVELOPE = StructType().add("account", ACCOUNTS).add("complete", BooleanType()).add("unparsed", StringType())
 
 
-def message_stream(folder: Location) -> DataFrame:
+def message_stream(folder: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """The lines of the text files that arrive in a folder, as a stream of messages."""
-    lines = file_stream(folder, "value string", "text")
+    lines = file_stream(folder, "value string", "text", settings=settings)
     return lines.withColumn("_source_file", F.col("_metadata.file_path"))
 
 
@@ -34,8 +35,11 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     # On its own, the parser would stop after the first object and silently drop whatever follows it.
     enveloped = F.concat(F.lit('{"account":'), text, F.lit(',"complete":true}'))
     parsed = F.from_json(enveloped, _ENVELOPE, {"columnNameOfCorruptRecord": "unparsed"})
-    malformed = F.expr("parsed.unparsed IS NOT NULL OR parsed.account IS NULL OR parsed.complete IS NULL")
-    return messages.withColumn("parsed", parsed).select(
+    # A message that closes the envelope and writes fields of its own is not one element of an array.
+    is_single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).eqNullSafe(1)
+    unparsed = F.expr("parsed.unparsed IS NOT NULL OR parsed.account IS NULL OR parsed.complete IS NULL")
+    malformed = unparsed | ~F.col("is_single")
+    return messages.withColumns({"parsed": parsed, "is_single": is_single}).select(
         *(F.when(~malformed, F.col("parsed.account")[name]).alias(name) for name in ACCOUNTS.names),
         malformed.alias("is_malformed"),
         F.when(malformed, text).alias("_malformed_message"),

@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from threading import Lock
-from typing import Protocol
+from typing import Any, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from rollcall.settings import DEFAULTS, Settings
 from rollcall.storage.location import Location
+from rollcall.storage.table import Table
 
 # By default Spark skips files a week older than the newest, such as those moved in from an archive.
 _ANY_AGE = "36500d"
@@ -30,15 +32,19 @@ class StreamingJob(Protocol):
 
 
 def file_stream(
-    source: Location, schema: StructType | str, file_format: str = "parquet", max_files: int | None = None
+    source: Location,
+    schema: StructType | str,
+    file_format: str = "parquet",
+    max_files: int | None = None,
+    settings: Settings = DEFAULTS,
+    **options: Any,
 ) -> DataFrame:
-    """The files of a folder, present and future, as a stream of at most ``max_files`` per batch.
+    """The files of a folder, present and future, in batches of ``max_files`` or else of ``max_batch_bytes``.
 
     A single file is accepted too. Spark takes one only in the form of a pattern.
     """
-    reader = source.spark.readStream.format(file_format).schema(schema).option("maxFileAge", _ANY_AGE)
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": settings.max_batch_bytes}
+    reader = source.spark.readStream.format(file_format).schema(schema).options(maxFileAge=_ANY_AGE, **limit, **options)
     folder, slash, name = source.path.rpartition("/")
     return reader.load(f"{folder}{slash}{{{name}}}" if source.is_file() else source.path)
 
@@ -48,15 +54,29 @@ def _writer(stream: DataFrame, checkpoint: Location, every: str | None) -> DataS
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
-def for_each_batch(
+def feed_table(
     stream: DataFrame,
-    apply: Callable[[DataFrame, int], None],
+    table: Table,
+    write: Callable[[DataFrame, int], None],
     checkpoint: Location,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Hand each batch to ``apply``, which must cope with getting the last one again after a stop."""
+    """Hand ``write`` the rows that each batch adds or updates, unless ``table`` has already taken that batch.
+
+    ``write`` reads its batch once, and ends with a write to ``table`` that notes the ``batch_id``.
+    """
+    if table.last_note("batch_id") is not None and not checkpoint.exists():
+        raise FileNotFoundError(f"without {checkpoint.path} it is unknown what the table has taken; restore it")
+
+    def write_once(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > table.last_note("batch_id", -1):
+            write(batch, batch_id)
+        else:
+            # Spark saves the state of a batch only while its rows are being read.
+            batch.write.format("noop").mode("append").save()
+
     with _REGISTERING:
-        writer = _writer(stream, checkpoint, every).foreachBatch(apply)
+        writer = _writer(stream, checkpoint, every).outputMode("update").foreachBatch(write_once)
     return writer.start()
 
 

@@ -13,45 +13,46 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.functions.cleaning import is_valid, platform_code
-from rollcall.operators.frames import union_all
 from rollcall.operators.sessions import merge_sessions
 from rollcall.plans.silver import standardize, without_internal
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.storage.changes import dates_in
 from rollcall.storage.location import Location
-from rollcall.storage.table import Day, Table
-from rollcall.streaming.runner import for_each_batch
-from rollcall.streaming.state import SeenSignups, tidy
+from rollcall.storage.scratch import staged
+from rollcall.storage.table import Day
+from rollcall.streaming.runner import feed_table
+from rollcall.streaming.state import first_sightings
+from rollcall.streaming.tables import LiveTable
 
 
 class SignupStream(ABC):
     """Keeps in ``table`` a summary of the distinct valid, external sign-ups of a stream of bronze rows."""
 
     def __init__(self, bronze: DataFrame, folder: Location, settings: Settings = DEFAULTS):
-        self.table = Table(folder / "table", "day")
+        self.table = LiveTable(folder / "table", "day", settings)
         self.settings = settings
         self._bronze = bronze
         self._checkpoint = folder / "_checkpoint"
-        self._seen = SeenSignups(folder / "signups")
-
-    def absorb(self, batch: DataFrame) -> None:
-        self._seen.absorb(self._signups(without_internal(batch.where(is_valid()))))
-        self._seen.fold_into(self.table, self._fold)
-        tidy(self._seen.table, self.table)
 
     def start(self, every: str | None = None) -> list[StreamingQuery]:
-        return [for_each_batch(self._bronze, lambda batch, _: self.absorb(batch), self._checkpoint, every)]
+        signups = first_sightings(self._signups(without_internal(self._bronze.where(is_valid()))))
+        return [feed_table(signups, self.table, self._absorb, self._checkpoint, every)]
 
-    def _with_stored(self, rows: DataFrame, days: set[Day]) -> DataFrame:
-        return union_all([rows, self.table.read(days)]) if self.table.exists() else rows
+    def _absorb(self, signups: DataFrame, batch_id: int) -> None:
+        with staged(self.table.spark, self._summarize(signups)) as news:
+            self.table.replace_dates(*self._fold(news), batch_id=batch_id)
 
     @abstractmethod
     def _signups(self, rows: DataFrame) -> DataFrame:
         """The columns that together identify a sign-up, among them ``created_at``."""
 
     @abstractmethod
-    def _fold(self, signups: DataFrame, dates: set[Day]) -> tuple[DataFrame, set[Day]]:
-        """The summary's rows after adding new sign-ups of the given dates, and the days that they replace."""
+    def _summarize(self, signups: DataFrame) -> DataFrame:
+        """New sign-ups as rows of the summary."""
+
+    @abstractmethod
+    def _fold(self, news: DataFrame) -> tuple[DataFrame, set[Day]]:
+        """The summary's rows after adding these, and the days that they replace."""
 
 
 class HourlyCounts(SignupStream):
@@ -64,18 +65,20 @@ class HourlyCounts(SignupStream):
         platform = platform_code("platform", self.settings.platform_by_spelling)
         return rows.select("player_id", "created_at", platform.alias("platform_code"))
 
-    def _fold(self, signups: DataFrame, dates: set[Day]) -> tuple[DataFrame, set[Day]]:
+    def _summarize(self, signups: DataFrame) -> DataFrame:
+        """A window is stored under the day on which it starts, which may be the day before the sign-up."""
         quarters = signups.groupBy(F.window("created_at", "15 minutes").start.alias("at"), "platform_code").count()
-        counts = quarters.withColumn("window", F.window("at", "1 hour", "15 minutes")).select(
+        return quarters.withColumn("window", F.window("at", "1 hour", "15 minutes")).select(
             F.col("window.start").alias("window_start"),
             F.col("window.end").alias("window_end"),
             "platform_code",
             F.to_date("window.start").alias("day"),
             F.col("count").alias("registrations"),
         )
-        # A window is stored under the day on which it starts, which may be the day before the sign-up.
-        days = dates_in(counts, "day")
-        totals = self._with_stored(counts, days).groupBy("window_start", "window_end", "platform_code", "day")
+
+    def _fold(self, news: DataFrame) -> tuple[DataFrame, set[Day]]:
+        days = dates_in(news, "day")
+        totals = self.table.together_with(news, days).groupBy("window_start", "window_end", "platform_code", "day")
         return totals.agg(F.sum("registrations").alias("registrations")), days
 
 
@@ -97,13 +100,15 @@ class SignupBursts(SignupStream):
         clean = standardize(rows, self._country_codes, self.settings).dropna(subset="campaign_id")
         return clean.select("player_id", F.col("registered_at").alias("created_at"), *self.PROFILE)
 
-    def _fold(self, signups: DataFrame, dates: set[Day]) -> tuple[DataFrame, set[Day]]:
+    def _summarize(self, signups: DataFrame) -> DataFrame:
         moment = F.col("created_at")
-        spans = signups.select(
-            *self.PROFILE, moment.alias("first_at"), moment.alias("last_at"), F.lit(1).alias("registrations")
-        )
+        spans = {"first_at": moment, "last_at": moment, "registrations": F.lit(1), "day": F.to_date(moment)}
+        return signups.withColumns(spans).select(*self.PROFILE, *spans)
+
+    def _fold(self, news: DataFrame) -> tuple[DataFrame, set[Day]]:
+        dates = dates_in(news, "day")
         days = dates | self._days_within_reach(dates)
-        bursts = merge_sessions(self._with_stored(spans, days), self.PROFILE, self.MAX_PAUSE, "registrations")
+        bursts = merge_sessions(self.table.together_with(news, days), self.PROFILE, self.MAX_PAUSE, "registrations")
         return bursts.withColumn("day", F.to_date("last_at")), days
 
     def _days_within_reach(self, dates: set[Day]) -> set[Day]:

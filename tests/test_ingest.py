@@ -1,7 +1,9 @@
 import os
+from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
 from shutil import copytree, ignore_patterns
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,8 +12,11 @@ import pytest
 from rollcall.clock import utc
 from rollcall.ingest.bronze import bronze_table, load_new_files
 from rollcall.ingest.extract import Extract
+from rollcall.plans.quarantine import quarantine_reason
 from rollcall.schemas import ACCOUNTS, CONTROL_TOTALS
+from rollcall.settings import DEFAULTS
 from rollcall.sources.landing import land, read_landed
+from rollcall.storage.location import Location
 from tests.support.compare import tuples, values
 from tests.support.rows import NOW, ListedAccounts, account, accounts
 from tests.support.stops import stopping_at
@@ -113,11 +118,75 @@ def test_a_table_without_its_checkpoint_refuses_to_load(spark, folder):
         load_new_files(folder / "landing", bronze_table(folder / "restored"), LATER)
 
 
-def test_a_changed_column_type_stops_the_load(spark, folder):
+def drop_file(landing, name, **columns):
+    path = Path(landing.path, "ingest_date=2024-01-31", name)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.table(columns), path)
+    return path
+
+
+def test_a_file_renamed_into_place_keeps_its_new_column(folder):
     landing, bronze = folder / "landing", bronze_table(folder / "bronze")
-    land(accounts(spark, account("a")), landing, NOW)
+    drop_file(landing, "a [copy].parquet", player_id=["a"])
+    upload = drop_file(landing, "_b.uploading", player_id=["b"], consent_analytics=[True])
     load_new_files(landing, bronze, NOW)
-    land(spark.sql("SELECT 'b' AS player_id, 1990.0D AS birth_year"), landing, LATER)
-    with pytest.raises(TypeError, match="birth_year changed from int to double"):
-        load_new_files(landing, bronze, LATER)
-    assert values(bronze.read(), "player_id") == ["a"]
+    upload.rename(upload.with_name("b.parquet"))
+    load_new_files(landing, bronze, LATER)
+    assert tuples(bronze.read(), "player_id", "consent_analytics") == [("a", None), ("b", True)]
+
+
+def test_a_file_that_lands_during_a_load_keeps_its_new_column(folder, monkeypatch):
+    landing, bronze = folder / "landing", bronze_table(folder / "bronze")
+    drop_file(landing, "a.parquet", player_id=["a"])
+    append = bronze.append
+
+    def land_and_append(*args, **notes):
+        drop_file(landing, "b.parquet", player_id=["b"], referrer=["friend"])
+        monkeypatch.undo()
+        append(*args, **notes)
+
+    monkeypatch.setattr(bronze, "append", land_and_append)
+    for loaded_at in (NOW, LATER):
+        load_new_files(landing, bronze, loaded_at)
+    assert tuples(bronze.read(), "player_id", "referrer") == [("a", None), ("b", "friend")]
+
+
+def test_a_large_load_takes_bounded_batches_and_resumes_between_them(folder):
+    landing, bronze = folder / "landing", folder / "bronze"
+    size = max(drop_file(landing, f"{name}.parquet", player_id=[name]).stat().st_size for name in "abcdef")
+    settings = replace(DEFAULTS, max_batch_bytes=2 * size)
+    with stopping_at("0000000002.json"):
+        load_new_files(landing, bronze_table(bronze), NOW, settings=settings)
+    assert bronze_table(bronze).read().count() == 2
+
+    for loaded_at in (NOW, LATER):
+        with patch.object(Location, "size", side_effect=AssertionError("no folder needs measuring")):
+            load_new_files(landing, bronze_table(bronze), loaded_at, settings=settings)
+    assert tuples(bronze_table(bronze).read(), "player_id", "_ingested_at") == [(name, NOW) for name in "abcdef"]
+    assert bronze_table(bronze).version == 3
+
+
+def test_values_of_another_type_are_converted_or_rescued(folder):
+    landing, bronze = folder / "landing", bronze_table(folder / "bronze")
+    drop_file(landing, "1.parquet", player_id=["a", "b", "c", "d"], birth_year=[1990.0, 1899.5, 3e9, float("nan")])
+    drop_file(landing, "2.parquet", player_id=[7, 8], birth_year=[2**40, None], created_at=[1706616000, None])
+    load_new_files(landing, bronze, NOW, ACCOUNTS)
+    times = ["2024-01-31T07:00:00.000000+01:00", "2024", "2024-01-31 06:00:00.0000001", "0000-00-00 00:00:00"]
+    drop_file(landing, "3.parquet", player_id=[*"efg", None], birth_year=["1990.0", "95?", "", "7"], created_at=times)
+    load_new_files(landing, bronze, NOW, ACCOUNTS)
+
+    loaded = bronze.read().withColumn("reason", quarantine_reason(bronze.read()))
+    missing, malformed = "missing_created_at", "malformed_created_at"
+    columns = ("player_id", "birth_year", "rescued_birth_year", "created_at", "rescued_created_at", "reason")
+    assert tuples(loaded, *columns) == [
+        (None, 7, None, None, times[3], "missing_player_id"),
+        ("7", None, "1099511627776", None, "1706616000", malformed),
+        ("8", None, None, None, None, missing),
+        ("a", 1990, None, None, None, missing),
+        ("b", None, "1899.5", None, None, missing),
+        ("c", None, "3000000000.0", None, None, missing),
+        ("d", None, "NaN", None, None, missing),
+        ("e", 1990, None, NOW, None, None),
+        ("f", None, "95?", None, times[1], malformed),
+        ("g", None, "", None, times[2], malformed),
+    ]

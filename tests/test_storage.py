@@ -4,9 +4,10 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollcall.operators.frames import literal_rows
-from rollcall.storage.changes import catch_up, compact, delete_from, upsert_into
+from rollcall.storage.changes import delete_from, upsert_into
 from rollcall.storage.journal import Journal
 from rollcall.storage.location import Location
 from rollcall.storage.scratch import shared_root, staged
@@ -17,6 +18,13 @@ from tests.support.stops import stopping_at
 MON, TUE, WED = (date(2024, 1, day) for day in (1, 2, 3))
 
 
+def shuffled_bytes(spark) -> int:
+    """All that the session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 @pytest.fixture
 def rows(spark):
     return lambda *given: literal_rows(spark, given, "key string, day date, value int")
@@ -29,15 +37,6 @@ def table(folder, rows):
     return table
 
 
-@pytest.fixture(params=["keys broadcast", "keys shuffled"])
-def either_join(request, spark, monkeypatch):
-    if request.param == "keys shuffled":
-        monkeypatch.setattr("rollcall.operators.joins.MAX_BROADCAST_BYTES", 0)
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def test_a_journal_finds_its_last_entry_after_reopening(folder):
     assert Journal(folder).latest() is None
     for number in range(1, 12):
@@ -63,23 +62,40 @@ def test_an_upsert_moves_keys_and_leaves_other_dates_untouched(table, rows, eith
 
 
 def test_a_new_key_is_appended_without_rewriting_its_date(table, rows):
+    before = set(table.read().inputFiles())
     upsert_into(table, rows(("c", MON, 2)), "key")
-    assert (table.dates_dropped_since(1), values(table.read_written_since(1), "key")) == (set(), ["c"])
+    assert before < set(table.read().inputFiles())
 
 
-def test_random_upserts_agree_with_a_dictionary_and_so_does_a_table_that_follows_them(table, rows, folder, monkeypatch):
+def test_random_upserts_agree_with_a_dictionary(table, rows, monkeypatch):
     monkeypatch.setattr("rollcall.storage.changes.MAX_FOLDERS_PER_DATE", 2)
-    chance, odd = random.Random(1), Table(folder / "odd", "day")
-    expected = {row[0]: row for row in tuples(table.read())}
-    for value in range(10):
-        batch = {key: (key, chance.choice([MON, TUE, WED]), value) for key in chance.sample("abcdefghijklmnop", 2)}
+    monkeypatch.setattr("rollcall.operators.joins.MAX_BROADCAST_BYTES", 1)
+    chance, expected = random.Random(1), {row[0]: row for row in tuples(table.read())}
+    for value in range(8):
+        batch = {key: (key, chance.choice([MON, TUE, WED]), value) for key in chance.sample("abcdefghijkl", 3)}
         expected |= batch
         upsert_into(table, rows(*batch.values()), "key")
         assert tuples(table.read()) == sorted(expected.values())
-        assert max(map(table.dates().count, table.dates())) <= 3
-        if value % 3 != 1:
-            catch_up(odd, table, lambda written: written.where("value % 2 = 1"), row_by_row=True)
-            assert tuples(odd.read()) == sorted(row for row in expected.values() if row[2] % 2)
+        assert table.current_note("total_rows") == len(expected)
+
+
+def test_a_batch_too_large_to_broadcast_shuffles_no_history(spark, folder, no_broadcasts, monkeypatch):
+    def players(day, first, last):
+        return spark.range(first, last).select(F.col("id").cast("string").alias("key"), F.lit(day).alias("day"))
+
+    monkeypatch.setattr("rollcall.operators.joins.MAX_BROADCAST_BYTES", 100)
+    table = Table(folder, "day")
+    table.replace(players(MON, 0, 100_000).union(players(TUE, 100_000, 100_500)))
+    late_recent_and_new = players(WED, 7, 12).union(players(TUE, 100_100, 101_000))
+
+    before = shuffled_bytes(spark)
+    upsert_into(table, late_recent_and_new, "key")
+    by_upsert = shuffled_bytes(spark) - before
+    table.read().select("key").repartition("key").write.format("noop").mode("append").save()
+    by_all_keys = shuffled_bytes(spark) - before - by_upsert
+
+    assert tuples(table.read().groupBy("day").count()) == [(MON, 99_995), (TUE, 1000), (WED, 5)]
+    assert by_upsert < by_all_keys / 5
 
 
 def test_a_stopped_upsert_leaves_the_table_as_it_was(table, rows):
@@ -108,27 +124,13 @@ def test_a_delete_takes_every_copy_of_a_key_and_no_row_without_one(table, rows,
     assert tuples(table.read()) == [(None, WED, 3), (None, WED, 3), ("b", TUE, 1)]
 
 
-def test_a_derived_table_catches_up_on_several_writes(table, rows, folder):
-    sums = Table(folder / "sums", "day")
-
-    def refresh():
-        catch_up(sums, table, lambda changed: changed.groupBy("day").sum("value"))
-        return tuples(sums.read())
-
-    assert refresh() == [(MON, 1), (TUE, 1)]
-    upsert_into(table, rows(("b", WED, 2)), "key")
-    upsert_into(table, rows(("c", WED, 3)), "key")
-    assert refresh() == refresh() == [(MON, 1), (WED, 5)]
-    assert sums.version == 2
-
-
-def test_compaction_merges_only_crowded_dates(table, rows, monkeypatch):
+def test_a_crowded_date_is_merged_once_a_write_passes_it_by(table, rows, monkeypatch):
     monkeypatch.setattr("rollcall.storage.changes.MAX_FOLDERS_PER_DATE", 1)
-    table.append(rows(("c", TUE, 1)))
-    before = tuples(table.read())
-    compact(table)
-    assert (table.dates(), table.dates_written_since(2)) == ([str(MON), str(TUE)], {str(TUE)})
-    assert tuples(table.read()) == before
+    for key in "cd":
+        upsert_into(table, rows((key, TUE, 1)), "key")
+    assert table.dates().count(str(TUE)) == 3
+    upsert_into(table, rows(("e", WED, 1)), "key")
+    assert (table.dates(), values(table.read(), "key")) == ([str(MON), str(TUE), str(WED)], list("abcde"))
 
 
 def test_purging_removes_only_what_the_same_object_wrote(table, rows):

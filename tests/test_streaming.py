@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from rollcall.clock import utc
 from rollcall.plans import sql as plans_sql
 from rollcall.schemas import ACCOUNTS
+from rollcall.settings import Settings
 from rollcall.snapshot import Snapshot
+from rollcall.storage.table import Table
 from rollcall.streaming import sql
 from rollcall.streaming.intake import MessageIntake, Router, message_stream
-from rollcall.streaming.players import LiveReconciliation, live_aggregate, live_silver
+from rollcall.streaming.players import LiveAggregate, LiveReconciliation, live_silver
 from rollcall.streaming.runner import drain, file_stream
 from rollcall.streaming.signups import HourlyCounts, SignupBursts
+from rollcall.streaming.tables import LiveTable
 from tests.support.compare import tuples, values
 from tests.support.rows import SALT, account, broken_clocks, bronze, delivered
 from tests.support.stops import stopping_at
@@ -25,7 +28,7 @@ JOBS = {
         lambda rows, folder, data: live_silver(rows, folder, data.country_codes),
         f"SELECT * EXCLUDE (_loaded_at) FROM ({plans_sql.SILVER})",
     ),
-    "aggregate": (lambda rows, folder, data: live_aggregate(rows, folder, data.lookups, SALT), plans_sql.AGGREGATE),
+    "aggregate": (lambda rows, folder, data: LiveAggregate(rows, folder, data.lookups, SALT), plans_sql.AGGREGATE),
     "hourly": (lambda rows, folder, data: HourlyCounts(rows, folder), sql.HOURLY_COUNTS),
     "bursts": (lambda rows, folder, data: SignupBursts(rows, folder, data.country_codes), sql.SIGNUP_BURSTS),
 }
@@ -37,8 +40,21 @@ def deliver(rows, inbox, *thirds):
     return file_stream(inbox, rows.schema)
 
 
+@pytest.fixture
+def feed(folder):
+    """Has a job take one more batch, and returns the job."""
+
+    def run(open_job, rows, *arguments):
+        rows.write.mode("append").parquet((folder / "inbox").path)
+        job = open_job(file_stream(folder / "inbox", rows.schema), folder / open_job.__name__, *arguments)
+        drain(job.start())
+        return job
+
+    return run
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_order_repeats_and_a_stop_between_two_tables_do_not_matter(awkward_snapshot, folder, name):
+def test_order_repeats_and_a_stop_in_mid_batch_do_not_matter(awkward_snapshot, folder, name):
     data = Snapshot(awkward_snapshot.spark, awkward_snapshot.path)
     open_job, expected = JOBS[name]
 
@@ -48,8 +64,9 @@ def test_order_repeats_and_a_stop_between_two_tables_do_not_matter(awkward_snaps
         return job.read()
 
     run(2)
-    with stopping_at("job/table"):
-        run(0)
+    for after_saving in (False, True):
+        with stopping_at("job/", after_saving):
+            run(0)
     result = run(1, 2)
     assert not result.isEmpty()
     awkward_snapshot.assert_matches(lambda *_: result, expected)
@@ -91,54 +108,72 @@ def test_routing_a_batch_again_doubles_no_row(awkward_snapshot, folder):
     assert tuples(router.valid.read()) == tuples(data.bronze.dropna(subset=["player_id", "created_at"]))
 
 
-def test_a_late_internal_copy_removes_a_player_for_good_and_a_losing_copy_rewrites_nothing(spark, folder, lookups):
-    job = live_silver(bronze(spark), folder, lookups.country_codes)
-    job.absorb(bronze(spark, delivered("staff"), delivered("player")))
-    job.absorb(bronze(spark, delivered("staff", "2024-01-02", is_internal=True)))
-    job.absorb(bronze(spark, delivered("staff"), delivered("player")))
-    assert (values(job.read(), "player_id"), job.table.version) == (["player"], 2)
+def test_a_late_internal_copy_removes_a_player_for_good_and_a_losing_copy_rewrites_nothing(spark, feed, lookups):
+    external = bronze(spark, delivered("staff"), delivered("player"))
+    feed(live_silver, external, lookups.country_codes)
+    feed(live_silver, bronze(spark, delivered("staff", "2024-01-02", is_internal=True)), lookups.country_codes)
+    job = feed(live_silver, external, lookups.country_codes)
+    assert (values(job.read(), "player_id"), job.players.dates_written_since(2)) == (["player"], set())
 
 
-def test_a_late_sign_up_joins_two_bursts_across_midnight(spark, folder, lookups):
+def test_a_batch_of_new_players_reads_no_stored_player_and_only_the_counts_of_its_own_date(
+    spark, feed, lookups, monkeypatch
+):
+    feed(LiveAggregate, bronze(spark, delivered("old", "2024-01-05"), delivered("0")), lookups, SALT)
+    scan, scanned = Table.scan, set()
+
+    def note_and_scan(table, folders, schema):
+        scanned.update((Path(table.location.path).name, name[-10:]) for name in folders)
+        return scan(table, folders, schema)
+
+    monkeypatch.setattr(Table, "scan", note_and_scan)
+    job = feed(LiveAggregate, bronze(spark, *(delivered(str(number)) for number in range(10))), lookups, SALT)
+    assert scanned == {("counts", "2024-01-30")}
+    assert values(job.read(), "registration_count") == [None, 10]
+
+
+def test_a_late_sign_up_joins_two_bursts_across_midnight(spark, feed, lookups):
     midnight, pause = utc("2024-01-10 00:00"), timedelta(minutes=5)
 
-    def signups(*steps, shift=timedelta(0)):
-        return bronze(spark, *(delivered("bot", midnight + n * pause + shift, campaign_id="x") for n in steps))
+    def sign_up(*steps, shift=timedelta(0)):
+        rows = bronze(spark, *(delivered("bot", midnight + n * pause + shift, campaign_id="x") for n in steps))
+        return feed(SignupBursts, rows, lookups.country_codes).read()
 
-    job = SignupBursts(bronze(spark), folder, lookups.country_codes)
-    job.absorb(signups(*range(-9, -1), *range(600)))
-    job.absorb(signups(-1, shift=timedelta(microseconds=1)))
-    assert values(job.read(), "registrations") == [601]
-    job.absorb(signups(-1))
-    assert tuples(job.read(), "first_at", "last_at", "registrations") == [
+    sign_up(*range(-9, -1), *range(600))
+    assert values(sign_up(-1, shift=timedelta(microseconds=1)), "registrations") == [601]
+    assert tuples(sign_up(-1), "first_at", "last_at", "registrations") == [
         (midnight - 9 * pause, midnight + 599 * pause, 610)
     ]
 
 
-def test_broken_clocks_do_not_stop_a_stream(spark, folder, lookups):
+def test_broken_clocks_do_not_stop_a_stream(spark, feed, lookups):
     rows = broken_clocks(spark)
-    hourly, bursts = HourlyCounts(rows, folder / "hourly"), SignupBursts(rows, folder / "bursts", lookups.country_codes)
     for batch in (rows, rows.withColumn("player_id", F.lit("another"))):
-        hourly.absorb(batch)
-        bursts.absorb(batch)
+        hourly, bursts = feed(HourlyCounts, batch), feed(SignupBursts, batch, lookups.country_codes)
     assert values(hourly.read(), "registrations") == [2] * 16
     assert values(bursts.read(min_signups=1), "registrations") == [2] * 4
 
 
-def test_a_long_run_compacts_its_state_and_removes_what_it_replaced(spark, folder, monkeypatch):
-    monkeypatch.setattr("rollcall.storage.changes.MAX_FOLDERS_PER_DATE", 2)
-    monkeypatch.setattr("rollcall.streaming.state.BATCHES_KEPT", 1)
-    job = HourlyCounts(bronze(spark), folder)
-    for number in range(4):
-        job.absorb(bronze(spark, delivered("0"), delivered(str(number))))
-    assert values(job.read(), "registrations") == [4] * 4
-    assert [len(list(Path(folder.path, table).glob("*/*=2024-01-30"))) for table in ("signups", "table")] == [2, 2]
+def test_replaced_files_stay_for_the_retention_time_however_many_versions_follow(spark, folder, monkeypatch):
+    table = LiveTable(folder, None, Settings(live_retention_minutes=10))
+    writes_on_disk = []
+    for minute in (0, 1, 2, 3, 10, 11, 30):
+        monkeypatch.setattr("rollcall.streaming.tables.monotonic", lambda now=60 * minute: now)
+        table.replace(spark.range(1))
+        writes_on_disk.append(len(folder.names("_write=")))
+    assert writes_on_disk == [1, 2, 3, 4, 5, 5, 2]
 
 
 def test_every_message_is_stored_once_and_malformed_ones_keep_their_text(folder):
     intact = account(" é😀\n", "2024-01-30 12:00:00.000001", app_version='"\\')
     # Deliberately corrupted messages, made up for the test.
     malformed = ["", "null", "[{}]", '"player_id":"a"}', '{"player_id":"a"', '{"birth_year":"old"}', "{}{}", "{}} {"]
+    malformed += [
+        '{"player_id":"a"},"account":{"player_id":"b"}',
+        '{"player_id":"a"},"x":{"player_id":"b"}',
+        '{"player_id":"a"},"complete":true} junk',
+        '{"player_id":"a"}] junk',
+    ]
     inbox = Path(folder.path, "inbox")
     inbox.mkdir()
     for number, messages in enumerate([[json.dumps(intact, default=str), "{}"], malformed, []]):
