@@ -22,14 +22,17 @@ from rollcall.clock import utc
 from rollcall.jobs import live
 from rollcall.jobs.daily import run_daily
 from rollcall.jobs.gold import Gold
+from rollcall.jobs.stepwise import build_stepwise
 from rollcall.jobs.warehouse import Warehouse
 from rollcall.maintenance.backfill import backfill
-from rollcall.maintenance.erasure import erase_deleted
+from rollcall.maintenance.erasure import deleted_ids, erase_and_publish
+from rollcall.maintenance.withdrawal import withdraw_loads
 from rollcall.session import build_session
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sources.accounts import read_accounts, source_from_environment
 from rollcall.sources.lookups import read_lookup_files, store_lookups, stored_lookups
 from rollcall.storage.location import Location
+from rollcall.storage.scratch import staged
 from rollcall.streaming.runner import drain
 
 NOT_PUBLISHED = 1
@@ -41,7 +44,6 @@ _PACKAGES_WITH_QUERIES = (
     "maintenance",
     "reports",
     "privacy",
-    "streaming",
     "learning",
 )
 
@@ -105,23 +107,44 @@ def _build(args: Namespace) -> int:
     """Only build from bronze, check and publish."""
     warehouse = _warehouse(args)
     lookups = stored_lookups(warehouse.lookup_folder)
-    report = warehouse.build_if_fresh(warehouse.bronze(), lookups, args.at, args.full)
+    build = build_stepwise if args.stop_at_failure else Warehouse.build
+    report = warehouse.build_if_fresh(warehouse.bronze(), lookups, args.at, args.full, build)
     return 0 if warehouse.publish(report) else NOT_PUBLISHED
 
 
 def _backfill(args: Namespace) -> None:
-    """Extract a time range again and upsert it into silver; build afterwards to publish it."""
+    """Extract a time range again into silver and bronze; build afterwards to publish it."""
     warehouse = _warehouse(args)
     country_codes = stored_lookups(warehouse.lookup_folder).country_codes
     backfill(warehouse, source_from_environment(os.environ), country_codes, args.since, args.until, args.at)
+    warehouse.load(args.at)
 
 
-def _erase(args: Namespace) -> None:
-    """Erase the players whom the source no longer has; build afterwards to publish without them."""
+def _withdraw(args: Namespace) -> None:
+    """Take bad bronze loads out of silver and of all later builds; build afterwards to publish."""
+    warehouse = _warehouse(args)
+    country_codes = stored_lookups(warehouse.lookup_folder).country_codes
+    _deliver(withdraw_loads(warehouse, warehouse.bronze().registrations, country_codes, args.loads, args.at), args)
+
+
+def _erase(args: Namespace) -> int:
+    """Erase the players whom the source no longer has, publish, and print the paths that still hold any."""
     warehouse = _warehouse(args)
     lifetime = (args.settings.first_watermark, args.at)
-    accounts = read_accounts(warehouse.spark, source_from_environment(os.environ), lifetime)
-    _deliver(erase_deleted(warehouse, accounts), args)
+    source = read_accounts(warehouse.spark, source_from_environment(os.environ), lifetime)
+    with staged(warehouse.spark, source.select("player_id").dropna()) as accounts:
+        if accounts.isEmpty():
+            raise SystemExit("the source has no accounts; refusing to erase every player")
+        if args.dry_run:
+            gone = deleted_ids(warehouse.bronze().registrations, accounts)
+            print(f"{gone.count()} players would be erased")
+            _deliver(gone, args)
+            return 0
+        erasure = erase_and_publish(warehouse, accounts, stored_lookups(warehouse.lookup_folder), args.at)
+    _deliver(erasure.ledger, args)
+    for leftover in erasure.leftovers.toLocalIterator():
+        print(leftover.path)
+    return 0 if erasure.published else NOT_PUBLISHED
 
 
 def _intake(args: Namespace) -> None:
@@ -194,11 +217,15 @@ def _parser() -> ArgumentParser:
     command(_lookups, on_warehouse).add_argument("folder")
     for run in (_daily, _extract, _load):
         command(run, on_warehouse)
-    command(_build, on_warehouse).add_argument("--full", action="store_true", help="rebuild silver from all of bronze")
+    building = command(_build, on_warehouse)
+    building.add_argument("--full", action="store_true", help="rebuild silver from all of bronze")
+    building.add_argument("--stop-at-failure", action="store_true", help="skip the tables that depend on a failed one")
     ranged = command(_backfill, on_warehouse)
     ranged.add_argument("since", type=utc)
     ranged.add_argument("until", type=utc)
-    command(_erase, on_warehouse, with_rows)
+    command(_withdraw, on_warehouse, with_rows).add_argument("loads", type=utc, nargs="+", metavar="ingested_at")
+    erasing = command(_erase, on_warehouse, with_rows)
+    erasing.add_argument("--dry-run", action="store_true", help="only list the ids that would be erased")
     command(_intake, on_warehouse, continuous).add_argument("folder")
     streamed = command(_stream, on_warehouse, continuous)
     streamed.add_argument("name", choices=live.STREAMS)

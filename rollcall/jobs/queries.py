@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from rollcall.ingest.bronze import loaded_by
 from rollcall.jobs.daily import run_daily
 from rollcall.jobs.gold import Release
+from rollcall.jobs.stepwise import build_stepwise
 from rollcall.jobs.warehouse import Bronze, Warehouse
 from rollcall.operators.frames import latest_time, literal_rows, stack
 from rollcall.plans.dashboard import AGGREGATE_SCHEMA
 from rollcall.quality.suite import RESULT_SCHEMA
 from rollcall.snapshot import EXAMPLE_SALT, LAST_BUILD, LAST_EXTRACT, ONE_WEEK, Snapshot
+from rollcall.sources.lookups import write_lookups
 from rollcall.storage.scratch import new_folder
 
 RETRY_DELAY = timedelta(minutes=10)
@@ -89,6 +91,22 @@ def publish_last_verified(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def build_skip_downstream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each table in three stepwise full builds, which skip whatever depends on a failure."""
+    data = Snapshot(spark, data_dir)
+    warehouse = Warehouse(new_folder(spark, "warehouse"), EXAMPLE_SALT)
+    lookups = write_lookups(data.lookups, warehouse.lookup_folder)
+    outcomes = []
+    for run_at in (LAST_BUILD - 13 * ONE_WEEK, LAST_BUILD - ONE_WEEK, LAST_BUILD):
+        bronze = Bronze(loaded_by(data.bronze, run_at), loaded_by(data.source_counts, run_at))
+        report = build_stepwise(warehouse, bronze, lookups, run_at, full=True)
+        warehouse.record(report)
+        warehouse.publish(report)
+        outcomes += [(run_at, *outcome) for outcome in report.outcomes]
+    columns = "run_at timestamp, table_name string, outcome string, row_count bigint, failed_checks bigint"
+    return literal_rows(spark, outcomes, columns)
+
+
 def _seen_by_readers(release: Release | None) -> tuple:
     """The build time, the number of players and the number of dashboard cells of a release."""
     if release is None:

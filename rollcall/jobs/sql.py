@@ -3,10 +3,11 @@
 from rollcall.ingest.sql import accounts_between, control_totals_on
 from rollcall.plans import sql as plans
 from rollcall.quality.sql import check_results_on
+from rollcall.schemas import LOOKUPS
 from rollcall.sources.sql import BRONZE, SOURCE_COUNTS, loaded_by, statement
 
 
-def _build(run: str, run_at: str, bronze: str, counts: str, previous: str | None = None) -> dict[str, str]:
+def build_of(run: str, run_at: str, bronze: str, counts: str, previous: str | None = None) -> dict[str, str]:
     """The tables of one build: ``<run>_silver`` as it leaves it, and the single row of ``<run>_outcome``."""
     fresh = " AND ".join(
         f"EXISTS (FROM {run}_{table} WHERE _ingested_at >= TIMESTAMP '{run_at}' - INTERVAL 48 HOUR)"
@@ -27,7 +28,7 @@ def _build(run: str, run_at: str, bronze: str, counts: str, previous: str | None
     }
 
 
-def _published_silver(*runs: str) -> str:
+def published_silver(*runs: str) -> str:
     """The silver table behind the last of these builds that was published; no rows if none was."""
     outcomes = " UNION ALL ".join(f"FROM {run}_outcome" for run in runs)
     last = f"(SELECT max(run_at) FROM ({outcomes}) WHERE errors = 0 AND NOT is_stale)"
@@ -50,9 +51,9 @@ _STOPPED = ("2024-04-03 04:00", "2024-04-10 05:00", "2024-04-10 05:10")
 _RETRIED = ("2024-04-03 04:00", "2024-04-10 05:10", "2024-04-10 05:10")
 
 AGGREGATE_AFTER_TWO_RUNS = statement(
-    plans.aggregate_of(plans.fact_of(_published_silver("first", "second"))),
-    **_build("first", "2024-04-03 05:00", *_loaded(_FIRST)),
-    **_build("second", "2024-04-10 05:00", *_loaded(_FIRST, _SECOND), previous="first"),
+    plans.aggregate_of(plans.fact_of(published_silver("first", "second"))),
+    **build_of("first", "2024-04-03 05:00", *_loaded(_FIRST)),
+    **build_of("second", "2024-04-10 05:00", *_loaded(_FIRST, _SECOND), previous="first"),
 )
 
 TABLE_SIZES_AFTER_RETRIES = statement(
@@ -67,10 +68,10 @@ TABLE_SIZES_AFTER_RETRIES = statement(
     UNION ALL SELECT 'fact', count(*) FROM published
     UNION ALL SELECT 'aggregate', count(*) FROM ({plans.aggregate_of("FROM published")})
     """,
-    **_build("first", "2024-04-03 05:00", *_loaded(_FIRST)),
-    **_build("retry", "2024-04-10 05:10", *_loaded(_FIRST, _STOPPED, _RETRIED), previous="first"),
-    **_build("final", "2024-04-10 05:20", "FROM retry_bronze", "FROM retry_counts", previous="retry"),
-    published=plans.fact_of(_published_silver("first", "final")),
+    **build_of("first", "2024-04-03 05:00", *_loaded(_FIRST)),
+    **build_of("retry", "2024-04-10 05:10", *_loaded(_FIRST, _STOPPED, _RETRIED), previous="first"),
+    **build_of("final", "2024-04-10 05:20", "FROM retry_bronze", "FROM retry_counts", previous="retry"),
+    published=plans.fact_of(published_silver("first", "final")),
 )
 
 CHECK_RESULTS = check_results_on("2024-04-10", BRONZE, SOURCE_COUNTS, plans.SILVER)
@@ -83,7 +84,7 @@ def _full_build(run: str, run_at: str) -> str:
                (SELECT count(*) FROM ({plans.aggregate_of(plans.fact_of(f"FROM {run}_silver"))})) AS cells
         FROM {run}_outcome
         """,
-        **_build(run, run_at, loaded_by(BRONZE, run_at), loaded_by(SOURCE_COUNTS, run_at)),
+        **build_of(run, run_at, loaded_by(BRONZE, run_at), loaded_by(SOURCE_COUNTS, run_at)),
     )
 
 
@@ -96,3 +97,48 @@ PUBLISHING_LOG = statement(
     """,
     builds=f"({_full_build('first', '2024-04-03 06:00')}) UNION ALL ({_full_build('second', '2024-04-10 06:00')})",
 )
+
+
+def _stepwise_build(run_at: str) -> str:
+    bronze, today = loaded_by(BRONZE, run_at), run_at[:10]
+    above_fact = ["country_codes", "silver", "age_bands", "dim_age_band", "campaigns"]
+    other_dimensions = ["dim_country", "platforms", "dim_platform", "dim_acquisition_channel"]
+    rows_and_ancestors = {
+        **{lookup: (f"FROM {lookup}", []) for lookup in LOOKUPS},
+        "silver": ("FROM players", ["country_codes"]),
+        "quarantine": (plans.quarantine_of(bronze, today), []),
+        "dim_date": (plans.dim_date_on(today), []),
+        "dim_country": (plans.DIM_COUNTRY, ["country_codes"]),
+        "dim_platform": (plans.DIM_PLATFORM, ["platforms"]),
+        "dim_age_band": (plans.DIM_AGE_BAND, ["age_bands"]),
+        "dim_acquisition_channel": (plans.DIM_ACQUISITION_CHANNEL, ["campaigns"]),
+        "fact": ("FROM players", above_fact),
+        "aggregate": (plans.aggregate_of(plans.fact_of("FROM players")), ["fact", *above_fact, *other_dimensions]),
+        "status": ("SELECT 1", ["fact", *above_fact]),
+    }
+    return statement(
+        f"""
+        SELECT TIMESTAMP '{run_at}' AS run_at, name AS table_name,
+               CASE WHEN skipped THEN 'skipped' WHEN errors > 0 THEN 'error' WHEN warned THEN 'warn'
+                    ELSE 'pass' END AS outcome,
+               if(skipped, NULL, size) AS row_count, if(skipped, NULL, errors) AS failed_checks
+        FROM judged
+        """,
+        players=plans.silver_of(bronze, run_at),
+        results=check_results_on(today, bronze, loaded_by(SOURCE_COUNTS, run_at), "FROM players"),
+        built=" UNION ALL ".join(
+            f"SELECT '{name}' AS name, {ancestors}::TEXT[] AS ancestors, count(*) AS size FROM ({rows})"
+            for name, (rows, ancestors) in rows_and_ancestors.items()
+        ),
+        judged="""
+            SELECT name, size, bool_or(status = 'error' AND list_contains(ancestors, table_name)) AS skipped,
+                   count(*) FILTER (status = 'error' AND table_name = name) AS errors,
+                   bool_or(status = 'warn' AND table_name = name) AS warned
+            FROM built, results GROUP BY name, size
+        """,
+    )
+
+
+STEPWISE_OUTCOMES = " UNION ALL ".join(
+    f"({_stepwise_build(f'{day} 06:00')})" for day in ("2024-01-10", "2024-04-03", "2024-04-10")
+)

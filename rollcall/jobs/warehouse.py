@@ -3,8 +3,8 @@
 ::
 
     landing/   raw batches and the extract's watermark
-    bronze/    registrations, source_counts
-    silver/    registrations, quarantine, lookups
+    bronze/    registrations, source_counts, and the list of withdrawn loads
+    silver/    registrations, quarantine, lookups, and the paths that the last erasure left over
     gold/      five dimensions, fact, aggregate, status; the only layer without raw ids
     live/      the tables and checkpoints of the streams, if any are run
     _runs/     the report of every build
@@ -14,18 +14,21 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from rollcall import schemas
 from rollcall.clock import utc
 from rollcall.functions.keys import require_salt
 from rollcall.ingest.bronze import bronze_table, load_new_files, loaded_since
 from rollcall.ingest.extract import Extract
+from rollcall.ingest.withdrawals import Withdrawals
 from rollcall.jobs.gold import Gold
 from rollcall.plans.quarantine import build_quarantine
 from rollcall.plans.silver import build_silver, merge_silver, silver_table
@@ -41,6 +44,8 @@ from rollcall.storage.table import Day, Table, tables_under
 
 log = logging.getLogger(__name__)
 
+SKIPPED = "skipped"
+
 
 @dataclass(frozen=True)
 class Bronze:
@@ -50,14 +55,31 @@ class Bronze:
     source_counts: DataFrame
 
 
+class TableOutcome(NamedTuple):
+    """The worst status among a table's checks, or ``SKIPPED`` without any counts."""
+
+    table_name: str
+    outcome: str
+    row_count: int | None = None
+    failed_checks: int | None = None
+
+
 @dataclass(frozen=True)
 class BuildReport:
-    """What a build found. ``versions`` are the gold tables that it checked; a stale run has none."""
+    """What a build found. ``versions`` are the gold tables that it checked; a stale run has none.
+
+    Only a stepwise build has ``outcomes``.
+    """
 
     run_at: datetime
     freshness: Mapping[str, str] = field(default_factory=dict)
     checks: Sequence[CheckResult] = ()
     versions: Mapping[str, int] = field(default_factory=dict)
+    outcomes: Sequence[TableOutcome] = ()
+
+    @property
+    def skipped(self) -> list[str]:
+        return [table.table_name for table in self.outcomes if table.outcome == SKIPPED]
 
     @property
     def is_stale(self) -> bool:
@@ -89,8 +111,10 @@ class Warehouse:
         self.lookup_folder = root / "silver/lookups"
         self.bronze_registrations = bronze_table(root / "bronze/registrations")
         self.bronze_source_counts = bronze_table(root / "bronze/source_counts")
+        self.withdrawals = Withdrawals(root / "bronze/_withdrawn")
         self.silver = silver_table(root / "silver/registrations")
         self.quarantine = Table(root / "silver/quarantine")
+        self.erasure_leftovers = Table(root / "silver/erasure_leftovers")
         self.gold = Gold(root / "gold")
         self.runs = Journal(root / "_runs")
         self._gold_inputs = Journal(root / "silver/_gold_inputs")
@@ -101,10 +125,14 @@ class Warehouse:
 
     def load(self, run_at: datetime) -> None:
         """Append the newly landed files of both datasets to bronze."""
+
+        def load(dataset: str, table: Table, declared: StructType) -> Callable[[], None]:
+            return partial(load_new_files, self.landing / dataset, table, run_at, declared, self.settings)
+
         run_together(
             self.spark,
-            partial(load_new_files, self.landing / Extract.REGISTRATIONS, self.bronze_registrations, run_at),
-            partial(load_new_files, self.landing / Extract.SOURCE_COUNTS, self.bronze_source_counts, run_at),
+            load(Extract.REGISTRATIONS, self.bronze_registrations, schemas.ACCOUNTS),
+            load(Extract.SOURCE_COUNTS, self.bronze_source_counts, schemas.CONTROL_TOTALS),
         )
 
     def bronze(self) -> Bronze:
@@ -114,16 +142,27 @@ class Warehouse:
             self.bronze_source_counts.read_or_empty(schemas.BRONZE_SOURCE_COUNTS),
         )
 
-    def build_if_fresh(self, bronze: Bronze, lookups: Lookups, run_at: datetime, full: bool = False) -> BuildReport:
-        """Grade bronze's freshness, ``build`` unless a table is stale, and record the outcome."""
+    def build_if_fresh(
+        self,
+        bronze: Bronze,
+        lookups: Lookups,
+        run_at: datetime,
+        full: bool = False,
+        build: Callable[..., BuildReport] | None = None,
+    ) -> BuildReport:
+        """Grade bronze's freshness, build unless a table is stale, and record the outcome.
+
+        ``build`` may name another function with the arguments of ``Warehouse.build``.
+        """
         # An older load is as stale as no load at all, so only the last days of bronze are read.
         horizon = run_at - timedelta(hours=self.settings.stale_error_hours)
         recent = {name: loaded_since(rows, horizon) for name, rows in vars(bronze).items()}
         grades = grade_freshness(recent, [run_at], self.settings).select("table_name", "status")
         report = BuildReport(utc(run_at), freshness=dict(grades.collect()))
         if not report.is_stale:
-            report = replace(self.build(bronze, lookups, run_at, full), freshness=report.freshness)
-        self._record(report)
+            built = (build or Warehouse.build)(self, bronze, lookups, run_at, full)
+            report = replace(built, freshness=report.freshness)
+        self.record(report)
         return report
 
     def build(self, bronze: Bronze, lookups: Lookups, run_at: datetime, full: bool = False) -> BuildReport:
@@ -133,8 +172,8 @@ class Warehouse:
         """
         silver, quarantine = run_together(
             self.spark,
-            partial(self._update_silver, bronze.registrations, lookups, run_at, full),
-            partial(self.quarantine.replace, build_quarantine(bronze.registrations, run_at, self.settings)),
+            partial(self.update_silver, bronze.registrations, lookups, run_at, full),
+            partial(self.update_quarantine, bronze.registrations, run_at),
         )
         self._update_gold(lookups, run_at)
         tables = {
@@ -167,10 +206,16 @@ class Warehouse:
         for name, table in self.gold.tables.items():
             yield table, [release.versions[name]] if release else []
         daily = (self.bronze_registrations, self.bronze_source_counts, self.silver, self.quarantine)
-        for table in (*daily, *tables_under(self.lookup_folder), *tables_under(self.live)):
+        for table in (*daily, self.erasure_leftovers, *tables_under(self.lookup_folder), *tables_under(self.live)):
             yield table, []
 
-    def _update_silver(self, bronze: DataFrame, lookups: Lookups, run_at: datetime, full: bool) -> DataFrame:
+    def update_quarantine(self, bronze: DataFrame, run_at: datetime) -> DataFrame:
+        """Rebuild quarantine from the loads that were not withdrawn, and return it as stored."""
+        return self.quarantine.replace(build_quarantine(self.withdrawals.remaining(bronze), run_at, self.settings))
+
+    def update_silver(self, bronze: DataFrame, lookups: Lookups, run_at: datetime, full: bool) -> DataFrame:
+        """Merge or rebuild silver from the loads that were not withdrawn, and return it as stored."""
+        bronze = self.withdrawals.remaining(bronze)
         if full:
             return self.silver.replace(build_silver(bronze, lookups.country_codes, run_at, self.settings))
         merge_silver(self.silver, bronze, lookups.country_codes, run_at, self.settings)
@@ -192,17 +237,21 @@ class Warehouse:
             return self.silver.dates_written_since(last["silver"])
         return None
 
-    def _record(self, report: BuildReport) -> None:
+    def record(self, report: BuildReport) -> None:
+        """Log what a build found, and save it for the ``status`` command."""
         levels = {PASS: logging.DEBUG, WARN: logging.WARNING, ERROR: logging.ERROR}
         for table, status in report.freshness.items():
             log.log(levels[status], "freshness of bronze %s: %s", table, status)
         for check in report.checks:
             log.log(levels[check.status], "%s", check)
+        for table in report.skipped:
+            log.error("skipped %s, which depends on a failed table", table)
         self.runs.append(
             {
                 "run_at": report.run_at.isoformat(),
                 "verified": report.is_verified,
                 "freshness": report.freshness,
                 "findings": [check._asdict() for check in report.errors + report.warnings],
+                "skipped": report.skipped,
             }
         )

@@ -25,6 +25,10 @@ def backfill(
 
     The source's current rows overwrite the stored players; nobody is deleted. Returns the path of the
     landed batch, which is the ``_source_file`` of the rows written, or None if the range is empty.
+
+    Load the batch into bronze before the next full build, or that drops the recovered accounts again. Corrections
+    to players whom bronze already had do not last: their earlier copy wins again in a full build, and in any merge
+    that still has it in its lookback. To get rid of a wrong copy, withdraw its load.
     """
     batch = warehouse.extract_from(source).land_range(since, until, run_at)
     if batch is None:

@@ -2,16 +2,55 @@
 
 from __future__ import annotations
 
+import logging
+from dataclasses import dataclass
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.keys import pseudonym
+from rollcall.ingest.bronze import read_landed_files
+from rollcall.ingest.extract import Extract
 from rollcall.jobs.warehouse import Warehouse
-from rollcall.operators.frames import stack
+from rollcall.operators.frames import literal_rows, stack, union_all
+from rollcall.schemas import ACCOUNTS, DAY
 from rollcall.session import run_together
+from rollcall.sources.lookups import Lookups
 from rollcall.storage.changes import delete_from
+from rollcall.storage.location import Location
 from rollcall.storage.scratch import materialize, staged
 
+log = logging.getLogger(__name__)
+
+_IDENTIFIERS = "player_id string, player_key string"
+
+
+@dataclass(frozen=True)
+class Erasure:
+    """The ledger of ``erase_deleted``, whether a release followed, and the stored list of ``leftover_paths``."""
+
+    ledger: DataFrame
+    published: bool
+    leftovers: DataFrame
+
+
+def erase_and_publish(
+    warehouse: Warehouse, accounts: DataFrame, lookups: Lookups, run_at: datetime, full: bool = False
+) -> Erasure:
+    """Erase the deleted players, then build, check and publish, so that readers lose them too.
+
+    If a check fails, the earlier release stays and its files are among the leftovers. Everything follows from
+    stored state, so after a stop this is simply run again.
+    """
+    ledger = erase_deleted(warehouse, accounts)
+    published = warehouse.publish(warehouse.build_if_fresh(warehouse.bronze(), lookups, run_at, full))
+    warehouse.purge()
+    leftovers = warehouse.erasure_leftovers.replace(leftover_paths(warehouse, accounts))
+    if count := leftovers.count():
+        log.warning("%d paths still hold erased players; see %s", count, warehouse.erasure_leftovers.location.path)
+    return Erasure(ledger, published, leftovers)
+
 
 def deleted_ids(bronze: DataFrame, accounts: DataFrame) -> DataFrame:
     """The ids that bronze holds and the source no longer does."""
@@ -25,12 +64,11 @@ def erase_deleted(warehouse: Warehouse, accounts: DataFrame) -> DataFrame:
     Returns the ledger of stored rows before and after, by table and date. Bronze goes last: the ids are
     found there, so a rerun after a stop finds them again.
 
-    Readers keep the released fact until the next build is published. Landing files and the superseded files
-    of earlier runs still hold the rows until the retention job removes them.
+    Readers keep the released fact until the next build is published, which ``erase_and_publish`` sees to.
     """
     fact, bronze = warehouse.gold.tables["fact"], warehouse.bronze_registrations
     before = _row_dates(warehouse)
-    with staged(warehouse.spark, deleted_ids(bronze.read(), accounts)) as gone:
+    with staged(warehouse.spark, deleted_ids(warehouse.bronze().registrations, accounts)) as gone:
         keys = gone.select(pseudonym("player_id", warehouse.salt).alias("player_key"))
         run_together(
             warehouse.spark,
@@ -50,10 +88,37 @@ def erase_deleted(warehouse: Warehouse, accounts: DataFrame) -> DataFrame:
     return ledger
 
 
+def leftover_paths(warehouse: Warehouse, accounts: DataFrame) -> DataFrame:
+    """Each ``path`` in the warehouse that holds ids or pseudonyms which the source lacks, and how many ``players``.
+
+    These are landed batches, files that earlier runs superseded or released, and the tables of the streams. They
+    are left to the retention job, which must also reset the checkpoint of any stream that appears here.
+    """
+    spark, landing = warehouse.spark, warehouse.landing / Extract.REGISTRATIONS
+    tables = (warehouse.bronze_registrations, warehouse.silver, warehouse.quarantine, warehouse.gold.tables["fact"])
+    holders = [literal_rows(spark, [], f"{_IDENTIFIERS}, path string")]
+    holders += [_identifiers(folder) for folder in (*(t.location for t in tables), warehouse.live) if folder.exists()]
+    if landing.exists():
+        files = spark.read.load(landing.path, "binaryFile", recursiveFileLookup=True).select("path").collect()
+        landed = read_landed_files(spark, [row.path for row in files], ACCOUNTS)
+        holders.append(landed.withColumn("path", F.col("_source_file")))
+
+    own_key = pseudonym("player_id", warehouse.salt)
+    held = union_all(holders).select("path", F.coalesce("player_key", own_key).alias("key")).dropna().distinct()
+    existing = accounts.select(own_key.alias("key")).distinct()
+    return held.join(existing, "key", "left_anti").groupBy("path").agg(F.count("*").alias("players"))
+
+
+def _identifiers(folder: Location) -> DataFrame:
+    """The ids and pseudonyms in all Parquet files below a folder, with the folder of their file."""
+    rows = folder.spark.read.schema(_IDENTIFIERS).option("recursiveFileLookup", True).parquet(folder.path)
+    return rows.withColumn("path", F.replace("_metadata.file_path", F.concat(F.lit("/"), "_metadata.file_name")))
+
+
 def _row_dates(warehouse: Warehouse) -> DataFrame:
     dated = {
-        "bronze": warehouse.bronze_registrations.read().select("ingest_date"),
-        "silver": warehouse.silver.read().select("registration_date"),
-        "fact": warehouse.gold.tables["fact"].read().select("registration_date"),
+        "bronze": warehouse.bronze().registrations.select("ingest_date"),
+        "silver": warehouse.silver.read_or_empty(f"{DAY} date").select(DAY),
+        "fact": warehouse.gold.tables["fact"].read_or_empty(f"{DAY} date").select(DAY),
     }
     return stack({name: rows.toDF("row_date") for name, rows in dated.items()}, "table_name")

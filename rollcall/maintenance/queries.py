@@ -3,22 +3,27 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.clock import midnight
+from rollcall.clock import midnight, utc
 from rollcall.ingest.bronze import LOAD_DATE, bronze_table, loaded_by, loaded_since, with_load_date
-from rollcall.jobs.gold import Gold
+from rollcall.jobs.gold import Gold, Release
 from rollcall.jobs.warehouse import Warehouse
 from rollcall.maintenance import merges, restatement
 from rollcall.maintenance.backfill import backfill
-from rollcall.maintenance.erasure import erase_deleted
+from rollcall.maintenance.erasure import erase_and_publish, erase_deleted
 from rollcall.maintenance.history import attribute_history
 from rollcall.maintenance.sampling import sample_players
+from rollcall.maintenance.withdrawal import withdraw_loads
+from rollcall.operators.frames import literal_rows
 from rollcall.operators.joins import upsert
+from rollcall.plans.dashboard import AGGREGATE_SCHEMA
 from rollcall.plans.fact import build_fact
 from rollcall.plans.silver import LINEAGE_COLUMNS, build_silver, lookback_start, merge_silver, silver_table
+from rollcall.schemas import DAY
 from rollcall.session import run_together
 from rollcall.settings import DEFAULTS
 from rollcall.snapshot import EXAMPLE_SALT, LAST_BUILD, ONE_DAY, ONE_WEEK, Snapshot
@@ -26,6 +31,7 @@ from rollcall.storage.scratch import materialize, new_folder
 from rollcall.storage.table import Table
 
 SAMPLE_SALT = "sample-salt"
+BAD_LOADS = (utc("2024-04-06 11:00"), utc("2024-04-09 15:00"))
 
 
 def _last_merge(data: Snapshot) -> tuple[DataFrame, DataFrame]:
@@ -98,6 +104,45 @@ def erase_deleted_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return erase_deleted(warehouse, data.accounts)
 
 
+def erase_and_republish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, the players erased an hour after the build of a week ago, and what readers see afterwards."""
+    data, root, built_at = Snapshot(spark, data_dir), new_folder(spark, "warehouse"), LAST_BUILD - ONE_WEEK
+    first = Warehouse(root, EXAMPLE_SALT)
+    run_together(
+        spark,
+        lambda: first.bronze_registrations.replace(with_load_date(loaded_by(data.bronze, built_at))),
+        lambda: first.bronze_source_counts.replace(with_load_date(loaded_by(data.source_counts, built_at))),
+    )
+    first.publish(first.build_if_fresh(first.bronze(), data.lookups, built_at, full=True))
+
+    reopened = Warehouse(root, EXAMPLE_SALT)
+    erasure = erase_and_publish(reopened, data.accounts, data.lookups, built_at + timedelta(hours=1), full=True)
+    players = erasure.ledger.where(F.col("table_name") == "silver").select(
+        F.col("row_date").alias(DAY),
+        F.col("rows_before").alias("players_before"),
+        F.col("rows_erased").alias("players_erased"),
+        F.lit(erasure.published).alias("republished"),
+    )
+    return players.join(_released_by_date(spark, reopened.gold.published()), DAY, "left").fillna(0)
+
+
+def _released_by_date(spark: SparkSession, release: Release | None) -> DataFrame:
+    nothing = literal_rows(spark, [], AGGREGATE_SCHEMA)
+    fact, aggregate = (release.read(name) if release else nothing for name in ("fact", "aggregate"))
+    cells = aggregate.groupBy(DAY).agg(
+        F.count("*").alias("released_cells"), F.sum("registration_count").alias("released_visible")
+    )
+    return fact.groupBy(DAY).agg(F.count("*").alias("released_players")).join(cells, DAY, "left")
+
+
+def withdraw_bad_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The players whose silver row changes when two loads of files landed by hand are withdrawn."""
+    data = Snapshot(spark, data_dir)
+    warehouse = Warehouse(new_folder(spark, "warehouse"), EXAMPLE_SALT)
+    warehouse.silver.replace(data.silver)
+    return withdraw_loads(warehouse, data.bronze, data.country_codes, BAD_LOADS, LAST_BUILD)
+
+
 def age_band_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many players change band when gold is restated, unpublished, with a band for ages 65 and over."""
     data = Snapshot(spark, data_dir)

@@ -1,9 +1,10 @@
 """The results of the maintenance jobs, in SQL."""
 
 from rollcall.ingest.sql import accounts_between
+from rollcall.jobs.sql import build_of, published_silver
 from rollcall.plans import sql as plans
 from rollcall.quality.sql import differing, silver_of_delivery
-from rollcall.sources.sql import BRONZE, loaded_by, statement
+from rollcall.sources.sql import BRONZE, SOURCE_COUNTS, loaded_by, statement
 
 _CHANGES = f"""
     SELECT w.player_id,
@@ -99,6 +100,45 @@ ERASURE_LEDGER = statement(
     """,
 )
 
+_STAYS = "(player_id IS NULL OR player_id IN (SELECT player_id FROM accounts WHERE player_id IS NOT NULL))"
+_FIRST_BUILD = "2024-04-03 06:00"
+RELEASE_AFTER_ERASURE = statement(
+    """
+    SELECT registration_date, players_before, players_erased,
+           (SELECT errors = 0 AND NOT is_stale FROM second_outcome) AS republished,
+           ifnull(players, 0) AS released_players, ifnull(cells, 0) AS released_cells,
+           ifnull(visible, 0)::BIGINT AS released_visible
+    FROM erased LEFT JOIN released_fact USING (registration_date) LEFT JOIN released_cells USING (registration_date)
+    """,
+    **build_of("first", _FIRST_BUILD, loaded_by(BRONZE, _FIRST_BUILD), loaded_by(SOURCE_COUNTS, _FIRST_BUILD)),
+    **build_of("second", "2024-04-03 07:00", f"FROM first_bronze WHERE {_STAYS}", "FROM first_counts"),
+    released=plans.fact_of(published_silver("first", "second")),
+    erased=f"""
+        SELECT registration_date, count(*) AS players_before, count(*) FILTER (NOT stays) AS players_erased
+        FROM (SELECT registration_date, {_STAYS} AS stays FROM first_silver) GROUP BY ALL
+    """,
+    released_fact="SELECT registration_date, count(*) AS players FROM released GROUP BY ALL",
+    released_cells=f"""
+        SELECT registration_date, count(*) AS cells, sum(registration_count) AS visible
+        FROM ({plans.aggregate_of("FROM released")}) GROUP BY ALL
+    """,
+)
+
+CHANGES_BY_WITHDRAWAL = statement(
+    """
+    SELECT ifnull(s.player_id, r.player_id) AS player_id,
+           CASE WHEN r.player_id IS NULL THEN 'removed' WHEN s.player_id IS NULL THEN 'restored'
+                ELSE 'replaced' END AS outcome,
+           s.registration_date AS old_registration_date, r.* EXCLUDE (player_id, _loaded_at)
+    FROM stored s FULL JOIN repaired r ON r.player_id = s.player_id
+    WHERE s IS DISTINCT FROM r
+    """,
+    stored=plans.SILVER,
+    repaired=plans.silver_of(
+        f"FROM ({BRONZE}) WHERE _ingested_at NOT IN ('2024-04-06 11:00', '2024-04-09 15:00')", "2024-04-10 06:00"
+    ),
+)
+
 BAND_MOVEMENTS = statement(
     "SELECT *, count(*) AS players FROM banded GROUP BY ALL",
     edited="""

@@ -8,7 +8,7 @@ from rollcall.cli import main, snapshot_queries
 from rollcall.jobs.live import open_stream
 from rollcall.jobs.warehouse import Warehouse
 from rollcall.schemas import LOOKUPS
-from tests.support.compare import values
+from tests.support.compare import tuples, values
 from tests.support.rows import LOOKUP_ROWS, SALT, account, accounts
 
 
@@ -48,9 +48,8 @@ def test_a_failed_reconciliation_is_repaired_and_a_deleted_player_erased(rollcal
 
     assert rollcall("backfill", "2024-01-30", "2024-01-31", "--at", "2024-02-01T06:00") == 0
     export(on_time[0], *committed_late)
-    assert rollcall("erase") == 0
     (tmp_path / "settings.toml").write_text("min_cell_size = 3")
-    assert rollcall("build", "--at", "2024-02-01T07:00", "--settings", tmp_path / "settings.toml") == 0
+    assert rollcall("erase", "--at", "2024-02-01T07:00", "--settings", tmp_path / "settings.toml") == 0
     rollcall("sql", "SELECT registration_count FROM aggregate", "--output", tmp_path / "result")
     assert pq.read_table(tmp_path / "result").to_pydict() == {"registration_count": [3]}
 
@@ -59,6 +58,36 @@ def test_a_failed_reconciliation_is_repaired_and_a_deleted_player_erased(rollcal
     assert "registration_date=2024-01-31" in capsys.readouterr().out
 
 
+def test_recovered_accounts_survive_either_build_but_a_correction_needs_the_old_load_withdrawn(
+    rollcall, export, folder
+):
+    silver = Warehouse(folder / "warehouse", SALT).silver
+
+    def platforms_after(*command):
+        assert rollcall(*command, "--at", "2024-01-31T06:00") == 0
+        return dict(tuples(silver.read(), "player_id", "platform_code"))
+
+    export(account("a"))
+    rollcall("daily", "--at", "2024-01-31T05:00")
+    export(account("a", platform="ipad"), account("late"))
+    assert platforms_after("backfill", "2024-01-30", "2024-01-31") == {"a": "ios", "late": "pc"}
+    assert platforms_after("build") == {"a": "pc", "late": "pc"}
+    assert platforms_after("build", "--full", "--stop-at-failure") == {"a": "pc", "late": "pc"}
+    assert platforms_after("withdraw", "2024-01-31T05:00") == {"a": "ios", "late": "pc"}
+
+
+def test_neither_an_empty_source_nor_a_dry_run_erases_anyone(rollcall, export, folder, capsys):
+    export(account("a"), account("b"))
+    assert rollcall("extract", "--at", "2024-01-31T05:00") == rollcall("load", "--at", "2024-01-31T05:00") == 0
+    export()
+    with pytest.raises(SystemExit, match="no accounts"):
+        rollcall("erase")
+    export(account("a"))
+    assert rollcall("erase", "--dry-run") == 0
+    assert "1 players would be erased" in capsys.readouterr().out
+    assert values(Warehouse(folder / "warehouse", SALT).bronze().registrations, "player_id") == ["a", "b"]
+
+
 def test_streams_run_from_landed_files_and_from_messages(rollcall, export, tmp_path, folder):
     warehouse = Warehouse(folder / "warehouse", SALT)
     export(account("landed"))

@@ -6,6 +6,7 @@ import pytest
 
 from rollcall.jobs.daily import run_daily
 from rollcall.jobs.gold import GOLD_TABLES
+from rollcall.jobs.stepwise import build_stepwise
 from rollcall.jobs.warehouse import Bronze, Warehouse
 from rollcall.settings import DEFAULTS
 from tests.support import rows
@@ -65,6 +66,22 @@ def test_the_job_recovers_from_a_stop_at_every_step(folder, source, run):
     assert values(Warehouse(folder, SALT).bronze().registrations, "player_id").count("c") == 2
 
 
+def test_a_stepwise_build_skips_only_what_depends_on_a_failure(spark, folder):
+    warehouse = Warehouse(folder, SALT)
+    inputs = Bronze(rows.bronze(spark, delivered("a"), delivered(None)), rows.source_counts(spark))
+    doubled = rows.lookups(spark, platforms=rows.LOOKUP_ROWS["platforms"] * 2)
+    report = build_stepwise(warehouse, inputs, doubled, NOW)
+
+    assert [outcome for outcome in report.outcomes if outcome.outcome != "pass"] == [
+        ("platforms", "error", 14, 1),
+        ("dim_platform", "skipped", None, None),
+        ("quarantine", "warn", 1, 0),
+        ("aggregate", "skipped", None, None),
+    ]
+    assert [name for name, table in warehouse.gold.tables.items() if not table.exists()] == report.skipped
+    assert not warehouse.publish(report)
+
+
 def test_incremental_gold_rewrites_changed_dates_until_a_lookup_changes(spark, folder, lookups):
     warehouse = Warehouse(folder, SALT, replace(DEFAULTS, incremental_gold=True))
     aggregate = warehouse.gold.tables["aggregate"]

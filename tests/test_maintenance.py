@@ -1,17 +1,21 @@
 from datetime import timedelta
+from hashlib import sha256
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
 from rollcall.clock import utc
 from rollcall.ingest.bronze import with_load_date
+from rollcall.jobs.daily import run_daily
 from rollcall.jobs.warehouse import Warehouse
 from rollcall.maintenance.backfill import backfill
-from rollcall.maintenance.erasure import erase_deleted
+from rollcall.maintenance.erasure import erase_and_publish, erase_deleted
 from rollcall.maintenance.merges import merge_log, replay_merges
 from rollcall.maintenance.restatement import add_top_band
 from rollcall.maintenance.sampling import sample_players
+from rollcall.maintenance.withdrawal import withdraw_loads
 from rollcall.plans.fact import build_fact
 from rollcall.plans.quarantine import build_quarantine
 from rollcall.plans.silver import build_silver, lookback_start, silver_table
@@ -37,7 +41,7 @@ def erased(spark, warehouse) -> dict:
     return dict(tuples(erase_deleted(warehouse, accounts(spark, account("stays"))), "table_name", "rows_erased"))
 
 
-def test_erasure_leaves_no_file_with_the_id_and_nothing_for_a_second_run(spark, folder, warehouse):
+def test_erasure_removes_the_files_of_its_own_run_and_leaves_nothing_for_a_second(spark, folder, warehouse):
     assert erased(spark, warehouse) == {"bronze": 2, "silver": 1, "fact": 1}
     on_disk = [row for file in Path(folder.path).rglob("*.parquet") for row in pq.ParquetFile(file).read().to_pylist()]
     assert {row["player_id"] for row in on_disk if "player_id" in row} == {"stays", None}
@@ -54,6 +58,54 @@ def test_a_stopped_erasure_is_finished_by_the_next_run(spark, folder, warehouse)
     assert awaiting_deletion and all(Path(path).exists() for path in awaiting_deletion)
 
 
+def test_erasing_from_a_reopened_warehouse_republishes_and_reports_every_path_left(spark, folder, lookups):
+    staying = [account(str(number)) for number in range(10)]
+    run_daily(spark, ListedAccounts(*staying, account("gone")), lookups, root=folder.path, run_at=NOW, salt=SALT)
+    with stopping_at("_releases"):
+        erase_and_publish(Warehouse(folder, SALT), accounts(spark, *staying), lookups, NOW)
+    erasure = erase_and_publish(Warehouse(folder, SALT), accounts(spark, *staying), lookups, NOW)
+
+    release = Warehouse(folder, SALT).gold.published()
+    assert erasure.published and release.read("fact").count() == 10
+    assert values(release.read("aggregate"), "registration_count") == [10]
+
+    traces = {"gone", sha256(f"gone{SALT}".encode()).hexdigest()}
+    files = (file for file in Path(folder.path).rglob("*.parquet") if file.is_file())
+    holding = {
+        str(file.parent)
+        for file in files
+        if any(traces & set(row.values()) for row in pq.ParquetFile(file).read().to_pylist())
+    }
+    assert {Path(path).relative_to(folder.path).parts[0] for path in holding} == {"landing", "bronze", "silver", "gold"}
+    assert {urlparse(path).path for path in values(erasure.leftovers, "path")} == holding
+
+
+def test_a_withdrawn_load_leaves_silver_and_stays_out_of_later_builds(spark, folder, lookups, either_join):
+    good = [delivered(name) for name in ("moved", "hidden", "unbeaten")]
+    bad = [
+        delivered("moved", "1970-01-01", loaded=NOW),
+        delivered("hidden", "1970-01-01", loaded=NOW, is_internal=True),
+        delivered("unbeaten", loaded=NOW),
+        delivered("only here", loaded=NOW),
+    ]
+    rows = bronze(spark, *good, *bad)
+    Warehouse(folder, SALT).update_silver(rows, lookups, NOW, full=True)
+
+    def withdraw(*loads):
+        changes = withdraw_loads(Warehouse(folder, SALT), rows, lookups.country_codes, loads, NOW)
+        return dict(tuples(changes, "player_id", "outcome"))
+
+    with stopping_at("silver/registrations"):
+        withdraw(NOW, NOW + DAY)
+    assert withdraw() == {"moved": "replaced", "hidden": "restored", "only here": "removed"}
+    assert withdraw(NOW) == {}
+
+    warehouse, expected = Warehouse(folder, SALT), tuples(build_silver(bronze(spark, *good), lookups.country_codes, NOW))
+    assert (tuples(warehouse.silver.read()), warehouse.silver.version) == (expected, 2)
+    for full in (False, True):
+        assert tuples(warehouse.update_silver(rows, lookups, NOW, full)) == expected
+
+
 def test_a_backfill_is_repeatable_and_moves_neither_watermark_nor_lookback(warehouse, lookups):
     source = ListedAccounts(account("stays", platform="ipad"), account("late"), account("outside", NOW))
     lookback = lookback_start(warehouse.silver.read())
