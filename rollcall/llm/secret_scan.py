@@ -34,7 +34,7 @@ _KEY_SHAPES = {"access": re.compile("AKIA[A-Z0-9]{14,}"), "hex": re.compile("[0-
 _TOKEN = re.compile("(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}")
 _SHORTEST_TESTED = 20
 
-# P-values are counted in logarithmic steps, rounded up, so that the driver sees a bounded histogram.
+# P-values are counted in logarithmic steps, rounded up, so that their histogram is bounded.
 _STEPS_PER_DECADE = 20
 _SMALLEST_P = 1e-15
 
@@ -50,7 +50,7 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.02) -> DataFra
 
     Offsets count code points from 0, and the end is exclusive. The kinds are:
 
-    * ``assign``: a password, secret, token or API key set to 12 or more characters, from name through value.
+    * ``assign``: a value of 12 or more characters that is assigned to a password, secret, token or API key.
     * ``access``: ``AKIA`` and 14 or more capitals and digits.
     * ``hex``: 16 or more lower-case hexadecimal digits.
     * ``random``: a token of 20 or more characters that passes for random and lies in no span of another kind.
@@ -76,7 +76,7 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.02) -> DataFra
 def _pattern_spans(text: str, tokens: list[re.Match]) -> Iterator[tuple[str, int, int]]:
     for match in _ASSIGNMENT.finditer(text):
         if len(match[2]) >= _SHORTEST_ASSIGNED:
-            yield "assign", *match.span()
+            yield "assign", *match.span(2)
     for kind, shape in _KEY_SHAPES.items():
         for token in tokens:
             yield from ((kind, *match.span()) for match in shape.finditer(text, *token.span()))

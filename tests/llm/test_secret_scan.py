@@ -31,7 +31,7 @@ ORDINARY_TOKENS = [
 
 def pattern_spans(text):
     found = [
-        (kind, *match.span())
+        (kind, *match.span(group))
         for kind, (pattern, group, shortest) in PATTERNS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
