@@ -7,7 +7,7 @@ summed over a sliding window of lines surge where the article begins and dive to
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,7 +17,7 @@ from rollcall.llm.batches import batch_column, utf8_texts
 from rollcall.llm.frames import whole_text, with_fields
 from rollcall.llm.html_lines import Line, text_lines
 
-_BLANK = Line("", 0, 0, False)
+_BLANK = Line("", 0, 0, "")
 # Text under the headline needs only this part of the height that other text needs to count as a surge.
 _HEADLINE_DISCOUNT = 0.25
 
@@ -45,14 +45,28 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge_share: float = 0.
 
 def main_text(html: str, window: int, surge_share: float) -> str:
     """The text of the hills that surge, and of those in which their part of the layout resumes after a dive."""
-    hills = list(_hills(text_lines(html), window))
+    hills = list(_hills(_before_comments(text_lines(html)), window))
     surge = surge_share * max((height for height, _ in hills), default=0)
     regions = {
         lines[0].region
         for height, lines in hills
         if height >= surge * (_HEADLINE_DISCOUNT if any(line.is_headline for line in lines[:-1]) else 1)
     }
-    return "\n\n".join(line.text for _, lines in hills if lines[0].region in regions for line in lines)
+    on_hills = [line for _, lines in hills for line in lines]
+    kept = [line for line in on_hills if line.region in regions]
+    if not any(line.is_headline for line in kept):
+        # A headline often stands in a box of its own, just above the text.
+        above = list(takewhile(lambda line: line.region not in regions, on_hills))
+        kept[:0] = [line for line in above[-1:] if line.is_headline]
+    return "\n\n".join(line.text for line in kept)
+
+
+def _before_comments(lines: list[Line]) -> list[Line]:
+    """A heading that announces comments ends the article, unless the article's own part of the layout goes on."""
+    for place, (above, heading, below) in enumerate(zip(lines, lines[1:], lines[2:]), 1):
+        if heading.announces_comments and below.region != above.region:
+            return lines[:place]
+    return lines
 
 
 def _hills(lines: list[Line], window: int) -> Iterator[tuple[int, list[Line]]]:

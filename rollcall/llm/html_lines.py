@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from itertools import takewhile
 from typing import NamedTuple
 
 _MARKUP = re.compile(
@@ -39,15 +40,30 @@ _FURNITURE_WORDS = frozenset(
 )
 # A name with one of these words, such as "has-sidebar", describes the content rather than furniture.
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+# Together with "header", these words name the box of an article's title.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_TITLE_BOX = "title box"
+# A heading that announces reader comments, in English, German, French or Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"[\d\W]*(reader |leave a )?(comments?|repl(y|ies)|kommentare?|commentaires?|comentarios?)[\d\W]*", re.IGNORECASE
+)
 
 
 class Line(NamedTuple):
-    """A block's text, the length of what is not a link in it, and the part of the layout that it stands in."""
+    """A block's text, the length of what is not a link in it, the part of the layout that it is in, and its tag."""
 
     text: str
     weight: int
     region: int
-    is_headline: bool
+    block: str
+
+    @property
+    def is_headline(self) -> bool:
+        return self.block == "h1"
+
+    @property
+    def announces_comments(self) -> bool:
+        return self.block in _HEADINGS and not self.is_headline and bool(_COMMENTS_HEADING.fullmatch(self.text))
 
 
 @dataclass(slots=True)
@@ -85,6 +101,8 @@ def text_lines(html: str) -> list[Line]:
 def _names_furniture(names: str) -> str:
     for name in names.split():
         words = {word.lower() for word in _NAME_PART.findall(name)}
+        if "header" in words and words & _ARTICLE_WORDS:
+            return _TITLE_BOX
         if words & _FURNITURE_WORDS and not words & _DESCRIBING_WORDS:
             return min(words & _FURNITURE_WORDS)
     return ""
@@ -96,7 +114,8 @@ def _furniture(name: str, attributes: dict[str, str]) -> str:
         return name
     if not attributes or name in ("html", "body", "main"):
         return ""
-    if "hidden" in attributes or attributes.get("aria-hidden") == "true" or _INVISIBLE.search(attributes.get("style", "")):
+    is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
+    if is_hidden or _INVISIBLE.search(attributes.get("style", "")):
         return "hidden"
     # The id of a heading repeats its words, and says nothing about the layout.
     keys = ("class", "role") if name in _HEADINGS else ("class", "role", "id")
@@ -126,7 +145,7 @@ class _Page:
             element = self._stack[-1]
             linked = 0 if element.block in _HEADINGS else self._linked
             if element.block == "p" or 2 * linked <= len(text):
-                self.lines.append(Line(text, max(0, len(text) - linked), element.text_region, element.block == "h1"))
+                self.lines.append(Line(text, max(0, len(text) - linked), element.text_region, element.block))
         self._pieces, self._linked = [], 0
 
     def open(self, name: str, attribute_text: str, position: int) -> None:
@@ -139,6 +158,8 @@ class _Page:
             self.close("p")
         if name == "a" or (name in _SELF_ENDING and self._stack[-1].block == name):
             self.close(name)
+        if name in ("article", "h1"):
+            self._leave_form()
         if name not in _VOID and not (name in _CONTROLS and attribute_text.endswith("/")):
             attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attribute_text)}
             self._stack.append(self._child(name, attributes, position))
@@ -151,15 +172,17 @@ class _Page:
         while 0 <= still_open < self._open[name]:
             self._open[self._stack.pop().name] -= 1
 
+    def _leave_form(self) -> None:
+        """Some sites wrap the whole page in a form."""
+        for element in takewhile(lambda element: element.furniture == "form", reversed(self._stack)):
+            element.furniture = ""
+
     def _child(self, name: str, attributes: dict[str, str], position: int) -> _Element:
         parent = self._stack[-1]
-        # Some sites wrap the whole page in a form, and many put an article's title into a header.
-        is_content = (
-            name == "main"
-            or (name == "article" and parent.furniture == "form")
-            or (name in _HEADINGS and parent.in_article and parent.furniture == "header")
-        )
-        furniture = ("" if is_content else parent.furniture) or _furniture(name, attributes)
+        is_content = name == "main" or (name in _HEADINGS and parent.furniture == _TITLE_BOX)
+        inherited = "" if is_content else parent.furniture
+        nested = {"header": _TITLE_BOX, "article": "comment"}.get(name) if parent.in_article else ""
+        furniture = inherited or nested or _furniture(name, attributes)
         child = _Element(name, parent.block, parent.region, parent.text_region, furniture, parent.in_article)
         if name in _BLOCKS:
             child.block, child.text_region = name, parent.region

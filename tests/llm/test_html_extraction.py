@@ -32,6 +32,11 @@ LAYOUTS = {
     + ARTICLE.replace("<p>Short", f"<div class=ad>{NOISE}</div><p hidden>{NOISE}{LINKS}<p>Short")
     + f"<footer>{NOISE}</footer></article>",
     "header inside": "<article><header>" + ARTICLE.replace("</h1>", "</h1><p>By someone</p></header>"),
+    "headline apart": f"<div>{NOISE}</div><div>" + ARTICLE.replace("</h1>", "</h1><div>") + "</div></div>",
+    "title box": "<div><div class=entry-header>" + ARTICLE.replace("</h1>", "</h1>By someone</div><div>"),
+    "boxes in a form": f"<form><div>{NOISE}</div><div>{ARTICLE}</div><div>{NOISE}</div></form>",
+    "announced comments": f"<div>{ARTICLE}</div><div><h3>2 Comments</h3><div><p>{LONG_NOISE}</p></div></div>",
+    "nested comments": f"<article>{ARTICLE}<section><article><p>{LONG_NOISE}</p></article></section></article>",
     "teasers": f"<article><p>{LONG_NOISE}</p></article><article>{ARTICLE}</article>",
     "boxes as paragraphs": f"<div>{NOISE}</div><div>" + "".join(f"<div>{block}</div>" for block in BLOCKS),
     "breaks as paragraphs": "<div>" + "<br> <br/>".join(BLOCKS) + "</div>",
@@ -55,6 +60,7 @@ def test_the_article_is_found_whole_and_alone(layout):
         ("<p>un<b>bro</b>ken<br>line <a href='a>b'>with a link</a> 1 < 2</p>", "unbroken line with a link 1 < 2"),
         ("<script>x = '</p><p>no'</script><style>p{}</style><!-- <p>no</p> -->yes<script>cut off", "yes"),
         ("<nav>only a menu</nav><article></article><footer>and a footer</footer>", ""),
+        ("<p>Code has<h2>Comments</h2><p>in it", "Code has\n\nComments\n\nin it"),
         ("</div></p>stray<p><svg/>tags", "stray\n\ntags"),
     ],
 )
