@@ -27,6 +27,8 @@ from rollcall.llm.frames import lookup, staging, whole_text, with_fields
 from rollcall.storage.scratch import materialize
 
 _ADDED = 0.5
+# Longer words stay in the tail however frequent they are, which bounds the bytes of the head.
+_MAX_HEAD_WORD_BYTES = 64
 # The two fixed words of the clustering, and their classes.
 _END, _RARE = range(FIXED)
 
@@ -85,9 +87,9 @@ def train_class_model(
     texts = docs.select(whole_text().alias("text"))
     counts = map_batches(texts, _count_words, "word string, count long")
     vocabulary = materialize(counts.groupBy("word").agg(F.sum("count").alias("count")))
-    head = _most_frequent(vocabulary, broadcast_words)
-    clustered = head.filter(pc.field("count") >= min_count)["word"][:clustered_words].combine_chunks()
-    shared = Shared(docs.sparkSession, pa.array(clustered.to_pylist(), pa.string()))
+    head = _most_frequent(vocabulary.where(F.octet_length("word") <= _MAX_HEAD_WORD_BYTES), broadcast_words)
+    clustered = head.filter(pc.field("count") >= min_count)["word"][:clustered_words].to_pylist()
+    shared = Shared(docs.sparkSession, pa.array(clustered, pa.string()))
 
     def bigrams_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         words, owners = _words(batch["text"])

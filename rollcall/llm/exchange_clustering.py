@@ -2,7 +2,7 @@
 
 The exchange algorithm takes a word out of its class and puts it where the likelihood gains most. It is distributed
 as by Uszkoreit and Brants (2008): each word's neighbours are stored with it, and in each round tasks move part of
-the words against the last round's classes. The driver holds only each word's class and the class bigram counts.
+the words against the last round's classes. Only each word's class and the class bigram counts are collected.
 
 Words are numbers. The first ``FIXED`` of them keep a class of their own.
 """

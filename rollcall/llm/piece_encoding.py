@@ -22,7 +22,7 @@ def encode_texts(docs: DataFrame, model_path: str | Path) -> DataFrame:
 
     The ids are those of the SentencePiece library, without start and end marks. The one exception is a literal
     U+2581, which the library turns into a space and which is kept here, as bytes. A null text is an empty one and
-    has no ids. Each row is handled on its own. Only the driver reads ``model_path``; the vocabulary is broadcast.
+    has no ids. Each row is handled on its own. The vocabulary is broadcast, so executors need no model file.
     """
     codec = _shared_codec(docs, model_path)
 
