@@ -10,7 +10,7 @@ document. So each document still meets an earlier holder if there is any, and no
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from rollcall.llm.words import mix
 
 POSTINGS_PER_BUCKET = 750_000
 _BYTES_PER_WORD = 6
+_PARCEL = "bucket int, size int, values binary"
 
 # From texts to their postings, as parallel arrays: hashes, indexes of texts, and any further integers.
 Extractor = Callable[[list[bytes]], tuple[np.ndarray, ...]]
@@ -52,10 +53,29 @@ def deal(buckets: int, keys: np.ndarray, doc_ids: np.ndarray, *further: np.ndarr
     postings = np.concatenate((np.arange(len(keys)), delegates))
     addresses = keys[postings]
     addresses[repeated] = mix(keys[repeated] ^ mix(doc_ids[earliest].view(np.uint64)))
+    return {bucket: postings[sent] for bucket, sent in _by_bucket(addresses, buckets).items()}
+
+
+def _by_bucket(addresses: np.ndarray, buckets: int) -> dict[int, np.ndarray]:
     targets = ((addresses >> 32) % buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(targets, kind="stable")
     heads = run_starts(targets[order])
-    return dict(zip(targets[order[heads]].tolist(), np.split(postings[order], heads[1:])))
+    return dict(zip(targets[order[heads]].tolist(), np.split(order, heads[1:])))
+
+
+def _parcels(dealt: dict[int, np.ndarray], columns: Sequence[np.ndarray]) -> dict[str, pa.Array]:
+    """A row per bucket, with its share of some integer columns."""
+    values = [pack(np.concatenate([column[sent] for column in columns])) for sent in dealt.values()]
+    return {
+        "bucket": pa.array(dealt, pa.int32()),
+        "size": pa.array(map(len, dealt.values()), pa.int32()),
+        "values": pa.array(values, pa.binary()),
+    }
+
+
+def _contents(parcels: pa.Table) -> np.ndarray:
+    rows = zip(parcels["values"].to_pylist(), parcels["size"].to_pylist())
+    return np.hstack([unpack(values).reshape(-1, size) for values, size in rows])
 
 
 def _bucket_count(texts: DataFrame, per_word: float) -> int:
@@ -64,37 +84,42 @@ def _bucket_count(texts: DataFrame, per_word: float) -> int:
     return max(partitions, round(size / _BYTES_PER_WORD * per_word / POSTINGS_PER_BUCKET))
 
 
-def reduce_postings(
+def match_postings(
     texts: DataFrame,
     extract: Extractor,
-    reduce: Callable[..., pa.Table],
+    match: Callable[..., Sequence[np.ndarray]],
+    summarize: Callable[..., pa.Table],
     schema: str,
     per_word: float = 1.0,
     key_type: type = np.uint64,
 ) -> DataFrame:
-    """The rows that ``reduce`` makes of each bucket's keys, document ids and further integers.
+    """Bring postings together by hash, and what is found there together by document.
+
+    ``match`` gets a bucket's keys, document ids and further integers, and returns findings: integer columns, of
+    which the first is a document id. ``summarize`` gets all findings of some documents, and returns rows.
 
     ``per_word`` estimates the number of postings, which sets the number of buckets. With a narrower
     ``key_type`` only the low bits of each hash travel, and unequal hashes may then look equal.
     """
     buckets = _bucket_count(texts, per_word)
 
-    def scatter(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def send_by_hash(batch: pa.RecordBatch) -> pa.RecordBatch:
         keys, text_indexes, *further = extract(utf8_texts(batch["text"]))
-        doc_ids = batch["doc_id"].to_numpy()[text_indexes]
-        dealt = deal(buckets, keys, doc_ids, *further)
-        packed_keys = [keys[sent].astype(key_type).tobytes() for sent in dealt.values()]
-        values = [pack(np.concatenate([column[sent] for column in (doc_ids, *further)])) for sent in dealt.values()]
-        columns = [pa.array(dealt, pa.int32()), pa.array(packed_keys, pa.binary()), pa.array(values, pa.binary())]
-        return pa.record_batch(columns, ["bucket", "keys", "values"])
+        columns = (batch["doc_id"].to_numpy()[text_indexes], *further)
+        dealt = deal(buckets, keys, *columns)
+        packed_keys = pa.array([keys[sent].astype(key_type).tobytes() for sent in dealt.values()], pa.binary())
+        return pa.record_batch(_parcels(dealt, columns) | {"keys": packed_keys})
 
-    def gather(bucket: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(packed, key_type) for packed in bucket["keys"].to_pylist()]
-        values = (unpack(packed).reshape(-1, len(own)) for packed, own in zip(bucket["values"].to_pylist(), keys))
-        return reduce(np.concatenate(keys), *np.hstack(list(values)))
+    def send_by_document(parcels: pa.Table) -> pa.Table:
+        findings = match(np.frombuffer(b"".join(parcels["keys"].to_pylist()), key_type), *_contents(parcels))
+        return pa.table(_parcels(_by_bucket(mix(findings[0].view(np.uint64)), buckets), findings))
 
-    packed = map_batches(texts.select("doc_id", "text"), scatter, "bucket int, keys binary, values binary")
-    return packed.groupBy("bucket").applyInArrow(gather, schema)
+    def finish(parcels: pa.Table) -> pa.Table:
+        return summarize(*_contents(parcels))
+
+    postings = map_batches(texts.select("doc_id", "text"), send_by_hash, f"{_PARCEL}, keys binary")
+    findings = postings.groupBy("bucket").applyInArrow(send_by_document, _PARCEL)
+    return findings.groupBy("bucket").applyInArrow(finish, schema)
 
 
 def shared_postings(texts: DataFrame, extract: Extractor, per_word: float = 1.0) -> DataFrame:
@@ -103,9 +128,10 @@ def shared_postings(texts: DataFrame, extract: Extractor, per_word: float = 1.0)
     Documents that are sure to share nothing have no row.
     """
 
-    def count(keys: np.ndarray, doc_ids: np.ndarray) -> pa.Table:
-        repeated, _ = repeats(keys, doc_ids)
-        return pa.table(list(np.unique(doc_ids[repeated], return_counts=True)), ["doc_id", "n_shared"])
+    def sharers(keys: np.ndarray, doc_ids: np.ndarray) -> list[np.ndarray]:
+        return [np.sort(doc_ids[repeats(keys, doc_ids)[0]])]
+
+    def count(doc_ids: np.ndarray) -> pa.Table:
+        return pa.table(list(np.unique(doc_ids, return_counts=True)), ["doc_id", "n_shared"])
 
-    counts = reduce_postings(texts, extract, count, "doc_id long, n_shared long", per_word, np.uint32)
-    return counts.groupBy("doc_id").agg(F.sum("n_shared").alias("n_shared"))
+    return match_postings(texts, extract, sharers, count, "doc_id long, n_shared long", per_word, np.uint32)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rollcall.llm.batches import batch_column, run_starts, struct_array, utf8_texts
 from rollcall.llm.frames import Stage, annotate, keyed_texts, let, lookup, row_key, staging, whole_text, words_of
-from rollcall.llm.postings import reduce_postings, repeats, shared_postings
+from rollcall.llm.postings import match_postings, repeats, shared_postings
 from rollcall.llm.suffix_automaton import SuffixAutomaton
 from rollcall.llm.words import Words, doubling_steps, merge_spans, mix
 from rollcall.storage.scratch import materialize
@@ -30,7 +30,9 @@ SHARD_WORDS = 20_000
 
 # A shard that many documents visit is streamed by several tasks, each with about so many times its own words.
 _VISITS_PER_BLOCK = 8
-_LEAD_COLUMNS = ("doc_id", "source_id", "section", "first", "last", "source_first", "source_last")
+_LEAD_KEY = ["doc_id", "source_id", "section"]
+_LEAD_BOUNDS = {"first": "min", "last": "max", "source_first": "min", "source_last": "max"}
+_LEAD_COLUMNS = [*_LEAD_KEY, *_LEAD_BOUNDS]
 _MATCH_FIELDS = ("doc_id", "text_hash", "start", "end")
 
 
@@ -89,20 +91,19 @@ def _leads(texts: DataFrame, window: int, section_words: int) -> DataFrame:
         owners = words.text_of[starts]
         return hashes, owners, starts - words.first[owners]
 
-    def trace(keys: np.ndarray, doc_ids: np.ndarray, positions: np.ndarray) -> pa.Table:
+    def trace(keys: np.ndarray, doc_ids: np.ndarray, positions: np.ndarray) -> list[np.ndarray]:
         copies, sources = repeats(keys, doc_ids)
         later = doc_ids[copies] > doc_ids[sources]
         copies, sources = copies[later], sources[later]
-        pair = {"doc_id": doc_ids[copies], "source_id": doc_ids[sources], "section": positions[sources] // section_words}
-        found = pa.table({**pair, "at": positions[copies], "source_at": positions[sources]})
-        bounds = [(side, bound) for side in ("at", "source_at") for bound in ("min", "max")]
-        return found.group_by(list(pair), use_threads=False).aggregate(bounds).rename_columns(_LEAD_COLUMNS)
-
-    partial_leads = reduce_postings(texts, windows, trace, ", ".join(f"{name} long" for name in _LEAD_COLUMNS))
-    return partial_leads.groupBy("doc_id", "source_id", "section").agg(
-        *(F.min(name).alias(name) for name in ("first", "source_first")),
-        *(F.max(name).alias(name) for name in ("last", "source_last")),
-    )
+        at, source_at = positions[copies], positions[sources]
+        leads = merge(doc_ids[copies], doc_ids[sources], source_at // section_words, at, at, source_at, source_at)
+        return [column.to_numpy() for column in leads.sort_by("doc_id").columns]
+
+    def merge(*columns: np.ndarray) -> pa.Table:
+        grouped = pa.table(list(columns), _LEAD_COLUMNS).group_by(_LEAD_KEY, use_threads=False)
+        return grouped.aggregate(list(_LEAD_BOUNDS.items())).rename_columns(_LEAD_COLUMNS)
+
+    return match_postings(texts, windows, trace, merge, ", ".join(f"{name} long" for name in _LEAD_COLUMNS))
 
 
 def _stretch(first: str, last: str, window: int) -> tuple[Column, Column]:
