@@ -6,7 +6,7 @@ from functools import reduce
 from itertools import accumulate
 from math import inf
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.storage.location import Location
@@ -34,21 +34,31 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
-def possibly_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` is in the stored table ``keys``, and perhaps a few more, without shuffling any.
+def sift(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be in the stored table ``keys`` and those whose key is not, without a shuffle.
 
     Keys that are too many to broadcast are replaced by a Bloom filter of bounded size. Up to forty million keys
     it lets one other row in a hundred through, and beyond that gradually more.
     """
-    if is_small(keys):
-        return rows.join(F.broadcast(keys.select(key)), key, "left_semi")
+    sieve, matching = (keys.select(key), key) if is_small(keys) else _bloom_filter(keys, key)
+    likely, others = (rows.join(F.broadcast(sieve), matching, how) for how in ("left_semi", "left_anti"))
+    return likely, others
+
+
+def _bloom_filter(keys: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    """The words of the filter, and the condition on which a row with such a key joins one."""
     hashed, one = F.xxhash64(key), F.lit(1).cast("long")
     places = (F.shiftright(hashed, 6 * index).bitwiseAND(63).cast("int") for index in range(_BITS_PER_KEY))
     bits = reduce(lambda mask, bit: mask.bitwiseOR(bit), (F.call_function("shiftleft", one, at) for at in places))
     words = min(keys.count() // _KEYS_PER_WORD + 1, _MAX_FILTER_WORDS)
     word = F.pmod(F.shiftright(hashed, 6 * _BITS_PER_KEY), F.lit(words))
-    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    return rows.join(F.broadcast(bloom), [word == F.col("_word"), bits.bitwiseAND(F.col("_bits")) == bits], "left_semi")
+    bloom = keys.groupBy(word.alias(f"{key}_word")).agg(F.bit_or(bits).alias(f"{key}_bits"))
+    return bloom, (word == F.col(f"{key}_word")) & (bits.bitwiseAND(F.col(f"{key}_bits")) == bits)
+
+
+def possibly_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in the stored table ``keys``, and perhaps a few more."""
+    return sift(rows, keys, key)[0]
 
 
 def among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
