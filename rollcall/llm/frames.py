@@ -9,7 +9,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.joins import is_small
+from rollcall.operators.joins import is_small, sift
 from rollcall.storage.scratch import staged
 
 Stage = Callable[[DataFrame], DataFrame]
@@ -74,10 +74,16 @@ def annotate(
 ) -> DataFrame:
     """Add the ``fields`` that follow from each row's note, a struct that is null for rows without one.
 
-    ``notes`` is a stored table, unique on the keys of ``on``. Null keys match each other.
+    ``notes`` is a stored table, unique on the keys of ``on``. Null keys match each other. If the notes are too
+    many to broadcast, the rows are read twice, so that only those likely to have one are shuffled.
     """
-    name = f"note_{uuid4().hex}"
-    note = F.col(name)
+    name, hashed = (f"{purpose}_{uuid4().hex}" for purpose in ("note", "hash"))
+    note, packed = F.col(name), notes.select(F.struct("*").alias(name))
     matching = [note[key].eqNullSafe(value) for key, value in on.items()]
-    joined = rows.join(lookup(notes.select(F.struct("*").alias(name))), matching, "left")
-    return with_fields(joined, fields(note)).drop(name)
+    if is_small(notes, _MAX_BROADCAST_BYTES):
+        joined = rows.join(F.broadcast(packed), matching, "left")
+    else:
+        keyed = rows.withColumn(hashed, F.xxhash64(*on.values()))
+        likely, others = sift(keyed, notes.select(F.xxhash64(*on).alias(hashed)), hashed)
+        joined = likely.join(packed, matching, "left").union(others.withColumn(name, F.lit(None)))
+    return with_fields(joined, fields(note)).drop(name, hashed)

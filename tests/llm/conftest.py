@@ -21,15 +21,11 @@ def model_path():
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Take the paths of a large corpus: many batches, and no broadcast join."""
-    settings = {"spark.sql.execution.arrow.maxRecordsPerBatch": 7, "spark.sql.autoBroadcastJoinThreshold": -1}
-    monkeypatch.setattr("rollcall.operators.joins.MAX_BROADCAST_BYTES", 0)
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+def as_if_large(spark, no_broadcasts):
+    """Take the paths of a large corpus: many batches, and no table small enough to broadcast."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     yield
-    for key in settings:
-        spark.conf.unset(key)
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 @pytest.fixture(params=["small", "as if large"])
