@@ -12,15 +12,14 @@ from pyspark.sql import functions as F
 
 from rollcall.llm.batches import Shared, batch_column, struct_array, utf8_texts
 from rollcall.llm.frames import whole_text, with_fields
-from rollcall.llm.words import KeySet, Span, Words, merge_spans
+from rollcall.llm.words import SPANS, KeySet, Span, Words, merge_spans, span_lists
 from rollcall.storage.scratch import materialize
 
 # The index of a benchmark takes about fifty times the size of its text.
 MAX_SHARD_BYTES = 4 * 1024 * 1024
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
-_SPANS = "array<struct<start: long, end: long>>"
-_FINDINGS = f"n_words long, n_hit long, hit_spans {_SPANS}, item_ids array<string>, kept_text string"
+_FINDINGS = f"n_words long, n_hit long, hit_spans {SPANS}, item_ids array<string>, kept_text string"
 
 
 def find_contamination(
@@ -48,7 +47,7 @@ def find_contamination(
     """
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
     shards = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // max_shard_bytes + 1
-    rows = docs.withColumns({"hit_spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")})
+    rows = docs.withColumns({"hit_spans": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")})
     for shard in range(shards):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
         index = Shared(docs.sparkSession, WindowIndex(own.toArrow(), window))
@@ -92,18 +91,19 @@ def _scan(rows: DataFrame, index: Shared[WindowIndex]) -> DataFrame:
 
     def scan(texts: pa.Array, earlier_spans: pa.Array, earlier_items: pa.Array) -> pa.Array:
         words = Words(utf8_texts(texts), _SEPARATORS, fold_case=True)
-        spans = [[(span["start"], span["end"]) for span in own] for own in earlier_spans.to_pylist()]
+        spans = span_lists(earlier_spans)
         items = [set(own) for own in earlier_items.to_pylist()]
         for text, span, holders in index.value.occurrences(words):
             spans[text].append(span)
             items[text].update(holders)
         spans = [merge_spans(own) for own in spans]
+        n_hit, kept_text = words.cut(spans)
         return struct_array(
             n_words=words.counts,
-            n_hit=pa.array([sum(end - start for start, end in own) for own in spans], pa.int64()),
+            n_hit=n_hit,
             hit_spans=pa.array(spans, earlier_spans.type),
             item_ids=pa.array([sorted(own - {None}) for own in items], pa.list_(pa.string())),
-            kept_text=pa.array([words.without(text, own) for text, own in enumerate(spans)]).view(pa.string()),
+            kept_text=kept_text,
         )
 
     return with_fields(rows, batch_column(scan, _FINDINGS, whole_text(), "hit_spans", "item_ids"))

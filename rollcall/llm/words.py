@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
 from rollcall.llm.batches import offsets_of
@@ -15,7 +16,9 @@ WHITE_SPACE = b" \t\n\x0b\x0c\r"
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONGEST_VECTORIZED_WORD = 32
 
+# Half-open runs of word numbers, in Python and in Spark.
 Span = tuple[int, int]
+SPANS = "array<struct<start: long, end: long>>"
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -37,6 +40,10 @@ def doubling_steps(size: int) -> Iterable[int]:
         covered += step
 
 
+def span_lists(column: pa.Array) -> list[list[Span]]:
+    return [[(span["start"], span["end"]) for span in own] for own in column.to_pylist()]
+
+
 def merge_spans(spans: Iterable[Span]) -> list[Span]:
     """The maximal runs that half-open spans cover, in order."""
     merged: list[Span] = []
@@ -105,6 +112,11 @@ class Words:
         bounds = zip(self._starts[start : start + size].tolist(), self._ends[start : start + size].tolist())
         return b" ".join(self._data[left:right] for left, right in bounds)
 
+    def cut(self, spans: Sequence[Sequence[Span]]) -> tuple[pa.Array, pa.Array]:
+        """For each text, the number of words in its merged spans and what is left without them."""
+        sizes = pa.array([sum(end - start for start, end in own) for own in spans], pa.int64())
+        return sizes, pa.array([self.without(index, own) for index, own in enumerate(spans)]).view(pa.string())
+
     def without(self, index: int, spans: Sequence[Span]) -> bytes:
         """Text ``index`` less merged spans of its words, each with the separators up to the next word."""
         text = self._texts[index]
