@@ -1,7 +1,8 @@
 """Predicting a player's age band and consent from their other attributes.
 
 All inputs are categories from the lookups, so there are only so many *profiles*. Models are fitted to one
-weighted row per profile and label, each profile is scored once, and players look their result up.
+weighted row per profile and label, each profile is scored once, and players look their result up. Both are logistic
+regressions, whose probabilities stay calibrated although the inputs are correlated.
 """
 
 from __future__ import annotations
@@ -9,8 +10,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -27,28 +28,21 @@ MIN_PROBABILITY = 1e-6
 
 
 def predict_age_bands(details: DataFrame, train_before: date) -> DataFrame:
-    """The likeliest band of everyone not trained on: the players of unknown age and, as a test, all later ones.
-
-    Only the ranking of bands matters here, for which naive Bayes and its single pass are enough.
-    """
+    """The likeliest band of everyone not trained on: the players of unknown age and, as a test, all later ones."""
     is_training = (F.col("registration_date") < train_before) & (F.col("age_band_label") != UNKNOWN_AGE_BAND)
     ranked = F.transform(F.map_entries("chances"), lambda entry: F.struct(entry.value, entry.key.alias("band")))
     likeliest = F.array_max(ranked)["band"].alias("predicted_band")
-    scored = _predict(details, is_training, "age_band_label", NaiveBayes(weightCol="weight"), likeliest)
+    scored = _predict(details, is_training, "age_band_label", likeliest)
     return scored.where(~is_training).select("player_key", "age_band_label", "predicted_band")
 
 
 def predict_consent(details: DataFrame, train_before: date) -> DataFrame:
-    """Every player's ``probability`` of consenting. Its inverse weights consent-only counts back up.
-
-    Weights need calibrated probabilities, which logistic regression gives even for correlated inputs.
-    """
+    """Every player's ``probability`` of consenting. Its inverse weights consent-only counts back up."""
     is_training = (F.col("registration_date") < train_before) & F.col("consent_analytics").isNotNull()
     yes, no = (F.try_element_at("chances", F.lit(answer)) for answer in ("true", "false"))
     chance = F.coalesce(yes, 1 - no, F.lit(0.5))
     probability = F.least(F.greatest(chance, F.lit(MIN_PROBABILITY)), F.lit(1 - MIN_PROBABILITY)).alias("probability")
-    regression = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4)
-    scored = _predict(details, is_training, "consent_analytics", regression, probability)
+    scored = _predict(details, is_training, "consent_analytics", probability)
     return scored.select("player_key", "consent_analytics", is_training.alias("is_training"), "probability")
 
 
@@ -57,18 +51,18 @@ def _profile(inputs: Sequence[str]) -> Column:
     return F.array(*(F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in inputs))
 
 
-def _predict(details: DataFrame, is_training: Column, target: str, learner: Estimator, outcome: Column) -> DataFrame:
+def _predict(details: DataFrame, is_training: Column, target: str, outcome: Column) -> DataFrame:
     """Learn ``target`` from the training rows, and give every row the ``outcome`` of its profile's ``chances``."""
     players = details.withColumn("profile", _profile([name for name in ATTRIBUTES if name != target]))
     counted = players.groupBy("profile", F.col(target).cast("string").alias("target")).agg(
         F.count_if(is_training).alias("weight")
     )
     with staged(details.sparkSession, counted) as counts:
-        outcomes = materialize(_score_profiles(counts, learner).select("profile", outcome))
+        outcomes = materialize(_score_profiles(counts).select("profile", outcome))
     return players.join(broadcast_if_small(outcomes), "profile")
 
 
-def _score_profiles(counts: DataFrame, learner: Estimator) -> DataFrame:
+def _score_profiles(counts: DataFrame) -> DataFrame:
     """Each profile with a map of the ``chances`` of every label, as text, that occurs in training.
 
     Categories that do not occur there have no effect.
@@ -84,6 +78,7 @@ def _score_profiles(counts: DataFrame, learner: Estimator) -> DataFrame:
         return profiles.withColumn("chances", F.map_from_arrays(names, F.array_repeat(F.lit(1.0), len(labels))))
     encoder = CountVectorizerModel.from_vocabulary(vocabulary, "profile", "features")
     labelled = examples.withColumn("label", F.array_position(names, F.col("target")) - 1)
-    model = PipelineModel([encoder, learner.fit(encoder.transform(labelled))])
+    regression = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4)
+    model = PipelineModel([encoder, regression.fit(encoder.transform(labelled))])
     chances = F.map_from_arrays(names, vector_to_array(F.col("probability")))
     return model.transform(profiles).select("profile", chances.alias("chances"))
