@@ -23,6 +23,9 @@ from rollcall.storage.table import Day, Table
 GOLD_TABLES = (*DIMENSION_KEYS, "fact", "aggregate", "status")
 _DATE_COLUMNS = {"fact": "registration_date", "aggregate": "registration_date"}
 
+# The dates to recompute, or None for all.
+Dates = set[Day] | None
+
 
 class Gold:
     """The eight gold tables. Builds write new versions at will; readers see only those of a release."""
@@ -39,27 +42,39 @@ class Gold:
         salt: str,
         run_at: datetime,
         settings: Settings = DEFAULTS,
-        dates: set[Day] | None = None,
+        dates: Dates = None,
     ) -> None:
         """Write a new, unpublished version of every table, from silver as it is stored by date.
 
         With ``dates``, only those are recomputed in the fact and the aggregate, and the rest stay as stored.
         That equals a full rebuild if no other date of silver, and no lookup, setting or salt, has changed.
         """
+        self.rebuild_star(silver, lookups, salt, run_at, settings, dates)
+        self.rebuild_summaries(silver, run_at, settings, dates)
+
+    def rebuild_star(
+        self, silver: DataFrame, lookups: Lookups, salt: str, run_at: datetime, settings: Settings, dates: Dates
+    ) -> None:
+        """The first half of ``rebuild``: the fact and its dimensions."""
         dimensions = {**lookup_dimensions(lookups), "dim_date": build_dim_date(self.spark, run_at, settings)}
-        fact, *stored = run_together(
+        run_together(
             self.spark,
             lambda: self._replace("fact", build_fact(silver, lookups, salt), dates, grouped=True),
             *(partial(self.tables[name].replace, rows) for name, rows in dimensions.items()),
         )
-        aggregate = build_aggregate(spell_out(fact, dict(zip(dimensions, stored))), settings)
+
+    def rebuild_summaries(self, silver: DataFrame, run_at: datetime, settings: Settings, dates: Dates) -> None:
+        """The second half of ``rebuild``: the aggregate and the status row."""
+        fact = self.tables["fact"].read()
+        details = spell_out(fact, {name: self.tables[name].read() for name in DIMENSION_KEYS})
+        aggregate = build_aggregate(details, settings)
         run_together(
             self.spark,
             partial(self._replace, "aggregate", aggregate, dates),
             partial(self.tables["status"].replace, build_status(fact, silver, run_at)),
         )
 
-    def _replace(self, name: str, rows: DataFrame, dates: set[Day] | None, grouped: bool = False) -> DataFrame:
+    def _replace(self, name: str, rows: DataFrame, dates: Dates, grouped: bool = False) -> DataFrame:
         table = self.tables[name]
         if dates is None:
             return table.replace(rows, grouped)

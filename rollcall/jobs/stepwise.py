@@ -15,7 +15,7 @@ from rollcall.plans.dashboard import build_aggregate, build_status
 from rollcall.plans.dimensions import DIMENSION_KEYS, NATURAL_KEYS, build_dim_date, lookup_dimensions
 from rollcall.plans.fact import build_fact, spell_out
 from rollcall.quality.freshness import ERROR, PASS, WARN
-from rollcall.quality.suite import SUITE, CheckResult, run_suite
+from rollcall.quality.suite import CheckResult, checks_of, run_suite
 from rollcall.schemas import LOOKUPS
 from rollcall.session import run_together
 from rollcall.sources.lookups import Lookups
@@ -65,7 +65,7 @@ def build_stepwise(
             tables.update(zip(ready, run_together(warehouse.spark, *(writers[name] for name in ready))))
             results, sizes = run_together(
                 warehouse.spark,
-                partial(run_suite, tables, run_at, settings, [check for check in SUITE if check.table in ready]),
+                partial(run_suite, tables, run_at, settings, checks_of(ready)),
                 stack({name: tables[name].select() for name in ready}, "name").groupBy("name").count().collect,
             )
             checks += results

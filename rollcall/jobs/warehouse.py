@@ -30,10 +30,11 @@ from rollcall.ingest.bronze import bronze_table, load_new_files, loaded_since
 from rollcall.ingest.extract import Extract
 from rollcall.ingest.withdrawals import Withdrawals
 from rollcall.jobs.gold import Gold
+from rollcall.plans.dimensions import DIMENSION_KEYS
 from rollcall.plans.quarantine import build_quarantine
 from rollcall.plans.silver import build_silver, merge_silver, silver_table
 from rollcall.quality.freshness import ERROR, PASS, WARN, grade_freshness
-from rollcall.quality.suite import CheckResult, run_suite
+from rollcall.quality.suite import CheckResult, checks_of, run_suite
 from rollcall.session import prepare, run_together
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sources.accounts import AccountSource
@@ -175,15 +176,13 @@ class Warehouse:
             partial(self.update_silver, bronze.registrations, lookups, run_at, full),
             partial(self.update_quarantine, bronze.registrations, run_at),
         )
-        self._update_gold(lookups, run_at)
-        tables = {
-            **lookups.by_name(),
-            **{name: table.read() for name, table in self.gold.tables.items()},
-            "source_counts": bronze.source_counts,
-            "silver": silver,
-            "quarantine": quarantine,
-        }
-        return BuildReport(utc(run_at), checks=run_suite(tables, run_at, self.settings), versions=self.gold.versions())
+        tables = {**lookups.by_name(), "silver": silver, "quarantine": quarantine}
+        below_gold, of_gold = run_together(
+            self.spark,
+            partial(run_suite, tables, run_at, self.settings, checks_of(tables)),
+            partial(self._update_gold, silver, lookups, bronze.source_counts, run_at),
+        )
+        return BuildReport(utc(run_at), checks=below_gold + of_gold, versions=self.gold.versions())
 
     def publish(self, report: BuildReport) -> bool:
         """Release a build's gold tables if it is verified. Otherwise readers keep the last verified ones."""
@@ -221,14 +220,31 @@ class Warehouse:
         merge_silver(self.silver, bronze, lookups.country_codes, run_at, self.settings)
         return self.silver.read()
 
-    def _update_gold(self, lookups: Lookups, run_at: datetime) -> None:
-        rebuild = partial(self.gold.rebuild, self.silver.read(), lookups, self.salt, run_at, self.settings)
-        if not self.settings.incremental_gold:
-            rebuild()
-            return
-        rules = hashlib.sha256(f"{lookups.checksum()} {self.settings.min_cell_size} {self.salt}".encode()).hexdigest()
-        rebuild(dates=self._dates_behind(rules))
-        self._gold_inputs.append({"rules": rules, "silver": self.silver.version, "gold": self.gold.versions()})
+    def _update_gold(
+        self, silver: DataFrame, lookups: Lookups, source_counts: DataFrame, run_at: datetime
+    ) -> list[CheckResult]:
+        """Write and check the gold tables. The fact is checked while the aggregate is being written."""
+        gold, settings = self.gold, self.settings
+        rules = self._gold_rules(lookups) if settings.incremental_gold else None
+        dates = self._dates_behind(rules) if rules else None
+
+        def check(*names: str) -> list[CheckResult]:
+            tables = {name: gold.tables[name].read() for name in names}
+            return run_suite({**tables, "source_counts": source_counts}, run_at, settings, checks_of(names))
+
+        def summarize() -> list[CheckResult]:
+            gold.rebuild_summaries(silver, run_at, settings, dates)
+            return check("aggregate")
+
+        gold.rebuild_star(silver, lookups, self.salt, run_at, settings, dates)
+        of_star, of_summaries = run_together(self.spark, partial(check, "fact", *DIMENSION_KEYS), summarize)
+        if rules:
+            self._gold_inputs.append({"rules": rules, "silver": self.silver.version, "gold": gold.versions()})
+        return of_star + of_summaries
+
+    def _gold_rules(self, lookups: Lookups) -> str:
+        """A digest of all that gold depends on besides silver."""
+        return hashlib.sha256(f"{lookups.checksum()} {self.settings.min_cell_size} {self.salt}".encode()).hexdigest()
 
     def _dates_behind(self, rules: str) -> set[Day] | None:
         """The dates on which gold lags silver; None, meaning all, unless it is known to follow the same rules."""

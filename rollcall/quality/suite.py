@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Container, Iterable, Mapping, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -82,6 +82,11 @@ class CheckResult(NamedTuple):
 RESULT_SCHEMA = "table_name string, check_name string, column_name string, violations bigint, status string"
 
 
+def checks_of(table_names: Container[str]) -> list[Check]:
+    """The checks that are listed under some tables."""
+    return [check for check in SUITE if check.table in table_names]
+
+
 def run_suite(
     tables: Tables, run_at: datetime, settings: Settings = DEFAULTS, checks: Sequence[Check] = SUITE
 ) -> list[CheckResult]:
