@@ -23,7 +23,8 @@ from rollcall.llm.batches import batch_column, run_starts, struct_array, utf8_te
 from rollcall.llm.frames import Stage, annotate, keyed_texts, let, lookup, row_key, staging, whole_text, words_of
 from rollcall.llm.postings import match_postings, repeats, shared_postings
 from rollcall.llm.suffix_automaton import SuffixAutomaton
-from rollcall.llm.words import Words, doubling_steps, merge_spans, mix
+from rollcall.llm.words import SPANS, Words, doubling_steps, merge_spans, mix, span_lists
+from rollcall.operators.joins import possibly_among
 from rollcall.storage.scratch import materialize
 
 SHARD_WORDS = 20_000
@@ -59,7 +60,8 @@ def deduplicate_substrings(docs: DataFrame, min_words: int = 50, shard_words: in
         visits = stage(leads.groupBy("doc_id", shard).agg(*_stretch("first", "last", min_words)))
         visitors = _excerpts(suspects, _in_blocks(visits, _VISITS_PER_BLOCK * shard_words, stage), stage)
         spans = F.collect_set(F.struct("start", "end")).alias("spans")
-        removed = materialize(_matches(visitors, automata, min_words).groupBy(*row_key()).agg(spans))
+        found = _matches(visitors, automata, min_words).groupBy(*row_key()).agg(spans)
+        removed = materialize(found.withColumn("spans", batch_column(_merged, SPANS, "spans")))
     return annotate(docs, removed, row_key(), _without_spans)
 
 
@@ -79,7 +81,7 @@ def _suspects(texts: DataFrame, window: int, stage: Stage) -> DataFrame:
     choices = window // 3 + 1
     anchors = partial(_anchors, window=window, anchor_words=window - choices + 1)
     sharing = stage(shared_postings(texts, anchors, per_word=2 / (choices + 1)).select("doc_id"))
-    return texts.join(lookup(sharing), "doc_id", "left_semi")
+    return possibly_among(texts, sharing, "doc_id")
 
 
 def _leads(texts: DataFrame, window: int, section_words: int) -> DataFrame:
@@ -128,7 +130,8 @@ def _excerpts(texts: DataFrame, stretches: DataFrame, stage: Stage) -> DataFrame
 
         return F.transform("stretches", excerpt)
 
-    joined = texts.join(lookup(stage(stretches.groupBy("doc_id").agg(wanted))), "doc_id")
+    by_document = stage(stretches.groupBy("doc_id").agg(wanted))
+    joined = possibly_among(texts, by_document, "doc_id").join(by_document, "doc_id")
     return joined.select(*row_key(), F.inline(let(words_of(F.col("text")), cut)))
 
 
@@ -166,16 +169,15 @@ def _matches(visitors: DataFrame, automata: DataFrame, min_words: int) -> DataFr
     return blocks.select(F.inline(batch_column(stream, matches, "automaton", "visits")))
 
 
+def _merged(spans: pa.Array) -> pa.Array:
+    return pa.array([merge_spans(own) for own in span_lists(spans)], spans.type)
+
+
 def _without_spans(note: Column) -> Column:
-    def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, removed: pa.Array) -> pa.Array:
         words = Words(utf8_texts(texts))
-        spans = [merge_spans((span["start"], span["end"]) for span in own or ()) for own in found.to_pylist()]
-        return struct_array(
-            n_words=words.counts,
-            n_removed=pa.array([sum(end - start for start, end in own) for own in spans], pa.int64()),
-            removed_spans=pa.array(spans, found.type),
-            kept_text=pa.array([words.without(text, own) for text, own in enumerate(spans)]).view(pa.string()),
-        )
-
-    fields = "n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>, kept_text string"
-    return batch_column(cut, fields, whole_text(), note["spans"])
+        n_removed, kept_text = words.cut(span_lists(removed))
+        return struct_array(n_words=words.counts, n_removed=n_removed, removed_spans=removed, kept_text=kept_text)
+
+    fields = f"n_words long, n_removed long, removed_spans {SPANS}, kept_text string"
+    return batch_column(cut, fields, whole_text(), F.coalesce(note["spans"], F.array()))
