@@ -27,10 +27,10 @@ def _stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     return pa.record_batch([nodes[leaves], nodes[root[leaves]]], ["high", "low"])
 
 
-def _contract(edges: DataFrame, edges_per_task: int) -> DataFrame:
+def _settle_locally(edges: DataFrame, edges_per_task: int) -> DataFrame:
     """Settle whatever each task can see in its own share of the stored edges."""
 
-    def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
             for start in range(0, len(batch), edges_per_task):
@@ -41,7 +41,7 @@ def _contract(edges: DataFrame, edges_per_task: int) -> DataFrame:
         if held:
             yield _stars(held)
 
-    return edges.coalesce(edges.count() // edges_per_task + 1).mapInArrow(contract, "high long, low long")
+    return edges.coalesce(edges.count() // edges_per_task + 1).mapInArrow(settle, "high long, low long")
 
 
 def _parents(edges: DataFrame, node: str, stage: Stage) -> DataFrame:
@@ -76,7 +76,7 @@ def connected_components(edges: DataFrame, stage: Stage, edges_per_task: int = E
     """
     edges = edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
     while True:
-        edges = stage(_contract(stage(edges), edges_per_task))
+        edges = stage(_settle_locally(stage(edges), edges_per_task))
         if _is_settled(edges):
             return edges.toDF("node", "component")
         edges = _small_star(stage(_large_star(edges, stage)), stage)

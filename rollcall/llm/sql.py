@@ -16,7 +16,8 @@ def _windows(table: str, key: str, size: str) -> str:
     return f"""
         SELECT {key}, size, unnest(phrases) AS phrase, generate_subscripts(phrases, 1) AS start
         FROM (SELECT {key}, {size} AS size,
-                     [array_to_string(words[i:i + {size} - 1], ' ') FOR i IN range(1, len(words) - {size} + 2)] AS phrases
+                     [array_to_string(words[i:i + {size} - 1], ' ')
+                      FOR i IN range(1, len(words) - {size} + 2)] AS phrases
               FROM {table} WHERE len(words) > 0)
     """
 

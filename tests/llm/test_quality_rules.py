@@ -44,7 +44,8 @@ def by_hand(rows, limits=QualityLimits()):
 
 def test_odd_and_random_rows_match_brute_force(spark, either_plan):
     chance, limits = random.Random(1), QualityLimits(max_line_documents=2, max_line_share=0.2)
-    lines = [prose(seed, seed % 30, vocabulary=9) for seed in range(30)] + ["Page 1  # of 9", " PAGE 22\t# of 3\r", "42"]
+    lines = [prose(seed, seed % 30, vocabulary=9) for seed in range(30)]
+    lines += ["Page 1  # of 9", " PAGE 22\t# of 3\r", "42"]
     texts = [*ODD_TEXTS, prose(1, 100_000, 60), *("\n".join(chance.choices(lines, k=7)) for _ in range(150))]
     rows = [(chance.choice([None, 1, row]), text, chance.choice([None, "a", "b"])) for row, text in enumerate(texts)]
     rows += rows[-20:]

@@ -30,9 +30,10 @@ def by_hand(rows, size):
 def test_matching_statistics_are_the_longest_phrases_of_earlier_documents(passages, text, doc_id):
     built = SuffixAutomaton.build((owner, " ".join(passage).encode()) for owner, passage in passages)
     earlier = "|".join(passage for owner, passage in passages if owner < doc_id)
-    expected = [max(size for size in range(end + 1) if text[end - size : end] in earlier) for end in range(len(text) + 1)]
+    ends = range(1, len(text) + 1)
+    expected = [max(size for size in range(end + 1) if text[end - size : end] in earlier) for end in ends]
     automaton = SuffixAutomaton.from_bytes(built.to_bytes())
-    assert list(automaton.matching_statistics(" ".join(text).encode(), doc_id)) == expected[1:]
+    assert list(automaton.matching_statistics(" ".join(text).encode(), doc_id)) == expected
 
 
 @pytest.mark.parametrize(("size", "large"), [(1, False), (7, True), (50, False)])
@@ -43,7 +44,8 @@ def test_patchworks_of_passages_match_brute_force(spark, request, size, large):
 
     def patch():
         start = chance.randrange(len(source))
-        return chance.choice([" ", "\n"]).join([*source[start : start + chance.randrange(2 * size)], f"{chance.random()}"])
+        separator, passage = chance.choice([" ", "\n"]), source[start : start + chance.randrange(2 * size)]
+        return separator.join([*passage, str(chance.random())])
 
     texts = [*ODD_TEXTS, *ODD_TEXTS, *(" ".join(patch() for _ in range(chance.randrange(6))) for _ in range(90))]
     texts += [prose(1, 3 * size)] * 40 + [prose(1, 3 * size).upper()]
