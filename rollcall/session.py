@@ -47,6 +47,8 @@ def prepare(spark: SparkSession) -> SparkSession:
         # The streams remember every player, which does not fit the heap. Each batch saves only its changes.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Counting the rows of the state, which only a progress report shows, takes a read before every write.
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
     if is_single_machine(spark):
         # Small data still has a file per date, and one task would write them one after another.

@@ -110,9 +110,9 @@ class Table:
             folders = [folder for folder in folders if _date_of(folder) in wanted]
         return self.scan(folders, schema)
 
-    def read_or_empty(self, schema: StructType | str) -> DataFrame:
-        """All rows, or none with the given columns if the table has not been written yet."""
-        return self.read() if self.exists() else literal_rows(self.spark, [], schema)
+    def read_or_empty(self, schema: StructType | str, dates: Iterable[Day] | None = None) -> DataFrame:
+        """As ``read``, but no rows with the given columns if the table has not been written yet."""
+        return self.read(dates) if self.exists() else literal_rows(self.spark, [], schema)
 
     def scan(self, folders: list[str], schema: StructType) -> DataFrame:
         """Read some of the table's folders in one scan, which filters on the date column can prune.

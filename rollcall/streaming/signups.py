@@ -66,13 +66,13 @@ class HourlyCounts(SignupStream):
         return rows.select("player_id", "created_at", platform.alias("platform_code"))
 
     def _summarize(self, signups: DataFrame) -> DataFrame:
-        """A window is stored under the day on which it starts, which may be the day before the sign-up."""
+        """A month has few windows, so they are all stored under its first day."""
         quarters = signups.groupBy(F.window("created_at", "15 minutes").start.alias("at"), "platform_code").count()
         return quarters.withColumn("window", F.window("at", "1 hour", "15 minutes")).select(
             F.col("window.start").alias("window_start"),
             F.col("window.end").alias("window_end"),
             "platform_code",
-            F.to_date("window.start").alias("day"),
+            F.trunc("window.start", "month").alias("day"),
             F.col("count").alias("registrations"),
         )
 
