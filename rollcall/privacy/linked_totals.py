@@ -129,7 +129,7 @@ def _link_within_series(counts: DataFrame, min_cell_size: int) -> DataFrame:
 def _core(counts: DataFrame) -> DataFrame:
     """Starting from the best-connected period, add those that two groups can leave for the core and two can enter."""
     small_totals = counts.where("for_everyone AND hidden").select("period")
-    ends = counts.where("hidden AND is_end").join(small_totals, "period", "left_anti").select("group", "period", "gives")
+    ends = counts.where("hidden AND is_end").join(small_totals, "period", "left_anti")
     givers = ends.groupBy("period").agg(F.count_if("gives").alias("groups"))
     core, size = materialize(givers.agg(F.max(F.struct("groups", "period"))["period"].alias("period"))), 1
     group, inside = Window.partitionBy("group"), F.col("inside").isNotNull()
@@ -170,7 +170,8 @@ def _exposed(moves: DataFrame) -> DataFrame:
         for _ in range(_SEARCH_STEPS):
             # Nearly every period has a move with these two. Searches meet there but do not fan out again.
             further = seen.where(~F.col("node").isin(_CORE, OVERALL)).join(steps, "node")
-            seen = seen.union(further.where(~F.col("owner").eqNullSafe(F.col("group"))).select(*move, "next")).distinct()
+            through_others = further.where(~F.col("owner").eqNullSafe(F.col("group")))
+            seen = seen.union(through_others.select(*move, "next")).distinct()
         return seen
 
     returning = reached("taker", "giver").join(reached("giver", "taker"), [*move, "node"], "left_semi")

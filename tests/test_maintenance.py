@@ -100,7 +100,8 @@ def test_a_withdrawn_load_leaves_silver_and_stays_out_of_later_builds(spark, fol
     assert withdraw() == {"moved": "replaced", "hidden": "restored", "only here": "removed"}
     assert withdraw(NOW) == {}
 
-    warehouse, expected = Warehouse(folder, SALT), tuples(build_silver(bronze(spark, *good), lookups.country_codes, NOW))
+    warehouse = Warehouse(folder, SALT)
+    expected = tuples(build_silver(bronze(spark, *good), lookups.country_codes, NOW))
     assert (tuples(warehouse.silver.read()), warehouse.silver.version) == (expected, 2)
     for full in (False, True):
         assert tuples(warehouse.update_silver(rows, lookups, NOW, full)) == expected

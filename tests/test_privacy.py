@@ -164,8 +164,8 @@ def test_knowing_that_no_listed_count_is_zero_gives_nothing_away(spark, seed, si
     chance = random.Random(seed)
     days = {date(2024, month, day): 0.85 for month in (1, 2) for day in range(1, 14)}
     days |= {date(1970, 1, 1): 0.3, date(2024, 2, 20): 0.2, date(2038, 1, 1): 0.1, date(2038, 1, 2): 0.1}
-    cells = ((day, name, "pc", "Adult", None) for day in days for name in "ABCDEFGHIJKLM" if chance.random() < days[day])
-    counts = {cell: chance.choice(sizes) for cell in cells}
+    cells = product(days, "ABCDEFGHIJKLM", ["pc"], ["Adult"], [None])
+    counts = {cell: chance.choice(sizes) for cell in cells if chance.random() < days[cell[0]]}
     hidden = hidden_in(protect_linked_totals(as_frame(spark, counts), MIN_CELL_SIZE), counts)
     assert not pinned_down(counts, hidden)
 

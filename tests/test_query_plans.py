@@ -2,11 +2,12 @@
 
 import re
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 
 from rollcall.ingest.bronze import bronze_table, loaded_since, with_load_date
-from rollcall.operators.joins import broadcast_if_small
+from rollcall.operators.joins import broadcast_if_small, sift
 from rollcall.plans.dashboard import build_aggregate
 from rollcall.plans.silver import first_copies
 from rollcall.privacy import queries as privacy
@@ -14,6 +15,9 @@ from rollcall.quality import queries as quality
 from rollcall.reports import queries as reports
 from rollcall.snapshot import EXAMPLE_SALT, FIRST_EXTRACTED, LAST_EXTRACT, Snapshot
 from rollcall.sources.accounts import accounts_created
+from rollcall.storage.changes import upsert_into
+from rollcall.storage.table import Table
+from tests.support.compare import values
 from tests.support.rows import NOW, bronze, delivered
 
 
@@ -55,6 +59,43 @@ def test_only_a_lookup_of_known_small_size_is_marked_for_broadcast(data, lookups
     assert "broadcast" not in plan_of(broadcast_if_small(data.country_codes), "extended")
 
 
+def players(spark, day, first, last):
+    return spark.range(first, last).selectExpr("string(id) AS key", f"DATE '{day}' AS day")
+
+
+def steps_above(plan: str, needle: str) -> str:
+    """The steps of a printed plan through which the rows of the step with this text pass."""
+    lines = plan[: plan.index(needle)].splitlines()
+    depths = [re.search(r"\w|$", line).start() for line in lines]
+    return "\n".join(line for at, line in enumerate(lines[:-1]) if depths[at] < min(depths[at + 1 :]))
+
+
+def test_keys_too_many_to_broadcast_keep_most_other_rows_out_of_the_shuffle(spark, plan_of, no_broadcasts):
+    history = players(spark, "2024-01-01", 0, 100_000)
+    likely, others = sift(history, players(spark, "2024-01-02", 99_000, 110_000), "key")
+    assert "Exchange" not in steps_above(plan_of(likely, "simple"), "Range (0, 100000")
+    assert 1000 <= likely.count() == 100_000 - others.count() < 3000
+    assert others.where("key >= 99000").isEmpty()
+
+
+def test_a_batch_too_large_to_broadcast_shuffles_no_row_of_an_old_date(
+    spark, folder, plan_of, no_broadcasts, monkeypatch
+):
+    monkeypatch.setattr("rollcall.operators.joins.MAX_BROADCAST_BYTES", 100)
+    table = Table(folder, "day")
+    table.replace(players(spark, "2024-01-01", 0, 1000).union(players(spark, "2024-03-01", 1000, 1500)))
+    late, recent_and_new = players(spark, "2024-01-01", 7, 12), players(spark, "2024-03-01", 1100, 2000)
+    with patch.object(table, "append", wraps=table.append) as append:
+        upsert_into(table, late.union(recent_and_new), "key")
+    assert values(table.read().groupBy("day").count(), "count") == [1000, 1000]
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    plan = plan_of(append.call_args.args[0], "simple")
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "Exchange" not in steps_above(plan, "day=2024-01-01")
+    assert "Exchange" in steps_above(plan, "day=2024-03-01")
+
+
 def test_players_are_never_shuffled_to_meet_a_lookup(data, plan_of):
     for rows in (data.fact, build_aggregate(data.details)):
         assert set(re.findall(r"\w+Join\b", plan_of(rows))) == {"BroadcastHashJoin"}

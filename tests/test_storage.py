@@ -4,7 +4,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from rollcall.operators.frames import literal_rows
 from rollcall.storage.changes import delete_from, upsert_into
@@ -18,13 +17,6 @@ from tests.support.stops import stopping_at
 MON, TUE, WED = (date(2024, 1, day) for day in (1, 2, 3))
 
 
-def shuffled_bytes(spark) -> int:
-    """All that the session has written to shuffles so far."""
-    context = spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    return context.statusStore().executorSummary("driver").totalShuffleWrite()
-
-
 @pytest.fixture
 def rows(spark):
     return lambda *given: literal_rows(spark, given, "key string, day date, value int")
@@ -79,25 +71,6 @@ def test_random_upserts_agree_with_a_dictionary(table, rows, monkeypatch):
         assert table.current_note("total_rows") == len(expected)
 
 
-def test_a_batch_too_large_to_broadcast_shuffles_no_history(spark, folder, no_broadcasts, monkeypatch):
-    def players(day, first, last):
-        return spark.range(first, last).select(F.col("id").cast("string").alias("key"), F.lit(day).alias("day"))
-
-    monkeypatch.setattr("rollcall.operators.joins.MAX_BROADCAST_BYTES", 100)
-    table = Table(folder, "day")
-    table.replace(players(MON, 0, 100_000).union(players(TUE, 100_000, 100_500)))
-    late_recent_and_new = players(WED, 7, 12).union(players(TUE, 100_100, 101_000))
-
-    before = shuffled_bytes(spark)
-    upsert_into(table, late_recent_and_new, "key")
-    by_upsert = shuffled_bytes(spark) - before
-    table.read().select("key").repartition("key").write.format("noop").mode("append").save()
-    by_all_keys = shuffled_bytes(spark) - before - by_upsert
-
-    assert tuples(table.read().groupBy("day").count()) == [(MON, 99_995), (TUE, 1000), (WED, 5)]
-    assert by_upsert < by_all_keys / 5
-
-
 def test_a_stopped_upsert_leaves_the_table_as_it_was(table, rows):
     before = tuples(table.read())
     with stopping_at("_versions"):
