@@ -3,11 +3,12 @@
 All shingles are put in one global order, rarest first, and that order is cut into fragments. Each set falls
 into a segment per fragment. The overlap of two sets is counted in each fragment separately and summed per pair.
 
-Three filters, none of which can lose a link, choose the pairs to count:
+Four filters, none of which can lose a link, choose the pairs to count:
 
 * Equal sets are represented by their smallest ``doc_id``.
 * A set needs the threshold's share of its shingles to occur elsewhere. Most documents end here.
 * Two sets must share a shingle so early in the order that enough of both comes after it.
+* Their signatures, which can differ in no more bits than the sets differ in shingles, must be close enough.
 
 Shingles are runs of words between ASCII white space, with A to Z lower-cased, and are compared by 64-bit hashes.
 A text with fewer words than a shingle is one shingle. A null or blank text has none and links with nothing.
@@ -32,6 +33,7 @@ from rollcall.llm.components import connected_components
 from rollcall.llm.frames import Stage, keyed_texts, lookup, staging, with_fields
 from rollcall.llm.postings import shared_postings
 from rollcall.llm.words import Words
+from rollcall.operators.joins import possibly_among
 from rollcall.storage.scratch import materialize
 
 # A shingle's place in the global order is the binary logarithm of its frequency, followed by so many bits of hash.
@@ -39,6 +41,8 @@ _HASH_BITS = 58
 # The order is cut wherever a bit above these changes, which gives four fragments to each class of frequency.
 _FRAGMENT_BITS = 56
 _SETS_PER_BLOCK = 256
+# A signature has so many 64-bit words, and each shingle flips one of its bits.
+_SIGNATURE_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -153,7 +157,7 @@ class _Join:
 
     def _cut_into_segments(self, contenders: DataFrame) -> DataFrame:
         """Per set and fragment, the ``places`` in the global order of the shingles that it shares."""
-        texts = self._texts.withColumnRenamed("doc_id", "set_id")
+        texts = possibly_among(self._texts.withColumnRenamed("doc_id", "set_id"), contenders, "set_id")
         texts = texts.join(lookup(contenders), ["set_id", "text_hash"], "left_semi").dropDuplicates(["set_id"])
         shingles = batch_column(partial(_shingle_lists, size=self._size), "array<long>", "text")
         held = self._stage(texts).select("set_id", F.explode_outer(shingles).alias("shingle"))
@@ -200,18 +204,36 @@ class _Join:
             F.ceil(F.sum("count") / _SETS_PER_BLOCK).alias("blocks"),
         )
         holders = self._stage(prefixes.join(lookup(self._stage(contested.where(F.col("components") > 1))), "place"))
+        holders = holders.join(lookup(self._stage(self._signatures(holders))), "set_id")
         hosts = holders.withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")))
         visitors = holders.where(F.col("component") != F.col("largest"))
         visitors = visitors.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         once = (F.col("b.component") == F.col("b.largest")) | (F.col("a.component") < F.col("b.component"))
-        return _candidates(visitors.alias("a").join(hosts.alias("b"), ["place", "block"]).where(once))
+        meetings = visitors.alias("a").join(hosts.alias("b"), ["place", "block"])
+        return _candidates(meetings.where(once & self._signatures_are_close()))
+
+    def _signatures(self, sets: DataFrame) -> DataFrame:
+        """Per set, the number of shingles that it has ``shared`` with any other, and their signature."""
+        places = possibly_among(self._segments, sets, "set_id").select("set_id", F.explode("places").alias("place"))
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("place") % 64).cast("int"))
+        word = F.shiftright("place", 6) % _SIGNATURE_WORDS
+        words = (F.bit_xor(F.when(word == at, bit).otherwise(0)).alias(f"bits_{at}") for at in range(_SIGNATURE_WORDS))
+        return places.groupBy("set_id").agg(F.count("*").alias("shared"), *words)
+
+    def _signatures_are_close(self) -> Column:
+        flipped = (F.col(f"a.bits_{at}").bitwiseXOR(F.col(f"b.bits_{at}")) for at in range(_SIGNATURE_WORDS))
+        twice_overlap = F.col("a.shared") + F.col("b.shared") - sum(map(F.bit_count, flipped))
+        return self._reaches_threshold(twice_overlap, 2 * (F.col("a.size") + F.col("b.size")) - twice_overlap)
 
     def links(self, candidates: DataFrame) -> DataFrame:
         """The candidates whose overlaps, counted fragment by fragment, add up to the threshold."""
-        left = self._segments.toDF("left_id", "fragment", "left_places")
-        right = self._segments.toDF("right_id", "fragment", "right_places")
+        candidates = self._stage(candidates)
+        left, right = (
+            possibly_among(self._segments.toDF(f"{side}_id", "fragment", f"{side}_places"), candidates, f"{side}_id")
+            for side in ("left", "right")
+        )
         overlaps = (
-            left.join(lookup(self._stage(candidates)), "left_id")
+            left.join(lookup(candidates), "left_id")
             .join(right, ["right_id", "fragment"])
             .groupBy("left_id", "right_id", "sizes")
             .agg(F.sum(F.size(F.array_intersect("left_places", "right_places"))).alias("overlap"))

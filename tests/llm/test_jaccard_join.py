@@ -9,7 +9,7 @@ from rollcall.llm.frames import staging
 from rollcall.llm.jaccard_join import similar_pairs, similarity_groups
 from rollcall.operators.frames import literal_rows
 from tests.llm.texts import ODD_TEXTS, documents, fold, prose, with_clashing_columns, words
-from tests.support.compare import assert_same_rows, tuples, values
+from tests.support.compare import assert_same_rows, tuples
 
 
 def shingles(text):
@@ -44,7 +44,8 @@ def families(seed):
     texts += [f"{passage} {prose(own, own)}" for own in range(1, 25)]
     for _ in range(200):
         texts.append(edited(chance.choice(texts), chance))
-    texts += [*ODD_TEXTS, *ODD_TEXTS, texts[0].upper(), texts[0].replace(" ", "\n\t"), "la " * 5, "a b c d", "a b c d e"]
+    texts += [*ODD_TEXTS, *ODD_TEXTS, texts[0].upper(), texts[0].replace(" ", "\n\t")]
+    texts += ["la " * 5, "a b c d", "a b c d e"]
     return list(zip(chance.sample(range(-500, 500), len(texts)), texts))
 
 
@@ -74,23 +75,38 @@ def test_no_link_between_different_sets_is_lost(spark, monkeypatch, percent):
 def test_the_threshold_is_inclusive_and_odd_ids_have_a_defined_result(spark):
     long_text = prose(3, 100_000)
     rows = [(1, prose(1, 104)), (2, prose(1, 84)), (3, prose(2, 104)), (4, prose(2, 83)), (None, prose(1, 104))]
-    rows += [(2, prose(1, 84)), (4, "a shorter text"), (5, "a shorter text"), (6, long_text), (2**63 - 1, long_text[99:])]
+    rows += [(2, prose(1, 84)), (4, "a shorter text"), (5, "a shorter text")]
+    rows += [(6, long_text), (2**63 - 1, long_text[99:])]
     groups = similarity_groups(documents(spark, rows))
     assert tuples(groups, "doc_id", "component_id") == [(1, 1), (2, 1), (3, 3), (4, 4), (5, 5), (6, 6), (2**63 - 1, 6)]
 
 
-def test_a_large_family_takes_a_few_comparisons_per_member(spark, monkeypatch):
-    chance, original, compared = random.Random(1), prose(1, 200), []
-    links = jaccard_join._Join.links
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of pairs in each count of overlaps."""
+    links, sizes = jaccard_join._Join.links, []
 
     def counting_links(join, candidates):
-        compared.append(candidates.count())
+        sizes.append(candidates.count())
         return links(join, candidates)
 
     monkeypatch.setattr(jaccard_join._Join, "links", counting_links)
+    return sizes
+
+
+def test_large_families_take_a_few_comparisons_per_member_whether_or_not_they_link(spark, compared):
+    chance, original, form = random.Random(1), prose(1, 200), prose(2, 200).split()
+
+    def filled_in():
+        fields = {chance.randrange(quarter + 5, quarter + 45) for quarter in range(0, 200, 50)}
+        return " ".join(str(chance.random()) if place in fields else word for place, word in enumerate(form))
+
     texts = [edited(original, chance) for _ in range(1500)] + [original] * 1500
-    assert set(values(similarity_groups(documents(spark, enumerate(texts))), "component_id")) == {0}
-    assert sum(compared) < 15 * 1500
+    forms = {doc_id: filled_in() for doc_id in range(3000, 3600)}
+    labels = smallest_reachable(forms, similarities({doc_id: shingles(text) for doc_id, text in forms.items()}))
+    groups = similarity_groups(documents(spark, [*enumerate(texts), *forms.items()]))
+    assert dict(tuples(groups, "doc_id", "component_id")) == dict.fromkeys(range(3000), 0) | labels
+    assert sum(compared) < 15 * (1500 + len(forms))
 
 
 def test_an_empty_table_has_no_groups(spark):
