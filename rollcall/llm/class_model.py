@@ -88,8 +88,10 @@ def train_class_model(
     counts = map_batches(texts, _count_words, "word string, count long")
     vocabulary = materialize(counts.groupBy("word").agg(F.sum("count").alias("count")))
     head = _most_frequent(vocabulary.where(F.octet_length("word") <= _MAX_HEAD_WORD_BYTES), broadcast_words)
-    clustered = head.filter(pc.field("count") >= min_count)["word"][:clustered_words].to_pylist()
-    shared = Shared(docs.sparkSession, pa.array(clustered, pa.string()))
+    clustered = head.filter(pc.field("count") >= min_count)[:clustered_words].to_pydict()
+    shared = Shared(docs.sparkSession, pa.array(clustered["word"], pa.string()))
+    n_words, n_occurrences = vocabulary.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
+    frequencies = np.array([docs.count(), n_occurrences - sum(clustered["count"]), *clustered["count"]])
 
     def bigrams_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         words, owners = _words(batch["text"])
@@ -97,9 +99,9 @@ def train_class_model(
         tokens = _with_ends(np.where(ranks >= 0, FIXED + ranks, _RARE), owners, len(batch))
         return np.roll(tokens, 1), tokens
 
-    classes, bigrams = cluster_words(texts, bigrams_of, FIXED + len(clustered), n_classes, rounds)
-    classes = np.concatenate((classes[FIXED:], np.full(len(head) - len(clustered), _RARE)))
-    return ClassModel(vocabulary, vocabulary.count(), head, classes, bigrams)
+    classes, bigrams = cluster_words(texts, bigrams_of, frequencies, n_classes, rounds)
+    classes = np.concatenate((classes[FIXED:], np.full(len(head) - len(clustered["word"]), _RARE)))
+    return ClassModel(vocabulary, n_words, head, classes, bigrams)
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:

@@ -21,22 +21,24 @@ from rollcall.llm.frames import staging
 
 FIXED = 2
 
-# A task adds up the neighbours of a shard of words in a dense matrix of at most so many cells.
+# The words of a shard can have at most so many neighbours between them, which bounds a task's memory.
 _CELLS_PER_SHARD = 4_000_000
+_TOKENS_PER_SALT = 100_000
 
 Bigrams = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
 
 def cluster_words(
-    texts: DataFrame, bigrams_of: Bigrams, n_words: int, n_classes: int, rounds: int
+    texts: DataFrame, bigrams_of: Bigrams, frequencies: np.ndarray, n_classes: int, rounds: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The class of each word, and how often each class follows each other one, for the best round.
 
-    ``bigrams_of`` gives the first and second words of all bigrams in a batch. Words start out dealt in turn.
+    ``bigrams_of`` gives the first and second words of all bigrams in a batch, and ``frequencies`` how often each
+    word occurs. Words start out dealt in turn.
     """
-    classes = np.concatenate((np.arange(FIXED), FIXED + np.arange(n_words - FIXED) % (n_classes - FIXED)))
+    classes = np.concatenate((np.arange(FIXED), FIXED + np.arange(len(frequencies) - FIXED) % (n_classes - FIXED)))
     with staging() as stage:
-        neighbours = stage(_neighbours(texts, bigrams_of, n_words))
+        neighbours = stage(_neighbours(texts, bigrams_of, frequencies))
         results = [(classes, _class_bigrams(neighbours, classes, n_classes))]
         for turn in range(rounds):
             movable = neighbours.where((F.col("word") >= FIXED) & (F.pmod(F.hash("word"), F.lit(2)) == turn % 2))
@@ -54,36 +56,58 @@ def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _neighbours(texts: DataFrame, bigrams_of: Bigrams, n_words: int) -> DataFrame:
-    """Per word, its neighbours and their counts. Those before it are numbered from ``n_words`` on."""
-    width = 2 * n_words
+def _neighbours(texts: DataFrame, bigrams_of: Bigrams, frequencies: np.ndarray) -> DataFrame:
+    """Per word, its neighbours and their counts. Those before it are numbered on from the number of words.
+
+    Each batch sends a packed row of counts to each shard of words. A shard adds its rows up in two steps, the
+    first of which is spread over more tasks the more frequent its words are.
+    """
+    n_words, width = len(frequencies), 2 * len(frequencies)
     shards = max(texts.sparkSession.sparkContext.defaultParallelism, n_words * width // _CELLS_PER_SHARD + 1)
     shard_cells = (n_words // shards + 1) * width
+    rows, owners = np.divmod(np.arange(n_words), shards)
+    row_start = owners * shard_cells + rows * width
+    salts = 1 + np.sqrt(np.bincount(owners, frequencies) / _TOKENS_PER_SALT).astype(np.int64)
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         first, second = bigrams_of(batch)
-        rows, owners = np.divmod(np.arange(n_words), shards)
-        row_start = owners * shard_cells + rows * width
         cells = np.concatenate((row_start[first] + second, row_start[second] + n_words + first))
         cells, counts = np.unique(cells, return_counts=True)
         heads = run_starts(cells // shard_cells)
+        shard = cells[heads] // shard_cells
         packed = ([pack(part) for part in np.split(column, heads[1:])] for column in (cells % shard_cells, counts))
-        return pa.record_batch([cells[heads] // shard_cells, *packed], ["shard", "cells", "counts"])
-
-    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(shard_cells, np.int64)
-        for batch in batches:
-            for part in batch.to_pylist():
-                totals[unpack(part["cells"])] += unpack(part["counts"])
-        rows = [
-            {"word": index * shards + key[0].as_py(), "neighbours": pack(seen), "counts": pack(row[seen])}
-            for index, row in enumerate(totals.reshape(-1, width))
-            if (seen := np.flatnonzero(row)).size
-        ]
-        yield pa.RecordBatch.from_pylist(rows)
-
-    partial_counts = map_batches(texts, count, "shard long, cells binary, counts binary")
-    return partial_counts.groupBy("shard").applyInArrow(add_up, "word long, neighbours binary, counts binary")
+        return pa.record_batch([shard, first.sum() % salts[shard], *packed], ["shard", "salt", "cells", "counts"])
+
+    def combine(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells, counts = _added_up(batches)
+        yield pa.record_batch({"shard": [key[0].as_py()], "cells": [pack(cells)], "counts": [pack(counts)]})
+
+    def by_word(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells, counts = _added_up(batches)
+        heads = run_starts(cells // width)
+        packed = ([pack(part) for part in np.split(column, heads[1:])] for column in (cells % width, counts))
+        words = cells[heads] // width * shards + key[0].as_py()
+        yield pa.record_batch([words, *packed], ["word", "neighbours", "counts"])
+
+    return (
+        map_batches(texts, count, "shard long, salt long, cells binary, counts binary")
+        .groupBy("shard", "salt")
+        .applyInArrow(combine, "shard long, cells binary, counts binary")
+        .groupBy("shard")
+        .applyInArrow(by_word, "word long, neighbours binary, counts binary")
+    )
+
+
+def _added_up(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells of packed rows, in order, and their total counts."""
+    cells = counts = np.empty(0, np.int64)
+    for batch in batches:
+        cells = np.concatenate([cells, *map(unpack, batch["cells"].to_pylist())])
+        counts = np.concatenate([counts, *map(unpack, batch["counts"].to_pylist())])
+        order = np.argsort(cells, kind="stable")
+        heads = run_starts(cells[order])
+        cells, counts = cells[order[heads]], np.add.reduceat(counts[order], heads)
+    return cells, counts
 
 
 def _profiles(
