@@ -9,6 +9,7 @@ and minus infinity if not, and the one path that survives is the encoding that t
 from __future__ import annotations
 
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -21,6 +22,15 @@ INSIDE = -1
 _HASH_BASE = 0x9E3779B97F4A7C15
 _UNKNOWN_PENALTY = 10.0
 _REMEMBERED_PAIRS = 1_048_573
+_STRETCH = 240
+
+
+class _Frontier(NamedTuple):
+    """For each place where the next piece can start: the best path's score and last piece, and the hash since."""
+
+    score: np.ndarray
+    piece: np.ndarray
+    hashes: np.ndarray
 
 
 def letters_of(text: str) -> np.ndarray:
@@ -57,31 +67,48 @@ class Lattice:
         return self._scores[pieces]
 
     def best_paths(self, letters: np.ndarray) -> np.ndarray:
-        """For a matrix with a word in each column, the piece that ends at each letter on the word's best path."""
+        """For a matrix with a word in each column, the piece that ends at each letter on the word's best path.
+
+        Very long words nearly always repeat themselves, so a stretch that was searched from the same frontier
+        before is not searched again.
+        """
         length, count = letters.shape
-        words = np.arange(count)
-        score = np.zeros((length + 1, count), np.float32)
-        piece = np.full((length + 1, count), self.missing, np.int32)
-        back = np.zeros((length + 1, count), np.int32)
-        hashes = np.zeros((length, count), np.uint64)
-        for end in range(1, length + 1):
+        start = np.zeros((1, count), np.int32)
+        frontier = _Frontier(start.astype(np.float32), start + self.missing, start.astype(np.uint64))
+        piece, size = np.empty((2, length, count), np.int32)
+        searched = {}
+        for first in range(0, length, _STRETCH):
+            stretch = slice(first, first + _STRETCH)
+            key = tuple(part.tobytes() for part in (letters[stretch], *frontier))
+            if key not in searched:
+                searched[key] = self._advance(frontier, letters[stretch])
+            frontier, piece[stretch], size[stretch] = searched[key]
+
+        chosen = np.full((length, count), INSIDE, np.int32)
+        words, last = np.arange(count), np.full(count, length - 1)
+        while words.size:
+            chosen[last, words] = piece[last, words]
+            last -= size[last, words]
+            words, last = words[last >= 0], last[last >= 0]
+        return chosen
+
+    def _advance(self, frontier: _Frontier, letters: np.ndarray) -> tuple[_Frontier, np.ndarray, np.ndarray]:
+        """The frontier after more letters, and for each the best piece that ends there and its length."""
+        known, words = len(frontier.score), np.arange(letters.shape[1])
+        score, piece, hashes = (np.vstack((part, np.zeros(letters.shape, part.dtype))) for part in frontier)
+        size = np.empty_like(piece)
+        for end, letter in enumerate(letters, known):
             starts = slice(max(0, end - self._longest), end)
             hashes[starts] *= _HASH_BASE
-            hashes[starts] += letters[end - 1]
+            hashes[starts] += letter
             found = self._find(hashes[starts])
             steps = self._step_scores(piece[starts], found)
             steps[-1, found[-1] == self.missing] = self._unknown_score
             steps += score[starts]
             best = steps.argmax(axis=0)
-            score[end], piece[end], back[end] = steps[best, words], found[best, words], starts.start + best
-
-        chosen = np.full((length, count), INSIDE, np.int32)
-        ends = np.full(count, length)
-        while words.size:
-            chosen[ends - 1, words] = piece[ends, words]
-            ends = back[ends, words]
-            words, ends = words[ends > 0], ends[ends > 0]
-        return chosen
+            score[end], piece[end], size[end] = steps[best, words], found[best, words], len(steps) - best
+        recent = slice(-self._longest, None)
+        return _Frontier(score[recent] - score[-1], piece[recent], hashes[recent]), piece[known:], size[known:]
 
 
 class MergeLattice(Lattice):

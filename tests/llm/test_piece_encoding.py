@@ -58,6 +58,12 @@ def test_every_piece_and_random_runs_of_pieces_are_merged_as_by_the_library(code
     assert encode(codec, texts) == library.encode(texts)
 
 
+def test_very_long_words_are_merged_as_by_the_library(codec, library):
+    unbroken = "".join(random.Random(1).choices("aeinrst", k=3000))
+    texts = ["x" * 500_001, "abcdefg" * 20_000, " " * 100_003, unbroken, unbroken[::-1], f"{unbroken}{'s' * 2000}a"]
+    assert encode(codec, texts) == library.encode(texts)
+
+
 def test_a_unigram_model_gets_its_most_likely_pieces(tmp_path):
     chance = random.Random(1)
     pieces = {"".join(chance.choices("▁abé", k=chance.randrange(1, 6))) for _ in range(300)}
