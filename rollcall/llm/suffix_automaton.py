@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import zstandard
 
-from rollcall.llm.words import Span
+from rollcall.llm.words import Span, merge_spans
 
 # Stands between passages. No word is empty, so no match runs across it.
 _BOUNDARY = b""
@@ -73,9 +73,9 @@ class SuffixAutomaton(NamedTuple):
             yield matched
 
     def long_matches(self, text: bytes, doc_id: int, min_words: int) -> list[Span]:
-        """The maximal matches of at least ``min_words`` words, as half-open word numbers."""
+        """The maximal spans that matches of at least ``min_words`` words cover."""
         statistics = enumerate(self.matching_statistics(text, doc_id), 1)
-        return list({end - matched: end for end, matched in statistics if matched >= min_words}.items())
+        return merge_spans({end - matched: end for end, matched in statistics if matched >= min_words}.items())
 
     def to_bytes(self) -> bytes:
         return zstandard.compress(marshal.dumps(tuple(self)), 1)
