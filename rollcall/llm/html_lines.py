@@ -18,6 +18,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Far beyond Unicode, and at some thousand digits more than Python will parse.
+_HUGE_CODE_POINT = re.compile(r"&#[0-9]{100,}")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # HTML elements by the part they play in a page.
@@ -83,7 +85,7 @@ def text_lines(html: str) -> list[Line]:
 
     If the page has a single article element, or one with a headline, everything outside counts as furniture.
     """
-    page, position = _Page(), 0
+    page, position, html = _Page(), 0, _HUGE_CODE_POINT.sub("&#65533", html)
     for markup in _MARKUP.finditer(html):
         page.add_text(html[position : markup.start()])
         position = markup.end()

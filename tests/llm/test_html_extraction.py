@@ -61,6 +61,7 @@ def test_the_article_is_found_whole_and_alone(layout):
         ("<script>x = '</p><p>no'</script><style>p{}</style><!-- <p>no</p> -->yes<script>cut off", "yes"),
         ("<nav>only a menu</nav><article></article><footer>and a footer</footer>", ""),
         ("<p>Code has<h2>Comments</h2><p>in it", "Code has\n\nComments\n\nin it"),
+        pytest.param("&#" + "9" * 5000 + ";", "\ufffd", id="a huge code point"),
         ("</div></p>stray<p><svg/>tags", "stray\n\ntags"),
     ],
 )
