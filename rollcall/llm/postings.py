@@ -1,7 +1,7 @@
 """Bringing equal hashes from all over a corpus together, at a few bytes of shuffle each.
 
 A posting is a hash with a document id and any further integers. There is about one per word, too many for a
-row each, so each batch sends one packed row to each bucket of the hash space.
+row each, so they travel in parcels to buckets of the hash space.
 
 A hash may occur in any share of the documents. If a batch has it more than once, those postings go to a bucket
 salted with the smallest of their ids. To the hash's own bucket go only the first and last posting of that one
@@ -10,19 +10,19 @@ document. So each document still meets an earlier holder if there is any, and no
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.batches import map_batches, pack, run_starts, unpack, utf8_texts
+from rollcall.llm.batches import map_batches, run_starts, utf8_texts
+from rollcall.llm.parcels import PARCEL, Records, Route
 from rollcall.llm.words import mix
 
 POSTINGS_PER_BUCKET = 750_000
 _BYTES_PER_WORD = 6
-_PARCEL = "bucket int, size int, values binary"
 
 # From texts to their postings, as parallel arrays: hashes, indexes of texts, and any further integers.
 Extractor = Callable[[list[bytes]], tuple[np.ndarray, ...]]
@@ -43,8 +43,8 @@ def repeats(keys: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return repeated, np.repeat(np.minimum.reduceat(np.where(is_earliest, repeated, len(keys)), heads), sizes)
 
 
-def deal(buckets: int, keys: np.ndarray, doc_ids: np.ndarray, *further: np.ndarray) -> dict[int, np.ndarray]:
-    """The postings that a batch sends to each bucket."""
+def address(keys: np.ndarray, doc_ids: np.ndarray, *further: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The postings that a batch sends, some of them twice, and for each the hash that picks its bucket."""
     repeated, earliest = repeats(keys, doc_ids)
     own = repeated[doc_ids[repeated] == doc_ids[earliest]]
     own = own[np.lexsort([column[own] for column in (*further, keys)])]
@@ -53,29 +53,7 @@ def deal(buckets: int, keys: np.ndarray, doc_ids: np.ndarray, *further: np.ndarr
     postings = np.concatenate((np.arange(len(keys)), delegates))
     addresses = keys[postings]
     addresses[repeated] = mix(keys[repeated] ^ mix(doc_ids[earliest].view(np.uint64)))
-    return {bucket: postings[sent] for bucket, sent in _by_bucket(addresses, buckets).items()}
-
-
-def _by_bucket(addresses: np.ndarray, buckets: int) -> dict[int, np.ndarray]:
-    targets = ((addresses >> 32) % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(targets, kind="stable")
-    heads = run_starts(targets[order])
-    return dict(zip(targets[order[heads]].tolist(), np.split(order, heads[1:])))
-
-
-def _parcels(dealt: dict[int, np.ndarray], columns: Sequence[np.ndarray]) -> dict[str, pa.Array]:
-    """A row per bucket, with its share of some integer columns."""
-    values = [pack(np.concatenate([column[sent] for column in columns])) for sent in dealt.values()]
-    return {
-        "bucket": pa.array(dealt, pa.int32()),
-        "size": pa.array(map(len, dealt.values()), pa.int32()),
-        "values": pa.array(values, pa.binary()),
-    }
-
-
-def _contents(parcels: pa.Table) -> np.ndarray:
-    rows = zip(parcels["values"].to_pylist(), parcels["size"].to_pylist())
-    return np.hstack([unpack(values).reshape(-1, size) for values, size in rows])
+    return postings, addresses
 
 
 def _bucket_count(texts: DataFrame, per_word: float) -> int:
@@ -87,7 +65,7 @@ def _bucket_count(texts: DataFrame, per_word: float) -> int:
 def match_postings(
     texts: DataFrame,
     extract: Extractor,
-    match: Callable[..., Sequence[np.ndarray]],
+    match: Callable[..., Records],
     summarize: Callable[..., pa.Table],
     schema: str,
     per_word: float = 1.0,
@@ -101,25 +79,20 @@ def match_postings(
     ``per_word`` estimates the number of postings, which sets the number of buckets. With a narrower
     ``key_type`` only the low bits of each hash travel, and unequal hashes may then look equal.
     """
-    buckets = _bucket_count(texts, per_word)
+    route = Route(_bucket_count(texts, per_word))
 
     def send_by_hash(batch: pa.RecordBatch) -> pa.RecordBatch:
         keys, text_indexes, *further = extract(utf8_texts(batch["text"]))
         columns = (batch["doc_id"].to_numpy()[text_indexes], *further)
-        dealt = deal(buckets, keys, *columns)
-        packed_keys = pa.array([keys[sent].astype(key_type).tobytes() for sent in dealt.values()], pa.binary())
-        return pa.record_batch(_parcels(dealt, columns) | {"keys": packed_keys})
-
-    def send_by_document(parcels: pa.Table) -> pa.Table:
-        findings = match(np.frombuffer(b"".join(parcels["keys"].to_pylist()), key_type), *_contents(parcels))
-        return pa.table(_parcels(_by_bucket(mix(findings[0].view(np.uint64)), buckets), findings))
+        sent, addresses = address(keys, *columns)
+        return route.send(addresses, [column[sent] for column in (keys.astype(key_type), *columns)])
 
-    def finish(parcels: pa.Table) -> pa.Table:
-        return summarize(*_contents(parcels))
+    def send_by_document(*postings: np.ndarray) -> pa.Table:
+        findings = match(*postings)
+        return pa.table(route.send(mix(findings[0].view(np.uint64)), findings))
 
-    postings = map_batches(texts.select("doc_id", "text"), send_by_hash, f"{_PARCEL}, keys binary")
-    findings = postings.groupBy("bucket").applyInArrow(send_by_document, _PARCEL)
-    return findings.groupBy("bucket").applyInArrow(finish, schema)
+    by_hash = map_batches(texts.select("doc_id", "text"), send_by_hash, PARCEL)
+    return route.deliver(route.deliver(by_hash, send_by_document, PARCEL), summarize, schema)
 
 
 def shared_postings(texts: DataFrame, extract: Extractor, per_word: float = 1.0) -> DataFrame:

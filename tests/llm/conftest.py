@@ -21,8 +21,9 @@ def model_path():
 
 
 @pytest.fixture
-def as_if_large(spark, no_broadcasts):
-    """Take the paths of a large corpus: many batches, and no table small enough to broadcast."""
+def as_if_large(spark, no_broadcasts, monkeypatch):
+    """Take the paths of a large corpus: many batches, stops for parcels, and no table small enough to broadcast."""
+    monkeypatch.setattr("rollcall.llm.parcels.MAX_FAN_OUT", 3)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     yield
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")

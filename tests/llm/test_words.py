@@ -2,8 +2,6 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from rollcall.llm.batches import pack, unpack
-from rollcall.llm.postings import deal
 from rollcall.llm.words import KeySet, Words, merge_spans, mix
 
 TEXTS = st.lists(st.text("aAé\x00 \n", max_size=12) | st.text("ab", max_size=70), min_size=1, max_size=5)
@@ -32,17 +30,3 @@ def test_a_key_set_finds_exactly_its_keys(keys, probes):
     keys = list(keys)
     found, indexes = KeySet(mix(np.array(keys, np.uint64))).find(mix(np.array(probes, np.uint64)))
     assert list(zip(found, indexes)) == [(at, keys.index(probe)) for at, probe in enumerate(probes) if probe in keys]
-
-
-@given(st.lists(st.integers(-(2**63), 2**63 - 1)))
-def test_packed_numbers_come_back(numbers):
-    assert unpack(pack(np.array(numbers, np.int64))).tolist() == numbers
-
-
-def test_a_hash_in_every_document_is_spread_over_the_buckets_yet_meets_its_first_holder():
-    received = {}
-    for batch in np.split(np.arange(20_000), 200):
-        for bucket, sent in deal(50, np.full(len(batch), 7, np.uint64), batch).items():
-            received.setdefault(bucket, set()).update(batch[sent].tolist())
-    assert max(map(len, received.values())) < 2000
-    assert set().union(*(ids - {min(ids)} for ids in received.values())) == set(range(1, 20_000))
