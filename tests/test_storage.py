@@ -2,6 +2,7 @@ import random
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 
@@ -9,7 +10,7 @@ from rollcall.operators.frames import literal_rows
 from rollcall.storage.changes import delete_from, upsert_into
 from rollcall.storage.journal import Journal
 from rollcall.storage.location import Location
-from rollcall.storage.scratch import shared_root, staged
+from rollcall.storage.scratch import materialize, shared_root, staged
 from rollcall.storage.table import Table
 from tests.support.compare import tuples, values
 from tests.support.stops import stopping_at
@@ -132,6 +133,12 @@ def test_staged_rows_live_in_the_shared_folder_for_the_length_of_the_block(spark
     assert not Location(spark, file, is_uri=True).exists()
 
 
+def test_materialized_rows_are_marked_for_removal_when_the_application_ends(rows):
+    with patch.object(Location, "delete_on_exit", autospec=True) as delete_on_exit:
+        (file,) = materialize(rows(("a", MON, 1))).inputFiles()
+    assert Path(file).parent.name == Path(delete_on_exit.call_args.args[0].path).name
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
