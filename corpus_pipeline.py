@@ -12,6 +12,7 @@ share one, a single row stays. An empty table stays empty.
 from __future__ import annotations
 
 from argparse import ArgumentParser
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,12 +95,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize(last(spark, docs, sf_dir))
 
 
-def main() -> None:
+def main(arguments: Sequence[str] | None = None) -> None:
     parser = ArgumentParser(description="Turn raw documents into training tokens.")
     parser.add_argument("input", help="a folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the encoded documents")
-    arguments = parser.parse_args()
-    run(build_session(), arguments.input).write.parquet(arguments.output)
+    folders = parser.parse_args(arguments)
+    run(build_session(), folders.input).write.parquet(folders.output)
 
 
 if __name__ == "__main__":
