@@ -1,20 +1,21 @@
 """Dealing words into classes so that a class bigram model fits a corpus as well as possible.
 
 The exchange algorithm takes a word out of its class and puts it where the likelihood gains most. It is distributed
-as by Uszkoreit and Brants (2008): each word's neighbours are stored with it, and in each round tasks move part of
-the words against the last round's classes. Only each word's class and the class bigram counts are collected.
+as by Uszkoreit and Brants (2008): words are stored in shards, with their neighbours, and in each round every shard
+moves half of its words against the last round's classes. Only each word's class and the class bigram counts are
+collected. The shards follow from the vocabulary alone, so the classes do not depend on the cluster.
 
 Words are numbers. The first ``FIXED`` of them keep a class of their own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rollcall.llm.batches import map_batches, pack, run_starts, unpack
 from rollcall.llm.frames import staging
@@ -26,6 +27,8 @@ _CELLS_PER_SHARD = 4_000_000
 _TOKENS_PER_SALT = 100_000
 
 Bigrams = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
+# A word, with its packed neighbours and their packed counts.
+_Entry = tuple[int, bytes, bytes]
 
 
 def cluster_words(
@@ -41,8 +44,7 @@ def cluster_words(
         neighbours = stage(_neighbours(texts, bigrams_of, frequencies))
         results = [(classes, _class_bigrams(neighbours, classes, n_classes))]
         for turn in range(rounds):
-            movable = neighbours.where((F.col("word") >= FIXED) & (F.pmod(F.hash("word"), F.lit(2)) == turn % 2))
-            classes = _exchange(movable, *results[-1])
+            classes = _exchange(neighbours, slice(turn % 2, None, 2), *results[-1])
             results.append((classes, _class_bigrams(neighbours, classes, n_classes)))
     return max(results, key=lambda result: log_likelihood(result[1]))
 
@@ -57,13 +59,13 @@ def _x_log_x(counts: np.ndarray) -> np.ndarray:
 
 
 def _neighbours(texts: DataFrame, bigrams_of: Bigrams, frequencies: np.ndarray) -> DataFrame:
-    """Per word, its neighbours and their counts. Those before it are numbered on from the number of words.
+    """Per shard, its words with their neighbours and counts. Those before a word are numbered on from the last word.
 
-    Each batch sends a packed row of counts to each shard of words. A shard adds its rows up in two steps, the
-    first of which is spread over more tasks the more frequent its words are.
+    Each batch sends a packed row of counts to each shard. A shard adds its rows up in two steps, the first of which
+    is spread over more tasks the more frequent its words are.
     """
     n_words, width = len(frequencies), 2 * len(frequencies)
-    shards = max(texts.sparkSession.sparkContext.defaultParallelism, n_words * width // _CELLS_PER_SHARD + 1)
+    shards = n_words * width // _CELLS_PER_SHARD + 1
     shard_cells = (n_words // shards + 1) * width
     rows, owners = np.divmod(np.arange(n_words), shards)
     row_start = owners * shard_cells + rows * width
@@ -87,14 +89,14 @@ def _neighbours(texts: DataFrame, bigrams_of: Bigrams, frequencies: np.ndarray)
         heads = run_starts(cells // width)
         packed = ([pack(part) for part in np.split(column, heads[1:])] for column in (cells % width, counts))
         words = cells[heads] // width * shards + key[0].as_py()
-        yield pa.record_batch([words, *packed], ["word", "neighbours", "counts"])
+        yield pa.record_batch([[column] for column in (words, *packed)], ["words", "neighbours", "counts"])
 
     return (
         map_batches(texts, count, "shard long, salt long, cells binary, counts binary")
         .groupBy("shard", "salt")
         .applyInArrow(combine, "shard long, cells binary, counts binary")
         .groupBy("shard")
-        .applyInArrow(by_word, "word long, neighbours binary, counts binary")
+        .applyInArrow(by_word, "words array<long>, neighbours array<binary>, counts array<binary>")
     )
 
 
@@ -110,17 +112,17 @@ def _added_up(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray
     return cells, counts
 
 
-def _profiles(
-    batch: pa.RecordBatch, classes: np.ndarray, n_classes: int
-) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
-    """Each word, how often other words of each class come after and before it, and how often it follows itself."""
-    sided_classes = np.concatenate((classes, n_classes + classes))
-    for row in batch.to_pylist():
-        word, neighbours, counts = row["word"], unpack(row["neighbours"]), unpack(row["counts"])
-        profile = np.bincount(sided_classes[neighbours], counts, 2 * n_classes).reshape(2, n_classes)
-        doubled = counts[neighbours == word].sum()
-        profile[:, classes[word]] -= doubled
-        yield word, *profile, doubled
+def _shards(batch: pa.RecordBatch) -> Iterator[list[_Entry]]:
+    return (list(zip(*shard.values())) for shard in batch.to_pylist())
+
+
+def _profile(entry: _Entry, classes: np.ndarray, n_classes: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """How often other words of each class come after and before a word, and how often it follows itself."""
+    word, counts = entry[0], unpack(entry[2])
+    sides, neighbours = np.divmod(unpack(entry[1]), len(classes))
+    is_other = neighbours != word
+    by_class = np.bincount(sides * n_classes + classes[neighbours], counts * is_other, 2 * n_classes)
+    return by_class[:n_classes], by_class[n_classes:], counts[~is_other].sum() // 2
 
 
 def _add_word(bigrams: np.ndarray, target: int, after: np.ndarray, before: np.ndarray, doubled: int) -> None:
@@ -132,8 +134,9 @@ def _add_word(bigrams: np.ndarray, target: int, after: np.ndarray, before: np.nd
 def _class_bigrams(neighbours: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         partial = np.zeros((n_classes, n_classes))
-        for word, after, _, doubled in _profiles(batch, classes, n_classes):
-            _add_word(partial, classes[word], after, np.zeros(n_classes), doubled)
+        for entry in chain(*_shards(batch)):
+            after, _, doubled = _profile(entry, classes, n_classes)
+            _add_word(partial, classes[entry[0]], after, np.zeros(n_classes), doubled)
         return pa.record_batch([*np.nonzero(partial), partial[partial != 0]], ["first", "second", "count"])
 
     partial_counts = map_batches(neighbours, count, "first long, second long, count double")
@@ -152,16 +155,26 @@ def exchange_gains(bigrams: np.ndarray, after: np.ndarray, before: np.ndarray, d
     return changes.sum(axis=1) - 2 * (_x_log_x(sizes + after.sum() + doubled) - _x_log_x(sizes))
 
 
-def _exchange(movable: DataFrame, classes: np.ndarray, bigrams: np.ndarray) -> np.ndarray:
+def _moves(entries: Iterable[_Entry], classes: np.ndarray, bigrams: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Each word with its best class, given the moves of the words before it."""
+    classes, bigrams = classes.copy(), bigrams.copy()
+    for entry in entries:
+        if (word := entry[0]) >= FIXED:
+            after, before, doubled = _profile(entry, classes, len(bigrams))
+            _add_word(bigrams, classes[word], -after, -before, -doubled)
+            classes[word] = FIXED + exchange_gains(bigrams, after, before, doubled)[FIXED:].argmax()
+            _add_word(bigrams, classes[word], after, before, doubled)
+            yield word, classes[word]
+
+
+def _exchange(neighbours: DataFrame, part: slice, classes: np.ndarray, bigrams: np.ndarray) -> np.ndarray:
+    """The classes after each shard has moved a part of its words, unaware of the other shards' moves."""
+
     def move(batch: pa.RecordBatch) -> pa.RecordBatch:
-        own, targets = bigrams.copy(), []
-        for word, after, before, doubled in _profiles(batch, classes, len(bigrams)):
-            _add_word(own, classes[word], -after, -before, -doubled)
-            targets.append(FIXED + exchange_gains(own, after, before, doubled)[FIXED:].argmax())
-            _add_word(own, targets[-1], after, before, doubled)
-        return pa.record_batch([batch["word"], targets], ["word", "target"])
-
-    moves = map_batches(movable, move, "word long, target long").toArrow()
+        targets = dict(chain(*(_moves(entries[part], classes, bigrams) for entries in _shards(batch))))
+        return pa.record_batch([pa.array(side, pa.int64()) for side in (targets, targets.values())], ["word", "target"])
+
+    moves = map_batches(neighbours, move, "word long, target long").toArrow()
     moved = classes.copy()
     moved[moves["word"].to_numpy()] = moves["target"].to_numpy()
     return moved

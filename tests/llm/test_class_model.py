@@ -79,6 +79,14 @@ def test_exchange_finds_the_parts_of_speech_and_prefers_grammatical_text(spark):
     assert wrong < wrong_base == pytest.approx(right_base) and right_base < right
 
 
+def test_the_classes_do_not_depend_on_partitions_or_batches(spark, request, monkeypatch):
+    monkeypatch.setattr("rollcall.llm.exchange_clustering._CELLS_PER_SHARD", 2000)
+    docs = documents(spark, [(seed, prose(seed, 50, vocabulary=100)) for seed in range(60)])
+    in_one_batch = train_class_model(docs.coalesce(1), n_classes=8, rounds=2)
+    request.getfixturevalue("as_if_large")
+    assert train_class_model(docs, n_classes=8, rounds=2).classes.tolist() == in_one_batch.classes.tolist()
+
+
 def test_the_gain_of_a_move_is_the_change_in_likelihood():
     chance = np.random.default_rng(1)
     text, classes = chance.integers(0, 8, 300), chance.integers(0, 4, 8)

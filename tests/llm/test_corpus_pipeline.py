@@ -53,5 +53,7 @@ def test_each_stage_takes_odd_rows_and_returns_the_columns_it_was_given(spark, f
     assert values(results["jaccard_join"].where("doc_id = 2"), "text") == [long_text]
 
 
-def test_an_empty_table_stays_empty(spark, folder_with, model_path):
-    assert corpus_pipeline.run(spark, folder_with([])).count() == 0
+def test_the_command_turns_an_empty_table_into_an_empty_table(spark, folder_with, model_path):
+    folder = folder_with([])
+    corpus_pipeline.main([folder, f"{folder}/tokens"])
+    assert spark.read.parquet(f"{folder}/tokens").select("token_ids").count() == 0
