@@ -17,7 +17,7 @@ T = TypeVar("T")
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # The arrays made from a batch of text take up to forty times its size.
-_BATCH_BYTES = 4 * 1024 * 1024
+_BATCH_BYTES = 2 * 1024 * 1024
 
 
 def _bound_batches(spark: SparkSession) -> None:
