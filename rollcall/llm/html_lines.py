@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Set
 from dataclasses import dataclass
 from html import unescape
 from itertools import takewhile
@@ -11,7 +12,7 @@ from typing import NamedTuple
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
-      | <(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s>]).*?(?:</(?P=raw)\s*>|\Z)
+      | <(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s>])(?![^>]*["'\s]/>).*?(?:</(?P=raw)\s*>|\Z)
       | <(?P<closing>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)(?:>|\Z)
       | <[!?][^>]*+(?:>|\Z)""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -45,6 +46,8 @@ _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 # Together with "header", these words name the box of an article's title.
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _TITLE_BOX = "title box"
+# Kinds of furniture that never wrap an article, even if they hold a headline.
+_NEVER_WRAPPERS = _CONTROLS | {"aside", "banner", "dialog", "footer", "header", "hidden", "masthead", _TITLE_BOX}
 # A heading that announces reader comments, in English, German, French or Spanish.
 _COMMENTS_HEADING = re.compile(
     r"[\d\W]*(reader |leave a )?(comments?|repl(y|ies)|kommentare?|commentaires?|comentarios?)[\d\W]*", re.IGNORECASE
@@ -58,6 +61,7 @@ class Line(NamedTuple):
     weight: int
     region: int
     block: str
+    in_main: bool = False
 
     @property
     def is_headline(self) -> bool:
@@ -73,19 +77,43 @@ class _Element:
     """An open element, with what it inherits from those around it."""
 
     name: str
+    position: int = 0
     block: str = ""
     region: int = 0
     text_region: int = 0
     furniture: str = ""
     in_article: bool = False
+    in_main: bool = False
+    in_link: bool = False
 
 
 def text_lines(html: str) -> list[Line]:
     """The lines of a page in order, without what its markup declares to be furniture.
 
-    If the page has a single article element, or one with a headline, everything outside counts as furniture.
+    If the page has a single article element, or one with a headline, or else a main part, everything outside counts
+    as furniture. Names can mislead, as "content-sidebar-wrap" does: boxes that hold all headlines and most of the
+    text are taken for wrappers of the article.
     """
-    page, position, html = _Page(), 0, _HUGE_CODE_POINT.sub("&#65533", html)
+    html = _HUGE_CODE_POINT.sub("&#65533", html)
+    page = _read(html)
+    if page.around_headlines and not page.articles and not any(line.is_headline for line in page.lines):
+        unwrapped = _read(html, wrappers=page.around_headlines)
+        if unwrapped.body_weight() > 2 * page.body_weight():
+            page = unwrapped
+    headed = {line.region for line in page.lines if line.is_headline}
+    articles = page.articles if len(page.articles) == 1 else page.articles & headed
+    return [line for line in page.lines if line.region in articles] if articles else _main_part(page.lines)
+
+
+def _main_part(lines: list[Line]) -> list[Line]:
+    """The lines of the main part, with a headline that stands just above it; all lines if there is no such part."""
+    above = list(takewhile(lambda line: not line.in_main, lines))
+    inside = [line for line in lines if line.in_main]
+    return [line for line in above[-1:] if line.is_headline] + inside if inside else lines
+
+
+def _read(html: str, wrappers: Set[int] = frozenset()) -> _Page:
+    page, position = _Page(wrappers), 0
     for markup in _MARKUP.finditer(html):
         page.add_text(html[position : markup.start()])
         position = markup.end()
@@ -95,9 +123,7 @@ def text_lines(html: str) -> list[Line]:
             page.open(markup["name"].lower(), markup["attributes"], position)
     page.add_text(html[position:])
     page.end_line()
-    headed = {line.region for line in page.lines if line.is_headline}
-    articles = page.articles if len(page.articles) == 1 else page.articles & headed
-    return [line for line in page.lines if line.region in articles or not articles]
+    return page
 
 
 def _names_furniture(names: str) -> str:
@@ -110,7 +136,7 @@ def _names_furniture(names: str) -> str:
     return ""
 
 
-def _furniture(name: str, attributes: dict[str, str]) -> str:
+def _furniture(name: str, attributes: dict[str, str], in_code: bool) -> str:
     """The kind of furniture that an element is, or nothing if it may hold content."""
     if name in _FURNITURE_BLOCKS or name in _CONTROLS:
         return name
@@ -119,27 +145,39 @@ def _furniture(name: str, attributes: dict[str, str]) -> str:
     is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
     if is_hidden or _INVISIBLE.search(attributes.get("style", "")):
         return "hidden"
+    # In source code, a class such as "comment" only picks a colour.
+    if in_code:
+        return ""
     # The id of a heading repeats its words, and says nothing about the layout.
     keys = ("class", "role") if name in _HEADINGS else ("class", "role", "id")
     return _names_furniture(" ".join(attributes.get(key, "") for key in keys))
 
 
 class _Page:
-    """Collects lines while tags open and close, forgiving the unclosed and stray tags of real pages."""
+    """Collects lines while tags open and close, forgiving the unclosed and stray tags of real pages.
 
-    def __init__(self):
+    Elements are known by their position. ``around_headlines`` has those around a headline that went as furniture,
+    and ``wrappers`` those to read whatever they are called.
+    """
+
+    def __init__(self, wrappers: Set[int]):
         self.lines: list[Line] = []
         self.articles: set[int] = set()
+        self.around_headlines: set[int] = set()
+        self._wrappers = wrappers
         self._stack = [_Element("")]
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._linked = 0
         self._after_break = False
 
+    def body_weight(self) -> int:
+        return sum(line.weight for line in self.lines if line.block not in _HEADINGS)
+
     def add_text(self, text: str) -> None:
         if text and not self._stack[-1].furniture:
             self._pieces.append(text := unescape(text))
-            self._linked += len(text.strip()) if self._open["a"] else 0
+            self._linked += len(text.strip()) if self._stack[-1].in_link else 0
             self._after_break &= text.isspace()
 
     def end_line(self) -> None:
@@ -147,7 +185,8 @@ class _Page:
             element = self._stack[-1]
             linked = 0 if element.block in _HEADINGS else self._linked
             if element.block == "p" or 2 * linked <= len(text):
-                self.lines.append(Line(text, max(0, len(text) - linked), element.text_region, element.block))
+                weight = max(0, len(text) - linked)
+                self.lines.append(Line(text, weight, element.text_region, element.block, element.in_main))
         self._pieces, self._linked = [], 0
 
     def open(self, name: str, attribute_text: str, position: int) -> None:
@@ -166,6 +205,9 @@ class _Page:
             attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attribute_text)}
             self._stack.append(self._child(name, attributes, position))
             self._open[name] += 1
+        if name == "h1" and self._stack[-1].furniture:
+            positions = (element.position for element in reversed(self._stack))
+            self.around_headlines |= set(takewhile(lambda at: at not in self.around_headlines, positions))
 
     def close(self, name: str) -> None:
         if name in _BLOCKS:
@@ -181,11 +223,17 @@ class _Page:
 
     def _child(self, name: str, attributes: dict[str, str], position: int) -> _Element:
         parent = self._stack[-1]
-        is_content = name == "main" or (name in _HEADINGS and parent.furniture == _TITLE_BOX)
+        is_main = name == "main" or attributes.get("role") == "main"
+        is_content = is_main or (name in _HEADINGS and parent.furniture == _TITLE_BOX)
         inherited = "" if is_content else parent.furniture
         nested = {"header": _TITLE_BOX, "article": "comment"}.get(name) if parent.in_article else ""
-        furniture = inherited or nested or _furniture(name, attributes)
-        child = _Element(name, parent.block, parent.region, parent.text_region, furniture, parent.in_article)
+        in_code = name not in _BLOCKS and (parent.block == "pre" or self._open["code"] > 0)
+        furniture = inherited or nested or _furniture(name, attributes, in_code)
+        if position in self._wrappers and furniture not in _NEVER_WRAPPERS:
+            furniture = ""
+        child = _Element(name, position, parent.block, parent.region, parent.text_region, furniture, parent.in_article)
+        child.in_main = parent.in_main or is_main
+        child.in_link = parent.in_link or (name == "a" and "href" in attributes)
         if name in _BLOCKS:
             child.block, child.text_region = name, parent.region
         if name in _CONTAINERS and not parent.in_article:

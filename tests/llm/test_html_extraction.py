@@ -40,6 +40,17 @@ LAYOUTS = {
     "teasers": f"<article><p>{LONG_NOISE}</p></article><article>{ARTICLE}</article>",
     "boxes as paragraphs": f"<div>{NOISE}</div><div>" + "".join(f"<div>{block}</div>" for block in BLOCKS),
     "breaks as paragraphs": "<div>" + "<br> <br/>".join(BLOCKS) + "</div>",
+    "misnamed wrapper": f"<div class=content-sidebar-wrap><header><h1>Site</h1></header><article>{ARTICLE}</article>"
+    f"<div class=sidebar>{LONG_NOISE}</div></div>",
+    "misnamed boxes": f"<div class='layout sidebar-right'><div class=text-widget>{ARTICLE}</div>"
+    f"<div class=sidebar>{LONG_NOISE}</div></div><div>{NOISE}</div>",
+    "misnamed article": f"<article class='post comments-open'>{ARTICLE}</article><div class=ad>{NOISE}</div>",
+    "unclosed menu": f"<nav>{LINKS}<article>{ARTICLE}</article>",
+    "unclosed advert": f"<div class=ad>{NOISE}<article>{ARTICLE}</article>",
+    "headline in a sidebar": f"<div class=sidebar><h1>About</h1><p>{NOISE}</div><div>{ARTICLE.replace('h1', 'h2')}",
+    "text outside main": f"<div><p>{LONG_NOISE}</div><main>{ARTICLE}</main><div><p>{LONG_NOISE}</div>",
+    "headline above main": ARTICLE.replace("</h1>", "</h1><div role=main>") + f"</div><div><p>{LONG_NOISE}</div>",
+    "self-closing": f"<script src='a.js'/><iframe src=a.html /><article>{ARTICLE}</article>",
     "unclosed": "<head><title>Title</title><BODY><ARTICLE>" + ARTICLE.replace("</p>", "<br>").replace("<p>", "<P><b>"),
 }
 
@@ -60,6 +71,9 @@ def test_the_article_is_found_whole_and_alone(layout):
         ("<p>un<b>bro</b>ken<br>line <a href='a>b'>with a link</a> 1 < 2</p>", "unbroken line with a link 1 < 2"),
         ("<script>x = '</p><p>no'</script><style>p{}</style><!-- <p>no</p> -->yes<script>cut off", "yes"),
         ("<nav>only a menu</nav><article></article><footer>and a footer</footer>", ""),
+        ("<header><h1>Site</h1><p>and its motto</header><div class=menu><h1>Menu</h1><a href=/>Home</a></div>", ""),
+        ("<pre>x = 1 <span class=comment># one</span></pre><p>so <span class=ad>buy</span>", "x = 1 # one\n\nso"),
+        ("<ul><li><a name=first>an anchor</a><li><a href=/>a link</a></ul>", "an anchor"),
         ("<p>Code has<h2>Comments</h2><p>in it", "Code has\n\nComments\n\nin it"),
         pytest.param("&#" + "9" * 5000 + ";", "\ufffd", id="a huge code point"),
         ("</div></p>stray<p><svg/>tags", "stray\n\ntags"),
@@ -75,7 +89,9 @@ def test_any_tag_soup_gives_trimmed_blocks(parts):
     assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n\n"))
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<a ", "</b>", "<p><b>x", "<a b='", "<!--", "<script ", "<a b= "])
+@pytest.mark.parametrize(
+    "piece", ["<div>", "<a ", "</b>", "<p><b>x", "<a b='", "<!--", "<script ", "<script />", "<a b= ", "<nav><h1>x"]
+)
 def test_hostile_markup_takes_linear_time(piece):
     extract(piece * 50_000)
 
