@@ -23,6 +23,9 @@ _HASH_BASE = 0x9E3779B97F4A7C15
 _UNKNOWN_PENALTY = 10.0
 _REMEMBERED_PAIRS = 1_048_573
 _STRETCH = 240
+# After so many stretches that differ, the rest of a word is searched side by side, from frontiers guessed by a run-up.
+_STRETCHES_IN_TURN = 8
+_RUN_UP = 80
 
 
 class _Frontier(NamedTuple):
@@ -32,12 +35,35 @@ class _Frontier(NamedTuple):
     piece: np.ndarray
     hashes: np.ndarray
 
+    def of(self, words: slice) -> _Frontier:
+        return _Frontier(*(part[:, words] for part in self))
+
+    def key_with(self, letters: np.ndarray) -> tuple[bytes, ...]:
+        """All that decides the search of these letters from here."""
+        return tuple(part.tobytes() for part in (letters, *self))
+
+
+# The frontier after some letters, and for each of them the best piece that ends there and its length.
+_Searched = tuple[_Frontier, np.ndarray, np.ndarray]
+
 
 def letters_of(text: str) -> np.ndarray:
     """The code points of a text, scrambled for hashing."""
     return mix(np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64) + 1)
 
 
+def _on_path(size: np.ndarray) -> np.ndarray:
+    """The letters that backpointers lead to from the end of each word. Every step doubles the pointers' reach."""
+    count = size.shape[1]
+    back = np.append(np.maximum(np.arange(size.size) - size.ravel() * count, -1), -1)
+    ends = np.arange(size.size - count, size.size)
+    while (earlier := back[ends]).max() >= 0:
+        ends, back = np.concatenate((ends, earlier[earlier >= 0])), back[back]
+    on_path = np.zeros(size.size, bool)
+    on_path[ends] = True
+    return on_path.reshape(size.shape)
+
+
 class Lattice:
     """The pieces of a model under polynomial hashes. The id ``missing`` stands for any text that is no piece."""
 
@@ -69,31 +95,43 @@ class Lattice:
     def best_paths(self, letters: np.ndarray) -> np.ndarray:
         """For a matrix with a word in each column, the piece that ends at each letter on the word's best path.
 
-        Very long words nearly always repeat themselves, so a stretch that was searched from the same frontier
-        before is not searched again.
+        A stretch that was searched from the same frontier before is not searched again. That settles very long
+        words that repeat themselves, and the others are searched ahead.
         """
         length, count = letters.shape
-        start = np.zeros((1, count), np.int32)
-        frontier = _Frontier(start.astype(np.float32), start + self.missing, start.astype(np.uint64))
+        frontier = self._start(count)
         piece, size = np.empty((2, length, count), np.int32)
         searched = {}
         for first in range(0, length, _STRETCH):
             stretch = slice(first, first + _STRETCH)
-            key = tuple(part.tobytes() for part in (letters[stretch], *frontier))
+            key = frontier.key_with(letters[stretch])
             if key not in searched:
                 searched[key] = self._advance(frontier, letters[stretch])
+                if len(searched) == _STRETCHES_IN_TURN:
+                    searched |= self._search_ahead(letters[first:])
             frontier, piece[stretch], size[stretch] = searched[key]
+        return np.where(_on_path(size), piece, INSIDE)
 
-        chosen = np.full((length, count), INSIDE, np.int32)
-        words, last = np.arange(count), np.full(count, length - 1)
-        while words.size:
-            chosen[last, words] = piece[last, words]
-            last -= size[last, words]
-            words, last = words[last >= 0], last[last >= 0]
-        return chosen
+    def _start(self, count: int) -> _Frontier:
+        start = np.zeros((1, count), np.int32)
+        return _Frontier(start.astype(np.float32), start + self.missing, start.astype(np.uint64))
 
-    def _advance(self, frontier: _Frontier, letters: np.ndarray) -> tuple[_Frontier, np.ndarray, np.ndarray]:
-        """The frontier after more letters, and for each the best piece that ends there and its length."""
+    def _search_ahead(self, letters: np.ndarray) -> dict[tuple[bytes, ...], _Searched]:
+        """Search all whole stretches after the first at once, as if each word began a little before each of them.
+
+        A frontier soon forgets where its word began, so most guesses are right. A wrong one is never looked up.
+        """
+        stretches, count = len(letters) // _STRETCH, letters.shape[1]
+        if stretches < 3:
+            return {}
+        side_by_side = np.hstack(np.split(letters[: stretches * _STRETCH], stretches))
+        run_up, own = side_by_side[-_RUN_UP:, :-count], side_by_side[:, count:]
+        guessed = self._advance(self._start(own.shape[1]), run_up)[0]
+        reached, piece, size = self._advance(guessed, own)
+        columns = (slice(first, first + count) for first in range(0, own.shape[1], count))
+        return {guessed.of(at).key_with(own[:, at]): (reached.of(at), piece[:, at], size[:, at]) for at in columns}
+
+    def _advance(self, frontier: _Frontier, letters: np.ndarray) -> _Searched:
         known, words = len(frontier.score), np.arange(letters.shape[1])
         score, piece, hashes = (np.vstack((part, np.zeros(letters.shape, part.dtype))) for part in frontier)
         size = np.empty_like(piece)

@@ -1,5 +1,6 @@
 import random
 import struct
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
@@ -7,6 +8,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from rollcall.llm.piece_encoding import PieceCodec, decode_tokens, encode_texts
+from rollcall.llm.piece_lattice import Lattice
 from rollcall.llm.piece_model import PieceModel
 from rollcall.llm.queries import encoded_documents
 from rollcall.operators.frames import literal_rows
@@ -64,6 +66,15 @@ def test_very_long_words_are_merged_as_by_the_library(codec, library):
     assert encode(codec, texts) == library.encode(texts)
 
 
+@pytest.mark.parametrize("run_up", [80, 16], ids=["good guesses", "poor guesses"])
+def test_long_words_that_never_repeat_are_searched_side_by_side(codec, library, monkeypatch, run_up):
+    monkeypatch.setattr("rollcall.llm.piece_lattice._RUN_UP", run_up)
+    texts = ["".join(random.Random(seed).choices("aeinrst", k=24_100)) for seed in range(3)]
+    with patch.object(Lattice, "_advance", autospec=True, side_effect=Lattice._advance) as advance:
+        assert encode(codec, texts) == library.encode(texts)
+    assert (advance.call_count < 20) == (run_up == 80)
+
+
 def test_a_unigram_model_gets_its_most_likely_pieces(tmp_path):
     chance = random.Random(1)
     pieces = {"".join(chance.choices("▁abé", k=chance.randrange(1, 6))) for _ in range(300)}
