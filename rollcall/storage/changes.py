@@ -62,7 +62,7 @@ def swap_rows(table: Table, leaving: DataFrame, arriving: DataFrame, key: str, *
 
     losing = sorted((row for row in per_date if row.lost), key=lambda row: row.key_bytes)
     n_light = sum(total <= joins.MAX_BROADCAST_BYTES for total in accumulate(row.key_bytes for row in losing))
-    light = {row.day for row in losing[:n_light]} | (_crowded_dates(table) - {row.day for row in per_date})
+    light = {row.day for row in losing[:n_light]} | (crowded_dates(table) - {row.day for row in per_date})
     heavy = {row.day: row.lost for row in losing[n_light:]}
 
     def keys_on(dates: Set[Day]) -> DataFrame:
@@ -105,7 +105,8 @@ def delete_from(table: Table, keys: DataFrame, key: str) -> None:
             table.replace_dates(survivors(table.read(dates)), dates, grouped=True)
 
 
-def _crowded_dates(table: Table) -> set[Day]:
+def crowded_dates(table: Table) -> set[Day]:
+    """The dates that appends have spread over too many folders."""
     return {day for day, folders in Counter(table.dates()).items() if folders > MAX_FOLDERS_PER_DATE}
 
 

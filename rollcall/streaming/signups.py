@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.functions.cleaning import is_valid, platform_code
+from rollcall.operators.frames import union_all
+from rollcall.operators.joins import possibly_among
 from rollcall.operators.sessions import merge_sessions
 from rollcall.plans.silver import standardize, without_internal
 from rollcall.settings import DEFAULTS, Settings
-from rollcall.storage.changes import dates_in
+from rollcall.storage.changes import crowded_dates, dates_in
 from rollcall.storage.location import Location
 from rollcall.storage.scratch import staged
 from rollcall.storage.table import Day
@@ -40,7 +42,7 @@ class SignupStream(ABC):
 
     def _absorb(self, signups: DataFrame, batch_id: int) -> None:
         with staged(self.table.spark, self._summarize(signups)) as news:
-            self.table.replace_dates(*self._fold(news), batch_id=batch_id)
+            self._add(news, batch_id)
 
     @abstractmethod
     def _signups(self, rows: DataFrame) -> DataFrame:
@@ -51,8 +53,8 @@ class SignupStream(ABC):
         """New sign-ups as rows of the summary."""
 
     @abstractmethod
-    def _fold(self, news: DataFrame) -> tuple[DataFrame, set[Day]]:
-        """The summary's rows after adding these, and the days that they replace."""
+    def _add(self, news: DataFrame, batch_id: int) -> None:
+        """Add these rows to the summary, in one write that notes the batch."""
 
 
 class HourlyCounts(SignupStream):
@@ -76,14 +78,19 @@ class HourlyCounts(SignupStream):
             F.col("count").alias("registrations"),
         )
 
-    def _fold(self, news: DataFrame) -> tuple[DataFrame, set[Day]]:
+    def _add(self, news: DataFrame, batch_id: int) -> None:
         days = dates_in(news, "day")
         totals = self.table.together_with(news, days).groupBy("window_start", "window_end", "platform_code", "day")
-        return totals.agg(F.sum("registrations").alias("registrations")), days
+        self.table.replace_dates(totals.agg(F.sum("registrations").alias("registrations")), days, batch_id=batch_id)
 
 
 class SignupBursts(SignupStream):
-    """Runs of look-alike sign-ups on one campaign, which point to bots."""
+    """Runs of look-alike sign-ups on one campaign, which point to bots.
+
+    The table is a ledger, so that a batch writes only what it changes: a burst is entered with the ``sign`` 1 under
+    its last day, and again with -1 once it has grown or been joined to another. A day that many batches have written
+    to is netted out by the first batch that has no sign-up for it.
+    """
 
     PROFILE = ("campaign_id", "country_code", "platform_code", "birth_year")
     MAX_PAUSE = timedelta(minutes=5)
@@ -94,7 +101,7 @@ class SignupBursts(SignupStream):
 
     def read(self, min_signups: int = 10) -> DataFrame:
         """The bursts of at least this size. Smaller ones are stored too, since late rows may join them up."""
-        return self.table.read().where(F.col("registrations") >= min_signups).drop("day")
+        return self._net(self.table.read().where(F.col("registrations") >= min_signups)).drop("day", "sign")
 
     def _signups(self, rows: DataFrame) -> DataFrame:
         clean = standardize(rows, self._country_codes, self.settings).dropna(subset="campaign_id")
@@ -105,19 +112,38 @@ class SignupBursts(SignupStream):
         spans = {"first_at": moment, "last_at": moment, "registrations": F.lit(1), "day": F.to_date(moment)}
         return signups.withColumns(spans).select(*self.PROFILE, *spans)
 
-    def _fold(self, news: DataFrame) -> tuple[DataFrame, set[Day]]:
-        dates = dates_in(news, "day")
-        days = dates | self._days_within_reach(dates)
-        bursts = merge_sessions(self.table.together_with(news, days), self.PROFILE, self.MAX_PAUSE, "registrations")
-        return bursts.withColumn("day", F.to_date("last_at")), days
-
-    def _days_within_reach(self, dates: set[Day]) -> set[Day]:
-        """The stored days with a burst that a sign-up of these dates could join. A burst's day is its last."""
-        if not dates or not self.table.exists():
-            return set()
-        arrivals = F.lit(sorted(dates)).cast("array<date>")
-        first, last = F.to_date(F.col("first_at") - self.MAX_PAUSE), F.to_date(F.col("last_at") + self.MAX_PAUSE)
-        not_long_over = self.table.read().where(F.col("day") >= F.date_sub(F.array_min(arrivals), 1))
-        reaches = not_long_over.groupBy("day").agg(F.min(first).alias("first"), F.max(last).alias("last"))
-        in_reach = F.exists(arrivals, lambda arrival: arrival.between(F.col("first"), F.col("last")))
-        return dates_in(reaches.where(in_reach), "day")
+    def _add(self, news: DataFrame, batch_id: int) -> None:
+        arrivals = news.groupBy(F.col("day").cast("string").alias("day")).agg(
+            F.min(F.unix_micros("first_at")).alias("first"), F.max(F.unix_micros("last_at")).alias("last")
+        )
+        periods = {row.day: [row.first, row.last] for row in arrivals.collect()}
+        joinable = self._net(possibly_among(self._entries_near(periods, news), self._keyed(news), "profile"))
+        spans = news.unionByName(joinable.drop("sign"))
+        bursts = merge_sessions(spans, self.PROFILE, self.MAX_PAUSE, "registrations")
+        entries = [
+            bursts.withColumns({"day": F.to_date("last_at"), "sign": F.lit(1)}),
+            joinable.withColumn("sign", F.lit(-1)),
+        ]
+        if quiet := crowded_dates(self.table) - periods.keys():
+            entries.append(self.table.read(quiet))
+        self.table.append(self._net(union_all(entries)), dropping=quiet, batch_id=batch_id)
+
+    def _entries_near(self, periods: dict[Day, list[int]], news: DataFrame) -> DataFrame:
+        """The stored entries within a pause of any of these periods, which are given in microseconds."""
+        if not periods or not self.table.exists():
+            return self._keyed(news.limit(0).withColumn("sign", F.lit(1)))
+        pause = self.MAX_PAUSE // timedelta(microseconds=1)
+        first, last = F.unix_micros("first_at") - pause, F.unix_micros("last_at") + pause
+        is_near = F.exists(F.lit(list(periods.values())), lambda period: (first <= period[1]) & (period[0] <= last))
+        # This bound reaches the scan, which skips the dates and row groups before it.
+        since = F.timestamp_micros(F.lit(min(periods.values())[0] - pause))
+        recent = self.table.read().where((F.col("day") >= F.to_date(since)) & (F.col("last_at") >= since))
+        return self._keyed(recent.where(is_near))
+
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("profile", F.xxhash64(*self.PROFILE))
+
+    def _net(self, entries: DataFrame) -> DataFrame:
+        """The entries that no other one cancels."""
+        totals = entries.groupBy(*self.PROFILE, "first_at", "last_at", "registrations", "day")
+        return totals.agg(F.sum("sign").alias("sign")).where(F.col("sign") != 0)
