@@ -132,7 +132,7 @@ def test_a_batch_of_new_players_reads_no_stored_player_and_only_the_counts_of_it
     assert values(job.read(), "registration_count") == [None, 10]
 
 
-def test_a_late_sign_up_joins_two_bursts_across_midnight(spark, feed, lookups):
+def test_a_late_sign_up_joins_two_bursts_across_midnight(spark, feed, lookups, either_join):
     midnight, pause = utc("2024-01-10 00:00"), timedelta(minutes=5)
 
     def sign_up(*steps, shift=timedelta(0)):
