@@ -38,19 +38,23 @@ _SHORTEST_TESTED = 20
 _STEPS_PER_DECADE = 20
 _SMALLEST_P = 1e-15
 
-_FINDINGS = "array<struct<kind: string, start: long, end: long, encoding: string, doublings: long, step: long>>"
+_FINDINGS = (
+    "array<struct<kind: string, start: long, end: long, value_start: long,"
+    " encoding: string, doublings: long, step: long>>"
+)
 _FINDING = pa.struct(
-    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "value_start": pa.int64()}
     | {"encoding": pa.string(), "doublings": pa.int64(), "step": pa.int64()}
 )
 
 
 def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.02) -> DataFrame:
-    """Per row: ``doc_id`` and ``secrets``, an array of ``kind``, ``start`` and ``end`` ordered by start.
+    """Per row: ``doc_id`` and ``secrets``, an array of ``kind``, ``start``, ``end`` and ``value_start``, by start.
 
-    Offsets count code points from 0, and the end is exclusive. The kinds are:
+    Offsets count code points from 0, and the end is exclusive. A span is a whole match. The secret itself, which is
+    all that has to be redacted, runs from ``value_start`` to the end. The kinds are:
 
-    * ``assign``: a value of 12 or more characters that is assigned to a password, secret, token or API key.
+    * ``assign``: the name of a password, secret, token or API key, and the value of 12 or more characters given to it.
     * ``access``: ``AKIA`` and 14 or more capitals and digits.
     * ``hex``: 16 or more lower-case hexadecimal digits.
     * ``random``: a token of 20 or more characters that passes for random and lies in no span of another kind.
@@ -73,28 +77,29 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.02) -> DataFra
     return found.select("doc_id", secrets.alias("secrets"))
 
 
-def _pattern_spans(text: str, tokens: list[re.Match]) -> Iterator[tuple[str, int, int]]:
+def _pattern_spans(text: str, tokens: list[re.Match]) -> Iterator[tuple[str, int, int, int]]:
+    """The kind, start and end of each match, and the start of its value."""
     for match in _ASSIGNMENT.finditer(text):
         if len(match[2]) >= _SHORTEST_ASSIGNED:
-            yield "assign", *match.span(2)
+            yield "assign", *match.span(), match.start(2)
     for kind, shape in _KEY_SHAPES.items():
         for token in tokens:
-            yield from ((kind, *match.span()) for match in shape.finditer(text, *token.span()))
+            yield from ((kind, *match.span(), match.start()) for match in shape.finditer(text, *token.span()))
 
 
 def _findings(text: str) -> list[dict]:
     """The spans of the patterns, and the other long tokens with their test results."""
     tokens = list(_TOKEN.finditer(text))
     findings, uncovered = [], bytearray(b"\x01") * len(text)
-    for kind, start, end in _pattern_spans(text, tokens):
-        findings.append({"kind": kind, "start": start, "end": end})
+    for kind, start, end, value_start in _pattern_spans(text, tokens):
+        findings.append({"kind": kind, "start": start, "end": end, "value_start": value_start})
         uncovered[start:end] = bytes(end - start)
     for token in tokens:
         start, end = token.span()
         if end - start >= _SHORTEST_TESTED and any(uncovered[start:end]) and (encoding := infer_encoding(token[0])):
             step = int(-log10(max(randomness(token[0], encoding), _SMALLEST_P)) * _STEPS_PER_DECADE)
             doublings = ((end - start) // _SHORTEST_TESTED).bit_length() - 1
-            span = {"kind": RANDOM_KIND, "start": start, "end": end}
+            span = {"kind": RANDOM_KIND, "start": start, "end": end, "value_start": start}
             findings.append(span | {"encoding": encoding, "doublings": doublings, "step": step})
     return sorted(findings, key=lambda finding: finding["start"])
 

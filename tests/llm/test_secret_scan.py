@@ -31,7 +31,7 @@ ORDINARY_TOKENS = [
 
 def pattern_spans(text):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, shortest) in PATTERNS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -45,7 +45,7 @@ def random_keys(encoding, length, count):
 
 
 def spans_by_id(docs):
-    return {row.doc_id: [tuple(secret) for secret in row.secrets] for row in scan_secrets(docs).collect()}
+    return {row.doc_id: [secret[:3] for secret in row.secrets] for row in scan_secrets(docs).collect()}
 
 
 def test_patterns_match_as_plain_regular_expressions_do(spark):
@@ -59,6 +59,15 @@ def test_patterns_match_as_plain_regular_expressions_do(spark):
     assert {span[0] for spans in expected for span in spans} == set(PATTERNS)
 
 
+def test_a_span_is_the_whole_match_and_tells_where_its_value_starts(spark):
+    text = "é API_KEY = 'opens-nothing-at-all' and 0123456789abcdef"
+    secrets = scan_secrets(documents(spark, [(1, text)])).first().secrets
+    assert [(text[own.start : own.end], text[own.value_start : own.end]) for own in secrets] == [
+        ("API_KEY = 'opens-nothing-at-all", "opens-nothing-at-all"),
+        ("0123456789abcdef", "0123456789abcdef"),
+    ]
+
+
 def test_random_keys_are_reported_and_ordinary_long_tokens_are_not(spark):
     keys = [key for name in ENCODINGS.keys() - {"hex"} for size in (24, 40, 90) for key in random_keys(name, size, 30)]
     found = spans_by_id(documents(spark, enumerate(f"é {token}, é" for token in keys + ORDINARY_TOKENS * 50)))
