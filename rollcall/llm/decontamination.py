@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.batches import Shared, batch_column, struct_array, utf8_texts
-from rollcall.llm.frames import whole_text, with_fields
-from rollcall.llm.words import SPANS, KeySet, Span, Words, merge_spans, span_lists
+from rollcall.llm.frames import annotate, row_key, staging, whole_text, with_fields
+from rollcall.llm.words import SPANS, Span, Words, merge_spans, span_lists
+from rollcall.operators.frames import union_all
 from rollcall.storage.scratch import materialize
 
-# The index of a benchmark takes about fifty times the size of its text.
-MAX_SHARD_BYTES = 4 * 1024 * 1024
+# The index of a shard takes about five times the size of its text, and eleven if every word is one letter.
+MAX_SHARD_BYTES = 16 * 1024 * 1024
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
-_FINDINGS = f"n_words long, n_hit long, hit_spans {SPANS}, item_ids array<string>, kept_text string"
+_HITS = f"hit_spans {SPANS}, item_ids array<string>"
+_FINDINGS = f"n_words long, n_hit long, {_HITS}, kept_text string"
 
 
 def find_contamination(
@@ -39,55 +41,101 @@ def find_contamination(
     * ``kept_text``: the text without the hit words, for removing spans.
     * ``contaminated``: some words are hit, at least ``min_hit_percent`` of all, for removing documents.
 
-    The hashes of the windows are broadcast, and each hit is verified word for word. Documents are not shuffled.
-    A benchmark beyond ``max_shard_bytes`` is taken in shards of about that size, with a stored pass for each.
+    The hashes of the windows are broadcast, and each hit is verified word for word. A benchmark beyond
+    ``max_shard_bytes`` is taken in shards of about that size. The documents are then read again for each, but only
+    the hits are stored, and only documents that are likely to have one can be shuffled.
 
     A null text has no words. Every row is judged on its own. Benchmark rows that share an id are one item, and
     those without an id hit words but are not listed.
     """
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
     shards = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // max_shard_bytes + 1
-    rows = docs.withColumns({"hit_spans": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")})
-    for shard in range(shards):
+
+    def index_of(shard: int) -> Shared[WindowIndex]:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
-        index = Shared(docs.sparkSession, WindowIndex(own.toArrow(), window))
-        rows = _scan(rows, index)
-        if shard < shards - 1:
-            rows = materialize(rows.drop("kept_text"))
-            index.release()
+        return Shared(docs.sparkSession, WindowIndex(own.toArrow(), window))
+
+    if shards == 1:
+        rows = with_fields(docs, _findings(index_of(0)))
+    else:
+        earlier = _stored_hits(docs, map(index_of, range(1, shards)))
+        rows = annotate(docs, earlier, row_key(), partial(_findings, index_of(0)))
     n_hit = F.col("n_hit")
     return rows.withColumn("contaminated", (n_hit > 0) & (100 * n_hit >= min_hit_percent * F.col("n_words")))
 
 
 class WindowIndex:
-    """The windows of some items: a set of hashes for each length, and the items that hold each phrase."""
+    """The windows of some items: a set of hashes for each length, and the items' words to verify hits against."""
 
     def __init__(self, items: pa.Table, window: int):
         words = Words(utf8_texts(items["text"]), _SEPARATORS, fold_case=True)
-        item_ids = items["item_id"].to_pylist()
+        self._item_ids, self._first_words = items["item_id"].combine_chunks(), words.first
+        self._text, self._offsets = words.single_spaced()
+        self._sets: dict[int, _WindowSet] = {}
         sizes = np.minimum(words.counts, window)
-        self._hashes: dict[int, KeySet] = {}
-        self._holders: dict[bytes, list[str | None]] = defaultdict(list)
         for size in set(sizes.tolist()) - {0}:
             starts, hashes = words.windows(size)
             wanted = sizes[words.text_of[starts]] == size
-            self._hashes[size] = KeySet(np.unique(hashes[wanted]))
-            for start in starts[wanted].tolist():
-                self._holders[words.phrase(start, size)].append(item_ids[words.text_of[start]])
+            self._sets[size] = _WindowSet(starts[wanted], hashes[wanted])
 
     def occurrences(self, words: Words) -> Iterator[tuple[int, Span, list[str | None]]]:
         """The text, the span of its words and the items of each occurrence of a window."""
-        for size, known in self._hashes.items():
+        holders_of = cache(self._holders)
+        for size, known in self._sets.items():
             starts, hashes = words.windows(size)
-            hits = starts[known.find(hashes)[0]]
-            texts = words.text_of[hits]
-            for hit, text, start in zip(hits.tolist(), texts.tolist(), (hits - words.first[texts]).tolist()):
-                if holders := self._holders.get(words.phrase(hit, size)):
+            found = known.find(hashes)
+            hits, texts = starts[found], words.text_of[starts[found]]
+            columns = (hits, hashes[found], texts, hits - words.first[texts])
+            for hit, key, text, start in zip(*(column.tolist() for column in columns)):
+                if holders := holders_of(size, key, words.phrase(hit, size)):
                     yield text, (start, start + size), holders
 
+    def _holders(self, size: int, key: int, phrase: bytes) -> list[str | None]:
+        """The items that have this very phrase among their windows with this hash."""
+        starts = self._sets[size].starts_of(key)
+        bounds = zip(self._offsets[starts].tolist(), self._offsets[starts + size].tolist())
+        equal = starts[[self._text[left : right - 1] == phrase for left, right in bounds]]
+        return self._item_ids.take(np.unique(self._first_words.searchsorted(equal, "right") - 1)).to_pylist()
+
+
+class _WindowSet:
+    """The first words of windows, sorted by hash, behind a bitmap that turns most absent hashes away."""
+
+    def __init__(self, starts: np.ndarray, hashes: np.ndarray):
+        order = np.argsort(hashes)
+        self._starts, self._hashes = starts[order].astype(np.int32), hashes[order]
+        self._shift = 64 - (len(hashes).bit_length() + 4)
+        present = np.zeros(1 << (64 - self._shift), bool)
+        present[hashes >> self._shift] = True
+        self._present = np.packbits(present, bitorder="little")
+
+    def find(self, probes: np.ndarray) -> np.ndarray:
+        """The indexes of the probes that are in the set."""
+        bits = (probes >> self._shift).view(np.int64)
+        likely = np.flatnonzero((self._present[bits >> 3] >> (bits.astype(np.uint8) & 7)) & 1)
+        wanted = probes[likely]
+        return likely[self._hashes.take(self._hashes.searchsorted(wanted), mode="clip") == wanted]
+
+    def starts_of(self, key: int) -> np.ndarray:
+        left, right = (self._hashes.searchsorted(np.uint64(key), side) for side in ("left", "right"))
+        return self._starts[left:right]
+
+
+def _stored_hits(docs: DataFrame, indexes: Iterable[Shared[WindowIndex]]) -> DataFrame:
+    """A stored table with the ``row_key``, spans and items of the rows that any of some shards hits."""
+    texts = docs.select(*(column.alias(name) for name, column in row_key().items()), "text")
+    lists, passes = ("hit_spans", "item_ids"), []
+    with staging() as stage:
+        for index in indexes:
+            hit = with_fields(texts, _findings(index)).where(F.col("n_hit") > 0)
+            passes.append(stage(hit.select(*row_key(), *lists)))
+            index.release()
+        gathered = (F.flatten(F.collect_set(name)).alias(name) for name in lists)
+        return materialize(union_all(passes).groupBy(*row_key()).agg(*gathered))
+
 
-def _scan(rows: DataFrame, index: Shared[WindowIndex]) -> DataFrame:
-    """Add the occurrences of one shard's windows to those found so far."""
+def _findings(index: Shared[WindowIndex], earlier: Column | None = None) -> Column:
+    """The results for a row's text, from one shard's windows and the ``earlier`` hits of other shards."""
 
     def scan(texts: pa.Array, earlier_spans: pa.Array, earlier_items: pa.Array) -> pa.Array:
         words = Words(utf8_texts(texts), _SEPARATORS, fold_case=True)
@@ -106,4 +154,6 @@ def _scan(rows: DataFrame, index: Shared[WindowIndex]) -> DataFrame:
             kept_text=kept_text,
         )
 
-    return with_fields(rows, batch_column(scan, _FINDINGS, whole_text(), "hit_spans", "item_ids"))
+    earlier = F.lit(None).cast(f"struct<{_HITS}>") if earlier is None else earlier
+    so_far = (F.coalesce(earlier[name], F.array()) for name in ("hit_spans", "item_ids"))
+    return batch_column(scan, _FINDINGS, whole_text(), *so_far)

@@ -112,6 +112,16 @@ class Words:
         bounds = zip(self._starts[start : start + size].tolist(), self._ends[start : start + size].tolist())
         return b" ".join(self._data[left:right] for left, right in bounds)
 
+    def single_spaced(self) -> tuple[bytes, np.ndarray]:
+        """All words, each followed by a space, and their ``offsets_of`` in those bytes."""
+        data = np.frombuffer(self._data, np.uint8).copy()
+        data[self._ends] = ord(" ")
+        changes = np.zeros(len(data), np.int8)
+        changes[self._starts] = 1
+        changes[self._ends + 1] -= 1
+        kept = np.cumsum(changes, dtype=np.int8).view(bool)
+        return data[kept].tobytes(), offsets_of(self._ends - self._starts + 1).astype(np.uint32)
+
     def cut(self, spans: Sequence[Sequence[Span]]) -> tuple[pa.Array, pa.Array]:
         """For each text, the number of words in its merged spans and what is left without them."""
         sizes = pa.array([sum(end - start for start, end in own) for own in spans], pa.int64())

@@ -1,3 +1,4 @@
+import pickle
 import random
 import re
 
@@ -36,8 +37,8 @@ def by_hand(text, items):
     return len(own), len(hit), sorted(map(str, found - {None})), 0 < len(hit) >= len(own) / 20, rest
 
 
-@pytest.mark.parametrize("max_shard_bytes", [10**6, 300], ids=["one shard", "several shards"])
-def test_odd_and_random_rows_match_brute_force(spark, max_shard_bytes):
+@pytest.mark.parametrize("max_shard_bytes", [10**6, 300, 150], ids=["one shard", "two shards", "several shards"])
+def test_odd_and_random_rows_match_brute_force(spark, either_plan, max_shard_bytes):
     chance = random.Random(1)
     items = [(9, prose(1, 30)), (10, prose(1, 13)), (11, prose(2, 12)), (11, "One"), (None, prose(3, 20))]
     items += [(12, "é É"), (13, None), (14, "?!"), (9, prose(1, 30)), (15, "😀 漢字"), (16, "la " * 14)]
@@ -67,6 +68,20 @@ def test_equal_hashes_alone_are_no_hit(monkeypatch):
     assert list(index.occurrences(Words([b"or not to be so"]))) == [(0, (2, 4), ["1"])]
 
 
+def test_further_shards_store_hits_but_no_texts(spark):
+    docs = documents(spark, [(row, prose(row, 40)) for row in range(50)])
+    result = find_contamination(docs, benchmark(spark, [(row, prose(row, 20)) for row in range(6)]), 13, 5, 300)
+    stored = spark.read.parquet(*result.inputFiles())
+    assert stored.columns == ["doc_id", "text_hash", "hit_spans", "item_ids"] and 0 < stored.count() <= 6
+    assert tuples(result.where("contaminated"), "doc_id", "item_ids") == [(row, [str(row)]) for row in range(6)]
+
+
+@pytest.mark.parametrize(("text", "factor"), [(prose(1, 70_000), 5), ("a b " * 35_000, 11)], ids=["prose", "letters"])
+def test_an_index_is_a_small_multiple_of_its_text(text, factor):
+    index = WindowIndex(pa.table({"item_id": ["1"], "text": [text]}), window=13)
+    assert len(pickle.dumps(index)) < factor * len(text)
+
+
 def test_either_table_may_be_empty(spark):
     docs, items = documents(spark, [(1, "a b")]), benchmark(spark, [(1, "a b")])
     assert tuples(find_contamination(docs, items.limit(0)), *RESULTS) == [(2, 0, [], False, "a b")]
