@@ -10,12 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.joins import is_small, sift
-from rollcall.storage.scratch import staged
+from rollcall.storage.scratch import materialize, staged
 
 Stage = Callable[[DataFrame], DataFrame]
 
 # Tables of ids compress well, and take many times their size on disk once they are hashed for a join.
 _MAX_BROADCAST_BYTES = 4 * 1024 * 1024
+# A group is split once it has so many rows. Blocks grow with the table, so that the split groups can be broadcast.
+_MIN_BLOCK_ROWS = 20_000
+_MAX_SPLIT_GROUPS = 200_000
 
 
 @contextmanager
@@ -87,3 +90,28 @@ def annotate(
         likely, others = sift(keyed, notes.select(F.xxhash64(*on).alias(hashed)), hashed)
         joined = likely.join(packed, matching, "left").union(others.withColumn(name, F.lit(None)))
     return with_fields(joined, fields(note)).drop(name, hashed)
+
+
+def annotate_groups(
+    docs: DataFrame, notes: DataFrame, on: Mapping[str, Column], fields: Callable[[Column], Column]
+) -> DataFrame:
+    """As ``annotate``, for keys that any share of the documents may have.
+
+    If the notes are too many to broadcast, each large group is dealt into blocks that get a copy of its note each.
+    """
+    if is_small(notes, _MAX_BROADCAST_BYTES):
+        return annotate(docs, notes, on, fields)
+    block_rows = max(_MIN_BLOCK_ROWS, docs.count() // _MAX_SPLIT_GROUPS)
+    group, block = F.xxhash64(*on.values()), f"block_{uuid4().hex}"
+    sizes = docs.groupBy(group.alias("group")).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    large = materialize(sizes.where(F.col("blocks") > 1).repartition(1))
+
+    def own_block(size: Column) -> Column:
+        return F.struct(F.pmod(F.xxhash64(*row_key().values()), F.coalesce(size["blocks"], F.lit(1))).alias(block))
+
+    def all_blocks(size: Column) -> Column:
+        return F.struct(F.sequence(F.lit(0), F.coalesce(size["blocks"], F.lit(1)) - 1).alias(block))
+
+    dealt = annotate(docs, large, {"group": group}, own_block)
+    copies = annotate(notes, large, {"group": F.xxhash64(*on)}, all_blocks).withColumn(block, F.explode(block))
+    return annotate(dealt, materialize(copies), {**on, block: F.col(block)}, fields).drop(block)

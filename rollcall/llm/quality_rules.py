@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.frames import annotate, let, lookup, staging, whole_text, with_fields, words_of
+from rollcall.llm.frames import annotate_groups, let, lookup, staging, whole_text, with_fields, words_of
 from rollcall.storage.scratch import materialize
 
 
@@ -39,7 +39,8 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLi
     A null text is an empty one, and fails. Rows with a null host form one host. Every row is judged, also
     repeated ones and those without an id.
     """
-    stripped = annotate(docs, boilerplate_lines(docs, host, limits), {"host": F.col(host)}, _without_boilerplate)
+    boilerplate = boilerplate_lines(docs, host, limits)
+    stripped = annotate_groups(docs, boilerplate, {"host": F.col(host)}, _without_boilerplate)
     measured = with_fields(stripped, let(words_of(whole_text()), _measures))
     n_words = F.col("n_words")
     failed = (n_words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeated_percent * n_words)
@@ -61,7 +62,7 @@ def boilerplate_lines(docs: DataFrame, host: str, limits: QualityLimits) -> Data
     counts = lines.groupBy("host", "line").agg(F.count_distinct("document").alias("documents"))
     with staging() as stage:
         common = stage(counts.where(F.col("documents") > limits.max_line_documents))
-        hosts = common.where(F.col("line").isNull()).drop("line").toDF("counted_host", "host_documents")
+        hosts = stage(common.where(F.col("line").isNull()).drop("line").toDF("counted_host", "host_documents"))
         frequent = common.join(lookup(hosts), F.col("host").eqNullSafe(F.col("counted_host"))).where(
             F.col("line").isNotNull() & (F.col("documents") > limits.max_line_share * F.col("host_documents"))
         )

@@ -22,7 +22,8 @@ def model_path():
 
 @pytest.fixture
 def as_if_large(spark, no_broadcasts, monkeypatch):
-    """Take the paths of a large corpus: many batches, stops for parcels, and no table small enough to broadcast."""
+    """Take the paths of a large corpus: many batches, stops for parcels, split groups, and no broadcast of a table."""
+    monkeypatch.setattr("rollcall.llm.frames._MIN_BLOCK_ROWS", 5)
     monkeypatch.setattr("rollcall.llm.parcels.MAX_FAN_OUT", 3)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     yield
