@@ -5,9 +5,9 @@ class. Tokens are the runs between ASCII white space, with A to Z lower-cased, a
 serves as the context of a text's first word. Half a count is added to every class transition, to every token seen
 and to one token that stands for all unseen ones.
 
-Frequent words are clustered. The others, of whose neighbours too little is known, share a class but keep their own
-exact counts. The vocabulary is unbounded: its head is broadcast and its tail is joined, so frequent words are
-never shuffled for scoring.
+Every word that reaches a least count is clustered. The others, of whose neighbours too little is known, share a class
+but keep their own exact counts. The vocabulary is unbounded: its head is broadcast and its tail is joined, in
+training as in scoring, so frequent words are never shuffled to be looked up.
 """
 
 from __future__ import annotations
@@ -18,12 +18,13 @@ from math import log10
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.batches import Shared, batch_column, map_batches, offsets_of, struct_array
-from rollcall.llm.exchange_clustering import FIXED, cluster_words
-from rollcall.llm.frames import lookup, staging, whole_text, with_fields
+from rollcall.llm.exchange_clustering import FIXED, Bigrams, cluster_words
+from rollcall.llm.frames import Stage, lookup, staging, whole_text, with_fields
+from rollcall.operators.frames import literal_rows
 from rollcall.storage.scratch import materialize
 
 _ADDED = 0.5
@@ -31,21 +32,30 @@ _ADDED = 0.5
 _MAX_HEAD_WORD_BYTES = 64
 # The two fixed words of the clustering, and their classes.
 _END, _RARE = range(FIXED)
+# Stands for the number or class of a word beyond the head, until the join has found it.
+_OPEN = -1
+# A text's words beyond the head, and both sides of the bigrams that have such a word.
+_TAIL_FIELDS = "tail array<string>, first array<int>, second array<int>"
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """``vocabulary`` is a stored table of every ``word`` with its ``count``; ``head`` has its most frequent rows.
+    """``vocabulary`` stores every ``word``, ``count`` and ``class``; ``head`` has its most frequent words.
 
-    ``classes`` gives the class of each word of the head, and ``bigrams`` how often each class follows each other.
+    ``classes`` gives the class of each word of the head, ``members`` the number of all words in each class, and
+    ``bigrams`` how often each class follows each other.
     """
 
     vocabulary: DataFrame
-    n_words: int
     head: pa.Table
     classes: np.ndarray
+    members: np.ndarray
     bigrams: np.ndarray
 
+    @property
+    def n_words(self) -> int:
+        return int(self.members.sum())
+
     @property
     def n_tokens(self) -> int:
         return int(self.bigrams.sum())
@@ -56,9 +66,8 @@ class ClassModel:
 
     def class_masses(self) -> np.ndarray:
         """The smoothed counts of the tokens of each class."""
-        members = np.bincount(self.classes, minlength=len(self.bigrams))
-        members[_END] += 1
-        members[_RARE] += self.n_words - len(self.classes) + 1
+        members = self.members.copy()
+        members[[_END, _RARE]] += 1
         return self.bigrams.sum(axis=0) + _ADDED * members
 
     def step_scores(self) -> np.ndarray:
@@ -74,34 +83,35 @@ def train_class_model(
     n_classes: int = 32,
     rounds: int = 8,
     min_count: int = 3,
-    clustered_words: int = 20_000,
     broadcast_words: int = 250_000,
 ) -> ClassModel:
-    """Count every token of every row, and cluster the most frequent words that occur ``min_count`` times.
+    """Count every token of every row, and cluster all words that occur at least ``min_count`` times.
 
-    ``clustered_words`` sets the size of the model. ``broadcast_words`` affects only the plan, not the scores.
-    A null text is an empty one, and repeated rows count each time.
+    ``broadcast_words`` affects only the plan, not the classes or scores. A null text is an empty one, and repeated
+    rows count each time.
     """
-    if n_classes <= FIXED or broadcast_words < clustered_words:
-        raise ValueError(f"a model needs more than {FIXED} classes, and must broadcast its clustered words")
-    texts = docs.select(whole_text().alias("text"))
-    counts = map_batches(texts, _count_words, "word string, count long")
-    vocabulary = materialize(counts.groupBy("word").agg(F.sum("count").alias("count")))
-    head = _most_frequent(vocabulary.where(F.octet_length("word") <= _MAX_HEAD_WORD_BYTES), broadcast_words)
-    clustered = head.filter(pc.field("count") >= min_count)[:clustered_words].to_pydict()
-    shared = Shared(docs.sparkSession, pa.array(clustered["word"], pa.string()))
-    n_words, n_occurrences = vocabulary.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-    frequencies = np.array([docs.count(), n_occurrences - sum(clustered["count"]), *clustered["count"]])
-
-    def bigrams_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        words, owners = _words(batch["text"])
-        ranks = _ranks(words, shared.value)
-        tokens = _with_ends(np.where(ranks >= 0, FIXED + ranks, _RARE), owners, len(batch))
-        return np.roll(tokens, 1), tokens
-
-    classes, bigrams = cluster_words(texts, bigrams_of, frequencies, n_classes, rounds)
-    classes = np.concatenate((classes[FIXED:], np.full(len(head) - len(clustered["word"]), _RARE)))
-    return ClassModel(vocabulary, n_words, head, classes, bigrams)
+    if n_classes <= FIXED:
+        raise ValueError(f"a model needs more than {FIXED} classes")
+    spark, texts = docs.sparkSession, docs.select(whole_text().alias("text"))
+    with staging() as stage:
+        counts = map_batches(texts, _count_words, "word string, count long")
+        counts = stage(counts.groupBy("word").agg(F.sum("count").alias("count")))
+        clustered = _numbered(counts.where(F.col("count") >= min_count), stage)
+        rare = counts.where(F.col("count") < min_count).withColumn("number", F.lit(_RARE))
+        numbered = clustered.unionByName(rare)
+        head = _most_frequent(numbered.where(F.octet_length("word") <= _MAX_HEAD_WORD_BYTES), broadcast_words)
+
+        fixed = [(_END, docs.count()), (_RARE, rare.agg(F.sum("count")).first()[0] or 0)]
+        frequencies = clustered.select("number", "count").union(literal_rows(spark, fixed, "number long, count long"))
+        classes, bigrams = cluster_words(_bigram_sources(texts, head, clustered, stage), frequencies, n_classes, rounds)
+
+        shared = Shared(spark, classes)
+        own_class = batch_column(lambda words: pa.array(shared.value[words.to_numpy()], pa.int32()), "int", "number")
+        vocabulary = materialize(numbered.select("word", "count", own_class.alias("class")))
+        shared.release()
+    sizes = dict(vocabulary.groupBy("class").count().collect())
+    members = np.array([sizes.get(own, 0) for own in range(n_classes)])
+    return ClassModel(vocabulary, head.drop_columns("number"), classes[head["number"].to_numpy()], members, bigrams)
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -111,16 +121,22 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     and ``unigram_score`` the log10 probability without any context. A null text has only its end mark. Every
     row is scored, also repeated ones and those without an id, and also by a model that has seen nothing.
     """
+    step_scores = model.step_scores()
+
+    def tail_steps(firsts: pa.Array, seconds: pa.Array, found: pa.Array) -> pa.Array:
+        steps = step_scores[_tail_bigrams(firsts, seconds, found)]
+        return pa.array(_sums(pc.list_parent_indices(firsts).to_numpy(), steps, len(firsts)))
+
     with staging() as stage:
         partial = stage(_score_with_head(docs, model).withColumn("row", F.monotonically_increasing_id()))
-        tail = partial.select("row", F.explode("tail").alias("word")).join(lookup(model.vocabulary), "word")
         # Decimals add up alike in any order.
         gain = F.log10((F.col("count") + _ADDED) / _ADDED).cast("decimal(18, 15)")
-        tail = tail.groupBy("row").agg(F.count("*").alias("tail_known"), F.sum(gain).cast("double").alias("gain"))
-        rows = partial.drop("tail").join(tail, "row", "left").fillna(0, ["tail_known", "gain"])
+        totals = F.count("*").alias("tail_known"), F.sum(gain).cast("double").alias("gain")
+        rows = _join_tail(partial, model.vocabulary, "class", *totals).fillna(0, ["tail_known", "gain"])
+        rows = with_fields(rows, F.struct(batch_column(tail_steps, "double", "first", "second", "found").alias("rest")))
 
         log_counts, n_tokens = F.col("log_counts") + F.col("gain"), F.col("n_tokens")
-        score = log_counts + F.col("steps")
+        score = log_counts + F.col("steps") + F.col("rest")
         distinct_tokens = model.n_words + (model.n_texts > 0)
         return materialize(
             rows.select(
@@ -146,6 +162,17 @@ def _count_words(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch(_words(batch["text"])[0].value_counts().flatten(), ["word", "count"])
 
 
+def _numbered(counts: DataFrame, stage: Stage) -> DataFrame:
+    """Stored words with a ``number`` from ``FIXED`` on, by count and then spelling. Each task numbers a range."""
+    places = {"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    ordered = stage(counts.orderBy(F.desc("count"), "word").withColumns(places))
+    parts = sorted(ordered.groupBy("part").agg(F.min("place"), F.count("*")).collect())
+    starts = FIXED + offsets_of([size for _, _, size in parts])
+    shifts = [(part, int(start) - place) for (part, place, _), start in zip(parts, starts)]
+    shifted = ordered.join(F.broadcast(literal_rows(counts.sparkSession, shifts, "part int, shift long")), "part")
+    return stage(shifted.select("word", "count", (F.col("place") + F.col("shift")).alias("number")))
+
+
 def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
     """The first words by count and then spelling. The counts of counts spare sorting the long tail."""
     taken, least = 0, 0
@@ -166,26 +193,86 @@ def _with_ends(values: np.ndarray, owners: np.ndarray, n_texts: int) -> np.ndarr
     return tokens
 
 
+def _sums(owners: np.ndarray, values: np.ndarray, n_texts: int) -> np.ndarray:
+    return np.bincount(owners, values, n_texts).astype(float)
+
+
+def _split_bigrams(
+    words: pa.Array, values: np.ndarray, owners: np.ndarray, n_texts: int
+) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray, dict[str, pa.Array]]:
+    """From a value per word: the bigrams without an open side, the text of each, and the ``_TAIL_FIELDS``."""
+
+    def per_text(items: pa.Array, own: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(offsets_of(np.bincount(own, minlength=n_texts)), items)
+
+    second = _with_ends(values, owners, n_texts)
+    first = np.roll(second, 1)
+    texts, is_open = np.cumsum(first == _END) - 1, (first == _OPEN) | (second == _OPEN)
+    tail = {
+        "tail": per_text(words.filter(values == _OPEN), owners[values == _OPEN]),
+        "first": per_text(pa.array(first[is_open], pa.int32()), texts[is_open]),
+        "second": per_text(pa.array(second[is_open], pa.int32()), texts[is_open]),
+    }
+    return (first[~is_open], second[~is_open]), texts[~is_open], tail
+
+
+def _join_tail(rows: DataFrame, vocabulary: DataFrame, value: str, *totals: Column) -> DataFrame:
+    """Replace each stored ``row``'s tail by ``found``, the place and value of its clustered words, and by totals."""
+    known = rows.select("row", F.posexplode("tail").alias("place", "word")).join(lookup(vocabulary), "word")
+    entry = F.when(F.col(value) != _RARE, F.struct("place", F.col(value).alias("value")))
+    found = known.groupBy("row").agg(F.collect_list(entry).alias("found"), *totals)
+    return rows.drop("tail").join(found, "row", "left").withColumn("found", F.coalesce("found", F.array()))
+
+
+def _tail_bigrams(firsts: pa.Array, seconds: pa.Array, found: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bigrams with their open sides filled in. Each word of a tail is once on either side, in the tail's order."""
+    first, second = (side.flatten().to_numpy().astype(np.int64) for side in (firsts, seconds))
+    owners = pc.list_parent_indices(seconds).to_numpy()[second == _OPEN]
+    places, values = (field.to_numpy() for field in found.flatten().flatten())
+    filling = np.full(len(owners), _RARE)
+    filling[np.searchsorted(owners, pc.list_parent_indices(found).to_numpy()) + places] = values
+    first[first == _OPEN] = second[second == _OPEN] = filling
+    return first, second
+
+
+def _bigram_sources(
+    texts: DataFrame, head: pa.Table, clustered: DataFrame, stage: Stage
+) -> list[tuple[DataFrame, Bigrams]]:
+    """All bigrams as word numbers: those within the head straight from the texts, and the others after a join."""
+    numbers = np.append(head["number"].to_numpy(), _OPEN)
+    shared = Shared(texts.sparkSession, (head["word"].combine_chunks(), numbers))
+
+    def split(batch: pa.RecordBatch) -> tuple:
+        known_words, number_of = shared.value
+        words, owners = _words(batch["text"])
+        return _split_bigrams(words, number_of[_ranks(words, known_words)], owners, len(batch))
+
+    tails = map_batches(texts, lambda batch: pa.record_batch(split(batch)[-1]), _TAIL_FIELDS)
+    tails = stage(tails.where(F.size("tail") > 0).withColumn("row", F.monotonically_increasing_id()))
+    joined = _join_tail(tails, clustered, "number").select("first", "second", "found")
+    return [(texts, lambda batch: split(batch)[0]), (joined, lambda batch: _tail_bigrams(*batch.columns))]
+
+
 def _score_with_head(docs: DataFrame, model: ClassModel) -> DataFrame:
-    """The sums of each text as if all words beyond the head were unseen, and those words as its ``tail``."""
+    """Per text: its counts as if all words beyond the head were unseen, its steps within the head, and its tail."""
     # The last entries serve the rank -1 of words beyond the head.
     log_counts = np.log10(np.append(model.head["count"].to_numpy(), 0) + _ADDED)
-    head = Shared(docs.sparkSession, (model.head["word"].combine_chunks(), log_counts, np.append(model.classes, _RARE)))
+    head = Shared(docs.sparkSession, (model.head["word"].combine_chunks(), log_counts, np.append(model.classes, _OPEN)))
     step_scores, end_count = model.step_scores(), model.n_texts
 
     def score(texts: pa.Array) -> pa.Array:
         known_words, log_count_of, class_of = head.value
         words, owners = _words(texts)
         ranks = _ranks(words, known_words)
-        classes = _with_ends(class_of[ranks], owners, len(texts))
+        bigrams, bigram_owners, tail = _split_bigrams(words, class_of[ranks], owners, len(texts))
         n_words, n_tail = (np.bincount(own, minlength=len(texts)) for own in (owners, owners[ranks < 0]))
         return struct_array(
             n_tokens=n_words + 1,
             n_known=n_words - n_tail + (end_count > 0),
-            log_counts=np.bincount(owners, log_count_of[ranks], len(texts)) + log10(end_count + _ADDED),
-            steps=np.add.reduceat(step_scores[np.roll(classes, 1), classes], offsets_of(n_words + 1)[:-1]),
-            tail=pa.ListArray.from_arrays(offsets_of(n_tail), words.filter(ranks < 0)),
+            log_counts=_sums(owners, log_count_of[ranks], len(texts)) + log10(end_count + _ADDED),
+            steps=_sums(bigram_owners, step_scores[bigrams], len(texts)),
+            **tail,
         )
 
-    fields = "n_tokens long, n_known long, log_counts double, steps double, tail array<string>"
+    fields = f"n_tokens long, n_known long, log_counts double, steps double, {_TAIL_FIELDS}"
     return with_fields(docs.select("doc_id", "text"), batch_column(score, fields, whole_text())).drop("text")

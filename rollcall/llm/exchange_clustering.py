@@ -1,52 +1,76 @@
 """Dealing words into classes so that a class bigram model fits a corpus as well as possible.
 
 The exchange algorithm takes a word out of its class and puts it where the likelihood gains most. It is distributed
-as by Uszkoreit and Brants (2008): words are stored in shards, with their neighbours, and in each round every shard
-moves half of its words against the last round's classes. Only each word's class and the class bigram counts are
-collected. The shards follow from the vocabulary alone, so the classes do not depend on the cluster.
+as by Uszkoreit and Brants (2008): words are stored in shards, with their neighbours, and in each round half of the
+shards move their words against the last round's classes. Only each word's class, which takes a byte for up to 256
+classes, and the class bigram counts are collected and broadcast. The shards follow from the vocabulary alone, so the
+classes do not depend on the cluster.
 
 Words are numbers. The first ``FIXED`` of them keep a class of their own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from itertools import pairwise
+from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rollcall.llm.batches import map_batches, pack, run_starts, unpack
+from rollcall.llm.batches import Shared, map_batches, offsets_of, pack, run_starts, unpack
 from rollcall.llm.frames import staging
+from rollcall.operators.frames import union_all
 
 FIXED = 2
 
-# The words of a shard can have at most so many neighbours between them, which bounds a task's memory.
+# There are two shards for so many neighbours that the words can have between them, which bounds a task's memory.
 _CELLS_PER_SHARD = 4_000_000
 _TOKENS_PER_SALT = 100_000
+_MAX_BANDS = 256
+# Infrequent words move side by side, in blocks that hold too few of all tokens to shift the class counts much.
+_BLOCK_WORDS = 32
+_BLOCK_SHARE = 1e-4
 
 Bigrams = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
-# A word, with its packed neighbours and their packed counts.
-_Entry = tuple[int, bytes, bytes]
+
+
+class _Shard(NamedTuple):
+    """Some words, how often each follows itself, and for each a run of the others after it and one of those before."""
+
+    words: np.ndarray
+    doubled: np.ndarray
+    offsets: np.ndarray
+    neighbours: np.ndarray
+    counts: np.ndarray
 
 
 def cluster_words(
-    texts: DataFrame, bigrams_of: Bigrams, frequencies: np.ndarray, n_classes: int, rounds: int
+    sources: Sequence[tuple[DataFrame, Bigrams]], frequencies: DataFrame, n_classes: int, rounds: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The class of each word, and how often each class follows each other one, for the best round.
 
-    ``bigrams_of`` gives the first and second words of all bigrams in a batch, and ``frequencies`` how often each
-    word occurs. Words start out dealt in turn.
+    A source is a table with a function that gives the first and second words of the bigrams in a batch of it.
+    ``frequencies`` has the ``number`` of every word, from 0 on, and its ``count``. Words start out dealt in turn.
     """
-    classes = np.concatenate((np.arange(FIXED), FIXED + np.arange(len(frequencies) - FIXED) % (n_classes - FIXED)))
+    n_words = frequencies.count()
+    cells = 2 * frequencies.agg(F.sum(F.least("count", F.lit(n_words)))).first()[0]
+    shards = 2 * (cells // _CELLS_PER_SHARD + 1)
+    labels = np.arange(n_classes, dtype=np.min_scalar_type(n_classes - 1))
+    classes = np.concatenate((labels[:FIXED], np.tile(labels[FIXED:], ceil(n_words / (n_classes - FIXED)))))[:n_words]
     with staging() as stage:
-        neighbours = stage(_neighbours(texts, bigrams_of, frequencies))
-        results = [(classes, _class_bigrams(neighbours, classes, n_classes))]
+        neighbours = stage(_neighbours(sources, frequencies, n_words, shards))
+        bigrams = _class_bigrams(neighbours, classes, n_classes)
+        best = classes, bigrams
         for turn in range(rounds):
-            classes = _exchange(neighbours, slice(turn % 2, None, 2), *results[-1])
-            results.append((classes, _class_bigrams(neighbours, classes, n_classes)))
-    return max(results, key=lambda result: log_likelihood(result[1]))
+            classes = _exchange(neighbours.where(F.col("shard") % 2 == turn % 2), classes, bigrams)
+            bigrams = _class_bigrams(neighbours, classes, n_classes)
+            best = max(best, (classes, bigrams), key=lambda result: log_likelihood(result[1]))
+    return best
 
 
 def log_likelihood(bigrams: np.ndarray) -> float:
@@ -58,48 +82,60 @@ def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _neighbours(texts: DataFrame, bigrams_of: Bigrams, frequencies: np.ndarray) -> DataFrame:
-    """Per shard, its words with their neighbours and counts. Those before a word are numbered on from the last word.
+def _neighbours(
+    sources: Sequence[tuple[DataFrame, Bigrams]], frequencies: DataFrame, n_words: int, shards: int
+) -> DataFrame:
+    """A row for each ``shard``, with the packed fields of a ``_Shard``.
 
-    Each batch sends a packed row of counts to each shard. A shard adds its rows up in two steps, the first of which
-    is spread over more tasks the more frequent its words are.
+    A cell stands for a word, a side and a neighbour. Each batch sends a packed row of cell counts to each band of
+    shards. They are added up in two steps, the first of which is spread over more tasks the more tokens a band has.
     """
-    n_words, width = len(frequencies), 2 * len(frequencies)
-    shards = n_words * width // _CELLS_PER_SHARD + 1
-    shard_cells = (n_words // shards + 1) * width
-    rows, owners = np.divmod(np.arange(n_words), shards)
-    row_start = owners * shard_cells + rows * width
-    salts = 1 + np.sqrt(np.bincount(owners, frequencies) / _TOKENS_PER_SALT).astype(np.int64)
+    shard_cells, span = ceil(n_words / shards) * 2 * n_words, ceil(shards / _MAX_BANDS)
+    salts = np.ones(_MAX_BANDS, np.int64)
+    for band, tokens in frequencies.groupBy(F.floor(F.col("number") % shards / span)).sum("count").collect():
+        salts[band] = span * (1 + int(np.sqrt(tokens / span / _TOKENS_PER_SALT)))
 
-    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def row_start(words: np.ndarray) -> np.ndarray:
+        rows, owners = np.divmod(words, shards)
+        return owners * shard_cells + rows * 2 * n_words
+
+    def count(bigrams_of: Bigrams, batch: pa.RecordBatch) -> pa.RecordBatch:
         first, second = bigrams_of(batch)
-        cells = np.concatenate((row_start[first] + second, row_start[second] + n_words + first))
-        cells, counts = np.unique(cells, return_counts=True)
-        heads = run_starts(cells // shard_cells)
-        shard = cells[heads] // shard_cells
-        packed = ([pack(part) for part in np.split(column, heads[1:])] for column in (cells % shard_cells, counts))
-        return pa.record_batch([shard, first.sum() % salts[shard], *packed], ["shard", "salt", "cells", "counts"])
+        cells = np.concatenate((row_start(first) + second, row_start(second) + n_words + first))
+        bands, *packed = _packed(*np.unique(cells, return_counts=True), span * shard_cells)
+        return pa.record_batch([bands, first.sum() % salts[bands], *packed], ["band", "salt", "cells", "counts"])
 
     def combine(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells, counts = _added_up(batches)
-        yield pa.record_batch({"shard": [key[0].as_py()], "cells": [pack(cells)], "counts": [pack(counts)]})
+        yield pa.record_batch(_packed(*_added_up(batches), shard_cells), ["shard", "cells", "counts"])
 
     def by_word(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells, counts = _added_up(batches)
-        heads = run_starts(cells // width)
-        packed = ([pack(part) for part in np.split(column, heads[1:])] for column in (cells % width, counts))
-        words = cells[heads] // width * shards + key[0].as_py()
-        yield pa.record_batch([[column] for column in (words, *packed)], ["words", "neighbours", "counts"])
-
+        words = np.arange(key[0].as_py(), n_words, shards)
+        runs, neighbours = np.divmod(cells % shard_cells, n_words)
+        is_other = neighbours != words[runs // 2]
+        doubled = np.zeros_like(words)
+        doubled[runs[~is_other] // 2] = counts[~is_other]
+        offsets = offsets_of(np.bincount(runs[is_other], minlength=2 * len(words)))
+        shard = _Shard(words, doubled, offsets, neighbours[is_other], counts[is_other])
+        yield pa.record_batch([[key[0].as_py()], *([pack(field)] for field in shard)], ["shard", *shard._fields])
+
+    schema = "band long, salt long, cells binary, counts binary"
     return (
-        map_batches(texts, count, "shard long, salt long, cells binary, counts binary")
-        .groupBy("shard", "salt")
+        union_all([map_batches(rows, partial(count, bigrams_of), schema) for rows, bigrams_of in sources])
+        .groupBy("band", "salt")
         .applyInArrow(combine, "shard long, cells binary, counts binary")
         .groupBy("shard")
-        .applyInArrow(by_word, "words array<long>, neighbours array<binary>, counts array<binary>")
+        .applyInArrow(by_word, ", ".join(["shard long", *(f"{field} binary" for field in _Shard._fields)]))
     )
 
 
+def _packed(cells: np.ndarray, counts: np.ndarray, size: int) -> list[np.ndarray | pa.Array]:
+    """The ranges of ``size`` cells that ordered cells fall into, and the packed cells and counts of each."""
+    heads = run_starts(cells // size)
+    columns = (pa.array(map(pack, np.split(column, heads)[1:]), pa.binary()) for column in (cells, counts))
+    return [cells[heads] // size, *columns]
+
+
 def _added_up(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct cells of packed rows, in order, and their total counts."""
     cells = counts = np.empty(0, np.int64)
@@ -112,69 +148,85 @@ def _added_up(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray
     return cells, counts
 
 
-def _shards(batch: pa.RecordBatch) -> Iterator[list[_Entry]]:
-    return (list(zip(*shard.values())) for shard in batch.to_pylist())
+def _shards(batch: pa.RecordBatch) -> Iterator[_Shard]:
+    return (_Shard(*(unpack(row[field]) for field in _Shard._fields)) for row in batch.to_pylist())
 
 
-def _profile(entry: _Entry, classes: np.ndarray, n_classes: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """How often other words of each class come after and before a word, and how often it follows itself."""
-    word, counts = entry[0], unpack(entry[2])
-    sides, neighbours = np.divmod(unpack(entry[1]), len(classes))
-    is_other = neighbours != word
-    by_class = np.bincount(sides * n_classes + classes[neighbours], counts * is_other, 2 * n_classes)
-    return by_class[:n_classes], by_class[n_classes:], counts[~is_other].sum() // 2
+def _profiles(shard: _Shard, start: int, end: int, classes: np.ndarray, n_classes: int) -> tuple[np.ndarray, ...]:
+    """Per word of a block: how often others of each class come after and before it, and how often it follows itself."""
+    offsets, n_runs = shard.offsets[2 * start : 2 * end + 1], 2 * (end - start)
+    own = slice(offsets[0], offsets[-1])
+    cells = np.repeat(np.arange(n_runs) * n_classes, np.diff(offsets)) + classes[shard.neighbours[own]]
+    by_class = np.bincount(cells, shard.counts[own], n_runs * n_classes).reshape(-1, 2, n_classes)
+    return by_class[:, 0], by_class[:, 1], shard.doubled[start:end]
 
 
-def _add_word(bigrams: np.ndarray, target: int, after: np.ndarray, before: np.ndarray, doubled: int) -> None:
-    bigrams[target] += after
-    bigrams[:, target] += before
-    bigrams[target, target] += doubled
+def _own_bigrams(targets: np.ndarray, after: np.ndarray, before: np.ndarray, doubled: np.ndarray) -> np.ndarray:
+    """Per word, the class bigrams that it takes part in as a member of its target class."""
+    words, bigrams = np.arange(len(targets)), np.zeros((*after.shape, after.shape[1]))
+    bigrams[words, targets] = after
+    bigrams[words, :, targets] += before
+    bigrams[words, targets, targets] += doubled
+    return bigrams
 
 
 def _class_bigrams(neighbours: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
+    shared = Shared(neighbours.sparkSession, classes)
+
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        partial = np.zeros((n_classes, n_classes))
-        for entry in chain(*_shards(batch)):
-            after, _, doubled = _profile(entry, classes, n_classes)
-            _add_word(partial, classes[entry[0]], after, np.zeros(n_classes), doubled)
-        return pa.record_batch([*np.nonzero(partial), partial[partial != 0]], ["first", "second", "count"])
+        sums = np.zeros((n_classes, n_classes))
+        for shard in _shards(batch):
+            own = shared.value[shard.words].astype(np.int64)
+            runs = (2 * own[:, None] + np.arange(2)).ravel()
+            cells = np.repeat(runs * n_classes, np.diff(shard.offsets)) + shared.value[shard.neighbours]
+            sums += np.bincount(cells, shard.counts, 2 * sums.size).reshape(-1, 2, n_classes)[:, 0]
+            sums += np.diag(np.bincount(own, shard.doubled, n_classes))
+        return pa.record_batch([*np.nonzero(sums), sums[sums != 0]], ["first", "second", "count"])
 
     partial_counts = map_batches(neighbours, count, "first long, second long, count double")
     bigrams = np.zeros((n_classes, n_classes))
     for first, second, total in partial_counts.groupBy("first", "second").sum("count").collect():
         bigrams[first, second] = total
+    shared.release()
     return bigrams
 
 
-def exchange_gains(bigrams: np.ndarray, after: np.ndarray, before: np.ndarray, doubled: int) -> np.ndarray:
-    """By how much ``log_likelihood`` rises if a word that is in no class joins each class, up to a constant."""
-    present, diagonal = _x_log_x(bigrams), bigrams.diagonal()
-    changes = _x_log_x(bigrams + after) - present + (_x_log_x(bigrams + before[:, None]) - present).T
-    np.fill_diagonal(changes, _x_log_x(diagonal + after + before + doubled) - present.diagonal())
-    sizes = bigrams.sum(axis=1) + before
-    return changes.sum(axis=1) - 2 * (_x_log_x(sizes + after.sum() + doubled) - _x_log_x(sizes))
-
+def exchange_gains(bigrams: np.ndarray, after: np.ndarray, before: np.ndarray, doubled: np.ndarray | int) -> np.ndarray:
+    """By how much ``log_likelihood`` rises if a word that is in no class joins each class, up to a constant.
 
-def _moves(entries: Iterable[_Entry], classes: np.ndarray, bigrams: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Each word with its best class, given the moves of the words before it."""
-    classes, bigrams = classes.copy(), bigrams.copy()
-    for entry in entries:
-        if (word := entry[0]) >= FIXED:
-            after, before, doubled = _profile(entry, classes, len(bigrams))
-            _add_word(bigrams, classes[word], -after, -before, -doubled)
-            classes[word] = FIXED + exchange_gains(bigrams, after, before, doubled)[FIXED:].argmax()
-            _add_word(bigrams, classes[word], after, before, doubled)
-            yield word, classes[word]
-
-
-def _exchange(neighbours: DataFrame, part: slice, classes: np.ndarray, bigrams: np.ndarray) -> np.ndarray:
-    """The classes after each shard has moved a part of its words, unaware of the other shards' moves."""
+    With a leading axis on all arguments, the gains are those of several words, each on its own.
+    """
+    present, each, doubled = _x_log_x(bigrams), np.arange(after.shape[-1]), np.asarray(doubled)[..., None]
+    changes = _x_log_x(bigrams + after[..., None, :]) - present + (_x_log_x(bigrams + before[..., None]) - present).mT
+    changes[..., each, each] = _x_log_x(bigrams[..., each, each] + after + before + doubled) - present[..., each, each]
+    sizes, own_size = bigrams.sum(axis=-1) + before, after.sum(axis=-1, keepdims=True) + doubled
+    return changes.sum(axis=-1) - 2 * (_x_log_x(sizes + own_size) - _x_log_x(sizes))
+
+
+def _moves(shard: _Shard, classes: np.ndarray, bigrams: np.ndarray) -> np.ndarray:
+    """The best class of each word, given the moves of the blocks before its own."""
+    classes, rows = classes.copy(), np.arange(len(shard.words))
+    tokens_before = offsets_of(shard.counts)[shard.offsets[2 * rows]] / 2 + offsets_of(shard.doubled)[rows]
+    starts = run_starts(shard.words < FIXED, rows // _BLOCK_WORDS, tokens_before // (_BLOCK_SHARE * bigrams.sum()))
+    for start, end in pairwise([*starts, len(rows)]):
+        if (words := shard.words[start:end])[0] >= FIXED:
+            profiles = _profiles(shard, start, end, classes, len(bigrams))
+            leaving = _own_bigrams(classes[words], *profiles)
+            classes[words] = FIXED + exchange_gains(bigrams - leaving, *profiles)[:, FIXED:].argmax(axis=1)
+            bigrams = bigrams - leaving.sum(axis=0) + _own_bigrams(classes[words], *profiles).sum(axis=0)
+    return classes[shard.words]
+
+
+def _exchange(neighbours: DataFrame, classes: np.ndarray, bigrams: np.ndarray) -> np.ndarray:
+    """The classes after each of these shards has moved its words, unaware of the other shards' moves."""
+    shared = Shared(neighbours.sparkSession, classes)
 
     def move(batch: pa.RecordBatch) -> pa.RecordBatch:
-        targets = dict(chain(*(_moves(entries[part], classes, bigrams) for entries in _shards(batch))))
-        return pa.record_batch([pa.array(side, pa.int64()) for side in (targets, targets.values())], ["word", "target"])
+        targets = [pack(_moves(shard, shared.value, bigrams)) for shard in _shards(batch)]
+        return pa.record_batch({"words": batch["words"], "targets": targets})
 
-    moves = map_batches(neighbours, move, "word long, target long").toArrow()
     moved = classes.copy()
-    moved[moves["word"].to_numpy()] = moves["target"].to_numpy()
+    for words, targets in map_batches(neighbours, move, "words binary, targets binary").collect():
+        moved[unpack(words)] = unpack(targets)
+    shared.release()
     return moved

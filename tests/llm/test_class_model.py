@@ -30,13 +30,17 @@ def unigram_score(counts, total, text):
     return sum(log10((counts[token] + 0.5) / (total + 0.5 * (len(counts) + 1))) for token in tokens(text))
 
 
+def classes_of(model):
+    return dict(model.vocabulary.select("word", "class").collect())
+
+
 class ModelByHand:
     """The probabilities that follow from the training texts and the class of each word."""
 
     def __init__(self, texts, model):
         self.counts = Counter(token for text in texts for token in tokens(text))
         self.classes = dict.fromkeys([*self.counts, UNSEEN], 1) | {END: 0}
-        self.classes |= dict(zip(model.head["word"].to_pylist(), model.classes.tolist()))
+        self.classes |= classes_of(model)
         self.steps = Counter(pair for text in texts for pair in pairwise(map(self.class_of, [END, *tokens(text)])))
         self.masses = Counter()
         for token, own in self.classes.items():
@@ -59,7 +63,7 @@ class ModelByHand:
 
 def test_odd_rows_get_the_scores_of_a_proper_distribution(spark, either_plan):
     training = [*ODD_TEXTS, *sentences(1, 30), *(prose(seed, 40, vocabulary=300) for seed in range(20)), "one", "one"]
-    model = train_class_model(documents(spark, enumerate(training)), 6, 2, clustered_words=20, broadcast_words=50)
+    model = train_class_model(documents(spark, enumerate(training)), 6, 2, broadcast_words=50)
     by_hand = ModelByHand(training, model)
     for before in (END, "cat", UNSEEN):
         assert sum(by_hand.probability(before, token) for token in by_hand.classes) == pytest.approx(1)
@@ -79,6 +83,30 @@ def test_exchange_finds_the_parts_of_speech_and_prefers_grammatical_text(spark):
     assert wrong < wrong_base == pytest.approx(right_base) and right_base < right
 
 
+def test_every_word_that_reaches_the_least_count_is_clustered_however_many_there_are(spark):
+    texts = [f"the noun{n} will verb{n}" for n in range(11_000)] * 3
+    model = train_class_model(documents(spark, enumerate([*texts, "seldom seldom"])), n_classes=8)
+    assert model.bigrams[1].sum() == 2
+
+    classes = classes_of(model)
+    nouns, verbs = ({classes[f"{part}{n}"] for n in range(11_000)} for part in ("noun", "verb"))
+    assert not nouns & verbs and [word for word in classes if classes[word] < 2] == ["seldom"]
+
+
+def test_words_beyond_the_head_get_the_same_classes_and_scores_as_within_it(spark, monkeypatch):
+    monkeypatch.setattr("rollcall.llm.exchange_clustering._CELLS_PER_SHARD", 1000)
+    monkeypatch.setattr("rollcall.llm.exchange_clustering._MAX_BANDS", 3)
+    texts = [*ODD_TEXTS * 3, *sentences(1, 30), *(prose(seed, 40, vocabulary=300) for seed in range(20))]
+    docs = documents(spark, enumerate(texts))
+    broadcast, joined = (train_class_model(docs, 6, 2, broadcast_words=size) for size in (1000, 0))
+    assert classes_of(joined) == classes_of(broadcast) and classes_of(joined)["x" * 3000] >= 2
+
+    by_hand = ModelByHand(texts, joined)
+    expected = [(doc_id, *by_hand.scores(text)) for doc_id, text in enumerate(texts)]
+    for model in (broadcast, joined):
+        assert_same_rows(tuples(score_texts(docs, model)), expected)
+
+
 def test_the_classes_do_not_depend_on_partitions_or_batches(spark, request, monkeypatch):
     monkeypatch.setattr("rollcall.llm.exchange_clustering._CELLS_PER_SHARD", 2000)
     docs = documents(spark, [(seed, prose(seed, 50, vocabulary=100)) for seed in range(60)])
@@ -102,6 +130,12 @@ def test_the_gain_of_a_move_is_the_change_in_likelihood():
     assert gains - gains[0] == pytest.approx(likelihoods - likelihoods[0])
 
 
+def test_the_words_of_a_block_have_the_gains_that_each_has_alone():
+    chance = np.random.default_rng(1)
+    block = [chance.integers(0, 9, shape) for shape in ((5, 4, 4), (5, 4), (5, 4), 5)]
+    assert exchange_gains(*block) == pytest.approx(np.array([exchange_gains(*word) for word in zip(*block)]))
+
+
 def test_a_model_of_no_texts_scores_any_text_and_no_texts_get_no_scores(spark):
     docs = documents(spark, [(1, "two words")])
     model = train_class_model(docs.limit(0))
