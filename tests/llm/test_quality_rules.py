@@ -67,6 +67,20 @@ def test_boilerplate_is_judged_by_host_and_copies_count_once(spark):
     ]
 
 
+def test_on_a_large_host_boilerplate_is_in_more_than_a_hundredth_of_the_documents(spark):
+    def text(seed):
+        shared = [line for line, holders in (("in six", 6), ("in ten", 10), ("in eleven", 11)) if seed < holders]
+        return "\n".join([prose(seed, 50), *shared])
+
+    rows = [(seed, text(seed), host) for host, size in (("large", 1000), ("small", 500)) for seed in range(size)]
+    result = apply_quality_rules(hosted(spark, rows))
+    assert_same_rows(tuples(result, "doc_id", *RESULTS), list(by_hand(rows)))
+    assert tuples(result.where("doc_id = 0"), "source", "kept_text") == [
+        ("large", f"{prose(0, 50)}\nin six\nin ten"),
+        ("small", prose(0, 50)),
+    ]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert apply_quality_rules(hosted(spark, [])).count() == 0
 
