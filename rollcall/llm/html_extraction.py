@@ -20,6 +20,8 @@ from rollcall.llm.html_lines import Line, text_lines
 _BLANK = Line("", 0, 0, "")
 # Text under the headline needs only this part of the height that other text needs to count as a surge.
 _HEADLINE_DISCOUNT = 0.25
+# An article element is a strong hint, but may be a mere teaser: text outside it counts with this part of its height.
+_OFF_ARTICLE_WEIGHT = 0.1
 
 
 def extract_main_text(pages: DataFrame, window: int = 3, surge_share: float = 0.6) -> DataFrame:
@@ -45,12 +47,12 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge_share: float = 0.
 
 def main_text(html: str, window: int, surge_share: float) -> str:
     """The text of the hills that surge, and of those in which their part of the layout resumes after a dive."""
-    hills = list(_hills(_before_comments(text_lines(html)), window))
+    hills = _weighed(list(_hills(_before_comments(text_lines(html)), window)))
     surge = surge_share * max((height for height, _ in hills), default=0)
     regions = {
         lines[0].region
         for height, lines in hills
-        if height >= surge * (_HEADLINE_DISCOUNT if any(line.is_headline for line in lines[:-1]) else 1)
+        if height >= surge * (_HEADLINE_DISCOUNT if _is_headed(lines) and not lines[0].off_article else 1)
     }
     on_hills = [line for _, lines in hills for line in lines]
     kept = [line for line in on_hills if line.region in regions]
@@ -61,9 +63,26 @@ def main_text(html: str, window: int, surge_share: float) -> str:
     return "\n\n".join(line.text for line in kept)
 
 
+def _is_headed(lines: list[Line]) -> bool:
+    return any(line.is_headline for line in lines[:-1])
+
+
+def _weighed(hills: list[tuple[int, list[Line]]]) -> list[tuple[float, list[Line]]]:
+    """Lower the hills outside the article element, except those under a headline if that element has none."""
+    has_headline = any(line.is_headline and not line.off_article for _, lines in hills for line in lines)
+
+    def weight(lines: list[Line]) -> float:
+        return _OFF_ARTICLE_WEIGHT if lines[0].off_article and (has_headline or not _is_headed(lines)) else 1
+
+    return [(height * weight(lines), lines) for height, lines in hills]
+
+
 def _before_comments(lines: list[Line]) -> list[Line]:
     """A heading that announces comments ends the article, unless the article's own part of the layout goes on."""
+    last = max((place for place, line in enumerate(lines) if not line.off_article), default=0)
     for place, (above, heading, below) in enumerate(zip(lines, lines[1:], lines[2:]), 1):
+        if heading.off_article and place < last:
+            continue
         if heading.announces_comments and below.region != above.region:
             return lines[:place]
     return lines

@@ -55,13 +55,17 @@ _COMMENTS_HEADING = re.compile(
 
 
 class Line(NamedTuple):
-    """A block's text, the length of what is not a link in it, the part of the layout that it is in, and its tag."""
+    """A block's text, the length of what is not a link in it, the part of the layout that it is in, and its tag.
+
+    A line is ``off_article`` if the markup puts the page's article elsewhere.
+    """
 
     text: str
     weight: int
     region: int
     block: str
     in_main: bool = False
+    off_article: bool = False
 
     @property
     def is_headline(self) -> bool:
@@ -90,9 +94,9 @@ class _Element:
 def text_lines(html: str) -> list[Line]:
     """The lines of a page in order, without what its markup declares to be furniture.
 
-    If the page has a single article element, or one with a headline, or else a main part, everything outside counts
-    as furniture. Names can mislead, as "content-sidebar-wrap" does: boxes that hold all headlines and most of the
-    text are taken for wrappers of the article.
+    If the page has a single article element, or one with a headline, the lines outside are marked. If it has a main
+    part, what is in neither counts as furniture. Names can mislead, as "content-sidebar-wrap" does: boxes that hold
+    all headlines and most of the text are taken for wrappers of the article.
     """
     html = _HUGE_CODE_POINT.sub("&#65533", html)
     page = _read(html)
@@ -102,7 +106,11 @@ def text_lines(html: str) -> list[Line]:
             page = unwrapped
     headed = {line.region for line in page.lines if line.is_headline}
     articles = page.articles if len(page.articles) == 1 else page.articles & headed
-    return [line for line in page.lines if line.region in articles] if articles else _main_part(page.lines)
+    if not articles:
+        return _main_part(page.lines)
+    main = set(_main_part(page.lines))
+    candidates = (line for line in page.lines if line.region in articles or line in main)
+    return [line._replace(off_article=line.region not in articles) for line in candidates]
 
 
 def _main_part(lines: list[Line]) -> list[Line]:

@@ -38,6 +38,11 @@ LAYOUTS = {
     "announced comments": f"<div>{ARTICLE}</div><div><h3>2 Comments</h3><div><p>{LONG_NOISE}</p></div></div>",
     "nested comments": f"<article>{ARTICLE}<section><article><p>{LONG_NOISE}</p></article></section></article>",
     "teasers": f"<article><p>{LONG_NOISE}</p></article><article>{ARTICLE}</article>",
+    "lone teaser": f"<div>{ARTICLE}</div><article><p>{NOISE}</p></article>",
+    "empty article": f"<article></article><div>{ARTICLE}</div><div>{NOISE}</div>",
+    "text outside the article": f"<div><p>{LONG_NOISE}</div><article>{ARTICLE}</article><div><p>{LONG_NOISE}</div>",
+    "headline outside the article": f"<div><h1>Site</h1><p>{LONG_NOISE}</div><article>{ARTICLE}</article>",
+    "comments above": f"<div><p>{NOISE}</div><div><h3>Comments</h3></div><article>{ARTICLE}</article>",
     "boxes as paragraphs": f"<div>{NOISE}</div><div>" + "".join(f"<div>{block}</div>" for block in BLOCKS),
     "breaks as paragraphs": "<div>" + "<br> <br/>".join(BLOCKS) + "</div>",
     "misnamed wrapper": f"<div class=content-sidebar-wrap><header><h1>Site</h1></header><article>{ARTICLE}</article>"
@@ -64,6 +69,12 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert extract(LAYOUTS[layout]).split("\n\n") == BLOCKS
 
 
+def test_the_surge_decides_on_a_page_with_an_article_element_too():
+    page = f"<article><p>A teaser.</p></article><div><p>{LONG_NOISE}</p></div>"
+    assert extract(page) == LONG_NOISE
+    assert main_text(page, window=3, surge_share=0.01) == f"A teaser.\n\n{LONG_NOISE}"
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
