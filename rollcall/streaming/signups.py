@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.functions.cleaning import is_valid, platform_code
-from rollcall.operators.frames import union_all
 from rollcall.operators.joins import possibly_among
 from rollcall.operators.sessions import merge_sessions
 from rollcall.plans.silver import standardize, without_internal
 from rollcall.settings import DEFAULTS, Settings
-from rollcall.storage.changes import crowded_dates, dates_in
+from rollcall.storage.changes import dates_in, swap_rows, upsert_into
 from rollcall.storage.location import Location
 from rollcall.storage.scratch import staged
 from rollcall.storage.table import Day
@@ -87,9 +86,8 @@ class HourlyCounts(SignupStream):
 class SignupBursts(SignupStream):
     """Runs of look-alike sign-ups on one campaign, which point to bots.
 
-    The table is a ledger, so that a batch writes only what it changes: a burst is entered with the ``sign`` 1 under
-    its last day, and again with -1 once it has grown or been joined to another. A day that many batches have written
-    to is netted out by the first batch that has no sign-up for it.
+    The table has one row per burst, under its last day. A batch merges its sign-ups with the stored bursts near them,
+    and replaces those that have grown or been joined to another.
     """
 
     PROFILE = ("campaign_id", "country_code", "platform_code", "birth_year")
@@ -101,7 +99,7 @@ class SignupBursts(SignupStream):
 
     def read(self, min_signups: int = 10) -> DataFrame:
         """The bursts of at least this size. Smaller ones are stored too, since late rows may join them up."""
-        return self._net(self.table.read().where(F.col("registrations") >= min_signups)).drop("day", "sign")
+        return self.table.read().where(F.col("registrations") >= min_signups).drop("day", "burst")
 
     def _signups(self, rows: DataFrame) -> DataFrame:
         clean = standardize(rows, self._country_codes, self.settings).dropna(subset="campaign_id")
@@ -113,37 +111,39 @@ class SignupBursts(SignupStream):
         return signups.withColumns(spans).select(*self.PROFILE, *spans)
 
     def _add(self, news: DataFrame, batch_id: int) -> None:
+        if not self.table.exists():
+            upsert_into(self.table, self._merged(news), "burst", batch_id=batch_id)
+            return
+        near = possibly_among(self._keyed(self._stored_near(news)), self._keyed(news), "profile")
+        with (
+            staged(self.table.spark, near) as stored,
+            staged(self.table.spark, self._merged(news.union(stored.select(*news.columns)))) as merged,
+        ):
+            leaving = stored.join(merged, ["burst", "registrations"], "left_anti")
+            arriving = merged.join(stored, ["burst", "registrations"], "left_anti").select(*merged.columns)
+            swap_rows(self.table, leaving, arriving, "burst", batch_id=batch_id)
+
+    def _merged(self, spans: DataFrame) -> DataFrame:
+        """The rows of the bursts that these spans form. A ``burst`` is known by its profile and its start."""
+        identity = F.to_json(F.struct(*self.PROFILE, F.unix_micros("first_at").alias("first_at")))
+        bursts = merge_sessions(spans, self.PROFILE, self.MAX_PAUSE, "registrations")
+        return bursts.withColumns({"burst": F.unhex(F.sha2(identity, 256)), "day": F.to_date("last_at")})
+
+    def _stored_near(self, news: DataFrame) -> DataFrame:
+        """The stored bursts within a pause of the period that the new sign-ups of any day cover."""
         arrivals = news.groupBy(F.col("day").cast("string").alias("day")).agg(
             F.min(F.unix_micros("first_at")).alias("first"), F.max(F.unix_micros("last_at")).alias("last")
         )
-        periods = {row.day: [row.first, row.last] for row in arrivals.collect()}
-        joinable = self._net(possibly_among(self._entries_near(periods, news), self._keyed(news), "profile"))
-        spans = news.unionByName(joinable.drop("sign"))
-        bursts = merge_sessions(spans, self.PROFILE, self.MAX_PAUSE, "registrations")
-        entries = [
-            bursts.withColumns({"day": F.to_date("last_at"), "sign": F.lit(1)}),
-            joinable.withColumn("sign", F.lit(-1)),
-        ]
-        if quiet := crowded_dates(self.table) - periods.keys():
-            entries.append(self.table.read(quiet))
-        self.table.append(self._net(union_all(entries)), dropping=quiet, batch_id=batch_id)
-
-    def _entries_near(self, periods: dict[Day, list[int]], news: DataFrame) -> DataFrame:
-        """The stored entries within a pause of any of these periods, which are given in microseconds."""
-        if not periods or not self.table.exists():
-            return self._keyed(news.limit(0).withColumn("sign", F.lit(1)))
+        periods = [[row.first, row.last] for row in arrivals.collect()]
+        if not periods:
+            return self.table.read().limit(0)
         pause = self.MAX_PAUSE // timedelta(microseconds=1)
         first, last = F.unix_micros("first_at") - pause, F.unix_micros("last_at") + pause
-        is_near = F.exists(F.lit(list(periods.values())), lambda period: (first <= period[1]) & (period[0] <= last))
+        is_near = F.exists(F.lit(periods), lambda period: (first <= period[1]) & (period[0] <= last))
         # This bound reaches the scan, which skips the dates and row groups before it.
-        since = F.timestamp_micros(F.lit(min(periods.values())[0] - pause))
+        since = F.timestamp_micros(F.lit(min(periods)[0] - pause))
         recent = self.table.read().where((F.col("day") >= F.to_date(since)) & (F.col("last_at") >= since))
-        return self._keyed(recent.where(is_near))
+        return recent.where(is_near)
 
     def _keyed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("profile", F.xxhash64(*self.PROFILE))
-
-    def _net(self, entries: DataFrame) -> DataFrame:
-        """The entries that no other one cancels."""
-        totals = entries.groupBy(*self.PROFILE, "first_at", "last_at", "registrations", "day")
-        return totals.agg(F.sum("sign").alias("sign")).where(F.col("sign") != 0)

@@ -146,23 +146,29 @@ def test_a_late_sign_up_joins_two_bursts_across_midnight(spark, feed, lookups, e
     ]
 
 
-def test_a_batch_writes_only_the_bursts_it_changes_and_a_quiet_day_is_netted_out(spark, feed, lookups, monkeypatch):
+def test_each_burst_is_one_row_and_only_days_with_a_changed_one_are_rewritten(spark, feed, lookups, monkeypatch):
     monkeypatch.setattr("rollcall.storage.changes.MAX_FOLDERS_PER_DATE", 1)
 
     def sign_up(*moments):
         rows = bronze(spark, *(delivered("bot", moment, campaign_id="x") for moment in moments))
         return feed(SignupBursts, rows, lookups.country_codes)
 
-    files = sign_up(*(f"2024-01-10 {hour:02}:00" for hour in range(24))).table.read().inputFiles()
-    ledger = sign_up("2024-01-10 12:05").table.read()
-    assert set(files) < set(ledger.inputFiles())
-    added = spark.read.parquet(*(set(ledger.inputFiles()) - set(files)))
-    assert tuples(added, "registrations", "sign") == [(1, -1), (2, 1)]
+    sign_up(*(f"2024-01-10 {hour:02}:00" for hour in range(24)))
+    table = sign_up("2024-01-10 12:05").table
+    assert values(table.read(), "registrations") == [1] * 23 + [2]
+    assert (table.last_note("replaced"), table.last_note("inserted")) == (1, 0)
 
+    files = table.read().inputFiles()
     job = sign_up("2024-01-11 12:00")
-    assert (job.table.dates(), values(job.table.read(), "sign")) == (["2024-01-10", "2024-01-11"], [1] * 25)
+    assert set(files) < set(job.table.read().inputFiles())
+    assert (job.table.dates(), job.table.read().count()) == (["2024-01-10", "2024-01-11"], 25)
     assert values(job.read(min_signups=1), "registrations") == [1] * 24 + [2]
 
+    files = job.table.read().inputFiles()
+    stored = sign_up("2024-01-10 00:30", "2024-01-10 23:30", "2024-01-11 18:00").table.read()
+    assert set(files) < set(stored.inputFiles())
+    assert values(spark.read.parquet(*(set(stored.inputFiles()) - set(files))), "registrations") == [1] * 3
+
 
 def test_broken_clocks_do_not_stop_a_stream(spark, feed, lookups):
     rows = broken_clocks(spark)
