@@ -21,6 +21,7 @@ from rollcall.schemas import LINEAGE
 from rollcall.session import run_together
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sources.landing import landed_file, landed_on, with_ingest_date
+from rollcall.storage.layout import grouped_by_date, with_origin
 from rollcall.storage.location import Location
 from rollcall.storage.table import Table
 from rollcall.streaming.runner import drain, feed_table, file_stream
@@ -42,6 +43,12 @@ def with_load_date(bronze: DataFrame) -> DataFrame:
     return bronze.withColumn(LOAD_DATE, F.to_date("_ingested_at"))
 
 
+def store_bronze(table: Table, bronze: DataFrame) -> DataFrame:
+    """Replace a bronze table by rows that were loaded elsewhere, and return it as stored."""
+    with grouped_by_date(table, with_load_date(with_origin(bronze))) as rows:
+        return table.replace(rows, grouped=True)
+
+
 def loaded_since(bronze: DataFrame, start: datetime | None) -> DataFrame:
     """The rows loaded at or after ``start``, if one is given. A stored table's earlier days are not read."""
     if start is not None:

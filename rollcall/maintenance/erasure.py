@@ -6,7 +6,7 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.keys import pseudonym
@@ -14,6 +14,7 @@ from rollcall.ingest.bronze import read_landed_files
 from rollcall.ingest.extract import Extract
 from rollcall.jobs.warehouse import Warehouse
 from rollcall.operators.frames import literal_rows, stack, union_all
+from rollcall.operators.joins import MAX_KEY_LIST_BYTES, sift
 from rollcall.schemas import ACCOUNTS, DAY
 from rollcall.session import run_together
 from rollcall.sources.lookups import Lookups
@@ -54,8 +55,15 @@ def erase_and_publish(
 
 def deleted_ids(bronze: DataFrame, accounts: DataFrame) -> DataFrame:
     """The ids that bronze holds and the source no longer does."""
-    delivered, existing = (rows.select("player_id").dropna().distinct() for rows in (bronze, accounts))
-    return delivered.join(existing, "player_id", "left_anti")
+    return _only_in(bronze, accounts, "player_id")
+
+
+def _only_in(held: DataFrame, existing: DataFrame, key: str) -> DataFrame:
+    """The distinct non-null keys that ``existing`` lacks. Each task sends a key once, through a single shuffle."""
+    both = union_all([held.select(key), existing.select(key, F.lit(True).alias("found"))])
+    # A filter on the key itself would be pushed into the scans, which would then compute each key twice.
+    is_missing = F.bool_and(F.col("found").isNull() & F.col(key).isNotNull())
+    return both.groupBy(key).agg(is_missing.alias("is_missing")).where("is_missing").select(key)
 
 
 def erase_deleted(warehouse: Warehouse, accounts: DataFrame) -> DataFrame:
@@ -68,11 +76,11 @@ def erase_deleted(warehouse: Warehouse, accounts: DataFrame) -> DataFrame:
     """
     fact, bronze = warehouse.gold.tables["fact"], warehouse.bronze_registrations
     before = _row_dates(warehouse)
-    with staged(warehouse.spark, deleted_ids(warehouse.bronze().registrations, accounts)) as gone:
-        keys = gone.select(pseudonym("player_id", warehouse.salt).alias("player_key"))
+    ids = deleted_ids(warehouse.bronze().registrations, accounts)
+    with staged(warehouse.spark, ids.withColumn("player_key", pseudonym("player_id", warehouse.salt))) as gone:
         run_together(
             warehouse.spark,
-            lambda: delete_from(fact, keys, "player_key"),
+            lambda: delete_from(fact, gone, "player_key"),
             lambda: delete_from(warehouse.silver, gone, "player_id"),
             lambda: delete_from(warehouse.quarantine, gone, "player_id"),
         )
@@ -93,6 +101,9 @@ def leftover_paths(warehouse: Warehouse, accounts: DataFrame) -> DataFrame:
 
     These are landed batches, files that earlier runs superseded or released, and the tables of the streams. They
     are left to the retention job, which must also reset the checkpoint of any stream that appears here.
+
+    Every file is searched twice: for the players that the source lacks, and then for the paths of just those.
+    A player is known by the first 128 bits of their pseudonym, in which salted hashes don't collide in practice.
     """
     spark, landing = warehouse.spark, warehouse.landing / Extract.REGISTRATIONS
     tables = (warehouse.bronze_registrations, warehouse.silver, warehouse.quarantine, warehouse.gold.tables["fact"])
@@ -104,9 +115,15 @@ def leftover_paths(warehouse: Warehouse, accounts: DataFrame) -> DataFrame:
         holders.append(landed.withColumn("path", F.col("_source_file")))
 
     own_key = pseudonym("player_id", warehouse.salt)
-    held = union_all(holders).select("path", F.coalesce("player_key", own_key).alias("key")).dropna().distinct()
-    existing = accounts.select(own_key.alias("key")).distinct()
-    return held.join(existing, "key", "left_anti").groupBy("path").agg(F.count("*").alias("players"))
+    held = union_all(holders).select("path", _short_key(F.coalesce("player_key", own_key)))
+    missing = materialize(_only_in(held, accounts.select(_short_key(own_key)), "key"))
+    suspects, _ = sift(held, missing, "key", MAX_KEY_LIST_BYTES)
+    confirmed = suspects.distinct().join(missing.hint("merge"), "key")
+    return confirmed.groupBy("path").agg(F.count("*").alias("players"))
+
+
+def _short_key(player_key: Column) -> Column:
+    return F.unhex(F.substring(player_key, 1, 32)).alias("key")
 
 
 def _identifiers(folder: Location) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.clock import midnight, utc
-from rollcall.ingest.bronze import LOAD_DATE, bronze_table, loaded_by, loaded_since, with_load_date
+from rollcall.ingest.bronze import LOAD_DATE, bronze_table, loaded_by, loaded_since, store_bronze, with_load_date
 from rollcall.jobs.gold import Gold, Release
 from rollcall.jobs.warehouse import Warehouse
 from rollcall.maintenance import merges, restatement
@@ -99,8 +99,7 @@ def erase_deleted_players(spark: SparkSession, data_dir: str) -> DataFrame:
         silver = warehouse.silver.replace(data.silver)
         warehouse.gold.tables["fact"].replace(build_fact(silver, data.lookups, EXAMPLE_SALT), grouped=True)
 
-    bronze = with_load_date(data.bronze)
-    run_together(spark, store_silver_and_fact, lambda: warehouse.bronze_registrations.replace(bronze))
+    run_together(spark, store_silver_and_fact, lambda: store_bronze(warehouse.bronze_registrations, data.bronze))
     return erase_deleted(warehouse, data.accounts)
 
 
@@ -110,7 +109,7 @@ def erase_and_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     first = Warehouse(root, EXAMPLE_SALT)
     run_together(
         spark,
-        lambda: first.bronze_registrations.replace(with_load_date(loaded_by(data.bronze, built_at))),
+        lambda: store_bronze(first.bronze_registrations, loaded_by(data.bronze, built_at)),
         lambda: first.bronze_source_counts.replace(with_load_date(loaded_by(data.source_counts, built_at))),
     )
     first.publish(first.build_if_fresh(first.bronze(), data.lookups, built_at, full=True))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from rollcall.storage.location import Location
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
+# Every broadcast passes through the driver, so jobs that run batch after batch send only short lists of keys whole.
+MAX_KEY_LIST_BYTES = 1024 * 1024
 
 # A Bloom filter is a table of 64-bit words, in one of which each key sets a few bits.
 _MAX_FILTER_WORDS = 8_000_000
@@ -34,13 +36,13 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
-def sift(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def sift(rows: DataFrame, keys: DataFrame, key: str, max_bytes: float = inf) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``key`` may be in the stored table ``keys`` and those whose key is not, without a shuffle.
 
-    Keys that are too many to broadcast are replaced by a Bloom filter of bounded size. Up to forty million keys
-    it lets one other row in a hundred through, and beyond that gradually more.
+    Keys that are too many to broadcast, or exceed ``max_bytes``, are replaced by a Bloom filter of bounded size.
+    Up to forty million keys it lets one other row in a hundred through, and beyond that gradually more.
     """
-    sieve, matching = (keys.select(key), key) if is_small(keys) else _bloom_filter(keys, key)
+    sieve, matching = (keys.select(key), key) if is_small(keys, max_bytes) else _bloom_filter(keys, key)
     likely, others = (rows.join(F.broadcast(sieve), matching, how) for how in ("left_semi", "left_anti"))
     return likely, others
 

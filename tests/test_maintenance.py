@@ -11,7 +11,7 @@ from rollcall.ingest.bronze import with_load_date
 from rollcall.jobs.daily import run_daily
 from rollcall.jobs.warehouse import Warehouse
 from rollcall.maintenance.backfill import backfill
-from rollcall.maintenance.erasure import erase_and_publish, erase_deleted
+from rollcall.maintenance.erasure import deleted_ids, erase_and_publish, erase_deleted, leftover_paths
 from rollcall.maintenance.merges import merge_log, replay_merges
 from rollcall.maintenance.restatement import add_top_band
 from rollcall.maintenance.sampling import sample_players
@@ -80,6 +80,20 @@ def test_erasing_from_a_reopened_warehouse_republishes_and_reports_every_path_le
     assert {urlparse(path).path for path in values(erasure.leftovers, "path")} == holding
 
 
+def test_deleted_ids_are_found_by_one_shuffle_without_a_join(spark, capsys):
+    rows = bronze(spark, *map(delivered, ("stays", "gone", "gone", "", None)))
+    gone = deleted_ids(rows, accounts(spark, *map(account, ("stays", "stays", "never loaded"))))
+    gone.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    assert values(gone, "player_id") == ["", "gone"]
+
+
+def test_a_leftover_player_counts_once_per_path(spark, warehouse, either_join):
+    leftovers = leftover_paths(warehouse, accounts(spark, account("stays"), account(None)))
+    assert values(leftovers, "players") == [1] * 4
+
+
 def test_a_withdrawn_load_leaves_silver_and_stays_out_of_later_builds(spark, folder, lookups, either_join):
     good = [delivered(name) for name in ("moved", "hidden", "unbeaten")]
     bad = [
