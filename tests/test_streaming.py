@@ -116,6 +116,19 @@ def test_a_late_internal_copy_removes_a_player_for_good_and_a_losing_copy_rewrit
     assert (values(job.read(), "player_id"), job.players.dates_written_since(2)) == (["player"], set())
 
 
+def test_a_beaten_copy_is_found_without_a_set_of_dates_in_the_state(spark, folder, lookups, capsys):
+    for days in (["2024-01-10", "2024-01-20"], ["2024-01-05"]):
+        rows = bronze(spark, *(delivered("moves", day) for day in days))
+        rows.write.mode("append").parquet((folder / "inbox").path)
+        job = live_silver(file_stream(folder / "inbox", rows.schema), folder / "job", lookups.country_codes)
+        (query,) = job.start()
+        drain([query])
+    assert values(job.read(), "registered_at") == [utc("2024-01-05")]
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "ObjectHashAggregate" not in plan
+
+
 def test_a_batch_of_new_players_reads_no_stored_player_and_only_the_counts_of_its_own_date(
     spark, feed, lookups, monkeypatch
 ):
