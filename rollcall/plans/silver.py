@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -11,12 +12,14 @@ from pyspark.sql import functions as F
 from rollcall.clock import utc
 from rollcall.functions import cleaning
 from rollcall.ingest.bronze import loaded_since
+from rollcall.operators.assertions import repeated_values
 from rollcall.operators.dedupe import first_per_key
 from rollcall.operators.frames import latest_time
-from rollcall.operators.joins import broadcast_if_small
+from rollcall.operators.joins import MAX_KEY_LIST_BYTES, broadcast_if_small, sift
 from rollcall.schemas import ACCOUNTS
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.storage.changes import upsert_into, upsert_stored
+from rollcall.storage.layout import ORIGIN, grouped_by_date, with_origin
 from rollcall.storage.location import Location
 from rollcall.storage.scratch import staged
 from rollcall.storage.table import Table
@@ -111,8 +114,38 @@ def build_silver(
     bronze: DataFrame, country_codes: DataFrame, run_at: datetime, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Validate, deduplicate and clean bronze rows, with a single shuffle on the player's id."""
-    loaded_at = F.lit(utc(run_at)).alias("_loaded_at")
-    return standardize(kept_copies(bronze), country_codes, settings, [loaded_at])
+    return standardize(kept_copies(bronze), country_codes, settings, [_loaded_at(run_at)])
+
+
+def _loaded_at(run_at: datetime) -> Column:
+    return F.lit(utc(run_at)).alias("_loaded_at")
+
+
+@contextmanager
+def silver_by_date(
+    table: Table, bronze: DataFrame, country_codes: DataFrame, run_at: datetime, settings: Settings = DEFAULTS
+) -> Iterator[DataFrame]:
+    """The rows of ``build_silver``, ready for a ``grouped`` write to ``table`` inside the block.
+
+    The ids' 8-byte hashes are shuffled first. A row whose hash occurs once is its player's only copy and is
+    cleaned where it lies. All other rows are compared by their full id, so equal hashes do no harm.
+    """
+    valid = with_origin(bronze).where(cleaning.is_valid())
+    valid = valid.select("player_id", *COPY_ORDER, ORIGIN, F.xxhash64("player_id").alias("_id"))
+    with staged(table.spark, repeated_values(valid, "_id").select("_id")) as repeated:
+        contested, sole = sift(valid, repeated, "_id", MAX_KEY_LIST_BYTES)
+        winners = build_silver(contested, country_codes, run_at, settings)
+        unopposed = standardize(without_internal(sole), country_codes, settings, [_loaded_at(run_at), F.col(ORIGIN)])
+        with grouped_by_date(table, unopposed, winners) as rows:
+            yield rows
+
+
+def rebuild_silver(
+    table: Table, bronze: DataFrame, country_codes: DataFrame, run_at: datetime, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Replace stored silver by a build from all the given bronze rows, and return it as stored."""
+    with silver_by_date(table, bronze, country_codes, run_at, settings) as rows:
+        return table.replace(rows, grouped=True)
 
 
 def lookback_start(silver: DataFrame, settings: Settings = DEFAULTS) -> datetime | None:
@@ -132,18 +165,18 @@ def merge_silver(
     newest = _newest_load(table)
     start = newest and newest - timedelta(days=settings.lookback_days)
     recent = loaded_since(bronze, start)
-    rows = build_silver(recent, country_codes, run_at, settings)
     notes = {"run_at": utc(run_at).isoformat(), "lookback_from": start and start.isoformat()}
     # A count of its own, as one taken on the way would be too high if a lost executor's tasks ran again.
     notes["batch_rows"] = recent.count()
-    if newest is None:
-        upsert_into(table, rows, "player_id", **notes)
-        return
-    with staged(table.spark, rows) as batch:
-        newest_in_batch = latest_time(batch, "_bronze_ingested_at")
-        if newest_in_batch and newest_in_batch >= newest:
-            notes["newest_load"] = newest_in_batch.isoformat()
-        upsert_stored(table, batch, "player_id", **notes)
+    with silver_by_date(table, recent, country_codes, run_at, settings) as rows:
+        if newest is None:
+            upsert_into(table, rows, "player_id", grouped=True, **notes)
+            return
+        with staged(table.spark, rows) as batch:
+            newest_in_batch = latest_time(batch, "_bronze_ingested_at")
+            if newest_in_batch and newest_in_batch >= newest:
+                notes["newest_load"] = newest_in_batch.isoformat()
+            upsert_stored(table, batch, "player_id", grouped=True, **notes)
 
 
 def _newest_load(table: Table) -> datetime | None:

@@ -29,27 +29,30 @@ def dates_in(rows: DataFrame, column: str) -> set[Day]:
     return {row[0] for row in rows.select(column).distinct().select(F.col(column).cast("string")).collect()}
 
 
-def upsert_into(table: Table, rows: DataFrame, key: str, **notes: Any) -> None:
+def upsert_into(table: Table, rows: DataFrame, key: str, grouped: bool = False, **notes: Any) -> None:
     """Replace the stored rows that share a key with ``rows``, wherever they lie, and insert the others.
 
     ``rows`` holds each key once. The write is noted with ``inserted``, ``replaced`` and ``total_rows``.
+    Rows that are already ``grouped`` by date are not shuffled again.
     """
     if table.exists():
         with staged(table.spark, rows) as batch:
-            upsert_stored(table, batch, key, **notes)
+            upsert_stored(table, batch, key, grouped, **notes)
     else:
-        folders = table.write(rows)
+        folders = table.write(rows, grouped)
         size = table.scan(folders, rows.schema).count()
         table.commit(folders, rows.schema, inserted=size, replaced=0, total_rows=size, **notes)
 
 
-def upsert_stored(table: Table, batch: DataFrame, key: str, **notes: Any) -> None:
+def upsert_stored(table: Table, batch: DataFrame, key: str, grouped: bool = False, **notes: Any) -> None:
     """As ``upsert_into``, for an existing table and a batch that is already stored."""
     with staged(table.spark, joins.among(table.read().select(key, table.date_column), batch, key)) as matched:
-        swap_rows(table, matched, batch, key, **notes)
+        swap_rows(table, matched, batch, key, grouped, **notes)
 
 
-def swap_rows(table: Table, leaving: DataFrame, arriving: DataFrame, key: str, **notes: Any) -> None:
+def swap_rows(
+    table: Table, leaving: DataFrame, arriving: DataFrame, key: str, grouped: bool = False, **notes: Any
+) -> None:
     """Remove the stored rows whose key and date ``leaving`` lists, and add the ``arriving`` ones, in one step.
 
     Late copies take a few rows from many old dates. Those dates pass a broadcast of their keys and are not
@@ -68,7 +71,7 @@ def swap_rows(table: Table, leaving: DataFrame, arriving: DataFrame, key: str, *
     def keys_on(dates: Set[Day]) -> DataFrame:
         return leaving.where(F.col(table.date_column).cast("string").isin(dates)).select(key)
 
-    parts = [table.group_by_date(arriving)]
+    parts = [arriving if grouped else table.group_by_date(arriving)]
     if light:
         parts.append(table.read(light).join(F.broadcast(keys_on(light)), key, "left_anti"))
     if heavy:

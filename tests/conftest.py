@@ -14,6 +14,7 @@ import pytest
 
 from rollcall.session import build_session
 from rollcall.storage.location import Location
+from rollcall.storage.table import Table
 from tests.support import awkward, rows
 from tests.support.compare import SnapshotCheck
 
@@ -102,3 +103,16 @@ def no_broadcasts(spark, monkeypatch):
 def either_join(request):
     if request.param == "keys shuffled":
         request.getfixturevalue("no_broadcasts")
+
+
+@pytest.fixture
+def regrouped(monkeypatch) -> list[int]:
+    """The number of rows in each shuffle by date."""
+    sizes, group_by_date = [], Table.group_by_date
+
+    def count_and_group(table, moving):
+        sizes.append(moving.count())
+        return group_by_date(table, moving)
+
+    monkeypatch.setattr(Table, "group_by_date", count_and_group)
+    return sizes
