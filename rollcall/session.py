@@ -49,6 +49,9 @@ def prepare(spark: SparkSession) -> SparkSession:
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         # Counting the rows of the state, which only a progress report shows, takes a read before every write.
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+        # Ids and pseudonyms are most of every table. Snappy cannot shrink such text, while Zstandard halves it.
+        "spark.sql.parquet.compression.codec": "zstd",
+        "parquet.compression.codec.zstd.level": 1,
     }
     if is_single_machine(spark):
         # Small data still has a file per date, and one task would write them one after another.
