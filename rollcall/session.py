@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 # Matches the salted hash in a printed plan, so that the salt shows up neither there nor in this setting.
 _SALTED_HASH = r"(?s)sha2\((cast\()?concat\(.*?\), 256\)"
 _MAX_STEPS_AT_ONCE = 16
+_SPLIT_BYTES = 16 * 1024 * 1024
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -42,6 +43,11 @@ def prepare(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     preferred = {
         "spark.sql.redaction.string.regex": _SALTED_HASH,
+        # To pick copies or write by date, a task sorts all that it reads, at some fifteen times the stored size.
+        # Spark's splits of up to 128 MB would take gigabytes and spill. A split holds whole row groups.
+        "spark.sql.files.maxPartitionBytes": _SPLIT_BYTES,
+        "spark.sql.files.openCostInBytes": _SPLIT_BYTES // 32,
+        "parquet.block.size": _SPLIT_BYTES,
         # List a table's folders with a task per core instead of a task per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
         # The streams remember every player, which does not fit the heap. Each batch saves only its changes.

@@ -25,3 +25,8 @@ def pseudonyms(spark, tmp_path_factory) -> Table:
 
 def test_a_stored_pseudonym_takes_little_more_than_its_32_bytes(pseudonyms):
     assert pseudonyms.location.size() < 40 * PLAYERS
+
+
+def test_no_task_has_to_sort_a_large_file_whole(pseudonyms):
+    per_task = values(pseudonyms.read().groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == PLAYERS and max(per_task) < 0.9 * PLAYERS
