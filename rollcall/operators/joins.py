@@ -65,8 +65,11 @@ def possibly_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 
 def among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Exactly the rows whose ``key`` is in the stored table ``keys``. Little more than those is ever shuffled."""
-    candidates = possibly_among(rows, keys, key)
-    return candidates if is_small(keys) else candidates.join(keys.select(key), key, "left_semi")
+    candidates, _ = sift(rows, keys, key, MAX_KEY_LIST_BYTES)
+    if is_small(keys, MAX_KEY_LIST_BYTES):
+        return candidates
+    # Spark underrates one column of a wide table, and without the hint would broadcast the keys after all.
+    return candidates.join(keys.select(key).hint("merge"), key, "left_semi")
 
 
 def upsert(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:

@@ -56,17 +56,19 @@ def swap_rows(
     """Remove the stored rows whose key and date ``leaving`` lists, and add the ``arriving`` ones, in one step.
 
     Late copies take a few rows from many old dates. Those dates pass a broadcast of their keys and are not
-    shuffled. Only dates that lose more keys than fit the broadcast are, unless they lose all and are not read.
+    shuffled. Only dates that lose more keys than fit the broadcast are. A date that loses all is just dropped.
     """
     day = F.col(table.date_column).cast("string").alias("day")
     changes = union_all([arriving.select(day), leaving.select(day, F.octet_length(key).alias("key_bytes"))])
     tallies = (F.count("*").alias("changed"), F.count("key_bytes").alias("lost"), F.sum("key_bytes").alias("key_bytes"))
     per_date = changes.groupBy("day").agg(*tallies).collect()
 
-    losing = sorted((row for row in per_date if row.lost), key=lambda row: row.key_bytes)
+    touched = {row.day for row in per_date if row.lost}
+    sizes = dict(table.read(touched).groupBy(day).count().collect()) if touched else {}
+    losing = sorted((row for row in per_date if row.lost < sizes.get(row.day, 0)), key=lambda row: row.key_bytes)
     n_light = sum(total <= joins.MAX_BROADCAST_BYTES for total in accumulate(row.key_bytes for row in losing))
     light = {row.day for row in losing[:n_light]} | (crowded_dates(table) - {row.day for row in per_date})
-    heavy = {row.day: row.lost for row in losing[n_light:]}
+    heavy = {row.day for row in losing[n_light:]}
 
     def keys_on(dates: Set[Day]) -> DataFrame:
         return leaving.where(F.col(table.date_column).cast("string").isin(dates)).select(key)
@@ -75,13 +77,12 @@ def swap_rows(
     if light:
         parts.append(table.read(light).join(F.broadcast(keys_on(light)), key, "left_anti"))
     if heavy:
-        partly = {date for date, size in table.read(heavy).groupBy(day).count().collect() if size > heavy[date]}
-        parts.append(table.group_by_date(table.read(partly).join(keys_on(partly), key, "left_anti")))
+        parts.append(table.group_by_date(table.read(heavy).join(keys_on(heavy).hint("merge"), key, "left_anti")))
 
     replaced = sum(row.lost for row in per_date)
     inserted = sum(row.changed for row in per_date) - 2 * replaced
     counts = {"inserted": inserted, "replaced": replaced, "total_rows": _row_count(table) + inserted}
-    table.append(union_all(parts), dropping=light | heavy.keys(), grouped=True, **counts, **notes)
+    table.append(union_all(parts), dropping=light | touched, grouped=True, **counts, **notes)
 
 
 def delete_from(table: Table, keys: DataFrame, key: str) -> None:

@@ -7,7 +7,7 @@ from unittest.mock import patch
 import pytest
 
 from rollcall.ingest.bronze import bronze_table, loaded_since, with_load_date
-from rollcall.operators.joins import broadcast_if_small, sift
+from rollcall.operators.joins import among, broadcast_if_small, sift
 from rollcall.plans.dashboard import build_aggregate
 from rollcall.plans.silver import first_copies
 from rollcall.privacy import queries as privacy
@@ -96,6 +96,22 @@ def test_a_batch_too_large_to_broadcast_shuffles_no_row_of_an_old_date(
     assert "Exchange" in steps_above(plan, "day=2024-03-01")
 
 
+def test_a_long_list_of_keys_is_not_sent_through_the_driver(spark, folder, plan_of):
+    history = spark.range(100_000).selectExpr("sha2(string(id), 256) AS key")
+    matched = among(history, Table(folder).replace(history.limit(60_000)), "key")
+    assert not re.search(r"BroadcastHashJoin \[key#", plan_of(matched, "simple"))
+    assert matched.count() == 60_000
+
+
+def test_the_keys_of_a_date_that_is_replaced_whole_are_not_broadcast(spark, folder, plan_of):
+    table = Table(folder, "day")
+    table.replace(players(spark, "2024-03-01", 0, 10))
+    with patch.object(table, "append", wraps=table.append) as append:
+        upsert_into(table, players(spark, "2024-03-01", 0, 15), "key")
+    assert "Broadcast" not in plan_of(append.call_args.args[0], "simple")
+    assert table.read().count() == 15
+
+
 def test_players_are_never_shuffled_to_meet_a_lookup(data, plan_of):
     for rows in (data.fact, build_aggregate(data.details)):
         assert set(re.findall(r"\w+Join\b", plan_of(rows))) == {"BroadcastHashJoin"}
