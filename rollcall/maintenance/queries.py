@@ -22,7 +22,14 @@ from rollcall.operators.frames import literal_rows
 from rollcall.operators.joins import upsert
 from rollcall.plans.dashboard import AGGREGATE_SCHEMA
 from rollcall.plans.fact import build_fact
-from rollcall.plans.silver import LINEAGE_COLUMNS, build_silver, lookback_start, merge_silver, silver_table
+from rollcall.plans.silver import (
+    LINEAGE_COLUMNS,
+    build_silver,
+    lookback_start,
+    merge_silver,
+    rebuild_silver,
+    silver_table,
+)
 from rollcall.schemas import DAY
 from rollcall.session import run_together
 from rollcall.settings import DEFAULTS
@@ -96,7 +103,7 @@ def erase_deleted_players(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(new_folder(spark, "warehouse"), EXAMPLE_SALT)
 
     def store_silver_and_fact() -> None:
-        silver = warehouse.silver.replace(data.silver)
+        silver = rebuild_silver(warehouse.silver, data.bronze, data.country_codes, LAST_BUILD)
         warehouse.gold.tables["fact"].replace(build_fact(silver, data.lookups, EXAMPLE_SALT), grouped=True)
 
     run_together(spark, store_silver_and_fact, lambda: store_bronze(warehouse.bronze_registrations, data.bronze))

@@ -89,7 +89,8 @@ def delete_from(table: Table, keys: DataFrame, key: str) -> None:
     """Delete every row whose ``key`` is among the stored ``keys``. Rows with a null key stay.
 
     Rows are matched by key and file. That spreads a key with very many rows, and the null key, over as
-    many tasks as it has files. A table that is not laid out by date is rewritten whole.
+    many tasks as it has files. However many keys there are, little more than their own rows is shuffled.
+    A table that is not laid out by date is rewritten whole.
     """
     if not table.has_files():
         return
@@ -99,9 +100,12 @@ def delete_from(table: Table, keys: DataFrame, key: str) -> None:
     with staged(table.spark, held.join(keys.select(key), key, "left_semi")) as doomed:
 
         def survivors(stored: DataFrame) -> DataFrame:
-            pairs = joins.broadcast_if_small(doomed.select(key, "_file"))
-            kept = stored.select("*", in_file).join(pairs, [key, "_file"], "left_anti").select(*stored.columns)
-            return kept if joins.is_small(doomed) else table.group_by_date(kept)
+            rows, pairs = stored.select("*", in_file), doomed.select(key, "_file")
+            if joins.is_small(doomed):
+                return rows.join(F.broadcast(pairs), pairs.columns, "left_anti").select(*stored.columns)
+            suspects, safe = joins.sift(rows, doomed, key)
+            cleared = suspects.join(pairs.hint("merge"), pairs.columns, "left_anti")
+            return safe.unionByName(table.group_by_date(cleared)).select(*stored.columns)
 
         if table.date_column is None:
             table.replace(survivors(table.read()))

@@ -98,6 +98,14 @@ def test_a_delete_takes_every_copy_of_a_key_and_no_row_without_one(table, rows,
     assert tuples(table.read()) == [(None, WED, 3), (None, WED, 3), ("b", TUE, 1)]
 
 
+def test_a_delete_of_too_many_keys_to_broadcast_leaves_other_rows_in_place(spark, folder, regrouped, no_broadcasts):
+    table, stored = Table(folder, "day"), spark.range(5000).selectExpr("string(id) AS key", f"DATE '{MON}' AS day")
+    table.replace(stored, grouped=True)
+    delete_from(table, stored.where("key < 100"), "key")
+    assert values(table.read(), "key") == sorted(map(str, range(100, 5000)))
+    assert sum(regrouped) < 250
+
+
 def test_a_crowded_date_is_merged_once_a_write_passes_it_by(table, rows, monkeypatch):
     monkeypatch.setattr("rollcall.storage.changes.MAX_FOLDERS_PER_DATE", 1)
     for key in "cd":
