@@ -32,7 +32,7 @@ from rollcall.ingest.withdrawals import Withdrawals
 from rollcall.jobs.gold import Gold
 from rollcall.plans.dimensions import DIMENSION_KEYS
 from rollcall.plans.quarantine import build_quarantine
-from rollcall.plans.silver import build_silver, merge_silver, silver_table
+from rollcall.plans.silver import merge_silver, rebuild_silver, silver_table
 from rollcall.quality.freshness import ERROR, PASS, WARN, grade_freshness
 from rollcall.quality.suite import CheckResult, checks_of, run_suite
 from rollcall.session import prepare, run_together
@@ -216,7 +216,7 @@ class Warehouse:
         """Merge or rebuild silver from the loads that were not withdrawn, and return it as stored."""
         bronze = self.withdrawals.remaining(bronze)
         if full:
-            return self.silver.replace(build_silver(bronze, lookups.country_codes, run_at, self.settings))
+            return rebuild_silver(self.silver, bronze, lookups.country_codes, run_at, self.settings)
         merge_silver(self.silver, bronze, lookups.country_codes, run_at, self.settings)
         return self.silver.read()
 

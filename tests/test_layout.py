@@ -30,3 +30,9 @@ def test_a_delivery_scattered_over_many_tasks_is_gathered(folder, lookups, deliv
     silver = Warehouse(folder, SALT).update_silver(delivery.repartition(8, "player_id"), lookups, NOW, full=False)
     assert tuples(silver) == tuples(build_silver(delivery, lookups.country_codes, NOW))
     assert regrouped == [2000]
+
+
+def test_a_full_build_moves_only_repeated_and_late_players(folder, lookups, delivery, regrouped):
+    silver = Warehouse(folder, SALT).update_silver(delivery, lookups, NOW, full=True)
+    assert tuples(silver) == tuples(build_silver(delivery, lookups.country_codes, NOW))
+    assert regrouped == [2]
