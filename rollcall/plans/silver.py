@@ -15,13 +15,13 @@ from rollcall.ingest.bronze import loaded_since
 from rollcall.operators.assertions import repeated_values
 from rollcall.operators.dedupe import first_per_key
 from rollcall.operators.frames import latest_time
-from rollcall.operators.joins import MAX_KEY_LIST_BYTES, broadcast_if_small, sift
+from rollcall.operators.joins import MAX_KEY_LIST_BYTES, broadcast_if_small, is_small, sift
 from rollcall.schemas import ACCOUNTS
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.storage.changes import upsert_into, upsert_stored
 from rollcall.storage.layout import ORIGIN, grouped_by_date, with_origin
 from rollcall.storage.location import Location
-from rollcall.storage.scratch import staged
+from rollcall.storage.scratch import materialize, staged
 from rollcall.storage.table import Table
 
 UNKNOWN_COUNTRY = "XX"
@@ -60,6 +60,28 @@ def first_copies(bronze: DataFrame) -> DataFrame:
     return first_per_key(bronze.where(cleaning.is_valid()), ["player_id"], COPY_ORDER)
 
 
+def winning_copies(bronze: DataFrame) -> DataFrame:
+    """The rows of ``first_copies``, for which a large stored table sorts and shuffles only its repeated players.
+
+    Those are found at once, from the ids' 8-byte hashes. Few rows, or rows that don't come from files and so
+    may differ from one read to the next, are all compared in a single pass.
+    """
+    if not bronze.inputFiles() or is_small(bronze):
+        return first_copies(bronze)
+    valid = _hashed_copies(bronze)
+    contested, sole = sift(valid, materialize(_repeated_hashes(valid)), "_id", MAX_KEY_LIST_BYTES)
+    return first_copies(contested).unionByName(sole.drop("_id"))
+
+
+def _hashed_copies(bronze: DataFrame, *extra: str) -> DataFrame:
+    valid = bronze.where(cleaning.is_valid())
+    return valid.select("player_id", *COPY_ORDER, *extra, F.xxhash64("player_id").alias("_id"))
+
+
+def _repeated_hashes(copies: DataFrame) -> DataFrame:
+    return repeated_values(copies, "_id").select("_id")
+
+
 def without_internal(copies: DataFrame) -> DataFrame:
     """Drop staff and test accounts."""
     return copies.where(~cleaning.is_internal())
@@ -67,7 +89,7 @@ def without_internal(copies: DataFrame) -> DataFrame:
 
 def kept_copies(bronze: DataFrame) -> DataFrame:
     """The bronze row behind each silver row. An id whose first copy is internal has none."""
-    return without_internal(first_copies(bronze))
+    return without_internal(winning_copies(bronze))
 
 
 def country_spellings(country_codes: DataFrame) -> DataFrame:
@@ -113,7 +135,7 @@ def standardize(
 def build_silver(
     bronze: DataFrame, country_codes: DataFrame, run_at: datetime, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Validate, deduplicate and clean bronze rows, with a single shuffle on the player's id."""
+    """Validate, deduplicate and clean bronze rows, none of which is shuffled more than once."""
     return standardize(kept_copies(bronze), country_codes, settings, [_loaded_at(run_at)])
 
 
@@ -130,11 +152,10 @@ def silver_by_date(
     The ids' 8-byte hashes are shuffled first. A row whose hash occurs once is its player's only copy and is
     cleaned where it lies. All other rows are compared by their full id, so equal hashes do no harm.
     """
-    valid = with_origin(bronze).where(cleaning.is_valid())
-    valid = valid.select("player_id", *COPY_ORDER, ORIGIN, F.xxhash64("player_id").alias("_id"))
-    with staged(table.spark, repeated_values(valid, "_id").select("_id")) as repeated:
+    valid = _hashed_copies(with_origin(bronze), ORIGIN)
+    with staged(table.spark, _repeated_hashes(valid)) as repeated:
         contested, sole = sift(valid, repeated, "_id", MAX_KEY_LIST_BYTES)
-        winners = build_silver(contested, country_codes, run_at, settings)
+        winners = standardize(without_internal(first_copies(contested)), country_codes, settings, [_loaded_at(run_at)])
         unopposed = standardize(without_internal(sole), country_codes, settings, [_loaded_at(run_at), F.col(ORIGIN)])
         with grouped_by_date(table, unopposed, winners) as rows:
             yield rows

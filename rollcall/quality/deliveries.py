@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.cleaning import MISSING_CREATED_AT, MISSING_PLAYER_ID, defect, is_internal, is_valid
 from rollcall.functions.compare import differing_fields, names_where
 from rollcall.operators.dedupe import first_per_key
-from rollcall.plans.silver import ATTRIBUTES, COPY_ORDER, as_delivery, first_copies, standardize
+from rollcall.plans.silver import ATTRIBUTES, COPY_ORDER, as_delivery, standardize, winning_copies
 from rollcall.schemas import ACCOUNTS
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sources.accounts import created_within
@@ -32,7 +32,7 @@ def account_for_rows(bronze: DataFrame) -> DataFrame:
         F.count_if(is_valid()).alias("valid_rows"),
     )
     picked = (
-        first_copies(bronze)
+        winning_copies(bronze)
         .groupBy("_source_file")
         .agg(F.count_if(is_internal()).alias("internal_rows"), F.count_if(~is_internal()).alias("kept_rows"))
     )
