@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from rollcall.learning import queries as learning
 from rollcall.plans import silver
 from rollcall.quality import queries as quality
 from rollcall.snapshot import Snapshot
@@ -11,6 +12,7 @@ from tests.support.rows import bronze, delivered
 
 REPORTS = [
     quality.check_accepted_values,
+    learning.forecast_registrations,
 ]
 
 
