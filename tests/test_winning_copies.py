@@ -13,6 +13,7 @@ from tests.support.rows import bronze, delivered
 REPORTS = [
     quality.check_accepted_values,
     learning.forecast_registrations,
+    quality.impossible_signup_times,
 ]
 
 
