@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rollcall.learning import queries as learning
 from rollcall.plans import silver
 from rollcall.quality import queries as quality
+from rollcall.reports import queries as reports
 from rollcall.snapshot import Snapshot
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.rows import bronze, delivered
@@ -15,6 +16,7 @@ REPORTS = [
     learning.forecast_registrations,
     quality.impossible_signup_times,
     quality.suggest_platform_aliases,
+    reports.volume_anomalies,
 ]
 
 
