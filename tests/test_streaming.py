@@ -5,6 +5,7 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rollcall.clock import utc
@@ -129,6 +130,40 @@ def test_a_beaten_copy_is_found_without_a_set_of_dates_in_the_state(spark, folde
     assert "StateStoreSave" in plan and "ObjectHashAggregate" not in plan
 
 
+def test_live_silver_writes_a_new_player_once(spark, feed, lookups, monkeypatch):
+    parquet, sizes = DataFrameWriter.parquet, []
+
+    def write_and_count(writer, path):
+        parquet(writer, path)
+        if not path.endswith("inbox"):
+            sizes.append(spark.read.schema("player_id string").parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    for ids in ("abc", "cde"):
+        job = feed(live_silver, bronze(spark, *map(delivered, ids)), lookups.country_codes)
+    assert (values(job.read(), "player_id"), sum(sizes)) == (list("abcde"), 5)
+
+
+def test_live_silver_counts_its_changes_and_keeps_no_file_of_an_internal_winner(spark, feed, lookups):
+    feed(live_silver, bronze(spark, *map(delivered, ("staff", "moves", "stays"))), lookups.country_codes)
+    late = (delivered("staff", "2024-01-02", is_internal=True), delivered("moves", "2024-01-03"), delivered("new"))
+    table = feed(live_silver, bronze(spark, *late), lookups.country_codes).players
+    assert values(table.read(), "player_id") == ["moves", "new", "stays"]
+    assert [table.last_note(name) for name in ("replaced", "inserted", "total_rows")] == [2, 0, 3]
+    on_disk = spark.read.parquet(*map(str, Path(table.location.path).rglob("part-*.parquet")))
+    assert on_disk.where("is_internal").isEmpty()
+
+
+def test_live_silver_spreads_a_hot_date_over_several_tasks(spark, feed, lookups):
+    ids = F.explode(F.sequence(F.lit(1), F.lit(5000)).cast("array<string>"))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    try:
+        job = feed(live_silver, bronze(spark, delivered("")).withColumn("player_id", ids), lookups.country_codes)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert job.read().count() == 5000 and len(job.read().inputFiles()) > 1
+
+
 def test_a_batch_of_new_players_reads_no_stored_player_and_only_the_counts_of_its_own_date(
     spark, feed, lookups, monkeypatch
 ):
